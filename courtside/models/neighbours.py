@@ -112,11 +112,11 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 1024) -> Data
     ``points`` is a stored table with a unique long ``id``, a long ``owner`` and a ``vector``.
     """
     points = points.select("id", "owner", "vector")
-    cells = points.sparkSession.sparkContext.broadcast(_fit_cells(points, cell_size))
+    cells = points.sparkSession.sparkContext.broadcast(tuple(_fit_cells(points, cell_size)))
 
     @F.pandas_udf("array<long>")
     def cells_within(vector: pd.Series, radius: pd.Series) -> pd.Series:
-        return pd.Series(cells.value.within(np.stack(vector), radius.to_numpy()))
+        return pd.Series(Cells(*cells.value).within(np.stack(vector), radius.to_numpy()))
 
     placed = materialize(points.withColumn("cell", cells_within("vector", F.lit(0.0))[0]))
     # Of any number of equal points, these hold k of another owner for everybody, if that many exist.

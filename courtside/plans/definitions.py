@@ -1,6 +1,7 @@
 """The queries' results stated in DuckDB's SQL, independently of Spark, for checking them.
 
 A file's first line may be ``-- uses: a, b``, naming other files that it reads like tables.
+Writing ``a = c`` there makes ``c`` stand in for ``a`` in everything named after it.
 """
 
 import re
@@ -15,19 +16,22 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _gather(sql: str, found: dict[str, str]) -> dict[str, str]:
+def _gather(sql: str, found: dict[str, str]) -> None:
     uses = _USES.match(sql)
-    for name in uses.group(1).split(", ") if uses else ():
+    for use in uses.group(1).split(", ") if uses else ():
+        name, _, stand_in = use.partition(" = ")
         if name not in found:
-            text = _files()[name].read_text(encoding="utf-8")
-            _gather(text, found)[name] = text
-    return found
+            text = _files()[stand_in or name].read_text(encoding="utf-8")
+            _gather(text, found)
+            found[name] = text
 
 
 def with_dependencies(sql: str) -> str:
     """One statement that holds ``sql`` and every definition that it uses."""
-    parts = [f"{name} AS (\n{text})" for name, text in _gather(sql, {}).items()]
-    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{sql})" if parts else sql
+    found = {}
+    _gather(sql, found)
+    parts = ", ".join(f"{name} AS (\n{text})" for name, text in found.items())
+    return f"WITH {parts}\nSELECT * FROM (\n{sql})" if found else sql
 
 
 def has_definition(name: str) -> bool:

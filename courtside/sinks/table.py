@@ -1,11 +1,11 @@
 """A partitioned Parquet table whose rows can be replaced by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from courtside import storage
 from courtside.functions.keys import game_block
@@ -65,23 +65,30 @@ class StoredTable:
         self._overwrite(rows, shuffle)
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Remove the stored rows that match ``keys`` on its columns, and add ``rows``.
+        """Remove the stored rows that match ``keys`` on its columns, and add ``rows``."""
+        self._update(rows, lambda _: keys)
 
-        Only the partitions that change are rewritten. Their new content is staged first, so an
-        update that is stopped part way loses nothing and is finished by the next one.
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add ``rows`` in place of the stored ones with the same key."""
+        self._update(rows, lambda staged: staged.select(*key))
+
+    def _update(self, rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that change, computing ``rows`` once.
+
+        Their new content is staged first, so an update that is stopped part way loses nothing and
+        is finished by the next one.
         """
         if not self.exists():
             self._overwrite(rows)
             return
         self._finish_stopped_update()
         stored = self._scan()
-        with (
-            storage.temporary_folder(self.spark, f"{self.path}/{_STAGING}") as stage,
-            storage.cached(self._placed(keys.distinct())) as keys,
-        ):
+        with storage.temporary_folder(self.spark, f"{self.path}/{_STAGING}") as stage:
             self._placed(rows).to(stored.schema).write.mode("append").parquet(stage)
+            added = self._scan(stage)
+            keys = self._placed(keys_of(added).distinct())
             old_places = keys if self._is_placed(keys) else stored.join(keys, keys.columns, "left_semi")
-            places = old_places.select(*self.partition_by).union(self._scan(stage).select(*self.partition_by))
+            places = old_places.select(*self.partition_by).union(added.select(*self.partition_by))
             touched = self._in_partitions(stored, places)
             kept = touched.dropna(subset=self.sort_by[0]).join(keys, keys.columns, "left_anti")
             null_rows = touched.select(*self.partition_by).distinct()
@@ -112,8 +119,8 @@ class StoredTable:
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
 
     def _stored_schema(self) -> StructType:
-        fields = [StructField(field.name, field.dataType.toNullable()) for field in self.schema]
-        return StructType([*fields, StructField(GAME_BLOCK, StringType())] if GAME_BLOCK in self.partition_by else fields)
+        schema = self.schema.toNullable()
+        return schema.add(GAME_BLOCK, "string") if GAME_BLOCK in self.partition_by else schema
 
     def _scan(self, path: str | None = None) -> DataFrame:
         if path is None and not self.exists():

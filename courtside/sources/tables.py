@@ -44,7 +44,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: str = "64g") -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 2**36) -> DataFrame:
     """A table as a stream of its files, including files that are added to it later."""
     # A file stream needs a folder or a pattern; as a pattern, the name may also be a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"

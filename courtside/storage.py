@@ -86,6 +86,13 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda rows: materialize(rows, folder)
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows exactly once, for a block that reads them several times."""
+    with scratch(rows.sparkSession) as keep:
+        yield keep(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several writes share. Lost blocks are recomputed from the source."""

@@ -11,14 +11,13 @@ from courtside.operators.crawl import VIEW, fetch_version, period_pages
 from courtside.operators.event_log import page_messages
 from courtside.operators.pages import current_fetches, extract_fetches
 from courtside.sinks.table import StoredTable
-from courtside.storage import no_rows, scratch
+from courtside.storage import no_rows, scratch, stored
 from courtside.streaming.runner import LiveTable, start
 
 
 def ingest_pages(pages: DataFrame, target: str, interval: str | None = None) -> LiveTable:
     """Keep a table of the plays on each period's newest loaded page. A newer page replaces them whole."""
-    fetches = extract_fetches(period_pages(pages))
-    sample = no_rows(pages.sparkSession, fetches.schema)
+    sample = extract_fetches(no_rows(pages.sparkSession, pages.schema))
 
     def plays_of(current: DataFrame) -> DataFrame:
         return page_messages(current).drop("date_text")
@@ -31,15 +30,16 @@ def ingest_pages(pages: DataFrame, target: str, interval: str | None = None) ->
     rejects = StoredTable.by_game(page_rejects(sample), f"{target}/quarantine")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        rejects.replace(page_rejects(batch), batch.select("game_key", "page_id"))
-        known = current_fetches(batch).join(versions.read_for_update(batch.select(*VIEW)), VIEW, "left")
         with scratch(batch.sparkSession) as keep:
+            fetches = keep(extract_fetches(batch))
+            rejects.upsert(page_rejects(fetches), ["game_key", "page_id"])
+            known = current_fetches(fetches).join(versions.read_for_update(fetches.select(*VIEW)), VIEW, "left")
             newer = keep(known.where(F.col("version").isNull() | (fetch_version() > F.col("version"))))
             plays.replace(plays_of(newer), newer.select("game_key", F.col("view_name").alias("period")))
             # Versions move last, so that a batch that is stopped before this point is applied again.
-            versions.replace(versions_of(newer), newer.select(*VIEW))
+            versions.upsert(versions_of(newer), VIEW)
 
-    return LiveTable(start(fetches, apply_batch, target, interval), plays.read)
+    return LiveTable(start(period_pages(pages), apply_batch, target, interval), plays.read)
 
 
 def ingest_commentary(cells: DataFrame, games: DataFrame, target: str, interval: str | None = None) -> LiveTable:
@@ -58,8 +58,9 @@ def ingest_commentary(cells: DataFrame, games: DataFrame, target: str, interval:
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         # Each batch has a folder of its own, so one that is run again overwrites only itself.
-        for name, rows in outputs(batch, batch_no).items():
-            tables[name].overwrite_partitions(rows)
+        with stored(batch) as new_cells:
+            for name, rows in outputs(new_cells, batch_no).items():
+                tables[name].overwrite_partitions(rows)
 
     return LiveTable(start(read, apply_batch, target, interval), lambda: tables["plays"].read().drop("batch_no"))
 
@@ -70,8 +71,9 @@ def ingest_box_rows(rows: DataFrame, target: str, interval: str | None = None) -
     columns = [*box_scores.LINE, "has_roster", "has_stats", *box_scores.cell_columns()]
     table = StoredTable.by_game(lines.select(columns), f"{target}/box_lines", "side", "row_pos")
 
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        table.replace(box_scores.drop_total_rows(changed).select(columns), changed.select(*box_scores.LINE))
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with stored(batch) as changed:
+            table.replace(box_scores.drop_total_rows(changed).select(columns), changed.select(*box_scores.LINE))
 
     return LiveTable(start(lines, apply_batch, target, interval), table.read)
 

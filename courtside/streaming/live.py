@@ -20,8 +20,7 @@ _PLAY = ["game_key", "seq"]
 def _upsert(totals: DataFrame, key: Sequence[str], target: str, name: str, interval: str | None) -> LiveTable:
     """Store the rows of a streaming aggregate as they change."""
     table = StoredTable.by_game(totals, f"{target}/{name}", *key[1:])
-    query = start(totals, lambda changed, _: table.replace(changed, changed.select(*key)), target, interval)
-    return LiveTable(query, table.read)
+    return LiveTable(start(totals, lambda changed, _: table.upsert(changed, key), target, interval), table.read)
 
 
 def _recompute_games(

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.storage import cached
-
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,12 +49,7 @@ def start(
 
     The stream polls at ``interval``, such as ``"1 minute"``. Without one it ends when it has caught up.
     """
-
-    def apply_once(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            apply_batch(batch, batch_no)
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
     with _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", f"{target}/checkpoint").start()
