@@ -47,9 +47,14 @@ def points() -> Column:
     return action_measure("points")
 
 
+def has_measures(log: DataFrame) -> bool:
+    """Whether a log is an analysis sheet rather than plays."""
+    return MEASURES.keys() <= set(log.columns)
+
+
 def measure(log: DataFrame, name: str) -> Column:
     """A measure's value for a row of plays or of an analysis sheet."""
-    return F.col(name) if name in log.columns else action_measure(name)
+    return F.col(name) if has_measures(log) else action_measure(name)
 
 
 def measure_sums(log: DataFrame, names: Iterable[str] = tuple(MEASURES)) -> list[Column]:
@@ -63,6 +68,6 @@ def sums(*names: str) -> list[Column]:
 
 def is_countable(log: DataFrame) -> Column:
     """Whether reports count the row. They leave out notices and "other" fouls."""
-    if "other_foul" in log.columns:
+    if has_measures(log):
         return F.col("other").isNull() & (F.col("other_foul") == 0)
     return F.col("other").isNull() & ~F.col("action").eqNullSafe(ACTION_WORDS["other_foul"])

@@ -8,7 +8,7 @@ from courtside.functions.keys import season_key
 from courtside.functions.measures import points
 from courtside.operators import recrawls
 from courtside.operators.seasons import PLAYER_SEASON, player_season_totals
-from courtside.scaling.games import split_games
+from courtside.scaling.games import distinct_plays, split_games
 from courtside.scaling.sizes import broadcast_if_few
 from courtside.sinks.table import GAME_BLOCK, StoredTable
 from courtside.sources.tables import SCHEMAS
@@ -60,8 +60,11 @@ def merge_crawls(crawls: DataFrame, target: str) -> StoredTable:
 
 
 def start_archive(plays: DataFrame, target: str) -> StoredTable:
-    """Store plays as each game's first log. A game that has since been re-crawled keeps its crawl."""
-    return merge_crawls(recrawls.as_first_crawl(plays), target)
+    """Store plays as the log of each game that the archive does not hold yet."""
+    archive = log_archive(plays.sparkSession, target)
+    new_plays = plays.join(archive.read_for_update().select("game_key").distinct(), "game_key", "left_anti")
+    archive.upsert(distinct_plays(recrawls.as_first_crawl(new_plays)), ["game_key"])
+    return archive
 
 
 def _totals(plays: DataFrame) -> DataFrame:

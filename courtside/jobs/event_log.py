@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from courtside.operators.audits import page_rejects
 from courtside.operators.crawl import of_games, period_pages
 from courtside.operators.event_log import play_by_play
-from courtside.operators.pages import current_fetches, extract_fetches
+from courtside.operators.pages import current_fetches, read_pages
 from courtside.operators.sheets import derive_measures
 from courtside.sinks.quarantine import quarantine
 from courtside.sinks.table import StoredTable
@@ -56,7 +56,7 @@ def publish_event_log(
     pages = period_pages(pages, overtime)
     if game_keys is not None:
         pages = pages.where(F.col("game_key").isin(list(game_keys)))
-    with cached(extract_fetches(pages)) as fetches:
+    with cached(read_pages(pages)) as fetches:
         quarantine(page_rejects(fetches), fetches, target, strict)
         return _write_log(current_fetches(fetches), target)
 
@@ -80,12 +80,12 @@ def update_event_log(pages: DataFrame, target: str, strict: bool = False) -> Pub
         def of_games_with_news(rows: DataFrame) -> DataFrame:
             return of_games(rows, keep(unseen(rows).select("game_key").distinct())) if last_run else rows
 
-        fetches = keep(extract_fetches(of_games_with_news(pages)))
+        fetches = keep(read_pages(of_games_with_news(pages)))
         quarantine(page_rejects(fetches), fetches, target, strict)
         used = of_games_with_news(current_fetches(fetches))
         log = _write_log(used, target)
 
-        marks = unseen(fetches).withColumn("used", F.lit(False)).union(used.select("game_key", "page_id", F.lit(True)))
+        marks = unseen(pages).withColumn("used", F.lit(False)).union(used.select("game_key", "page_id", F.lit(True)))
         entries = marks.groupBy("game_key", "page_id").agg(F.max("used").alias("used"))
         ledger.overwrite_partitions(entries.withColumn("run_no", F.lit((last_run or 0) + 1)))
     return PublishedLog(log, ledger)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.operators import box_scores
 from courtside.operators.audits import page_rejects
 from courtside.operators.crawl import game_manifest, page_scan
-from courtside.operators.pages import current_fetches, extract_fetches
+from courtside.operators.pages import current_fetches, read_pages
 from courtside.sinks.quarantine import quarantine
 from courtside.sinks.table import StoredTable
 from courtside.storage import cached, materialize
@@ -15,7 +15,7 @@ from courtside.vocabulary import BOXSCORE_TAB, ROSTER_SIZE
 
 def season_lines(seasons: DataFrame, pages: DataFrame, target: str, strict: bool = False) -> DataFrame:
     """The player lines of all listed games, after quarantining pages that lack a header or a table."""
-    fetches = materialize(extract_fetches(page_scan(pages, game_manifest(seasons), BOXSCORE_TAB)))
+    fetches = materialize(read_pages(page_scan(pages, game_manifest(seasons), BOXSCORE_TAB)))
     quarantine(page_rejects(fetches), fetches, target, strict)
     return box_scores.page_lines(current_fetches(fetches))
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.clock import clock_seconds, period_no
-from courtside.operators.history import dated_player_games
+from courtside.operators.history import dated
 from courtside.operators.scores import SIDES, both_sides, game_results, margin, running_score
-from courtside.storage import cached, materialize
+from courtside.operators.summaries import player_games
+from courtside.storage import materialize, stored
 from courtside.vocabulary import QUARTER_SECONDS, QUARTERS
 
 # Sums over partitions differ in their last bits from run to run; this many decimals do not.
@@ -28,7 +29,7 @@ _RECENT_DAYS = 200
 def _fit(estimator, training: DataFrame, features: Sequence[Column], label: str) -> Column:
     """Fit a linear model on rows with a ``weight``; returns its linear term, which is 0 without rows."""
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features])).alias("features")
-    with cached(training.select(vector, F.col(label).cast("double").alias("label"), "weight")) as examples:
+    with stored(training.select(vector, F.col(label).cast("double").alias("label"), "weight")) as examples:
         if examples.isEmpty():
             return F.lit(0.0)
         model = estimator.setWeightCol("weight").fit(examples)
@@ -102,9 +103,8 @@ def game_winner_forecast(plays: DataFrame, games: DataFrame, held_out_from: date
 def player_points_forecast(plays: DataFrame, games: DataFrame, held_out_from: date) -> DataFrame:
     """A player's points in a game, from their scoring and shooting on earlier dates."""
     player, attempts = ["team", "player"], F.col("fg_made") + F.col("fg_missed")
-    log = materialize(
-        dated_player_games(plays, games).select("game_key", *player, "game_date", "points", attempts.alias("attempts"))
-    )
+    scoring = player_games(plays).select("game_key", *player, "points", attempts.alias("attempts"))
+    log = materialize(dated(scoring, games))
     # The mean of ones says how much history there is, which lets the model fall back on the average player.
     values = {"points": F.col("points"), "attempts": F.col("attempts"), "history": F.lit(1)}
     form = _earlier_means(log, player, values, prior_games=1)

@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 
 from courtside.functions.clock import is_valid_clock
 from courtside.functions.keys import season_key
-from courtside.functions.measures import points, sums
+from courtside.functions.measures import sums
+from courtside.functions.tallies import seq_block, tally, tally_if
 
 
-def game_activity(distinct_plays: DataFrame, window: str = "5 minutes") -> DataFrame:
-    """Each game's plays, points and bad clocks per window of ``logged_at``. This works on a stream too."""
-    totals = distinct_plays.groupBy("game_key", F.window("logged_at", window)).agg(
-        F.count("*").alias("n_plays"),
-        F.sum(points()).alias("points"),
-        F.count_if(~is_valid_clock()).alias("bad_clocks"),
+def activity_tallies(plays: DataFrame, window: str = "5 minutes") -> DataFrame:
+    """Partial counts of each game's plays per window of ``logged_at``. This works on a stream too."""
+    tallies = plays.groupBy("game_key", F.window("logged_at", window), seq_block()).agg(
+        tally_if(F.lit(True)).alias("n_plays"), tally("points"), tally_if(~is_valid_clock()).alias("bad_clocks")
     )
-    return totals.select("game_key", F.col("window.start").alias("window_start"), *totals.columns[2:])
+    return tallies.withColumn("window_start", F.col("window.start")).drop("window")
 
 
-def season_activity(games: DataFrame) -> DataFrame:
-    """``game_activity`` summed per season, with the number of live games."""
-    windows = games.groupBy(season_key(), "window_start")
-    return windows.agg(*sums("n_plays"), F.count("*").alias("n_games"), *sums("points", "bad_clocks"))
+def season_activity(tallies: DataFrame) -> DataFrame:
+    """Plays, live games, points and bad clocks per season and window, from ``activity_tallies``."""
+    windows = tallies.groupBy(season_key(), "window_start")
+    return windows.agg(*sums("n_plays"), F.count_distinct("game_key").alias("n_games"), *sums("points", "bad_clocks"))
 
 
 def feed_sessions(plays: DataFrame, max_gap: str = "3 minutes") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.functions.keys import game_date
 from courtside.functions.measures import one_if
 from courtside.operators.scores import both_sides, game_results, margin
-from courtside.operators.summaries import player_games
+from courtside.operators.summaries import player_games, player_totals
 from courtside.scaling.running import earlier_max, group_sum, in_parts, previous, running_count, running_sum, scan
 
 CALENDAR_ORDER = ("game_date", "game_key")
@@ -14,9 +14,9 @@ CALENDAR_ORDER = ("game_date", "game_key")
 _GAMES_PER_STRETCH = 1000
 
 
-def dated_player_games(plays: DataFrame, games: DataFrame) -> DataFrame:
-    """``player_games`` with their ``game_date``, for the games that have one."""
-    return player_games(plays).join(games.select("game_key", game_date()).dropna(), "game_key")
+def dated(rows: DataFrame, games: DataFrame) -> DataFrame:
+    """The rows of the games that have a ``game_date``, with it."""
+    return rows.join(games.select("game_key", game_date()).dropna(), "game_key")
 
 
 def _with_recent_means(careers: DataFrame, span: int, **sources: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _with_recent_means(careers: DataFrame, span: int, **sources: str) -> DataFra
 def player_rolling_form(plays: DataFrame, games: DataFrame, span: int = 5) -> DataFrame:
     """Every player's game log with their form over ``span`` games, career points and days of rest."""
     player = ["team", "player"]
-    log = dated_player_games(plays, games).select(*player, *CALENDAR_ORDER, "points", "plus_minus")
+    log = dated(player_totals(plays, periods=False), games).select(*player, *CALENDAR_ORDER, "points", "plus_minus")
     careers = scan(
         in_parts(log, player, CALENDAR_ORDER),
         player,

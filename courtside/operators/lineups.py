@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.functions.clock import clock_seconds
 from courtside.functions.keys import season_key
 from courtside.functions.measures import is_substitution, one_if, sums
-from courtside.operators.on_court import scored, scores_and_substitutions
+from courtside.operators.on_court import scores_and_substitutions
 from courtside.operators.scores import SIDES, both_sides, contested_games, is_side, margin, of_both_teams
 from courtside.scaling.games import once_each, per_game
 from courtside.scaling.running import previous, running_sum, scan
@@ -20,7 +20,7 @@ def _stretches(plays: DataFrame, games: DataFrame) -> DataFrame:
     """Each substitution, with the seconds and points from it to the next one or the period's end."""
     rows = once_each(scores_and_substitutions(plays).where(F.col("player").isNotNull()))
     rows = of_both_teams(rows, contested_games(plays, games))
-    to_come = {f"{side}_to_come": running_sum(scored(plays) * one_if(is_side(side))) for side in SIDES}
+    to_come = {f"{side}_to_come": running_sum(F.col("scored") * one_if(is_side(side))) for side in SIDES}
     substitutions = scan(rows, _PERIOD, backwards=True, **to_come).where(is_substitution())
     substitutions = substitutions.withColumn("time_left", clock_seconds())
     substitutions = scan(substitutions, _PERIOD, backwards=True, end=previous(F.struct("time_left", *to_come)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.clock import clock_seconds, format_duration, is_valid_clock
-from courtside.functions.measures import goes_on_court, is_substitution, measure, one_if
+from courtside.functions.measures import is_substitution, measure, one_if, sums
 from courtside.scaling.games import once_each, per_game
 from courtside.scaling.running import group_sum, previous, running_sum, scan
 from courtside.vocabulary import SUB_IN, SUB_OUT, TOTAL
@@ -27,92 +27,95 @@ def select_scopes(log: DataFrame, periods: bool = True) -> DataFrame:
     return log.withColumn("scope", F.explode(scopes))
 
 
-def scored(log: DataFrame) -> Column:
-    """The points that move the margin of those on court. Substitution rows score nothing."""
-    return F.when(is_substitution(), 0).otherwise(measure(log, "points"))
+def scores_and_substitutions(log: DataFrame) -> DataFrame:
+    """The rows that bear on a margin, with the points ``scored`` in them. A substitution scores nothing."""
+    rows = log.withColumn("scored", F.when(is_substitution(), 0).otherwise(measure(log, "points")))
+    return rows.where((is_substitution() & F.col("player").isNotNull()) | (F.col("scored") > 0))
 
 
-def scores_and_substitutions(log: DataFrame) -> DataFrame:
-    return log.where((is_substitution() & F.col("player").isNotNull()) | (scored(log) > 0))
+def _substitutions(log: DataFrame) -> DataFrame:
+    return log.where(is_substitution() & F.col("player").isNotNull())
 
 
-def _with_points_to_come(scoped: DataFrame) -> DataFrame:
-    """Add what the row's team (``for_to_come``) and its opponents will still score in the scope."""
-    rows = scoped.withColumn("scored", scored(scoped))
+def _with_court_change(substitutions: DataFrame) -> DataFrame:
+    """Add ``court_change``: 1 for coming on, -1 for going off, 0 for a repeated IN or a stray OUT."""
+    is_on = one_if(F.col("sub") == SUB_IN)
+    rows = scan(substitutions, PLAYER_SCOPE, was_on=previous(is_on))
+    return rows.withColumn("court_change", is_on - F.coalesce("was_on", F.lit(0)))
+
+
+def _moves(log: DataFrame, periods: bool = True) -> DataFrame:
+    """Each scope's substitutions, with what the team (``for_to_come``) and its opponents will still score."""
+    rows = select_scopes(once_each(scores_and_substitutions(log)), periods)
     rows = scan(rows, SCOPE, backwards=True, all_to_come=running_sum("scored"))
     rows = scan(rows, TEAM_SCOPE, backwards=True, for_to_come=running_sum("scored"))
-    return rows.withColumn("against_to_come", F.col("all_to_come") - F.col("for_to_come"))
+    against = F.col("all_to_come") - F.col("for_to_come")
+    return _with_court_change(_substitutions(rows)).withColumn("against_to_come", against)
 
 
-def _with_court_change(scoped: DataFrame) -> DataFrame:
-    """Add ``court_change``: 1 for coming on, -1 for going off, 0 for a repeated IN, stray OUT or other play."""
-    is_on = F.when(F.col("player").isNotNull(), goes_on_court().cast("int"))
-    rows = scan(scoped, PLAYER_SCOPE, was_on=previous(is_on))
-    return rows.withColumn("court_change", F.coalesce(is_on - F.coalesce("was_on", F.lit(0)), F.lit(0)))
-
+def _with_sub_seconds(log: DataFrame) -> DataFrame:
+    return log.withColumn("sub_seconds", F.when(is_substitution(), clock_seconds()))
 
-def with_margin_share(scoped: DataFrame) -> DataFrame:
-    """Add ``margin_share``, which sums to plus-minus over a player's rows in a scope.
 
-    Coming on credits a player with all of the margin still to come, and going off takes back what
-    is then still to come. So no score is ever matched with the players on court.
-    """
-    rows = _with_court_change(_with_points_to_come(scoped))
-    return rows.withColumn("margin_share", F.col("court_change") * (F.col("for_to_come") - F.col("against_to_come")))
+def _clock_sum(direction: str) -> Column:
+    return F.sum(F.when(F.col("sub") == direction, F.col("sub_seconds")))
 
 
-def scope_roster(log: DataFrame) -> DataFrame:
-    """Everybody with a row in each scope. In ``TOTAL``, a team's playerless rows give a null player."""
-    return select_scopes(log).select(*PLAYER_SCOPE).distinct()
+def _seconds_played() -> Column:
+    """The IN clocks less the OUT clocks, unpaired. Null without both, or if one of them is invalid."""
+    all_valid = F.count("sub_seconds") == F.count("*")
+    return F.when(all_valid, _clock_sum(SUB_IN) - _clock_sum(SUB_OUT)).alias("seconds_played")
 
 
 @per_game
-def plus_minus(log: DataFrame) -> DataFrame:
-    """Points for minus points against while on court, for everybody in ``scope_roster``."""
-    shares = with_margin_share(select_scopes(once_each(scores_and_substitutions(log))))
-    everybody = scope_roster(log).withColumn("margin_share", F.lit(0))
-    rows = shares.select(*PLAYER_SCOPE, "margin_share").unionByName(everybody)
-    return rows.groupBy(*PLAYER_SCOPE).agg(F.sum("margin_share").alias("plus_minus"))
+def court_totals(log: DataFrame, periods: bool = True) -> DataFrame:
+    """``seconds_played``, ``plus_minus`` and ``open_stints`` per scope, for players with a substitution.
 
+    Coming on credits a player with all of the margin still to come, and going off takes back what
+    is then still to come. So no score is ever matched with the players on court.
+    """
+    share = F.col("court_change") * (F.col("for_to_come") - F.col("against_to_come"))
+    players = _moves(_with_sub_seconds(log), periods).groupBy(*PLAYER_SCOPE)
+    return players.agg(_seconds_played(), F.sum(share).alias("plus_minus"), F.sum("court_change").alias("open_stints"))
 
-@per_game
-def court_status(log: DataFrame) -> DataFrame:
-    """Each player's plus-minus over the game so far, and whether they are on court after its last row."""
-    players = with_margin_share(select_scopes(once_each(log), periods=False)).where(F.col("player").isNotNull())
-    return players.groupBy("game_key", "team", "player").agg(
-        F.sum("margin_share").alias("plus_minus"), (F.sum("court_change") == 1).alias("on_court")
-    )
 
+def scope_roster(log: DataFrame, periods: bool = True) -> DataFrame:
+    """Everybody with a row in each scope. In ``TOTAL``, a team's playerless rows give a null player."""
+    seen = log.select("game_key", "team", "player", *(["period"] if periods else [])).distinct()
+    return select_scopes(seen, periods).select(*PLAYER_SCOPE).distinct()
 
-def with_sub_seconds(log: DataFrame) -> DataFrame:
-    """Add ``sub_seconds``, the clock of a substitution, for the aggregates below."""
-    return log.withColumn("sub_seconds", F.when(is_substitution(), clock_seconds()))
 
+def join_player_metrics(one: DataFrame, other: DataFrame) -> DataFrame:
+    """A full outer join of two tables of numbers per player and scope, in which null players match.
 
-def sub_clock_sum(direction: str) -> Column:
-    return F.sum(F.when(F.col("sub") == direction, F.col("sub_seconds")))
+    As a union and a sum it needs no shuffle when both tables are already partitioned by game.
+    """
+    both = one.unionByName(other, allowMissingColumns=True)
+    return both.groupBy(*PLAYER_SCOPE).agg(*sums(*both.drop(*PLAYER_SCOPE).columns))
 
 
-def seconds_played() -> Column:
-    """Aggregate: the IN clocks less the OUT clocks, unpaired. Null without both, or if one is invalid."""
-    all_valid = F.count_if(is_substitution()) == F.count("sub_seconds")
-    return F.when(all_valid, sub_clock_sum(SUB_IN) - sub_clock_sum(SUB_OUT)).alias("seconds_played")
+def plus_minus(log: DataFrame) -> DataFrame:
+    """Points for minus points against while on court, for everybody in ``scope_roster``."""
+    return join_player_metrics(scope_roster(log), court_totals(log)).select(*PLAYER_SCOPE, "plus_minus").fillna(0)
 
 
-def _substitutions(log: DataFrame) -> DataFrame:
-    return log.where(is_substitution() & F.col("player").isNotNull())
+def court_status(log: DataFrame) -> DataFrame:
+    """Each player's plus-minus over the game so far, and whether they are on court after its last row."""
+    players = join_player_metrics(scope_roster(log, periods=False), court_totals(log, periods=False)).fillna(0)
+    on_court = (F.col("open_stints") > 0).alias("on_court")
+    return players.where(F.col("player").isNotNull()).select("game_key", "team", "player", "plus_minus", on_court)
 
 
 @per_game
 def sub_clock_sums(log: DataFrame) -> DataFrame:
     """Per player and scope, the number and clock sum of the INs and OUTs, and the time that they give."""
-    substitutions = select_scopes(with_sub_seconds(once_each(_substitutions(log))))
+    substitutions = select_scopes(once_each(_with_sub_seconds(_substitutions(log))))
     return substitutions.groupBy(*PLAYER_SCOPE).agg(
         F.count_if(F.col("sub") == SUB_IN).alias("ins"),
         F.count_if(F.col("sub") == SUB_OUT).alias("outs"),
-        sub_clock_sum(SUB_IN).alias("in_sum"),
-        sub_clock_sum(SUB_OUT).alias("out_sum"),
-        seconds_played(),
+        _clock_sum(SUB_IN).alias("in_sum"),
+        _clock_sum(SUB_OUT).alias("out_sum"),
+        _seconds_played(),
     )
 
 
@@ -128,9 +131,9 @@ def invalid_substitution_clocks(log: DataFrame) -> DataFrame:
     return invalid.select("game_key", "seq", "reason", "period", "clock", "team", "player", "sub").distinct()
 
 
-def _stints(rows: DataFrame, *out_fields: str) -> DataFrame:
+def _stints(moves: DataFrame, *out_fields: str) -> DataFrame:
     """The rows that bring a player on, with fields of the row that takes them off in ``out``, if any."""
-    changes = _with_court_change(_substitutions(rows)).where(F.col("court_change") != 0)
+    changes = moves.where(F.col("court_change") != 0)
     paired = scan(changes, PLAYER_SCOPE, backwards=True, out=previous(F.struct(*out_fields)))
     return paired.where(F.col("court_change") == 1)
 
@@ -138,8 +141,7 @@ def _stints(rows: DataFrame, *out_fields: str) -> DataFrame:
 @per_game
 def on_court_stints(log: DataFrame) -> DataFrame:
     """Each unbroken spell on court with its points for and against. An open one runs to the scope's end."""
-    rows = _with_points_to_come(select_scopes(once_each(scores_and_substitutions(log))))
-    return _stints(rows, "seq", "clock", "for_to_come", "against_to_come").select(
+    return _stints(_moves(log), "seq", "clock", "for_to_come", "against_to_come").select(
         *SCOPE,
         F.col("seq").alias("in_seq"),
         "team",
@@ -160,13 +162,13 @@ def on_court_attribution(log: DataFrame) -> DataFrame:
 
     Scores are numbered, so each stint names the ones it saw and the match is an equi-join.
     """
-    rows = select_scopes(once_each(scores_and_substitutions(log))).withColumn("scored", scored(log))
+    rows = select_scopes(once_each(scores_and_substitutions(log)))
     is_score = F.col("scored") > 0
     rows = scan(rows, SCOPE, score_no=running_sum(one_if(is_score)), n_scores=group_sum(one_if(is_score)))
     scores = rows.where(is_score).select(*SCOPE, "score_no", "seq", F.col("team").alias("scoring_team"), "scored")
 
     first, last = F.col("score_no") + 1, F.coalesce("out.score_no", "n_scores")
-    stints = _stints(rows, "score_no").where(first <= last)
+    stints = _stints(_with_court_change(_substitutions(rows)), "score_no").where(first <= last)
     seen = stints.select(*PLAYER_SCOPE, F.explode(F.sequence(first, last)).alias("score_no"))
     signed = F.when(F.col("team") == F.col("scoring_team"), F.col("scored")).otherwise(-F.col("scored"))
     credited = seen.join(scores.hint("shuffle_hash"), [*SCOPE, "score_no"])

@@ -31,7 +31,7 @@ _CONTENT = (
 class PageLayout(NamedTuple):
     """Where a game page keeps its content, as paths from the element whose id is ``container``."""
 
-    date: str = "div/ul[1]/li[2]/ul/li[2]/span"
+    date_text: str = "div/ul[1]/li[2]/ul/li[2]/span"
     home_team: str = "div/div[3]/div/div[2]/div[1]/div[1]/div/h6"
     away_team: str = "div/div[3]/div/div[2]/div[1]/div[3]/div/h6"
     commentary: str = "div/div[4]/div[2]/div/table/tbody"
@@ -49,19 +49,15 @@ def _page_content(html: str | None, tab: str, paths: dict[str, str]) -> dict | N
     container = markup.page_tree(html).find(".//*[@id='container']") if html else None
     if container is None:
         return None
-    content = {
-        "home_team": markup.clean_text(container.find(paths["home_team"])),
-        "away_team": markup.clean_text(container.find(paths["away_team"])),
-        "date_text": markup.clean_text(container.find(paths["date"])),
-    }
+    content = {name: markup.clean_text(markup.first_at(container, paths[name])) for name in HEADER}
     if tab == BOXSCORE_TAB:
-        holders = ((side, kind, container.find(paths[f"{side}_{kind}"])) for side, kind in BOX_TABLES)
+        holders = ((side, kind, markup.first_at(container, paths[f"{side}_{kind}"])) for side, kind in BOX_TABLES)
         content["tables"] = [
             (side, kind, markup.table_headers(table), markup.table_rows(table))
             for side, kind, holder in holders
             if holder is not None and (table := holder.find(".//table")) is not None
         ]
-    elif (body := container.find(paths["commentary"])) is not None:
+    elif (body := markup.first_at(container, paths["commentary"])) is not None:
         content["commentary"] = [list(map(markup.raw_text, cell.iter("li"))) for cell in body.iter("td")]
     return content
 
@@ -91,15 +87,20 @@ def extract_fetches(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> Da
     )
 
 
+def read_pages(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """``extract_fetches`` of the newest loaded fetch of each view, and of every fetch that failed.
+
+    Every task drops its superseded fetches before the shuffle.
+    """
+    failure = F.when(~F.col("loaded"), F.col("page_id"))
+    newest_first = Window.partitionBy(*VIEW, failure).orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    ranked = extract_fetches(pages, layout).withColumn("age_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("age_rank") == 1).drop("age_rank")
+
+
 def current_fetches(fetches: DataFrame) -> DataFrame:
-    """The newest loaded fetch of each view. Every task drops its older fetches before the shuffle."""
-    newest_first = Window.partitionBy(*VIEW).orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return (
-        fetches.where(F.col("loaded") & F.col("view_name").isNotNull())
-        .withColumn("age_rank", F.row_number().over(newest_first))
-        .where(F.col("age_rank") == 1)
-        .drop("age_rank")
-    )
+    """The rows of ``read_pages`` that are the current page of a view."""
+    return fetches.where(F.col("loaded") & F.col("view_name").isNotNull())
 
 
 def with_header(fetches: DataFrame) -> DataFrame:

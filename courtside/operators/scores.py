@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.keys import game_date, season_key
 from courtside.functions.measures import points
+from courtside.functions.tallies import seq_block, tally
 from courtside.scaling.games import once_each, per_game
 from courtside.scaling.running import latest, previous, running_sum, scan
 from courtside.vocabulary import OVERTIME
@@ -55,11 +56,10 @@ def contested_games(plays: DataFrame, games: DataFrame) -> DataFrame:
 
 def game_results(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The final score, winner (null if level) and overtime flag of every contested game."""
-    # Only scores need their copies merged; a team's other plays collapse before the shuffle.
-    scores = plays.groupBy("game_key", "team", F.when(points() > 0, F.col("seq"))).agg(
-        F.max(points()).alias("points"), F.max(F.col("period") == OVERTIME).alias("overtime")
+    blocks = plays.groupBy("game_key", "team", seq_block()).agg(
+        tally("points"), F.max(F.col("period") == OVERTIME).alias("overtime")
     )
-    teams = scores.groupBy("game_key", "team").agg(F.sum("points").alias("points"), F.max("overtime").alias("overtime"))
+    teams = blocks.groupBy("game_key", "team").agg(F.sum("points").alias("points"), F.max("overtime").alias("overtime"))
     totals = [F.sum(F.when(is_side(side), F.col("points"))).alias(f"{side}_points") for side in SIDES]
     lead = F.col("home_points") - F.col("away_points")
     return _per_contested_game(teams, games, *totals, F.max("overtime").alias("overtime")).select(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.keys import season_key
 from courtside.functions.measures import one_if, sums
 from courtside.functions.shooting import SHOT_KINDS, report_columns, shooting_label, shooting_pct
 from courtside.operators.scores import both_sides, game_results, margin
-from courtside.operators.summaries import player_games
+from courtside.operators.summaries import player_games, player_totals
 from courtside.vocabulary import MEASURES
 
 PLAYER_SEASON = ["season_key", "team", "player"]
@@ -14,11 +15,16 @@ MAJOR_CATEGORIES = ["points", "rebounds", "assists", "steals", "blocks"]
 
 
 def player_season_totals(plays: DataFrame) -> DataFrame:
-    """The sums of ``player_games`` per season. A player who changes team gets a row for each."""
+    """Games and the 17 measures per season. A player who changes team gets a row for each."""
+    return player_games(plays).groupBy(*PLAYER_SEASON).agg(F.count("*").alias("games"), *sums(*MEASURES))
+
+
+def player_season_stats(plays: DataFrame) -> DataFrame:
+    """Each player's season report. Shooting comes from season totals, not from averaged percentages."""
     double_figures = sum(one_if(F.col(name) >= 10) for name in MAJOR_CATEGORIES)
-    return (
-        player_games(plays)
-        .groupBy(*PLAYER_SEASON)
+    totals = (
+        player_totals(plays, periods=False)
+        .groupBy(season_key(), "team", "player")
         .agg(
             F.count("*").alias("games"),
             F.count("seconds_played").alias("timed_games"),
@@ -26,11 +32,7 @@ def player_season_totals(plays: DataFrame) -> DataFrame:
             *sums("seconds_played", "plus_minus", *MEASURES),
         )
     )
-
-
-def player_season_stats(plays: DataFrame) -> DataFrame:
-    """Each player's season report. Shooting comes from season totals, not from averaged percentages."""
-    return player_season_totals(plays).select(
+    return totals.select(
         *PLAYER_SEASON,
         "games",
         "timed_games",

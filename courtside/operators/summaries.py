@@ -1,16 +1,18 @@
 """Team and player box scores computed from a log, which may be plays or an analysis sheet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.clock import format_duration, within_game_time
 from courtside.functions.keys import season_key
-from courtside.functions.measures import is_countable, measure_sums, sums
+from courtside.functions.measures import has_measures, is_countable, measure_sums, sums
 from courtside.functions.shooting import report_columns
+from courtside.functions.tallies import seq_block, tally
 from courtside.functions.text import ColumnOrName
-from courtside.operators import on_court
-from courtside.operators.on_court import PLAYER_SCOPE, TEAM_SCOPE
-from courtside.scaling.games import distinct_plays, once_each, per_game
+from courtside.operators.on_court import PLAYER_SCOPE, TEAM_SCOPE, court_totals, join_player_metrics
+from courtside.scaling.games import distinct_plays
 from courtside.vocabulary import MEASURES, TOTAL
 
 # A range that names no ends covers regulation time, so it leaves out overtime.
@@ -36,40 +38,48 @@ def _row_no(*order: ColumnOrName) -> Column:
     return F.row_number().over(Window.partitionBy("game_key").orderBy(*order)).alias("row_no")
 
 
-def period_and_total() -> Column:
-    """Explode a row into the ``scope`` of its period and that of the whole game."""
-    return F.explode(F.array("period", F.lit(TOTAL))).alias("scope")
+def _measure_totals(log: DataFrame, *keys: str) -> DataFrame:
+    return distinct_plays(countable(log)).groupBy("game_key", *keys).agg(*measure_sums(log))
+
+
+def period_subtotals(totals: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Sum partial totals of the measures per game, ``scope`` and keys, along with any other aggregates."""
+    scoped = totals.withColumn("scope", F.explode(F.array("period", F.lit(TOTAL))))
+    return scoped.groupBy("game_key", "scope", *keys).agg(*sums(*MEASURES), *others)
 
 
-def team_totals(log: DataFrame) -> DataFrame:
-    """The 17 measures per team, for each period and the whole game."""
-    periods = distinct_plays(countable(log)).groupBy("game_key", "period", "team").agg(*measure_sums(log))
-    return periods.select("*", period_and_total()).groupBy(*TEAM_SCOPE).agg(*sums(*MEASURES))
+def team_tallies(plays: DataFrame) -> DataFrame:
+    """Partial totals of each team's periods, with the ``last_seq`` in them. This works on a stream too."""
+    blocks = countable(plays).groupBy("game_key", "period", "team", seq_block())
+    return blocks.agg(*map(tally, MEASURES), F.max("seq").alias("last_seq"))
 
 
 def team_summary(log: DataFrame) -> DataFrame:
     """Each team's box score per period and in total, numbered in report order."""
-    return team_totals(log).select(*TEAM_SCOPE, _row_no("scope", "team"), *report_columns())
+    if has_measures(log):
+        totals = _measure_totals(log, "period", "team")
+    else:
+        totals = team_tallies(log).repartition("game_key")
+    return period_subtotals(totals, ["team"]).select(*TEAM_SCOPE, _row_no("scope", "team"), *report_columns())
 
 
-@per_game
-def player_totals(log: DataFrame, periods: bool = True) -> DataFrame:
-    """The 17 measures, ``seconds_played`` and ``plus_minus`` per player and scope, in one shuffle.
-
-    Spark skips the windows behind plus-minus for a caller that does not select it.
-    """
-    scoped = on_court.select_scopes(on_court.with_sub_seconds(once_each(countable(log))), periods)
-    return (
-        on_court.with_margin_share(scoped)
-        .where(F.col("player").isNotNull())
-        .groupBy(*PLAYER_SCOPE)
-        .agg(*measure_sums(log), on_court.seconds_played(), F.sum("margin_share").alias("plus_minus"))
-    )
+def _of_players(log: DataFrame) -> DataFrame:
+    return log.where(F.col("player").isNotNull())
 
 
 def player_games(log: DataFrame) -> DataFrame:
-    """``player_totals`` for whole games only, with the season key."""
-    return player_totals(log, periods=False).drop("scope").withColumn("season_key", season_key())
+    """The 17 measures per game, team and player, with the season key."""
+    return _measure_totals(_of_players(log), "team", "player").withColumn("season_key", season_key())
+
+
+def player_totals(log: DataFrame, periods: bool = True) -> DataFrame:
+    """The 17 measures, ``seconds_played`` and ``plus_minus`` per player and scope, or for ``TOTAL`` alone."""
+    if periods:
+        counts = period_subtotals(_measure_totals(_of_players(log), "period", "team", "player"), ["team", "player"])
+    else:
+        counts = _measure_totals(_of_players(log), "team", "player").withColumn("scope", F.lit(TOTAL))
+    on_court = court_totals(countable(log), periods).drop("open_stints")
+    return join_player_metrics(counts, on_court).fillna(0, ["plus_minus"])
 
 
 def player_summary(log: DataFrame) -> DataFrame:
@@ -106,9 +116,8 @@ def player_between(log: DataFrame, player: str, **game_times: str) -> DataFrame:
     if unknown := game_times.keys() - DEFAULT_RANGE.keys():
         raise TypeError(f"unknown game times: {sorted(unknown)}")
     in_range = within_game_time(*map(F.lit, {**DEFAULT_RANGE, **game_times}.values()))
-    plays = distinct_plays(countable(log).where((F.col("player") == player) & in_range))
-    key = ["game_key", "team", "player"]
-    return plays.groupBy(*key).agg(*measure_sums(log)).select(*key, *report_columns())
+    totals = _measure_totals(log.where((F.col("player") == player) & in_range), "team", "player")
+    return totals.select("game_key", "team", "player", *report_columns())
 
 
 def player_range_summary(log: DataFrame, requests: DataFrame) -> DataFrame:
@@ -119,7 +128,7 @@ def player_range_summary(log: DataFrame, requests: DataFrame) -> DataFrame:
     question = ["game_key", "player", *DEFAULT_RANGE]
     requests = requests.fillna(DEFAULT_RANGE)
     answers = (
-        distinct_plays(countable(log).where(F.col("player").isNotNull()))
+        distinct_plays(countable(_of_players(log)))
         .join(requests.select(*question).distinct(), ["game_key", "player"])
         .where(within_game_time(*map(F.col, DEFAULT_RANGE)))
         .groupBy(*question, "team")
@@ -131,7 +140,7 @@ def player_range_summary(log: DataFrame, requests: DataFrame) -> DataFrame:
 def measure_rollup(log: DataFrame) -> DataFrame:
     """The 17 measures at each of the ``ROLLUP_GRAINS``, all summed from the finest one."""
     keys = ROLLUP_GRAINS["player_period"]
-    finest = distinct_plays(countable(log)).groupBy("game_key", "period", "team", "player").agg(*measure_sums(log))
+    finest = _measure_totals(log, "period", "team", "player")
     grain_names = F.create_map(
         *[
             F.lit(item)

@@ -10,7 +10,7 @@ from courtside.vocabulary import BOXSCORE_TAB
 
 
 def _current(stored: DataFrame) -> DataFrame:
-    return pages.current_fetches(pages.extract_fetches(stored))
+    return pages.current_fetches(pages.read_pages(stored))
 
 
 def game_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.operators import audits, box_scores, commentary, recrawls
 from courtside.operators.crawl import game_manifest, of_games
 from courtside.operators.event_log import page_plays
-from courtside.operators.pages import current_fetches, extract_fetches
+from courtside.operators.pages import current_fetches, read_pages
 from courtside.sinks.quarantine import quarantine
 from courtside.sources.tables import read_table, read_tables
 from courtside.storage import cached, materialize, new_folder
@@ -13,7 +13,7 @@ from courtside.storage import cached, materialize, new_folder
 
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of every fetch, page and cell that cannot be read."""
-    with cached(extract_fetches(read_table(spark, data_dir, "game_pages"))) as fetches:
+    with cached(read_pages(read_table(spark, data_dir, "game_pages"))) as fetches:
         return quarantine(audits.page_rejects(fetches), fetches, new_folder(spark, "pages")).read()
 
 
@@ -66,6 +66,6 @@ def box_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_commentary_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's official box score beside the totals from the same game's commentary."""
     seasons, stored = read_tables(spark, data_dir, "seasons", "game_pages")
-    current = materialize(current_fetches(extract_fetches(of_games(stored, game_manifest(seasons)))))
+    current = materialize(current_fetches(read_pages(of_games(stored, game_manifest(seasons)))))
     lines = box_scores.fill_placeholder(box_scores.page_lines(current))
     return audits.box_commentary_reconcile(lines, page_plays(current))

@@ -10,9 +10,9 @@ from courtside.storage import materialize
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that a DataFrame reads. Sources of unknown size count as huge."""
+    """The stored size of the largest source that a DataFrame reads. An unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return max(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
 def has_small_input(rows: DataFrame) -> bool:
@@ -31,8 +31,8 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     The count reads only the key columns and is summed before its shuffle.
     """
     sizes = rows.groupBy(*keys).count()
-    large_keys = materialize(sizes.where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession)).drop("count"))
+    large_keys = sizes.where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession)).drop("count")
     if large_keys.isEmpty():
         return rows, None
-    large_keys = broadcast_if_few(large_keys)
+    large_keys = broadcast_if_few(materialize(large_keys))
     return rows.join(large_keys, list(keys), "left_anti"), rows.join(large_keys, list(keys), "left_semi")

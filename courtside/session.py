@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +17,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. The library works with any other session too."""
     builder = SparkSession.builder.appName("courtside").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session has not chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -125,7 +125,8 @@ class StoredTable:
     def _scan(self, path: str | None = None) -> DataFrame:
         if path is None and not self.exists():
             return storage.no_rows(self.spark, self._stored_schema())
-        stored = self.spark.read.schema(self._stored_schema()).parquet(path or self.path)
+        with storage.listing_in_bulk(self.spark):
+            stored = self.spark.read.schema(self._stored_schema()).parquet(path or self.path)
         # A folder name cannot tell empty text from null, and a season key is never null.
         if "season_key" in self.partition_by:
             return stored.withColumn("season_key", F.when(F.isnull("season_key"), "").otherwise(F.col("season_key")))

@@ -3,12 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtside.session import default_settings
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -30,6 +32,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.listStatus(location))
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """While a partitioned table is opened, list its folders in one task per core, not one per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def touch(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.create(location).close()

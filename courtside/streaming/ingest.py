@@ -9,7 +9,7 @@ from courtside.operators import box_scores, commentary
 from courtside.operators.audits import page_rejects
 from courtside.operators.crawl import VIEW, fetch_version, period_pages
 from courtside.operators.event_log import page_messages
-from courtside.operators.pages import current_fetches, extract_fetches
+from courtside.operators.pages import current_fetches, read_pages
 from courtside.sinks.table import StoredTable
 from courtside.storage import no_rows, scratch, stored
 from courtside.streaming.runner import LiveTable, start
@@ -17,7 +17,7 @@ from courtside.streaming.runner import LiveTable, start
 
 def ingest_pages(pages: DataFrame, target: str, interval: str | None = None) -> LiveTable:
     """Keep a table of the plays on each period's newest loaded page. A newer page replaces them whole."""
-    sample = extract_fetches(no_rows(pages.sparkSession, pages.schema))
+    sample = read_pages(no_rows(pages.sparkSession, pages.schema))
 
     def plays_of(current: DataFrame) -> DataFrame:
         return page_messages(current).drop("date_text")
@@ -31,7 +31,7 @@ def ingest_pages(pages: DataFrame, target: str, interval: str | None = None) ->
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         with scratch(batch.sparkSession) as keep:
-            fetches = keep(extract_fetches(batch))
+            fetches = keep(read_pages(batch))
             rejects.upsert(page_rejects(fetches), ["game_key", "page_id"])
             known = current_fetches(fetches).join(versions.read_for_update(fetches.select(*VIEW)), VIEW, "left")
             newer = keep(known.where(F.col("version").isNull() | (fetch_version() > F.col("version"))))

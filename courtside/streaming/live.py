@@ -1,28 +1,21 @@
 """Streams that keep reports live as plays arrive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.measures import measure_sums
 from courtside.functions.shooting import report_columns
 from courtside.operators import feed
 from courtside.operators.on_court import TEAM_SCOPE, court_status
-from courtside.operators.summaries import countable, period_and_total
+from courtside.operators.summaries import period_subtotals, team_tallies
 from courtside.sinks.table import StoredTable
-from courtside.storage import no_rows
+from courtside.storage import no_rows, stored
 from courtside.streaming.runner import LiveTable, start
 
 _PLAY = ["game_key", "seq"]
 
 
-def _upsert(totals: DataFrame, key: Sequence[str], target: str, name: str, interval: str | None) -> LiveTable:
-    """Store the rows of a streaming aggregate as they change."""
-    table = StoredTable.by_game(totals, f"{target}/{name}", *key[1:])
-    return LiveTable(start(totals, lambda changed, _: table.upsert(changed, key), target, interval), table.read)
-
-
 def _recompute_games(
     plays: DataFrame, operator: Callable[[DataFrame], DataFrame], target: str, name: str, interval: str | None
 ) -> LiveTable:
@@ -43,21 +36,26 @@ def _recompute_games(
 
 def live_team_summary(plays: DataFrame, target: str, interval: str | None = None) -> LiveTable:
     """Each team's box score per period and in total, with the ``last_seq`` that it includes."""
-    totals = (
-        countable(plays)
-        .select(*_PLAY, "period", "team", "action")
-        .dropDuplicates(_PLAY)
-        .select("*", period_and_total())
-        .groupBy(*TEAM_SCOPE)
-        .agg(*measure_sums(plays), F.max("seq").alias("last_seq"))
-    )
-    report = totals.select(*TEAM_SCOPE, *report_columns(), "last_seq")
-    return _upsert(report, TEAM_SCOPE, target, "team_summary", interval)
+    changes = team_tallies(plays)
+
+    def report(of_games: DataFrame) -> DataFrame:
+        totals = period_subtotals(of_games, ["team"], F.max("last_seq").alias("last_seq"))
+        return totals.select(*TEAM_SCOPE, *report_columns(), "last_seq")
+
+    tallies = StoredTable.by_game(changes, f"{target}/tallies")
+    summary = StoredTable.by_game(report(changes), f"{target}/team_summary", "scope", "team")
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with stored(batch) as changed:
+            tallies.upsert(changed, ["game_key", "period", "team", "seq_block"])
+            summary.upsert(report(tallies.read_for_update(changed.select("game_key"))), TEAM_SCOPE)
+
+    return LiveTable(start(changes, apply_batch, target, interval), summary.read)
 
 
 def live_plus_minus(plays: DataFrame, target: str, interval: str | None = None) -> LiveTable:
     """Each player's game plus-minus and on-court status. A late substitution re-credits earlier scores."""
-    needed = plays.select(*_PLAY, "team", "player", "action", "sub")
+    needed = plays.select(*_PLAY, "clock", "team", "player", "action", "sub")
     return _recompute_games(needed, court_status, target, "plus_minus", interval)
 
 
@@ -66,9 +64,10 @@ def live_feed_activity(plays: DataFrame, target: str, interval: str | None = Non
 
     State and table are kept per game and summed on reading, so a busy season is not a single key.
     """
-    games = feed.game_activity(plays.select(*_PLAY, "clock", "action", "logged_at").dropDuplicates(_PLAY))
-    live = _upsert(games, ["game_key", "window_start"], target, "game_activity", interval)
-    return LiveTable(live.query, lambda: feed.season_activity(live.read()))
+    changes, key = feed.activity_tallies(plays), ["game_key", "window_start", "seq_block"]
+    tallies = StoredTable.by_game(changes, f"{target}/tallies", "window_start")
+    query = start(changes, lambda changed, _: tallies.upsert(changed, key), target, interval)
+    return LiveTable(query, lambda: feed.season_activity(tallies.read()))
 
 
 def live_feed_sessions(plays: DataFrame, target: str, interval: str | None = None) -> LiveTable:

@@ -1,12 +1,13 @@
 """Starting a stream that writes each batch to tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from courtside.session import default_settings
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,19 +30,6 @@ class LiveTable:
         return self.read()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right after."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], target: str, interval: str | None
 ) -> StreamingQuery:
@@ -51,5 +39,6 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    # A query copies the session's settings as it starts.
+    with default_settings(stream.sparkSession, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{target}/checkpoint").start()
