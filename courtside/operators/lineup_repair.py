@@ -30,10 +30,12 @@ def _annotate(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The plays with their moments, and whether the log as it stands is at ``fault`` there."""
     rows = once_each(plays).join(contested_games(plays, games), "game_key", "left")
     takes_part = (is_side("home") | is_side("away")).eqNullSafe(True)
-    is_moment = takes_part & is_action(*FLAGS).eqNullSafe(True) & ~is_substitution()
+    is_moment = takes_part & is_action(*FLAGS).eqNullSafe(True)
     is_person = ~F.coalesce(F.col("player").isin("", *NOT_PLAYERS), F.lit(True))
-    rows = rows.withColumns({"logged_player": F.col("player"), "player": trim_white_space("player")}).withColumns(
-        {"is_moment": is_moment, "is_evidence": takes_part & is_person & (is_moment | is_substitution())}
+    rows = (
+        rows.withColumns({"logged_player": F.col("player"), "logged_sub": F.col("sub"), "is_moment": is_moment})
+        .withColumns({"player": trim_white_space("player"), "sub": F.when(~F.col("is_moment"), F.col("sub"))})
+        .withColumn("is_evidence", takes_part & is_person & (F.col("is_moment") | is_substitution()))
     )
     rows = scan(rows, _PLAYER, was_on=previous(goes_on_court()))
     was_on = F.col("was_on").eqNullSafe(True)
@@ -164,7 +166,7 @@ def repair_lineups(plays: DataFrame, games: DataFrame) -> DataFrame:
     repair = (
         F.when(is_added & (F.col("moment") == 0) & (F.col("sub") == SUB_IN), "inferred_starter")
         .when(is_added, "inferred_substitution")
-        .when(is_void, "void_substitution")
+        .when(is_void | (F.col("is_moment") & F.col("logged_sub").isNotNull()), "void_substitution")
         .when(F.col("player") != F.col("logged_player"), "trimmed_name")
     )
     return (

@@ -136,7 +136,7 @@ class StoredTable:
         return stored.where(F.col(self.sort_by[0]).isNotNull()).select(*self.schema.names)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        needs_block = GAME_BLOCK in self.partition_by and GAME_BLOCK not in rows.columns
+        needs_block = GAME_BLOCK in self.partition_by and GAME_BLOCK not in rows.columns and "game_key" in rows.columns
         return rows.withColumn(GAME_BLOCK, game_block()) if needs_block else rows
 
     def _is_placed(self, rows: DataFrame) -> bool:

@@ -8,7 +8,10 @@ MALFORMED = "malformed_record"
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every file. A wrong header fails the read; a record that doesn't fit is in ``MALFORMED``."""
+    """The records of every file. A wrong header fails the read; a record that doesn't fit is in ``MALFORMED``.
+
+    Cells are kept exactly, except that in a file whose records end in CR LF, Spark reads CR LF as LF.
+    """
     reader = spark.read.schema(f"{SCHEMAS['sheet_rows']}, {MALFORMED} string").options(
         header=True, enforceSchema=False, multiLine=True, escape='"', columnNameOfCorruptRecord=MALFORMED
     )

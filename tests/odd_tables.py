@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from random import Random
+from unicodedata import normalize
 
 import pyarrow.parquet as pq
 
@@ -9,12 +10,12 @@ from courtside.vocabulary import ACTION_WORDS, FLAGS, PERIODS
 from tests.rows import arrow_table, at
 
 GAME_KEYS = [f"S1N{number}" for number in (*range(1, 12), 1001)] + ["S2 가=%N1", "S2 가=%N2", "007", "no-number"]
-PLAYERS = ["a", "a ", "A", "b|c", "가나다", "가나라", "가나다", "😀", "￠", "", "팀", None]
+PLAYERS = ["a", "a ", "A", "b|c", "가나다", "가나라", normalize("NFD", "가나다"), "😀", "￠", "", "팀", None]
 CLOCKS = ["10:00", "07:30", "05:00", "05:00", "04:59", "00:00", "00:00", "99:99", "5:00", "05:00\n", "", "٠٥:٠٠"]
 DATES = ["2022.10.08 (토)", "2022.10.08", "2023.01.01 (일)", "2019.12.31x", "2023.02.30 (목)", "2023-01-05", "20", None]
 TEXTS = ["notice", 'a,"b"', " two\r\nlines\r", "", "\\", "#", "-", "0"]
 MESSAGES = [
-    "a 파울", "a 파울 5반칙", "a 5반칙 파울", "a 5반칙", "5반칙", " ", "a  b 3점슛성공", "　a 파울자유투 ",
+    "a 파울", "a 파울 5반칙", "a 5반칙 파울", "a 5반칙", "5반칙", " ", "a  b 3점슛성공", "\u3000a 파울자유투\xa0",
     "a\t파울", "a 교체(IN)", "a 교체(OUT", "a 교체(", "a 교체", "a 교체((IN))", "a 선수교체(😀😀", "교체", "a 경고(1)", "\x1fa 스틸\x85",
 ]
 HEADERS = [

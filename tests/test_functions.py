@@ -63,10 +63,10 @@ def test_messages_become_player_action_and_direction(spark):
         "a1 파울 5반칙": ("a1", "파울", None, None),
         "a1 5반칙 파울": ("a1 ", "파울", None, None),
         "a1 5반칙": (None, None, None, "a1 5반칙"),
-        "　a1 파울자유투\n": ("a1", "파울", None, None),
+        "\u3000a1 파울자유투\n": ("a1", "파울", None, None),
         "a1 교체(IN)": ("a1", "교체", "IN", None),
         "a1 교체(": ("a1", "교체", "", None),
-        "a1 파울": (None, None, None, "a1 파울"),
+        "a1\xa0파울": (None, None, None, "a1\xa0파울"),
         " ": (None, None, None, ""),
     }
     texts = [*expected, "a1 교체", "a1 교체((IN))"]

@@ -153,7 +153,7 @@ def test_a_repeated_refresh_counts_nothing_twice(spark, target):
 
 
 def test_saved_pages_load_without_a_character_changed(spark, tmp_path, target):
-    pages = [(1, "G 1,a+b/%41", "commentary", "", "﻿<p>가\r\n\r</p>\n"), (2, "가", "boxscore", None, "x" * 300_000)]
+    pages = [(1, "G 1,a+b/%41", "commentary", "", "\ufeff<p>가\r\n\r</p>\n"), (2, "가", "boxscore", None, "x" * 300_000)]
     folder = tmp_path / "saved" / "october"
     folder.mkdir(parents=True)
     (folder / "index.html").write_text("not a saved page")
@@ -164,20 +164,21 @@ def test_saved_pages_load_without_a_character_changed(spark, tmp_path, target):
     assert values(read_table(spark, target, "game_pages"), "page_id", "game_key", "tab", "period", "html") == pages
 
 
-def _sheet_folder(folder: Path, header: list[str], *records: str) -> str:
+def _sheet_folder(folder: Path, header: list[str], *records: str, record_end: str = "\n") -> str:
     folder.mkdir()
-    (folder / "log.csv").write_bytes("\r\n".join([",".join(header), *records]).encode())
+    (folder / "log.csv").write_bytes(record_end.join([",".join(header), *records]).encode())
     return str(folder)
 
 
-def test_sheets_are_imported_once_with_a_report_that_adds_up(spark, tmp_path, target):
+@pytest.mark.parametrize(("record_end", "line_break"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_sheets_are_imported_once_with_a_report_that_adds_up(spark, tmp_path, target, record_end, line_break):
     # Made-up records: one good and repeated, one with a spoilt flag, one cut short.
-    good = 'G1,1,1Q,A,10:00," a,""b""\r\nc ",-,2' + ",-" * 16
+    good = f'G1,1,1Q,A,10:00," a,""b""{line_break}c ",-,2' + ",-" * 16
     records = good, good, "G1,2,1Q,A,09:00,a,#REF!" + "," * 17, "G1,3,1Q"
-    folder = _sheet_folder(tmp_path / "sheets", ["game_key", "seq", *LOG_HEADERS], *records)
+    folder = _sheet_folder(tmp_path / "sheets", ["game_key", "seq", *LOG_HEADERS], *records, record_end=record_end)
     for _ in range(2):
         assert values(files.import_sheets(spark, folder, target)) == [("G1", 4, 1, 2, 1, 4)]
-    assert values(spark.read.parquet(f"{target}/analysis_sheet"), "player") == [' a,"b"\r\nc ']
+    assert values(spark.read.parquet(f"{target}/analysis_sheet"), "player") == [f' a,"b"{line_break}c ']
     assert quarantined(spark, target, "seq", "reason") == [(2, "bad_flag"), (3, "malformed_record")]
 
 

@@ -12,6 +12,9 @@ from courtside.vocabulary import ACTION_WORDS, NOT_PLAYERS
 from tests.odd_tables import write_odd_tables
 from tests.rows import log, table, values
 
+NOBODY = (None, "", *NOT_PLAYERS)
+MOVES = ("IN", "OUT")
+
 
 def _fives(clock, direction, home="abcde"):
     return ";".join(f"1Q {clock} {team} {player} {direction}" for team, five in (("A", home), ("B", "vwxyz")) for player in five)
@@ -30,8 +33,8 @@ def lineups_at_actions(rows, teams):
     for row in sorted(rows, key=lambda row: row.seq):
         if row.team not in teams.get(row.game_key, ()):
             continue
-        own, is_person = on_court[row.game_key, row.period, row.team], row.player not in (None, "", *NOT_PLAYERS)
-        if row.sub in ("IN", "OUT"):
+        own, is_person = on_court[row.game_key, row.period, row.team], row.player not in NOBODY
+        if row.sub in MOVES:
             if is_person:
                 assert (row.player in own) == (row.sub == "OUT")
                 own ^= {row.player}
@@ -79,9 +82,12 @@ def test_even_a_chaotic_log_gets_five_a_side(request, tmp_path, session):
     assert sorted((row.game_key, row.logged_seq) for row in repaired if row.logged_seq is not None) == values(
         plays.distinct(), "game_key", "seq"
     )
-    full_games = {row.game_key for row in repaired if row.seq == 200}
-    sizes = {len(lineup) for (key, *_), lineup in lineups_at_actions(repaired, teams).items() if key in full_games}
-    assert sizes == {5}
+    named = defaultdict(set)
+    for row in repaired:
+        if row.player not in NOBODY and (row.action in ACTION_WORDS.values() or row.sub in MOVES or row.repair == "void_substitution"):
+            named[row.game_key, row.team].add(row.player)
+    lineups = lineups_at_actions(repaired, teams)
+    assert lineups and all(len(lineup) == min(5, len(named[key[:2]])) for key, lineup in lineups.items())
 
 
 def test_hidden_substitutions_are_mostly_recovered(spark, data_root):

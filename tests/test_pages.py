@@ -68,7 +68,7 @@ def test_the_newest_loaded_fetch_is_current(spark):
         "game_pages",
         [
             fetch(1, "G1", "1Q", whole, seconds=5),
-            fetch(2, "G1", "1Q", whole + "　\n", seconds=5),
+            fetch(2, "G1", "1Q", whole + "\u3000\n", seconds=5),
             fetch(3, "G1", "1Q", whole, seconds=4),
             fetch(6, "G1", "1Q", whole[:-3]),
             fetch(7, "G1", "1Q", None),
