@@ -12,6 +12,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a column that Spark will not copy into the filters that later use it."""
+    return F.explode(F.array(value))
+
+
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text matches. Unlike ``$``, this does not forgive a final line break."""
     return column(text).rlike(rf"\A(?:{pattern})\z")

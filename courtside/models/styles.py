@@ -1,6 +1,7 @@
 """Playing styles: what share of a player's actions goes to each of eight things."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -26,7 +27,6 @@ STYLE_FLAGS = {
 }
 
 _PROFILES_PER_TASK = 500_000
-_MAX_SEEDS = 20
 
 
 def style_counts() -> list[Column]:
@@ -56,7 +56,7 @@ def similar_players(plays: DataFrame, k: int = 5) -> DataFrame:
     return named.select(*PLAYER_SEASON, "rank_no", *others.columns[1:], "distance")
 
 
-def _cluster(profiles: DataFrame, k: int) -> DataFrame:
+def _cluster(profiles: DataFrame, k: int, starts: int) -> DataFrame:
     """Add ``archetype`` by k-means on the distinct vectors, weighted by how often each occurs."""
     distinct = profiles.groupBy("vector").count()
     n_distinct = distinct.count()
@@ -67,17 +67,24 @@ def _cluster(profiles: DataFrame, k: int) -> DataFrame:
     # The seeding depends on how rows are laid out, so the layout is made to depend on the rows alone.
     laid_out = distinct.repartition(math.ceil(n_distinct / _PROFILES_PER_TASK), "vector").sortWithinPartitions("vector")
     with cached(laid_out.select(array_to_vector("vector").alias("features"), "count")) as training:
-        for seed in range(_MAX_SEEDS):
-            estimator = KMeans(k=k, seed=seed, maxIter=200, tol=1e-6, weightCol="count", predictionCol="archetype")
-            model = estimator.fit(training)
+        estimators = [
+            KMeans(k=k, seed=seed, maxIter=200, tol=1e-6, weightCol="count", predictionCol="archetype")
+            for seed in range(starts)
+        ]
+        with ThreadPoolExecutor(starts) as pool:
+            models = list(pool.map(lambda estimator: estimator.fit(training), estimators))
+        for model in sorted(models, key=lambda model: round(model.summary.trainingCost, 6)):
             if all(model.summary.clusterSizes):
                 return model.transform(profiles.withColumn("features", array_to_vector("vector"))).drop("features")
-    raise ArithmeticError(f"no seed gave {k} clusters")
+    raise ArithmeticError(f"none of {starts} starts gave {k} clusters")
 
 
-def player_archetypes(plays: DataFrame, k: int = 4) -> DataFrame:
-    """Each player-season's cluster among ``k`` playing styles, and its distance from the cluster's mean."""
-    clustered = _cluster(materialize(style_profiles(plays)), k)
+def player_archetypes(plays: DataFrame, k: int = 4, starts: int = 6) -> DataFrame:
+    """Each player-season's cluster among ``k`` playing styles, and its distance from the cluster's mean.
+
+    K-means can settle badly, so the tightest of several ``starts`` is kept.
+    """
+    clustered = _cluster(materialize(style_profiles(plays)), k, starts)
     shares = [F.col("vector")[axis] for axis in range(len(STYLE_FLAGS))]
     means = clustered.groupBy("archetype").agg(F.array(*map(F.avg, shares)).alias("mean"))
     distance = F.sqrt(sum((share - F.col("mean")[axis]) ** 2 for axis, share in enumerate(shares)))

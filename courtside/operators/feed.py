@@ -1,12 +1,15 @@
 """The health of the feed: how steadily plays are logged."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.clock import is_valid_clock
 from courtside.functions.keys import season_key
-from courtside.functions.measures import sums
+from courtside.functions.measures import one_if, sums
 from courtside.functions.tallies import seq_block, tally, tally_if
+from courtside.scaling.running import previous, running_sum, scan
 
 
 def activity_tallies(plays: DataFrame, window: str = "5 minutes") -> DataFrame:
@@ -23,18 +26,23 @@ def season_activity(tallies: DataFrame) -> DataFrame:
     return windows.agg(*sums("n_plays"), F.count_distinct("game_key").alias("n_games"), *sums("points", "bad_clocks"))
 
 
-def feed_sessions(plays: DataFrame, max_gap: str = "3 minutes") -> DataFrame:
-    """Each game's spells of continuous logging. Only a silence longer than ``max_gap`` ends one."""
-    return (
-        plays.select("game_key", "seq", "logged_at")
-        .distinct()
-        .groupBy("game_key", F.session_window("logged_at", max_gap))
-        .agg(
-            F.min("logged_at").alias("started_at"),
-            F.max("logged_at").alias("ended_at"),
-            F.count("*").alias("n_plays"),
-            F.min("seq").alias("min_seq"),
-            F.max("seq").alias("max_seq"),
-        )
-        .drop("session_window")
+def feed_sessions(plays: DataFrame, max_gap: timedelta = timedelta(minutes=3)) -> DataFrame:
+    """Each game's spells of continuous logging. Only a silence longer than ``max_gap`` ends one.
+
+    No spell can end inside a time slot of that length, so plays are first summed per slot.
+    """
+    gap = max_gap // timedelta(microseconds=1)
+    slot = F.floor(F.unix_micros("logged_at") / gap).alias("slot")
+    bounds = {"started_at": F.min, "ended_at": F.max, "n_plays": F.sum, "min_seq": F.min, "max_seq": F.max}
+    merged = [merge(name).alias(name) for name, merge in bounds.items()]
+    blocks = plays.groupBy("game_key", slot, seq_block()).agg(
+        F.min("logged_at").alias("started_at"),
+        F.max("logged_at").alias("ended_at"),
+        tally_if(F.lit(True)).alias("n_plays"),
+        F.min("seq").alias("min_seq"),
+        F.max("seq").alias("max_seq"),
     )
+    slots = scan(blocks.groupBy("game_key", "slot").agg(*merged), ["game_key"], ["slot"], before=previous("ended_at"))
+    after_silence = F.unix_micros("started_at") - F.unix_micros("before") > gap
+    numbered = scan(slots, ["game_key"], ["slot"], session_no=running_sum(one_if(after_silence)))
+    return numbered.groupBy("game_key", "session_no").agg(*merged).drop("session_no")

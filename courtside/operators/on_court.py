@@ -171,5 +171,5 @@ def on_court_attribution(log: DataFrame) -> DataFrame:
     stints = _stints(_with_court_change(_substitutions(rows)), "score_no").where(first <= last)
     seen = stints.select(*PLAYER_SCOPE, F.explode(F.sequence(first, last)).alias("score_no"))
     signed = F.when(F.col("team") == F.col("scoring_team"), F.col("scored")).otherwise(-F.col("scored"))
-    credited = seen.join(scores.hint("shuffle_hash"), [*SCOPE, "score_no"])
+    credited = seen.join(scores, [*SCOPE, "score_no"])
     return credited.select(*SCOPE, "seq", "team", "player", signed.alias("signed_points"))

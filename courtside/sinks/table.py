@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from courtside import storage
 from courtside.functions.keys import game_block
+from courtside.scaling.sizes import has_small_input
 
 GAME_BLOCK = "game_block"
 
@@ -113,7 +114,10 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
         rows = self._placed(rows).to(self._stored_schema())
-        if shuffle:
+        if shuffle and has_small_input(rows):
+            # Creating files takes longer than filling them, so all cores share it.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        elif shuffle:
             # Gives a small partition one file, and splits a large one over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
