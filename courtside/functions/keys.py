@@ -12,8 +12,8 @@ def season_key(game_key: ColumnOrName = "game_key") -> Column:
 
 
 def game_block(game_key: ColumnOrName = "game_key") -> Column:
-    """A label shared by about a thousand consecutive games of a season: ``S1N12345`` gives ``S1N12xxx``."""
-    return F.concat(F.regexp_replace(game_key, r"[0-9]{1,3}\z", ""), F.lit("xxx")).alias("game_block")
+    """A label shared by about a thousand consecutive games of a season: ``S1N12345`` gives ``S1N12``."""
+    return F.left(game_key, F.greatest(F.length(season_key(game_key)), F.length(game_key) - 3))
 
 
 def day_text(date_text: ColumnOrName = "date_text") -> Column:

@@ -10,9 +10,9 @@ from courtside.operators import recrawls
 from courtside.operators.seasons import PLAYER_SEASON, player_season_totals
 from courtside.scaling.games import distinct_plays, split_games
 from courtside.scaling.sizes import broadcast_if_few
-from courtside.sinks.table import GAME_BLOCK, StoredTable
+from courtside.sinks.table import StoredTable
 from courtside.sources.tables import SCHEMAS
-from courtside.storage import materialize
+from courtside.storage import materialize, no_rows
 
 TOTALS = ["games", "points", "rebounds", "assists", "turnovers"]
 
@@ -46,9 +46,8 @@ def compact_archive(plays: DataFrame, target: str) -> DataFrame:
 
 def log_archive(spark: SparkSession, target: str) -> StoredTable:
     """The table that holds each game's newest log, with the id and time of its crawl."""
-    crawl = StructType.fromDDL(SCHEMAS["recrawled_plays"])
-    schema = StructType([crawl[name] for name in recrawls.ARCHIVE_COLUMNS])
-    return StoredTable(spark, f"{target}/log_archive", schema, [GAME_BLOCK], ["game_key", "seq"])
+    crawl = no_rows(spark, StructType.fromDDL(SCHEMAS["recrawled_plays"]))
+    return StoredTable.by_game(crawl.select(*recrawls.ARCHIVE_COLUMNS), f"{target}/log_archive", "seq")
 
 
 def merge_crawls(crawls: DataFrame, target: str) -> StoredTable:
@@ -90,7 +89,7 @@ def refresh_season_totals(plays: DataFrame, crawls: DataFrame, target: str) -> D
     adjusted by differences, so a repeated refresh counts nothing twice. Deleted rows show zeros.
     """
     seasons = crawls.select(season_key()).distinct()
-    their_plays = plays.withColumn("season_key", season_key()).join(broadcast_if_few(seasons), "season_key", "left_semi")
+    their_plays = plays.select("*", season_key()).join(broadcast_if_few(seasons), "season_key", "left_semi")
     fresh = _totals(recrawls.apply_crawls(their_plays, crawls))
     table = _totals_table(fresh, target)
     stored = table.read_for_update(seasons).select(*PLAYER_SEASON, F.struct(*TOTALS).alias("before"))

@@ -49,15 +49,16 @@ def publish_event_log(
 ) -> StoredTable:
     """Publish the log of every game with a loaded commentary page, or only of ``game_keys``.
 
-    The log has a folder per date, with its games in order inside. A game is replaced whole, even if
-    it has become shorter or moved to another date; other games stay. Bad pages and cells are
-    quarantined, or fail the run before anything is written if it is ``strict``.
+    The log is stored by date and game: a folder per date, and in it the games in order, since a
+    folder per game would mean a tiny file for each. A game is replaced whole, even if it has become
+    shorter or moved to another date; other games stay. Bad pages and cells are quarantined, or fail
+    the run before anything is written if it is ``strict``.
     """
     pages = period_pages(pages, overtime)
     if game_keys is not None:
         pages = pages.where(F.col("game_key").isin(list(game_keys)))
     with cached(read_pages(pages)) as fetches:
-        quarantine(page_rejects(fetches), fetches, target, strict)
+        quarantine(page_rejects(fetches), fetches, target, "commentary_pages", strict)
         return _write_log(current_fetches(fetches), target)
 
 
@@ -81,7 +82,7 @@ def update_event_log(pages: DataFrame, target: str, strict: bool = False) -> Pub
             return of_games(rows, keep(unseen(rows).select("game_key").distinct())) if last_run else rows
 
         fetches = keep(read_pages(of_games_with_news(pages)))
-        quarantine(page_rejects(fetches), fetches, target, strict)
+        quarantine(page_rejects(fetches), fetches, target, "commentary_pages", strict)
         used = of_games_with_news(current_fetches(fetches))
         log = _write_log(used, target)
 

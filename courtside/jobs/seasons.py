@@ -16,7 +16,7 @@ from courtside.vocabulary import BOXSCORE_TAB, ROSTER_SIZE
 def season_lines(seasons: DataFrame, pages: DataFrame, target: str, strict: bool = False) -> DataFrame:
     """The player lines of all listed games, after quarantining pages that lack a header or a table."""
     fetches = materialize(read_pages(page_scan(pages, game_manifest(seasons), BOXSCORE_TAB)))
-    quarantine(page_rejects(fetches), fetches, target, strict)
+    quarantine(page_rejects(fetches), fetches, target, "boxscore_pages", strict)
     return box_scores.page_lines(current_fetches(fetches))
 
 

@@ -49,8 +49,8 @@ def _rank_with_joins(pairs: DataFrame, damping: float) -> DataFrame:
             credited = scores.join(credits, _PLAYER, "left").fillna(0.0, ["credit"])
             networks = credited.groupBy(*_NETWORK).agg(F.count("*").alias("size"), (1 - F.sum("credit")).alias("rest"))
             score = F.col("credit") + F.col("rest") / F.col("size")
-            change = F.abs(score - F.col("score")) * F.col("size")
-            scores = keep(credited.join(networks, _NETWORK).select(*_PLAYER, change.alias("change"), score.alias("score")))
+            change = (F.abs(score - F.col("score")) * F.col("size")).alias("change")
+            scores = keep(credited.join(networks, _NETWORK).select(*_PLAYER, change, score.alias("score")))
         return materialize(scores.drop("change"))
 
 

@@ -3,16 +3,18 @@
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtside.operators.history import CALENDAR_ORDER
 from courtside.operators.scores import SIDES, both_sides, game_results
 from courtside.scaling.running import in_parts, running_count, scan
 from courtside.settings import MAX_GROUP_ROWS
-from courtside.storage import materialize
+from courtside.storage import materialize, no_rows
 
 START_RATING = 1500.0
 
 _GAME = ["game_key", "season_key", "home_team", "away_team", "game_no"]
+_STANDING = "season_key string, team string, game_no long, rating double"
 _RATINGS = ["home_before", "away_before", "home_expected", "home_after", "away_after"]
 
 
@@ -29,7 +31,7 @@ def _replay(leg: pd.DataFrame, k_factor: float) -> pd.DataFrame:
 
 def _rate_leg(leg: DataFrame, standing: DataFrame, k_factor: float) -> DataFrame:
     for side in SIDES:
-        starts = standing.select("season_key", F.col("team").alias(f"{side}_team"), F.col("rating").alias(f"{side}_start"))
+        starts = standing.select("season_key", "team", "rating").toDF("season_key", f"{side}_team", f"{side}_start")
         leg = leg.join(starts, ["season_key", f"{side}_team"], "left").fillna(START_RATING, [f"{side}_start"])
     schema = leg.select(*_GAME, *[F.lit(0.0).alias(name) for name in _RATINGS]).schema
     return leg.groupBy("season_key").applyInPandas(lambda games: _replay(games, k_factor), schema)
@@ -48,13 +50,13 @@ def team_elo(plays: DataFrame, games: DataFrame, k_factor: float = 20) -> DataFr
     too long for one task is cut into legs, and each leg starts from the stored ratings of the last.
     """
     home_score = ((F.signum(F.col("home_points") - F.col("away_points")) + 1) / 2).alias("home_score")
-    results = game_results(plays, games).where(F.col("game_date").isNotNull())
-    numbered = scan(in_parts(results, ["season_key"], CALENDAR_ORDER), ["season_key"], CALENDAR_ORDER, game_no=running_count())
+    results = in_parts(game_results(plays, games).dropna(subset="game_date"), ["season_key"], CALENDAR_ORDER)
+    numbered = scan(results, ["season_key"], CALENDAR_ORDER, game_no=running_count())
     leg_no = F.floor((F.col("game_no") - 1) / MAX_GROUP_ROWS.of(plays.sparkSession)).alias("leg_no")
     schedule = materialize(numbered.select(*_GAME, home_score, leg_no))
     last_leg = schedule.agg(F.max("leg_no")).first()[0] or 0
 
-    standing = both_sides(schedule).select("season_key", "team", "game_no", F.lit(START_RATING).alias("rating")).limit(0)
+    standing = no_rows(plays.sparkSession, StructType.fromDDL(_STANDING))
     finished = None
     for leg in range(last_leg + 1):
         rated = _rate_leg(schedule.where(F.col("leg_no") == leg), standing, k_factor)

@@ -6,6 +6,7 @@ Rows from that date on are marked ``held_out``. No feature looks at anything lat
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -33,7 +34,7 @@ def _fit(estimator, training: DataFrame, features: Sequence[Column], label: str)
         if examples.isEmpty():
             return F.lit(0.0)
         model = estimator.setWeightCol("weight").fit(examples)
-    intercept, *slopes = (round(float(value), _COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients))
+    intercept, *slopes = np.around([model.intercept, *model.coefficients], _COEFFICIENT_DECIMALS).tolist()
     return sum((slope * feature for slope, feature in zip(slopes, features)), F.lit(intercept))
 
 

@@ -92,8 +92,10 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, tile_size: int) -
     def tiles(points: DataFrame, side: str, other_side: str):
         own_slice = F.pmod(F.xxhash64("id"), f"{side}_slices").alias(f"{side}_slice")
         other_slices = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_slices") - 1)).alias(f"{other_side}_slice")
+        # Fresh aliases keep the two sides apart when both come from the same table.
         fields = [F.col(name).alias(name) for name in ("cell", "id", "owner", "vector")]
-        return points.join(sizes, "cell").select(*fields, own_slice, other_slices).groupBy("cell", "query_slice", "candidate_slice")
+        copies = points.join(sizes, "cell").select(*fields, own_slice, other_slices)
+        return copies.groupBy("cell", "query_slice", "candidate_slice")
 
     paired = tiles(queries, "query", "candidate").cogroup(tiles(candidates, "candidate", "query"))
     return paired.applyInPandas(

@@ -30,9 +30,8 @@ def team_power_ratings(plays: DataFrame, games: DataFrame, prior_games: float =
             "*", _sign(), F.lit("all").alias("group"), (F.col("home_lead") / F.col("weight")).alias("target")
         )
     )
-    records = design.groupBy("team").agg(
-        F.sum("weight").alias("games"), (F.sum(F.col("sign") * F.col("home_lead")) / F.sum("weight")).alias("avg_margin")
-    )
+    avg_margin = F.sum(F.col("sign") * F.col("home_lead")) / F.sum("weight")
+    records = design.groupBy("team").agg(F.sum("weight").alias("games"), avg_margin.alias("avg_margin"))
     return records.join(fit_ridge(design, fixture, ["team"], prior_games).drop("group"), "team")
 
 

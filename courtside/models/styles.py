@@ -36,14 +36,13 @@ def style_counts() -> list[Column]:
 
 def style_profiles(plays: DataFrame, min_events: int = 30) -> DataFrame:
     """The eight shares, as a ``vector``, of every player-season with enough events to tell."""
+    shares = F.array(*[F.col(name) / F.col("n_events") for name in STYLE_FLAGS])
     return (
         distinct_plays(plays.where(is_action(*sum(STYLE_FLAGS.values(), ())) & F.col("player").isNotNull()))
         .groupBy(season_key(), "team", "player")
         .agg(F.count("*").alias("n_events"), *style_counts())
         .where(F.col("n_events") >= min_events)
-        .select(
-            *PLAYER_SEASON, "n_events", F.array(*[F.col(name) / F.col("n_events") for name in STYLE_FLAGS]).alias("vector")
-        )
+        .select(*PLAYER_SEASON, "n_events", shares.alias("vector"))
     )
 
 

@@ -27,7 +27,7 @@ _OWN_PLAY = 3
 
 
 def _annotate(plays: DataFrame, games: DataFrame) -> DataFrame:
-    """The plays with their moments, and whether the log as it stands is at ``fault`` there."""
+    """The plays with their moments, and the number of ``faults`` of their period as it is logged."""
     rows = once_each(plays).join(contested_games(plays, games), "game_key", "left")
     takes_part = (is_side("home") | is_side("away")).eqNullSafe(True)
     is_moment = takes_part & is_action(*FLAGS).eqNullSafe(True)
@@ -51,7 +51,7 @@ def _annotate(plays: DataFrame, games: DataFrame) -> DataFrame:
     )
     wrong_size = F.col("is_moment") & ((F.col("home_size") != LINEUP_SIZE) | (F.col("away_size") != LINEUP_SIZE))
     contradicted = F.col("is_evidence") & (was_on != _on_before())
-    return rows.withColumn("fault", wrong_size | contradicted | (F.col("left_on_court") != 0))
+    return scan(rows, _PERIOD, faults=group_sum(one_if(wrong_size | contradicted | (F.col("left_on_court") != 0))))
 
 
 def _on_before() -> Column:
@@ -108,7 +108,10 @@ def _lineups(claims: DataFrame) -> DataFrame:
 
 
 def _proposals(faulty: DataFrame, lineups: DataFrame) -> DataFrame:
-    """A substitution at the end of each gap in which a player moves, by the lineups or by the log."""
+    """A substitution at the end of each gap in which a player moves, by the lineups or by the log.
+
+    It takes the ``seq`` and clock of the gap's last row, and a ``slot`` after it: 1 for OUT and 2 for IN.
+    """
     gap, moment = [*_PLAYER, "moment"], F.col("moment")
     marks = (
         lineups.select(*_PLAYER, F.posexplode(F.array(moment, moment - 1)).alias("mark", "moment"))
@@ -138,6 +141,14 @@ def _proposals(faulty: DataFrame, lineups: DataFrame) -> DataFrame:
     )
 
 
+def _merge(faulty: DataFrame, proposals: DataFrame) -> DataFrame:
+    """The logged rows and the proposals that they leave to do. ``is_void`` marks those that move nobody."""
+    rows = faulty.drop("was_on").unionByName(proposals, allowMissingColumns=True)
+    is_void = F.col("is_evidence") & goes_on_court().eqNullSafe(F.col("was_on").eqNullSafe(True))
+    rows = scan(rows, _PLAYER, ("seq", "slot"), was_on=previous(goes_on_court())).withColumn("is_void", is_void)
+    return rows.where((F.col("slot") == 0) | ~F.col("is_void"))
+
+
 @per_game
 def repair_lineups(plays: DataFrame, games: DataFrame) -> DataFrame:
     """A play log in which five a side are on court at every action, the acting player among them.
@@ -152,17 +163,12 @@ def repair_lineups(plays: DataFrame, games: DataFrame) -> DataFrame:
     A side stays short if the whole game names fewer than five of its players. Games without a
     header that matches their plays get no substitutions.
     """
-    rows = materialize(_annotate(plays, games))
-    faulty = materialize(rows.join(rows.where("fault").select(*_PERIOD).distinct(), _PERIOD, "left_semi"))
-    proposals = _proposals(faulty, _lineups(_claims(faulty).unionByName(_stand_ins(rows, faulty))))
-
-    order = ("seq", "period", "slot", "team", "player")
-    merged = rows.drop("was_on").withColumn("slot", F.lit(0)).unionByName(proposals, allowMissingColumns=True)
-    if PART not in merged.columns:
-        merged = merged.repartition("game_key")
-    merged = scan(merged, _PLAYER, ("seq", "slot"), was_on=previous(goes_on_court()))
-    is_added = F.col("slot") > 0
-    is_void = F.col("is_evidence") & goes_on_court().eqNullSafe(F.col("was_on").eqNullSafe(True))
+    rows = materialize(_annotate(plays, games)).withColumn("slot", F.lit(0))
+    sound, faulty = rows.where(F.col("faults") == 0), rows.where(F.col("faults") > 0)
+    lineups = _lineups(_claims(faulty).unionByName(_stand_ins(rows, faulty)))
+    merged = sound.unionByName(_merge(faulty, _proposals(faulty, lineups)), allowMissingColumns=True)
+
+    is_added, is_void = F.col("slot") > 0, F.col("is_void").eqNullSafe(True)
     repair = (
         F.when(is_added & (F.col("moment") == 0) & (F.col("sub") == SUB_IN), "inferred_starter")
         .when(is_added, "inferred_substitution")
@@ -170,7 +176,7 @@ def repair_lineups(plays: DataFrame, games: DataFrame) -> DataFrame:
         .when(F.col("player") != F.col("logged_player"), "trimmed_name")
     )
     return (
-        scan(merged.where(~(is_added & is_void)), ["game_key"], order, new_seq=running_count())
+        scan(merged, ["game_key"], ("seq", "period", "slot", "team", "player"), new_seq=running_count())
         .withColumns(
             {
                 "seq": F.col("new_seq"),

@@ -14,13 +14,14 @@ from courtside.storage import cached, materialize, new_folder
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of every fetch, page and cell that cannot be read."""
     with cached(read_pages(read_table(spark, data_dir, "game_pages"))) as fetches:
-        return quarantine(audits.page_rejects(fetches), fetches, new_folder(spark, "pages")).read()
+        return quarantine(audits.page_rejects(fetches), fetches, new_folder(spark, "audit"), "pages").read()
 
 
 def commentary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of cells that are rejected, lose a message or have an unusable clock."""
     cells, games = read_tables(spark, data_dir, "commentary_cells", "games")
-    return quarantine(commentary.commentary_audit(cells, games), cells, new_folder(spark, "commentary")).read()
+    faults = commentary.commentary_audit(cells, games)
+    return quarantine(faults, cells, new_folder(spark, "audit"), "commentary_faults").read()
 
 
 def frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:

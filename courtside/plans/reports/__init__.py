@@ -40,7 +40,8 @@ def measure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_reports_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team and player reports, published straight from commentary pages."""
-    teams, players = reports.publish_game_reports(read_table(spark, data_dir, "game_pages"), new_folder(spark, "reports"))
+    pages = read_table(spark, data_dir, "game_pages")
+    teams, players = reports.publish_game_reports(pages, new_folder(spark, "reports"))
     return summaries.stack_reports(teams.read(), players.read())
 
 

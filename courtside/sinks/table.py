@@ -11,8 +11,7 @@ from courtside import storage
 from courtside.functions.keys import game_block
 from courtside.scaling.sizes import has_small_input
 
-GAME_BLOCK = "game_block"
-
+_BUCKET, _BUCKET_COUNT = "bucket", "_buckets"
 _MAX_NAMED_PARTITIONS = 5000
 _STAGING, _READY, _APPLIED = "_staging", "_READY", "_APPLIED"
 
@@ -30,6 +29,7 @@ class StoredTable:
     schema: StructType
     partition_by: Sequence[str]
     sort_by: Sequence[str]
+    buckets: int | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> "StoredTable":
@@ -37,8 +37,14 @@ class StoredTable:
 
     @classmethod
     def by_game(cls, rows: DataFrame, path: str, *order_in_game: str) -> "StoredTable":
-        """A table in blocks of about a thousand games, so an update's cost doesn't grow with its season."""
-        return cls.like(rows, path, [GAME_BLOCK], ["game_key", *order_in_game])
+        """A table in buckets of game blocks: live seasons touch few of them, and a long season spreads out.
+
+        A new table gets as many buckets as the session has shuffle partitions, and keeps that number.
+        """
+        spark = rows.sparkSession
+        recorded = storage.children(spark, f"{path}/{_BUCKET_COUNT}")
+        buckets = recorded[0].rpartition("/")[2] if recorded else spark.conf.get("spark.sql.shuffle.partitions")
+        return cls(spark, path, rows.schema, [_BUCKET], ["game_key", *order_in_game], int(buckets))
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -57,8 +63,13 @@ class StoredTable:
             stored = self._in_partitions(stored, keys)
         return self._real_rows(stored.join(keys, keys.columns, "left_semi"))
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, compact: bool = False) -> None:
+        """Add rows as new files, or with ``compact`` by rewriting their partitions, which merges small files."""
+        if compact:
+            self._update(rows, lambda staged: staged.select(self.sort_by[0]).limit(0))
+        else:
+            self._finish_stopped_update()
+            self._writer(rows).mode("append").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in. Pass ``shuffle=False`` if they are already clustered."""
@@ -113,6 +124,8 @@ class StoredTable:
         self._writer(rows, shuffle).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
+        if self.buckets:
+            storage.touch(self.spark, f"{self.path}/{_BUCKET_COUNT}/{self.buckets}")
         rows = self._placed(rows).to(self._stored_schema())
         if shuffle and has_small_input(rows):
             # Creating files takes longer than filling them, so all cores share it.
@@ -124,7 +137,7 @@ class StoredTable:
 
     def _stored_schema(self) -> StructType:
         schema = self.schema.toNullable()
-        return schema.add(GAME_BLOCK, "string") if GAME_BLOCK in self.partition_by else schema
+        return schema.add(_BUCKET, "long") if self.buckets else schema
 
     def _scan(self, path: str | None = None) -> DataFrame:
         if path is None and not self.exists():
@@ -140,8 +153,9 @@ class StoredTable:
         return stored.where(F.col(self.sort_by[0]).isNotNull()).select(*self.schema.names)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        needs_block = GAME_BLOCK in self.partition_by and GAME_BLOCK not in rows.columns and "game_key" in rows.columns
-        return rows.withColumn(GAME_BLOCK, game_block()) if needs_block else rows
+        if self.buckets and "game_key" in rows.columns:
+            return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(game_block()), F.lit(self.buckets)))
+        return rows
 
     def _is_placed(self, rows: DataFrame) -> bool:
         return set(self.partition_by) <= set(rows.columns)

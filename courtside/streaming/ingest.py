@@ -12,6 +12,7 @@ from courtside.operators.event_log import page_messages
 from courtside.operators.pages import current_fetches, read_pages
 from courtside.sinks.table import StoredTable
 from courtside.storage import no_rows, scratch, stored
+from courtside.streaming.journal import Journal
 from courtside.streaming.runner import LiveTable, start
 
 
@@ -83,10 +84,10 @@ def ingest_crawls(crawls: DataFrame, target: str, interval: str | None = None) -
 
     All crawled rows go to a journal, since a late row can make an earlier loser the newest crawl.
     """
-    journal = StoredTable.by_game(crawls, f"{target}/crawl_journal", "crawl_id", "seq")
+    journal = Journal(crawls, target)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        merge_crawls(batch.unionByName(journal.read_for_update(batch.select("game_key"))), target)
-        journal.append(batch)
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        merge_crawls(journal.with_earlier_rows(batch), target)
+        journal.record(batch, batch_no)
 
     return LiveTable(start(crawls, apply_batch, target, interval), log_archive(crawls.sparkSession, target).read)

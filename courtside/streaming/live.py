@@ -11,6 +11,7 @@ from courtside.operators.on_court import TEAM_SCOPE, court_status
 from courtside.operators.summaries import period_subtotals, team_tallies
 from courtside.sinks.table import StoredTable
 from courtside.storage import no_rows, stored
+from courtside.streaming.journal import Journal
 from courtside.streaming.runner import LiveTable, start
 
 _PLAY = ["game_key", "seq"]
@@ -19,17 +20,13 @@ _PLAY = ["game_key", "seq"]
 def _recompute_games(
     plays: DataFrame, operator: Callable[[DataFrame], DataFrame], target: str, name: str, interval: str | None
 ) -> LiveTable:
-    """Rerun an operator on the games that each batch touches, for results that a late play can reorder.
-
-    Earlier plays come from a journal. The operator counts copies once, so journalling twice is harmless.
-    """
-    journal = StoredTable.by_game(plays, f"{target}/journal", "seq")
+    """Rerun an operator on the games that each batch touches, for results that a late play can reorder."""
+    journal = Journal(plays, target)
     table = StoredTable.by_game(operator(no_rows(plays.sparkSession, plays.schema)), f"{target}/{name}")
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        games = batch.select("game_key")
-        table.replace(operator(batch.unionByName(journal.read_for_update(games))), games)
-        journal.append(batch)
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        table.replace(operator(journal.with_earlier_rows(batch)), batch.select("game_key"))
+        journal.record(batch, batch_no)
 
     return LiveTable(start(plays, apply_batch, target, interval), table.read)
 

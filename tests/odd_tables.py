@@ -23,6 +23,9 @@ HEADERS = [
     ("REB", "TOT"), ("2P", "M"), (None, None), ("Team", ""), ("Starting", "Starting"), ('x,"y', "z"),
 ]
 CELLS = ["*", "합계", "00", "7", "12", "DNP", "12:34", "1234567890", "3\n", "", None, None, ' a,"b ']
+BAD_FLAGS = ["#REF!", "1000", "1\n", "1.5"]
+FLAG_CELLS = ["-"] * 150 + ["0", "", None, " - ", "1", "1", "1.0", "2", " 1 ", "007"] * 3 + BAD_FLAGS
+FIXTURES = ["AB", "AB", "BA", "BA", "CA", "AA", "AD"]
 
 
 def _play(random: Random, position: float) -> dict:
@@ -45,9 +48,8 @@ def _log(random: Random, game_key: str, length: int) -> list[dict]:
 
 
 def _sheet_row(random: Random, play: dict) -> dict:
-    cells = ["-"] * 150 + ["0", "", None, " - ", "1", "1", "1.0", "2", " 1 ", "007"] * 3 + ["#REF!", "1000", "1\n", "1.5"]
     spoilt = {random.choice(["period", "team", "clock", "player"]): random.choice([None, "", "-", "0"])}
-    return {**play, **{flag: random.choice(cells) for flag in FLAGS}, **(spoilt if random.random() < 0.1 else {})}
+    return {**play, **{flag: random.choice(FLAG_CELLS) for flag in FLAGS}, **(spoilt if random.random() < 0.1 else {})}
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
@@ -58,6 +60,12 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         rows = rows + random.choices(rows, k=len(rows) // 5) + [rows[0]] * (len(rows) // 2)
         return random.sample(rows, len(rows))
 
+    def cell_texts() -> tuple:
+        return pick(["", pick([*MESSAGES, None])]), pick([*CLOCKS, None]), pick(["", pick(MESSAGES)])
+
+    def headers_and_cells() -> tuple:
+        return random.choices(HEADERS, k=pick([1, 4, 6])), random.choices(CELLS, k=pick([0, 4, 7]))
+
     plays = [play for key in GAME_KEYS for play in _log(random, key, pick([3, 200, 200, 200]))]
     plays += [{**play, "game_key": "S3N1"} for play in plays if play["game_key"] == GAME_KEYS[1]]
     crawls = [
@@ -69,8 +77,10 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     tables = {
         "seasons": [("S1N", 11, "u/"), ("S1N1", 2, ""), ("S5N", None, "u/"), ("S6N", 0, "u/"), ("S7N", -1, "u/")],
         "game_pages": [],
-        "games": [(key, *pick(["AB", "AB", "BA", "BA", "CA", "AA", "AD"]), pick(DATES[: pick((4, 8))])) for key in GAME_KEYS[1:]],
-        "plays": with_copies([{**play, "logged_at": at(90 * random.randrange(120) + pick([0, 0, 1e-6]))} for play in plays]),
+        "games": [(key, *pick(FIXTURES), pick(DATES[: pick((4, 8))])) for key in GAME_KEYS[1:]],
+        "plays": with_copies(
+            [{**play, "logged_at": at(90 * random.randrange(120) + pick([0, 0, 1e-6]))} for play in plays]
+        ),
         "recrawled_plays": with_copies(crawls),
         "sheet_rows": with_copies([_sheet_row(random, play) for play in plays[:900]]),
         "range_requests": [
@@ -78,7 +88,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         ],
         "commentary_cells": with_copies(
             [
-                (key, period, position, pick(["", pick([*MESSAGES, None])]), pick([*CLOCKS, None]), pick(["", pick(MESSAGES)]), at(0))
+                (key, period, position, *cell_texts(), at(0))
                 for key in GAME_KEYS[:4]
                 for period in PERIODS
                 for position in random.sample(range(-5, 90), 25)
@@ -86,7 +96,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         ),
         "box_rows": with_copies(
             [
-                (key, side, kind, position, random.choices(HEADERS, k=pick([1, 4, 6])), random.choices(CELLS, k=pick([0, 4, 7])), at(0))
+                (key, side, kind, position, *headers_and_cells(), at(0))
                 for key in GAME_KEYS
                 for side in ("home", "away")
                 for kind in ("roster", "stats", "legend")

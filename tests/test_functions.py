@@ -15,7 +15,8 @@ def evaluate(spark, expression, kind, inputs):
 
 
 def test_only_two_and_two_ascii_digits_are_a_clock(spark):
-    expected = {"10:00": 600, "00:07": 7, "99:99": 6039, **dict.fromkeys(["9:30", "00:05.3", "05:00\n", "٠٥:٠٠", "", None])}
+    expected = {"10:00": 600, "00:07": 7, "99:99": 6039}
+    expected |= dict.fromkeys(["9:30", "00:05.3", "05:00\n", "٠٥:٠٠", "", None])
     assert evaluate(spark, clock.clock_seconds, "string", expected) == expected
 
 
@@ -25,18 +26,19 @@ def test_durations_are_floored_and_unpadded(spark):
 
 
 def test_only_real_dotted_dates_are_dates(spark):
-    expected = {"2024.02.29 (목)": date(2024, 2, 29), **dict.fromkeys(["2023.02.29", "2023-01-05", "2023.1.5", "", None])}
+    expected = {"2024.02.29 (목)": date(2024, 2, 29)}
+    expected |= dict.fromkeys(["2023.02.29", "2023-01-05", "2023.1.5", "", None])
     assert evaluate(spark, keys.game_date, "string", expected) == expected
 
 
 def test_seasons_and_blocks_come_from_the_game_key(spark):
     assert evaluate(spark, keys.season_key, "string", ["S1N270", "12", "S"]) == {"S1N270": "S1N", "12": "", "S": "S"}
-    assert evaluate(spark, keys.game_block, "string", ["S1N7", "S1N12345"]) == {"S1N7": "S1Nxxx", "S1N12345": "S1N12xxx"}
+    assert evaluate(spark, keys.game_block, "string", ["S1N7", "S1N12345"]) == {"S1N7": "S1N", "S1N12345": "S1N12"}
 
 
 def test_shooting_labels_take_exact_ties_to_even(spark):
     shots = [(made, attempts - made) for attempts in (*range(81), 400, 2000) for made in range(attempts + 1)]
-    labels = table(spark, "made long, missed long", shots).withColumn("label", shooting.shooting_label("made", "missed"))
+    labels = table(spark, "made long, missed long", shots).select("*", shooting.shooting_label("made", "missed"))
     for made, missed, label in labels.collect():
         tenths = round(Fraction(1000 * made, made + missed or 1))
         assert label == f"{tenths // 10}.{tenths % 10}% ({made}/{made + missed})"

@@ -1,4 +1,4 @@
-"""Jobs on made-up input: reruns, restarts, quarantine and exact round trips."""
+"""Jobs on made-up input: reruns, restarts, quarantine and reading back what was written."""
 
 from datetime import date
 from pathlib import Path
@@ -18,7 +18,8 @@ from tests.rows import WORKED_GAME, at, box_html, commentary_html, fetch, log, t
 
 
 def quarantined(spark, target, *columns):
-    return values(spark.read.parquet(f"{target}/quarantine").dropna(subset="game_key"), *columns)
+    (folder,) = Path(target, "quarantine").iterdir()
+    return values(spark.read.parquet(str(folder)).dropna(subset="game_key"), *columns)
 
 
 def test_republishing_replaces_only_its_own_games(spark, target):
@@ -38,7 +39,8 @@ def test_republishing_replaces_only_its_own_games(spark, target):
         fetch(8, "G3", "1Q", commentary_html()),
         fetch(9, "G4", "1Q", "<html>503</html>"),
     ]
-    published = event_log.publish_event_log(table(spark, "game_pages", later), target, ["G1", "G3", "G4"], overtime=False)
+    pages = table(spark, "game_pages", later)
+    published = event_log.publish_event_log(pages, target, ["G1", "G3", "G4"], overtime=False)
     assert values(published.read(), "game_key", "game_date", "player") == [
         ("G1", date(2022, 10, 9), "x"),
         ("G2", date(2022, 10, 8), "b"),
@@ -120,7 +122,8 @@ def test_compaction_orders_rows_and_replaces_seasons(spark, target):
     assert values(report, "n_games", "n_plays", "repeats_dropped") == [(2, 50, 25)]
     stored = pq.read_table(sorted(Path(target, "plays", "season_key=S1N").glob("*.parquet"))).to_pylist()
     assert [(row["game_key"], row["seq"]) for row in stored] == sorted({(row["game_key"], row["seq"]) for row in plays})
-    assert values(archive.compact_archive(table(spark, "plays", stored), target), "n_plays", "repeats_dropped") == [(50, 0)]
+    again = archive.compact_archive(table(spark, "plays", stored), target)
+    assert values(again, "n_plays", "repeats_dropped") == [(50, 0)]
 
 
 def test_an_older_crawl_or_a_second_start_never_undoes_a_newer_crawl(spark, target):

@@ -17,7 +17,8 @@ MOVES = ("IN", "OUT")
 
 
 def _fives(clock, direction, home="abcde"):
-    return ";".join(f"1Q {clock} {team} {player} {direction}" for team, five in (("A", home), ("B", "vwxyz")) for player in five)
+    fives = {"A": home, "B": "vwxyz"}
+    return ";".join(f"1Q {clock} {team} {player} {direction}" for team in fives for player in fives[team])
 
 
 SOUND = log(
@@ -57,7 +58,7 @@ def test_single_slips_are_undone_exactly(spark):
         "doubled in": SOUND[:14] + SOUND[13:],
         "padded name": [*SOUND[:10], {**SOUND[10], "player": "a "}, *SOUND[11:]],
     }
-    plays = [{**play, "game_key": key, "seq": seq} for key, rows in variants.items() for seq, play in enumerate(rows, 1)]
+    plays = [{**play, "game_key": key, "seq": seq} for key in variants for seq, play in enumerate(variants[key], 1)]
     games = table(spark, "games", [(key, "A", "B") for key in variants])
     repaired = values(repair_lineups(table(spark, "plays", plays), games), "game_key", "repair", *PLAY_CONTENT)
 
@@ -84,7 +85,8 @@ def test_even_a_chaotic_log_gets_five_a_side(request, tmp_path, session):
     )
     named = defaultdict(set)
     for row in repaired:
-        if row.player not in NOBODY and (row.action in ACTION_WORDS.values() or row.sub in MOVES or row.repair == "void_substitution"):
+        moved = row.sub in MOVES or row.repair == "void_substitution"
+        if row.player not in NOBODY and (moved or row.action in ACTION_WORDS.values()):
             named[row.game_key, row.team].add(row.player)
     lineups = lineups_at_actions(repaired, teams)
     assert lineups and all(len(lineup) == min(5, len(named[key[:2]])) for key, lineup in lineups.items())

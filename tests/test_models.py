@@ -11,7 +11,7 @@ from courtside.models import assist_network, forecasts, identities, ratings, sty
 from courtside.models.neighbours import nearest_neighbours
 from courtside.models.ridge import fit_ridge
 from courtside.operators import names, sketches
-from courtside.plans.definitions import definition, with_dependencies
+from courtside.plans.definitions import definition
 from courtside.sources.tables import read_table, read_tables
 from tests.rows import log, split_session, table, values
 from tests.sql_check import run_sql
@@ -55,15 +55,17 @@ def test_adjusted_plus_minus_equals_a_dense_solution(spark, sample):
 
 
 def test_ridge_by_joins_equals_ridge_in_a_task(spark, split_spark):
-    meetings = [("large", "a", "b", 2, 10), ("large", "b", "c", 1, -3), ("large", "c", "a", 5, 4), ("small", "a", "b", 1, 7)]
-    meetings += [("level", *pair, 1, 0) for pair in ("ab", "bc", "ca")]
+    meetings = [("large", "a", "b", 2, 10), ("large", "b", "c", 1, -3), ("large", "c", "a", 5, 4)]
+    meetings += [("small", "a", "b", 1, 7), *[("level", *pair, 1, 0) for pair in ("ab", "bc", "ca")]]
     design = [
         (group, number, team, sign, weight, target)
         for number, (group, home, away, weight, target) in enumerate(meetings)
         for team, sign in ((home, 1), (away, -1))
     ]
     schema = "group string, number int, team string, sign int, weight double, target double"
-    in_task, by_joins = (values(fit_ridge(table(session, schema, design), ["number"], ["team"], 5)) for session in (spark, split_spark))
+    in_task, by_joins = (
+        values(fit_ridge(table(session, schema, design), ["number"], ["team"], 5)) for session in (spark, split_spark)
+    )
     assert {row[:2]: row[2] for row in by_joins} == pytest.approx({row[:2]: row[2] for row in in_task}, abs=1e-4)
 
 
@@ -96,7 +98,8 @@ def test_nearest_neighbours_are_exact_despite_crowds_of_equal_points(spark):
     generator = np.random.default_rng(5)
     vectors = np.vstack([generator.dirichlet(np.ones(8), 400), np.full((200, 8), 0.125)])
     owners = np.concatenate([generator.integers(0, 60, 400), np.zeros(197, int), [1, 1, 2]])
-    points = table(spark, "id long, owner long, vector array<double>", zip(range(600), owners.tolist(), vectors.tolist()))
+    rows = zip(range(600), owners.tolist(), vectors.tolist())
+    points = table(spark, "id long, owner long, vector array<double>", rows)
     found = nearest_neighbours(points, 5, cell_size=20).toPandas().sort_values(["id", "rank_no"])
 
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
@@ -113,7 +116,7 @@ def _specialists(spark, *seasons):
 
 def test_a_player_is_never_similar_to_their_own_seasons(spark):
     plays = _specialists(spark, ("S1N1", "a", "steals"), ("S2N1", "a", "steals"), ("S1N2", "b", "blocks"))
-    assert values(styles.similar_players(plays), "player", "other_player") == [("a", "b"), ("a", "b"), ("b", "a"), ("b", "a")]
+    assert values(styles.similar_players(plays), "player", "other_player") == [("a", "b")] * 2 + [("b", "a")] * 2
 
 
 def test_archetypes_are_tight_settled_and_repeatable(spark, sample):
@@ -130,7 +133,8 @@ def test_archetypes_are_tight_settled_and_repeatable(spark, sample):
 
 def test_few_distinct_styles_get_a_cluster_each(spark):
     plays = _specialists(spark, ("S1N1", "a", "steals"), ("S2N1", "c", "steals"), ("S1N2", "b", "blocks"))
-    assert values(styles.player_archetypes(plays), "player", "archetype", "distance") == [("a", 1, 0), ("b", 0, 0), ("c", 1, 0)]
+    found = styles.player_archetypes(plays)
+    assert values(found, "player", "archetype", "distance") == [("a", 1, 0), ("b", 0, 0), ("c", 1, 0)]
 
 
 @pytest.fixture(scope="module")
@@ -139,8 +143,11 @@ def league():
     random, plays, games = Random(6), [], []
     for number in range(240):
         key, teams = f"S1N{number}", random.sample(range(1, 7), 2)
-        scorers = [(random.choices(teams, [4 + team for team in teams])[0], random.choices("123", [1, 3, 9])[0]) for _ in range(40)]
-        plays += log(";".join(f"{n // 10 + 1}Q 0{9 - n % 10}:00 T{team} p{player} fg2_made" for n, (team, player) in enumerate(scorers)), key)
+        baskets = []
+        for minute in range(40):
+            (team,), (player,) = random.choices(teams, [4 + team for team in teams]), random.choices("123", [1, 3, 9])
+            baskets.append(f"{minute // 10 + 1}Q 0{9 - minute % 10}:00 T{team} p{player} fg2_made")
+        plays += log(";".join(baskets), key)
         games.append((key, *[f"T{team}" for team in teams], f"{SPLIT_DATE + timedelta(number // 2 - 60):%Y.%m.%d}"))
     plays += log("OT --:-- New p1 ft_made; 9Q 99:99 T1 - fg3_made", "S1N998") + log("1Q 01:00 T1 p1 ft_made", "S1N999")
     return plays, [*games, ("S1N998", "New", "T1", "2024.01.01"), ("S1N999", "T1", "T2", None)]
@@ -181,7 +188,8 @@ def test_forecasts_cope_with_one_training_game_or_none(spark, forecast, predicte
 
 def test_teammates_one_typo_apart_are_joined_only_through_a_third_spelling(spark):
     games = {"G1": ["kim", "kin", "abc", "abd"], "G2": ["kin", "kix", "abc", "ab"], "G3": ["kix", "KIM ", "ac"]}
-    rows = [(key, "A", player, len(player)) for key, players in games.items() for player in players] + [("G4", "B", "abe", 1)]
+    rows = [(key, "A", player, len(player)) for key, players in games.items() for player in players]
+    rows.append(("G4", "B", "abe", 1))
     found = names.group_spellings(table(spark, "game_key string, team string, player string, n_plays long", rows))
     assert dict(values(found, "player", "canonical_name")) == {
         **dict.fromkeys(["kim", "kin", "kix", "KIM "], "kin"),
@@ -243,7 +251,7 @@ def test_distinct_counts_are_close(spark, sample):
 
 
 def test_quantiles_are_close_in_rank(spark, sample):
-    games = run_sql(with_dependencies("-- uses: player_totals\nFROM player_totals WHERE scope = 'TOTAL'"), sample).to_pandas()
+    games = defined("player_totals", sample).query("scope == 'TOTAL'")
     found = values(sketches.approx_scoring_quantiles(read_table(spark, sample, "plays")))
     assert len(found) == games.team.nunique() + 1
     for grain, team, n_values, *estimates in found:

@@ -10,9 +10,10 @@ from courtside.operators import audits, crawl, event_log, pages
 from courtside.sources import markup
 from tests.rows import box_html, commentary_html, fetch, page_html, table, values
 
-_LEAVES = ["가", " ", "\r\n", "&amp;lt;", "&nbsp;", "a & b", "<br>", '<img alt="a > b">', "<!-- <li> -->", "<script>'<li>'</script>"]
+_LEAVES = ["가", " ", "\r\n", "&amp;lt;", "&nbsp;", "a & b", "<br>", '<img alt="a > b">']
+_HIDDEN = ["<!-- <li> -->", "<script>'<li>'</script>"]
 _BALANCED = st.recursive(
-    st.sampled_from(_LEAVES),
+    st.sampled_from(_LEAVES + _HIDDEN),
     lambda inner: st.builds(
         lambda tag, attributes, children: f"<{tag}{attributes}>{''.join(children)}</{tag}>",
         st.sampled_from(["div", "span", "ul", "DIV"]),
@@ -103,8 +104,9 @@ def test_another_layout_can_be_read(spark):
 
 
 def test_every_fault_is_reported_and_the_rest_is_used(spark):
+    cells = "a 파울", ("two", "items"), "a 교체", ("", "04:00", ""), ("", "06:00", "b 속공")
     stored = [
-        fetch(1, "G1", "1Q", commentary_html("a 파울", ("two", "items"), "a 교체", ("", "04:00", ""), ("", "06:00", "b 속공"))),
+        fetch(1, "G1", "1Q", commentary_html(*cells)),
         fetch(2, "G1", "2Q", commentary_html("a 스틸", "a 교체", home="")),
         fetch(3, "G1", "3Q", page_html("")),
         fetch(4, "G1", "4Q", None),

@@ -35,7 +35,8 @@ def test_player_summary_of_the_worked_game(game):
 
 def test_team_summary_of_the_worked_game(game):
     report = values(summaries.team_summary(game), "row_no", "scope", "team", "points", "fg_label", "dunks", "fouls")
-    assert [row[1:4] for row in report[:5]] == [("1Q", "A", 5), ("1Q", "B", 2), ("2Q", "A", 0), ("2Q", "B", 2), ("OT", "A", 3)]
+    periods = [row[1:4] for row in report[:5]]
+    assert periods == [("1Q", "A", 5), ("1Q", "B", 2), ("2Q", "A", 0), ("2Q", "B", 2), ("OT", "A", 3)]
     assert report[5:] == [(6, "TOTAL", "A", 8, "60.0% (3/5)", 0, 1), (7, "TOTAL", "B", 4, "50.0% (1/2)", 1, 0)]
 
 
@@ -77,7 +78,10 @@ def test_a_dunk_need_not_count_as_a_made_two(game):
 
 _POINTS = {"ft_made": 1, "dunk_made": 2, "fg3_made": 3, "fouls": 0}
 _ITEMS = st.tuples(
-    st.sampled_from(["1Q", "OT"]), st.sampled_from("ABC"), st.sampled_from("xy-"), st.sampled_from([*_POINTS, "IN", "IN", "OUT"])
+    st.sampled_from(["1Q", "OT"]),
+    st.sampled_from("ABC"),
+    st.sampled_from("xy-"),
+    st.sampled_from([*_POINTS, "IN", "IN", "OUT"]),
 )
 
 
@@ -97,7 +101,8 @@ def _replay(items):
 def test_plus_minus_equals_a_replay(spark, games):
     plays, expected = [], {}
     for number, items in enumerate(games):
-        plays += log(";".join(f"{period} 05:00 {team} {player} {what}" for period, team, player, what in items), f"G{number}")
+        text = ";".join(f"{period} 05:00 {team} {player} {what}" for period, team, player, what in items)
+        plays += log(text, f"G{number}")
         scopes = {period: [item for item in items if item[0] == period and item[2] != "-"] for period in ("1Q", "OT")}
         for scope, in_scope in {**scopes, "TOTAL": items}.items():
             expected |= {(f"G{number}", scope, *player): margin for player, margin in _replay(in_scope).items()}

@@ -22,8 +22,8 @@ def plan_of(rows, capsys) -> str:
 
 @pytest.mark.parametrize("backwards", [False, True])
 def test_a_scan_in_parts_equals_a_plain_window(spark, backwards):
-    random = Random(1)
-    data = [(random.choice(["hot", "hot", None, f"k{seq}"]), seq, random.choice([None, None, seq % 7])) for seq in range(-30, 90)]
+    pick = Random(1).choice
+    data = [(pick(["hot", "hot", None, f"k{seq}"]), seq, pick([None, None, seq % 7])) for seq in range(-30, 90)]
     rows = table(spark, "key string, seq long, x long", data)
     wanted = {
         "n": running.running_count(),
@@ -32,12 +32,14 @@ def test_a_scan_in_parts_equals_a_plain_window(spark, backwards):
         "before": running.previous("x"),
         "now": running.latest("x"),
     }
-    parts = running.scan(rows.withColumn(running.PART, F.floor(F.col("seq") / 4)), ["key"], backwards=backwards, **wanted)
+    in_fours = rows.withColumn(running.PART, F.floor(F.col("seq") / 4))
+    parts = running.scan(in_fours, ["key"], backwards=backwards, **wanted)
     assert values(parts.drop(running.PART)) == values(running.scan(rows, ["key"], backwards=backwards, **wanted))
 
 
 def test_ranges_spread_one_key_over_several_parts(split_spark):
-    parts = running.in_parts(table(split_spark, "key string, seq long", [("hot", seq) for seq in range(90)]), ["key"], ["seq"])
+    rows = table(split_spark, "key string, seq long", [("hot", seq) for seq in range(90)])
+    parts = running.in_parts(rows, ["key"], ["seq"])
     assert len(set(values(parts, running.PART))) > 1
     totals = running.scan(parts, ["key"], total=running.running_sum("seq"))
     assert values(totals, "total") == list(accumulate(range(90)))
@@ -70,7 +72,7 @@ def test_components_of_long_chains_and_random_graphs(spark):
             merged = groups[one] | groups[other]
             groups |= dict.fromkeys(merged, merged)
         expected += [(name, node, min(group)) for node, group in groups.items() if node != min(group)]
-    links = table(spark, "graph string, a int, b int", [(name, *edge) for name, edges in graphs.items() for edge in edges])
+    links = table(spark, "graph string, a int, b int", [(name, *edge) for name in graphs for edge in graphs[name]])
     assert values(connected_components(links, ["graph"], "a", "b")) == sorted(expected)
 
 

@@ -55,6 +55,20 @@ def test_an_update_that_stops_with_a_partition_lost_is_finished_by_the_next(spar
     assert found == [("G1", 7), ("G2", 1), ("G3", 1), ("G4", 1), ("G5", 1)]
 
 
+def test_a_table_keeps_its_buckets_and_can_merge_its_small_files(spark, target):
+    rows = table(spark, ROWS, [(f"S{season}N1", 1, "mon") for season in range(20)])
+    for _ in range(2):
+        StoredTable.by_game(rows, target).append(rows)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 7)
+    rows = session.createDataFrame(rows.toArrow())
+    stored = StoredTable.by_game(rows, target)
+    stored.append(rows, compact=True)
+    assert stored.read_for_update(rows.select("game_key")).count() == 60
+    assert len(list(Path(target).glob("bucket=*/*.parquet"))) == stored.buckets == 3
+
+
 def test_grids_survive_any_text_and_are_replaced_whole(spark, target):
     # Made-up fields from the characters that CSV treats specially.
     random, pieces = Random(3), ['"', ",", "\n", "\r", "\r\n", " ", "\\", "#", "\t", "가", "a"]

@@ -54,7 +54,8 @@ def outcomes(request, spark, data_root, tmp_path_factory):
             start_archive(read_table(session, tables, "plays"), f"{folder}/target")
         lookups = [read_table(session, tables, "games")] if name == "commentary_cells" else []
         expected = run_sql(definition(defined), tables)
-        return deliver(session, folder, stream, name, batches, *lookups).select(expected.column_names).toArrow(), expected
+        result = deliver(session, folder, stream, name, batches, *lookups)
+        return result.select(expected.column_names).toArrow(), expected
 
     selected = [item.callspec.params["defined"] for item in request.session.items if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(5) as pool:
@@ -73,5 +74,6 @@ def test_an_emptied_page_stays_empty_when_an_older_one_arrives_late(spark, tmp_p
         [fetch(1, "G1", "1Q", commentary_html("late 파울")), fetch(5, "G1", "2Q", "<html>503</html>")],
     ]
     tables = [arrow_table("game_pages", batch) for batch in batches]
-    assert values(deliver(spark, tmp_path, ingest.ingest_pages, "game_pages", tables), "page_id", "player") == [(3, "b")]
+    plays = deliver(spark, tmp_path, ingest.ingest_pages, "game_pages", tables)
+    assert values(plays, "page_id", "player") == [(3, "b")]
     assert values(spark.read.parquet(f"{tmp_path}/target/quarantine"), "page_id", "reason") == [(5, "not_loaded")]
