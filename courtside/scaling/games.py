@@ -1,6 +1,7 @@
 """Per-game work in a single shuffle, with another way for a game too large for one task."""
 
 import functools
+import math
 from collections.abc import Callable
 from operator import and_
 
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from courtside.scaling.running import PART
 from courtside.scaling.sizes import has_small_input, split_by_group_size
 from courtside.settings import MAX_GROUP_ROWS
+from courtside.storage import materialize
+
+# Parts are well below the limit, so that they spread evenly even when several meet in one task.
+_PARTS_PER_LIMIT = 16
 
 
 def split_games(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -27,7 +32,7 @@ def apply_per_game(
     ordinary, oversized = split_games(rows)
     if oversized is None:
         return operator(ordinary)
-    parts = oversized.withColumn(PART, part_of(MAX_GROUP_ROWS.of(rows.sparkSession)))
+    parts = oversized.withColumn(PART, part_of(math.ceil(MAX_GROUP_ROWS.of(rows.sparkSession) / _PARTS_PER_LIMIT)))
     return operator(ordinary).unionByName(operator(parts).drop(PART))
 
 
@@ -51,7 +56,7 @@ def once_each(log: DataFrame, *position: str) -> DataFrame:
     """
     position = position or ("seq",)
     if PART in log.columns:
-        return log.dropDuplicates(["game_key", *position])
+        return materialize(log.dropDuplicates(["game_key", *position])).repartition("game_key", PART)
     in_order = Window.partitionBy("game_key").orderBy(*position)
     is_copy = functools.reduce(and_, [F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in position])
     return log.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")

@@ -93,7 +93,8 @@ def scan(
 
     across = Window.partitionBy(*by).orderBy(direction(PART))
     carried = [value.across_parts(F.col(name), across).alias(name) for name, value in values.items()]
-    carries = (
+    # Stored, the carries are computed once and have a true size, by which Spark picks the join.
+    carries = materialize(
         rows.groupBy(*part_keys)
         .agg(*[value.part_summary(F.struct(*order), backwards).alias(name) for name, value in values.items()])
         .select(

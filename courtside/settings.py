@@ -17,7 +17,7 @@ class Limit:
 
 
 # The most rows of one game, season or network that a single task is given.
-MAX_GROUP_ROWS = Limit("spark.courtside.maxGroupRows", 500_000)
+MAX_GROUP_ROWS = Limit("spark.courtside.maxGroupRows", 2_000_000)
 
 # The most rows of a key list that are broadcast; longer lists are joined by shuffle.
 MAX_BROADCAST_ROWS = Limit("spark.courtside.maxBroadcastRows", 1_000_000)

@@ -83,12 +83,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Write rows to shared storage and read them back, which cuts lineage and gives Spark their true size.
 
-    The new table is removed when the application ends.
+    Without a ``parent`` folder, the new table is removed when the application ends.
     """
     path = new_folder(rows.sparkSession, "rows", parent)
     rows.write.parquet(path)
-    file_system, location = _resolve(rows.sparkSession, path)
-    file_system.deleteOnExit(location)
+    if parent is None:
+        file_system, location = _resolve(rows.sparkSession, path)
+        file_system.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

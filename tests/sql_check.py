@@ -10,7 +10,8 @@ from courtside.sources.tables import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    # Some definitions are brute force; on a very long game they should fail rather than fill the disk.
+    with duckdb.connect(config={"max_temp_directory_size": "1GB"}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = f"{data_dir}/{name}.parquet"
