@@ -34,6 +34,7 @@ _JOBS = {
     "export-seasons": (files.export_seasons, ["box_rows", "games"], []),
     "load-pages": (files.load_page_folder, [], []),
     "import-sheets": (files.import_sheets, [], ["strict"]),
+    "report-grids": (reports.publish_grid_reports, [], ["strict"]),
 }
 
 # Each stream with the table that it follows and the tables that it looks up.

@@ -11,6 +11,7 @@ _SETTINGS = {
     "spark.default.parallelism": "3",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

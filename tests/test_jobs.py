@@ -89,6 +89,24 @@ def test_reports_are_stored_once_however_often_they_run(spark, target):
     assert values(players.read(), "scope", "plus_minus") == [("1Q", 3), ("TOTAL", 3)]
 
 
+def test_an_exported_grid_can_be_corrected_by_hand_and_reported_on(spark, target):
+    files.export_event_logs(table(spark, "plays", log(WORKED_GAME) + log(WORKED_GAME, "S1N2")), target)
+    folder = Path(target, "event_log_csv")
+    (exported,) = folder.glob("game_key=S1N2/part-*")
+    header, *lines = (line.split(",") for line in exported.read_text(encoding="utf-8").splitlines())
+    lines[2][header.index(LOG_HEADERS["fg2_made"])] = "2"
+    edited = [["note", *reversed(line)] for line in (header, *lines)]
+    exported.write_bytes("\r\n".join(map(",".join, edited)).encode("utf-8-sig"))
+
+    teams, _ = reports.publish_grid_reports(spark, str(folder), target)
+    assert values(teams.read().where("scope = 'TOTAL'"), "game_key", "team", "points") == [
+        ("S1N1", "A", 8),
+        ("S1N1", "B", 4),
+        ("S1N2", "A", 10),
+        ("S1N2", "B", 4),
+    ]
+
+
 def test_invalid_clocks_are_reported_and_cost_only_that_players_time(spark, target):
     plays = table(spark, "plays", log("1Q 10:00 A a IN; 1Q 10:00 A b IN; 1Q 5:00 A a OUT; 1Q 05:00 A b OUT"))
     times = reports.checked_playing_time(plays, target).where("scope = 'TOTAL'")

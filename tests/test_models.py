@@ -13,15 +13,16 @@ from courtside.models.ridge import fit_ridge
 from courtside.operators import names, sketches
 from courtside.plans.definitions import definition
 from courtside.sources.tables import read_table, read_tables
+from tests.odd_tables import write_odd_tables
 from tests.rows import log, split_session, table, values
 from tests.sql_check import run_sql
 
 SPLIT_DATE = date(2023, 1, 1)
 
 
-@pytest.fixture(scope="module")
-def sample(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample(request, data_root, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd")) if request.param == "odd" else f"{data_root}/sf0.01"
 
 
 def defined(name, tables) -> pd.DataFrame:
@@ -119,8 +120,31 @@ def test_a_player_is_never_similar_to_their_own_seasons(spark):
     assert values(styles.similar_players(plays), "player", "other_player") == [("a", "b")] * 2 + [("b", "a")] * 2
 
 
-def test_archetypes_are_tight_settled_and_repeatable(spark, sample):
-    plays = read_table(spark, sample, "plays")
+@pytest.fixture(scope="module")
+def four_styles():
+    """Plays of players who each favour one of four actions, with repeats, a notice and an unknown action."""
+    random, plays = Random(8), log("1Q 05:00 A - timeout; 1Q 05:00 A p0 속공", "S9N1")
+    actions = [flags[0] for flags in styles.STYLE_FLAGS.values()]
+    for number in range(120):
+        own = random.choices(actions + [actions[number % 4]] * 8, k=random.randrange(25, 60))
+        plays += log(";".join(f"1Q 05:00 A p{number % 60} {action}" for action in own), f"S{number // 60}N{number}")
+    return plays + plays[:500]
+
+
+def test_similar_players_equal_a_search_of_all_pairs(spark, four_styles):
+    plays = pd.DataFrame(four_styles).drop_duplicates().query("game_key != 'S9N1'")
+    counts = pd.crosstab([plays.game_key.str[:3], plays.player], plays.action)
+    profiles = counts.div(counts.sum(axis=1), axis=0)[counts.sum(axis=1) >= 30]
+    found = styles.similar_players(table(spark, "plays", four_styles)).toPandas().sort_values("rank_no")
+    assert len(found) == 5 * len(profiles)
+    for key, neighbours in found.groupby(["season_key", "player"]):
+        distances = ((profiles.drop(key[1], level="player") - profiles.loc[key]) ** 2).sum(axis=1) ** 0.5
+        named = list(zip(neighbours.other_season_key, neighbours.other_player))
+        np.testing.assert_allclose([neighbours.distance, distances[named]], [distances.nsmallest(5)] * 2)
+
+
+def test_archetypes_are_tight_settled_and_repeatable(spark, four_styles):
+    plays = table(spark, "plays", four_styles)
     found = styles.player_archetypes(plays).toPandas().merge(styles.style_profiles(plays).toPandas())
     vectors = np.stack(found.vector)
     means = np.stack([vectors[found.archetype == number].mean(axis=0) for number in range(4)])
