@@ -14,7 +14,7 @@ from courtside.operators.pages import current_fetches, read_pages
 from courtside.operators.sheets import derive_measures
 from courtside.sinks.quarantine import quarantine
 from courtside.sinks.table import StoredTable
-from courtside.storage import cached, scratch
+from courtside.storage import scratch, stored
 
 _LEDGER = "game_key string, page_id long, used boolean, run_no int"
 
@@ -57,7 +57,7 @@ def publish_event_log(
     pages = period_pages(pages, overtime)
     if game_keys is not None:
         pages = pages.where(F.col("game_key").isin(list(game_keys)))
-    with cached(read_pages(pages)) as fetches:
+    with stored(read_pages(pages)) as fetches:
         quarantine(page_rejects(fetches), fetches, target, "commentary_pages", strict)
         return _write_log(current_fetches(fetches), target)
 

@@ -9,7 +9,7 @@ from courtside.operators.crawl import game_manifest, page_scan
 from courtside.operators.pages import current_fetches, read_pages
 from courtside.sinks.quarantine import quarantine
 from courtside.sinks.table import StoredTable
-from courtside.storage import cached, materialize
+from courtside.storage import materialize, stored
 from courtside.vocabulary import BOXSCORE_TAB, ROSTER_SIZE
 
 
@@ -27,11 +27,11 @@ def publish_seasons(
 
     A season with too few or too many lines leaves the target as it was.
     """
-    with cached(box_scores.with_all_stats(season_lines(seasons, pages, target, strict))) as lines:
+    with stored(box_scores.with_all_stats(season_lines(seasons, pages, target, strict))) as lines:
         checks = materialize(box_scores.season_complete(lines, seasons, roster_size))
         complete = checks.where("complete").select("season_key")
         table = StoredTable.like(lines, f"{target}/season_box_scores", ["season", "season_key"], box_scores.LINE)
         table.replace(lines.join(complete, "season_key", "left_semi"), complete)
-    stored = table.read().groupBy("season_key").agg(F.count("*").alias("stored_rows"))
-    report = checks.withColumnRenamed("complete", "published").join(stored, "season_key", "left")
+    read_back = table.read().groupBy("season_key").agg(F.count("*").alias("stored_rows"))
+    report = checks.withColumnRenamed("complete", "published").join(read_back, "season_key", "left")
     return report.fillna(0, ["stored_rows"])

@@ -31,13 +31,27 @@ def _same_form_links(names: DataFrame) -> DataFrame:
 
 
 def _typo_buckets(names: DataFrame) -> DataFrame:
-    """Each name once per character, under a digest of the rest. Names one typo apart share a ``pattern``."""
-    folded, position = F.col("folded"), F.col("position")
+    """Each name once per suspect character, under a digest of the rest. Names one typo apart share a ``pattern``.
+
+    Such names agree in one whole half, so only the half opposite a shared one is suspect. That
+    spares long notices that were taken for names.
+    """
+    folded, length = F.col("folded"), F.length("folded")
+    middle = F.shiftright(length, 1)
+    suspects = [
+        F.struct(first.alias("first"), last.alias("last"), other_half.alias("other_half"))
+        for first, last, other_half in (
+            (F.lit(1), middle, F.substr(folded, middle + 1)),
+            (middle + 1, length, F.left(folded, middle)),
+        )
+    ]
+    halves = names.where(length >= _MIN_TYPO_LENGTH).select("*", F.inline(F.array(*suspects)))
+    half = ["team", "first", "last", "other_half"]
     # A folded name has no spaces, so a space can stand for the character that is left out.
-    pattern = F.md5(F.overlay(folded, F.lit(" "), position))
+    pattern = F.md5(F.overlay(folded, F.lit(" "), "position"))
     return (
-        names.where(F.length(folded) >= _MIN_TYPO_LENGTH)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(folded))))
+        halves.join(halves.groupBy(*half).count().where(F.col("count") > 1), half, "left_semi")
+        .withColumn("position", F.explode(F.sequence("first", "last")))
         .select("team", pattern.alias("pattern"), "player", "n_games")
     )
 
@@ -62,7 +76,7 @@ def _typo_links(names: DataFrame, appearances: DataFrame) -> DataFrame:
     Each bucket's rarest name is linked to all others that it can be. Only its few teammates are
     then tried against the rest, so the result is exact without trying all pairs.
     """
-    members = _typo_buckets(names)
+    members = materialize(_typo_buckets(names))
     rarest = members.groupBy(*_BUCKET).agg(F.min(F.struct("n_games", "player"))["player"].alias("other"))
 
     def tried_against_bucket(others: DataFrame) -> DataFrame:

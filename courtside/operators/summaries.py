@@ -99,6 +99,12 @@ def summarize(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return team_summary(log), player_summary(log)
 
 
+def in_report_order(report: DataFrame) -> DataFrame:
+    """Sort a report for reading: by game, then by ``row_no`` if it has one, else by scope, team and player."""
+    keys = ["game_key", "row_no"] if "row_no" in report.columns else PLAYER_SCOPE
+    return report.orderBy(*[key for key in keys if key in report.columns])
+
+
 def stack_reports(teams: DataFrame, players: DataFrame) -> DataFrame:
     """Both reports as one table, told apart by ``report``."""
     stacked = players.withColumn("report", F.lit("player")).unionByName(

@@ -8,12 +8,12 @@ from courtside.operators.event_log import page_plays
 from courtside.operators.pages import current_fetches, read_pages
 from courtside.sinks.quarantine import quarantine
 from courtside.sources.tables import read_table, read_tables
-from courtside.storage import cached, materialize, new_folder
+from courtside.storage import materialize, new_folder, stored
 
 
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of every fetch, page and cell that cannot be read."""
-    with cached(read_pages(read_table(spark, data_dir, "game_pages"))) as fetches:
+    with stored(read_pages(read_table(spark, data_dir, "game_pages"))) as fetches:
         return quarantine(audits.page_rejects(fetches), fetches, new_folder(spark, "audit"), "pages").read()
 
 
@@ -66,7 +66,7 @@ def box_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_commentary_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's official box score beside the totals from the same game's commentary."""
-    seasons, stored = read_tables(spark, data_dir, "seasons", "game_pages")
-    current = materialize(current_fetches(read_pages(of_games(stored, game_manifest(seasons)))))
+    seasons, pages = read_tables(spark, data_dir, "seasons", "game_pages")
+    current = materialize(current_fetches(read_pages(of_games(pages, game_manifest(seasons)))))
     lines = box_scores.fill_placeholder(box_scores.page_lines(current))
     return audits.box_commentary_reconcile(lines, page_plays(current))

@@ -40,6 +40,13 @@ def test_team_summary_of_the_worked_game(game):
     assert report[5:] == [(6, "TOTAL", "A", 8, "60.0% (3/5)", 0, 1), (7, "TOTAL", "B", 4, "50.0% (1/2)", 1, 0)]
 
 
+def test_reports_can_be_sorted_for_reading(game):
+    players = summaries.in_report_order(summaries.player_summary(game)).collect()
+    assert [row.row_no for row in players] == list(range(1, 12))
+    margins = on_court.plus_minus(game)
+    assert summaries.in_report_order(margins).collect() == values(margins)
+
+
 def test_ranges_include_both_ends_and_leave_out_overtime_by_default(spark, game):
     ranges = [
         (None, None, None, None),
