@@ -5,13 +5,13 @@ start, and ``TOTAL``, which carries who is on court across periods. Plays take e
 order, never in clock order, and starters count only if the log puts them on court.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.clock import clock_seconds, format_duration, is_valid_clock
 from courtside.functions.measures import is_substitution, measure, one_if, sums
 from courtside.scaling.games import once_each, per_game
-from courtside.scaling.running import group_sum, previous, running_sum, scan
+from courtside.scaling.running import previous, running_sum, scan
 from courtside.vocabulary import SUB_IN, SUB_OUT, TOTAL
 
 SCOPE = ["game_key", "scope"]
@@ -131,17 +131,13 @@ def invalid_substitution_clocks(log: DataFrame) -> DataFrame:
     return invalid.select("game_key", "seq", "reason", "period", "clock", "team", "player", "sub").distinct()
 
 
-def _stints(moves: DataFrame, *out_fields: str) -> DataFrame:
-    """The rows that bring a player on, with fields of the row that takes them off in ``out``, if any."""
-    changes = moves.where(F.col("court_change") != 0)
-    paired = scan(changes, PLAYER_SCOPE, backwards=True, out=previous(F.struct(*out_fields)))
-    return paired.where(F.col("court_change") == 1)
-
-
 @per_game
 def on_court_stints(log: DataFrame) -> DataFrame:
     """Each unbroken spell on court with its points for and against. An open one runs to the scope's end."""
-    return _stints(_moves(log), "seq", "clock", "for_to_come", "against_to_come").select(
+    changes = _moves(log).where(F.col("court_change") != 0)
+    next_change = previous(F.struct("seq", "clock", "for_to_come", "against_to_come"))
+    stints = scan(changes, PLAYER_SCOPE, backwards=True, out=next_change).where(F.col("court_change") == 1)
+    return stints.select(
         *SCOPE,
         F.col("seq").alias("in_seq"),
         "team",
@@ -160,16 +156,20 @@ def on_court_stints(log: DataFrame) -> DataFrame:
 def on_court_attribution(log: DataFrame) -> DataFrame:
     """Every score credited to every player then on court: plus for its team, minus for the other.
 
-    Scores are numbered, so each stint names the ones it saw and the match is an equi-join.
+    Scores are numbered from the scope's end. An IN covers the numbers down to its player's next
+    substitution and meets each score under its number, so the work is proportional to the output.
     """
+    is_score, first = F.col("scored") > 0, F.col("scores_left")
     rows = select_scopes(once_each(scores_and_substitutions(log)))
-    is_score = F.col("scored") > 0
-    rows = scan(rows, SCOPE, score_no=running_sum(one_if(is_score)), n_scores=group_sum(one_if(is_score)))
-    scores = rows.where(is_score).select(*SCOPE, "score_no", "seq", F.col("team").alias("scoring_team"), "scored")
-
-    first, last = F.col("score_no") + 1, F.coalesce("out.score_no", "n_scores")
-    stints = _stints(_with_court_change(_substitutions(rows)), "score_no").where(first <= last)
-    seen = stints.select(*PLAYER_SCOPE, F.explode(F.sequence(first, last)).alias("score_no"))
-    signed = F.when(F.col("team") == F.col("scoring_team"), F.col("scored")).otherwise(-F.col("scored"))
-    credited = seen.join(scores, [*SCOPE, "score_no"])
-    return credited.select(*SCOPE, "seq", "team", "player", signed.alias("signed_points"))
+    rows = scan(rows, SCOPE, backwards=True, scores_left=running_sum(one_if(is_score)))
+    rows = scan(rows, PLAYER_SCOPE, backwards=True, left_at_next_move=previous(F.when(~is_score, first)))
+    last = F.when(is_score, first).when(F.col("sub") == SUB_IN, F.coalesce("left_at_next_move", F.lit(0)) + 1)
+    score = F.first(F.when(is_score, F.struct("seq", "team", "scored")), ignorenulls=True)
+    sign = F.when(F.col("team") == F.col("score.team"), 1).otherwise(-1)
+    return (
+        rows.where(first >= last)
+        .withColumn("score_no", F.explode(F.sequence(last, first)))
+        .withColumn("score", score.over(Window.partitionBy(*SCOPE, "score_no")))
+        .where(~is_score)
+        .select(*SCOPE, "score.seq", "team", "player", (sign * F.col("score.scored")).alias("signed_points"))
+    )

@@ -12,7 +12,7 @@ from courtside.functions.shooting import report_columns
 from courtside.functions.tallies import seq_block, tally
 from courtside.functions.text import ColumnOrName
 from courtside.operators.on_court import PLAYER_SCOPE, TEAM_SCOPE, court_totals, join_player_metrics
-from courtside.scaling.games import distinct_plays
+from courtside.scaling.games import distinct_plays, once_each, per_game
 from courtside.vocabulary import MEASURES, TOTAL
 
 # A range that names no ends covers regulation time, so it leaves out overtime.
@@ -126,6 +126,19 @@ def player_between(log: DataFrame, player: str, **game_times: str) -> DataFrame:
     return totals.select("game_key", "team", "player", *report_columns())
 
 
+@per_game
+def _range_totals(log: DataFrame, questions: DataFrame) -> DataFrame:
+    player = ["game_key", "player"]
+    asked_about = countable(log).join(questions.select(*player).distinct(), player, "left_semi")
+    return (
+        once_each(asked_about)
+        .join(questions, player)
+        .where(within_game_time(*map(F.col, DEFAULT_RANGE)))
+        .groupBy(*questions.columns, "team")
+        .agg(*measure_sums(log))
+    )
+
+
 def player_range_summary(log: DataFrame, requests: DataFrame) -> DataFrame:
     """``player_between`` for a table of requests. Namesakes get a row per team; no match gives no row.
 
@@ -133,13 +146,7 @@ def player_range_summary(log: DataFrame, requests: DataFrame) -> DataFrame:
     """
     question = ["game_key", "player", *DEFAULT_RANGE]
     requests = requests.fillna(DEFAULT_RANGE)
-    answers = (
-        distinct_plays(countable(_of_players(log)))
-        .join(requests.select(*question).distinct(), ["game_key", "player"])
-        .where(within_game_time(*map(F.col, DEFAULT_RANGE)))
-        .groupBy(*question, "team")
-        .agg(*measure_sums(log))
-    )
+    answers = _range_totals(log, requests.select(*question).distinct())
     return requests.join(answers, question).select("request_id", "team", "game_key", "player", *report_columns())
 
 

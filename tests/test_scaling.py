@@ -78,7 +78,14 @@ def test_components_of_long_chains_and_random_graphs(spark):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("team_summary", 2), ("player_summary", 2), ("on_court_stints", 1), ("possessions", 1), ("substitution_audit", 1)],
+    [
+        ("team_summary", 2),
+        ("player_summary", 2),
+        ("on_court_stints", 1),
+        ("on_court_attribution", 1),
+        ("possessions", 1),
+        ("substitution_audit", 1),
+    ],
 )
 def test_reports_stay_in_the_jvm_and_shuffle_little(spark, data_root, capsys, name, shuffles):
     plan = plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"), capsys)
