@@ -78,7 +78,7 @@ def extract_fetches(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> Da
             found = (_page_content(html.as_py(), tab.as_py(), paths) for html, tab in zip(batch["html"], batch["tab"]))
             yield batch.select(keys).append_column("content", pa.array(found, content_type))
 
-    readable = F.when(F.col("loaded") & F.col("view_name").isNotNull(), F.col("html"))
+    readable = F.when(F.col("loaded") & F.col("view_name").isNotNull(), F.make_valid_utf8("html"))
     return (
         spread_over_cores(fetches.select(*keys, readable.alias("html")))
         .mapInArrow(extract, fetches.select(*keys).schema.add("content", content_schema))

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from courtside.operators import audits, crawl, event_log, pages
 from courtside.sources import markup
@@ -32,6 +33,21 @@ def test_fast_and_lenient_trees_agree(html):
     assert outline(markup.page_tree(html)) == outline(markup.lenient_tree(html))
 
 
+_DEBRIS = ["<", "</", ">", "<![", "<![x]>", "<!--", "<?", "<td", "<li>", "</table>", "<script>", "'", '"', "=", "\0", "a "]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(_DEBRIS)).map("".join))
+def test_no_markup_makes_the_reader_fail(debris):
+    assert markup.raw_text(markup.page_tree(f"<b>kept</b>{debris}").find("b")) == "kept"
+
+
+def test_a_page_with_broken_bytes_is_still_read(spark):
+    html = page_html("", home="O?ls").encode().replace(b"O?ls", b"O\xffls")
+    stored = table(spark, "game_pages", [fetch(1, "G1", "1Q", None)]).withColumn("html", F.lit(html).cast("string"))
+    assert values(pages.read_pages(stored), "home_team") == ["O\N{REPLACEMENT CHARACTER}ls"]
+
+
 @pytest.mark.parametrize(
     "html",
     [
