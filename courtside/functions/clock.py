@@ -13,6 +13,7 @@ def period_no(period: ColumnOrName = "period") -> Column:
 
 
 def is_valid_clock(clock: ColumnOrName = "clock") -> Column:
+    """Whether a clock is exactly ``MM:SS``."""
     return matches(clock, "[0-9]{2}:[0-9]{2}")
 
 

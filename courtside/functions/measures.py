@@ -34,6 +34,7 @@ def goes_on_court() -> Column:
 
 
 def one_if(condition: Column) -> Column:
+    """1 if a condition holds, and 0 if it is false or null."""
     return F.when(condition, 1).otherwise(0)
 
 
@@ -44,6 +45,7 @@ def action_measure(name: str) -> Column:
 
 
 def points() -> Column:
+    """What a play's action scores."""
     return action_measure("points")
 
 
@@ -58,6 +60,7 @@ def measure(log: DataFrame, name: str) -> Column:
 
 
 def measure_sums(log: DataFrame, names: Iterable[str] = tuple(MEASURES)) -> list[Column]:
+    """Aggregates: the sum of each named measure."""
     return [F.sum(measure(log, name)).alias(name) for name in names]
 
 

@@ -13,6 +13,7 @@ from courtside.vocabulary import MEASURES
 
 
 def seq_block() -> Column:
+    """The run of 64 plays that a play is in."""
     return F.shiftright("seq", 6).alias("seq_block")
 
 

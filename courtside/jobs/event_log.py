@@ -70,8 +70,7 @@ def update_event_log(pages: DataFrame, target: str, strict: bool = False) -> Pub
     """
     spark, pages = pages.sparkSession, period_pages(pages)
     ledger = StoredTable(spark, f"{target}/ledger", StructType.fromDDL(_LEDGER), ["run_no"], ["game_key", "page_id"])
-    seen = ledger.read()
-    last_run = seen.agg(F.max("run_no")).first()[0] if ledger.exists() else None
+    seen, last_run = ledger.read(), ledger.greatest("run_no")
 
     def unseen(rows: DataFrame) -> DataFrame:
         return rows.join(seen.select("page_id"), "page_id", "left_anti").select("game_key", "page_id")
@@ -88,5 +87,5 @@ def update_event_log(pages: DataFrame, target: str, strict: bool = False) -> Pub
 
         marks = unseen(pages).withColumn("used", F.lit(False)).union(used.select("game_key", "page_id", F.lit(True)))
         entries = marks.groupBy("game_key", "page_id").agg(F.max("used").alias("used"))
-        ledger.overwrite_partitions(entries.withColumn("run_no", F.lit((last_run or 0) + 1)))
+        ledger.overwrite_partitions(entries.withColumn("run_no", F.lit(last_run + 1)))
     return PublishedLog(log, ledger)

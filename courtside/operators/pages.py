@@ -109,6 +109,7 @@ def with_header(fetches: DataFrame) -> DataFrame:
 
 
 def page_headers(fetches: DataFrame) -> DataFrame:
+    """Each page's teams and date; whatever it lacks is null."""
     return fetches.select("page_id", *VIEW, *HEADER, game_date())
 
 

@@ -39,6 +39,7 @@ def both_sides(rows: DataFrame, *fields: str) -> DataFrame:
 
 
 def margin() -> Column:
+    """Points for less points against."""
     return F.col("points_for") - F.col("points_against")
 
 

@@ -16,6 +16,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def has_small_input(rows: DataFrame) -> bool:
+    """Whether everything that a DataFrame reads would fit one task."""
     return input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 

@@ -53,6 +53,10 @@ class StoredTable:
         """The stored rows; none if nothing was ever written."""
         return self._real_rows(self._scan())
 
+    def greatest(self, counter: str) -> int:
+        """The greatest stored value of a column that counts from 1; 0 without rows."""
+        return (self.read().agg(F.max(counter)).first()[0] if self.exists() else None) or 0
+
     def read_for_update(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows, or those that match ``keys``, after finishing any update that was stopped."""
         self._finish_stopped_update()

@@ -89,6 +89,14 @@ def test_reports_are_stored_once_however_often_they_run(spark, target):
     assert values(players.read(), "scope", "plus_minus") == [("1Q", 3), ("TOTAL", 3)]
 
 
+def test_an_export_leaves_other_games_alone_and_returns_only_its_own(spark, target):
+    wide = log("1Q 05:00 A a x; 1Q 05:00 A a y; 1Q 05:00 A a z", "S1N2")
+    files.export_event_logs(table(spark, "plays", wide), target)
+    records = files.export_event_logs(table(spark, "plays", log("1Q 05:00 A a fouls")), target)
+    assert values(records, "game_key", "line_no") == [("S1N1", 0), ("S1N1", 1)]
+    assert len(list(Path(target).glob("event_log_csv/*/part-*"))) == 2
+
+
 def test_an_exported_grid_can_be_corrected_by_hand_and_reported_on(spark, target):
     files.export_event_logs(table(spark, "plays", log(WORKED_GAME) + log(WORKED_GAME, "S1N2")), target)
     folder = Path(target, "event_log_csv")
@@ -180,8 +188,8 @@ def test_saved_pages_load_without_a_character_changed(spark, tmp_path, target):
     (folder / "index.html").write_text("not a saved page")
     for *keys, html in pages:
         (folder / page_file_name(*keys)).write_bytes(html.encode())
-    for _ in range(2):
-        files.load_page_folder(spark, str(folder.parent), target)
+        for _ in range(2):
+            files.load_page_folder(spark, str(folder.parent), target)
     assert values(read_table(spark, target, "game_pages"), "page_id", "game_key", "tab", "period", "html") == pages
 
 

@@ -33,7 +33,7 @@ def test_fast_and_lenient_trees_agree(html):
     assert outline(markup.page_tree(html)) == outline(markup.lenient_tree(html))
 
 
-_DEBRIS = ["<", "</", ">", "<![", "<![x]>", "<!--", "<?", "<td", "<li>", "</table>", "<script>", "'", '"', "=", "\0", "a "]
+_DEBRIS = ["<", "</", ">", "<![", "<![x]>", "<!--", "<?", "<td", "<li>", "</ul>", "<script>", "'", '"', "=", "\0", "a "]
 
 
 @settings(deadline=None, database=None, max_examples=500)

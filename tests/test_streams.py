@@ -12,7 +12,7 @@ from courtside.plans.definitions import definition
 from courtside.sources.tables import read_table, stream_table
 from courtside.streaming import ingest, live
 from tests.odd_tables import write_odd_tables
-from tests.rows import arrow_table, commentary_html, fetch, values
+from tests.rows import arrow_table, commentary_html, fetch, log, values
 from tests.sql_check import assert_same_table, run_sql
 
 # The definition of each stream's result, with the stream and the table that it follows.
@@ -77,3 +77,20 @@ def test_an_emptied_page_stays_empty_when_an_older_one_arrives_late(spark, tmp_p
     plays = deliver(spark, tmp_path, ingest.ingest_pages, "game_pages", tables)
     assert values(plays, "page_id", "player") == [(3, "b")]
     assert values(spark.read.parquet(f"{tmp_path}/target/quarantine"), "page_id", "reason") == [(5, "not_loaded")]
+
+
+def test_a_polling_stream_picks_up_new_files_and_keeps_its_state_off_the_heap(spark, tmp_path):
+    folder, plays = tmp_path / "plays.parquet", log("1Q 09:00 A a fg3_made; 1Q 08:00 A a ft_made")
+    folder.mkdir()
+    activity = live.live_feed_activity(stream_table(spark, str(tmp_path), "plays"), f"{tmp_path}/target", "1 second")
+    try:
+        for known, points in ((1, 3), (2, 4)):
+            pq.write_table(arrow_table("plays", plays[:known]), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(folder / f"{known}.parquet")
+            # A poll that began before the file came may end the first wait.
+            for _ in range(2):
+                activity.query.processAllAvailable()
+            assert values(activity.read(), "n_plays", "points") == [(known, points)]
+        assert "rocksdbGetCount" in activity.query.lastProgress.stateOperators[0].customMetrics
+    finally:
+        activity.query.stop()
