@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.summaries import player_games
+from courtside.storage import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def _per_team_and_overall(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    grain = F.when(F.grouping("team") == 1, "all").otherwise("team").alias("grain")
-    totals = rows.rollup("team").agg(grain, *aggregates).fillna("", ["team"])
-    return totals.select("grain", "team", *totals.columns[2:])
+    """Unlike a rollup, this gives the overall row even when there are no teams."""
+    teams = rows.groupBy("team").agg(*aggregates).select(F.lit("team").alias("grain"), "*")
+    return teams.union(rows.agg(*aggregates).select(F.lit("all"), F.lit(""), "*"))
 
 
 def approx_team_distincts(plays: DataFrame, log2_buckets: int = 14) -> DataFrame:
@@ -30,6 +31,7 @@ def approx_team_distincts(plays: DataFrame, log2_buckets: int = 14) -> DataFrame
 def approx_scoring_quantiles(plays: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Quantiles of players' points in a game, to within ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("points", list(QUANTILES.values()), accuracy).alias("estimates")
-    totals = _per_team_and_overall(player_games(plays), F.count("*").alias("n_values"), estimates)
+    scores = materialize(player_games(plays).select("team", "points"))
+    totals = _per_team_and_overall(scores, F.count("*").alias("n_values"), estimates)
     named = {name: F.col("estimates")[position] for position, name in enumerate(QUANTILES)}
     return totals.withColumns(named).drop("estimates")

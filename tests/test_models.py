@@ -274,6 +274,10 @@ def test_distinct_counts_are_close(spark, sample):
         assert estimates[team] == pytest.approx(counts, rel=0.03)
 
 
+def test_an_empty_archive_holds_nothing(spark):
+    assert values(sketches.approx_team_distincts(table(spark, "plays", []))) == [("all", "", 0, 0, 0)]
+
+
 def test_quantiles_are_close_in_rank(spark, sample):
     games = defined("player_totals", sample).query("scope == 'TOTAL'")
     found = values(sketches.approx_scoring_quantiles(read_table(spark, sample, "plays")))
