@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtside.functions.text import ColumnOrName, column
-from courtside.scaling.sizes import has_small_input
 from courtside.storage import materialize
 
 PART = "_part"
@@ -118,6 +117,4 @@ def in_parts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFr
     Only the groups that cross a range's edge need a carry. The rows are stored, because ranges
     come from a sample and must not move between the readings.
     """
-    if has_small_input(rows):
-        return rows
     return materialize(materialize(rows).repartitionByRange(*by, *order).withColumn(PART, F.spark_partition_id()))
