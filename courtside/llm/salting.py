@@ -1,0 +1,51 @@
+"""Joins from many rows to one row per key, where a single key may hold much of the table.
+
+Each row gets one of 64 salts. The key's row is copied only to the salts that its rows have, which a
+bit mask records, so a hot key is spread out while a rare key costs nothing more. Adaptive execution
+can split the resulting partitions further.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SALT, SALTS = "_salt", "_salts"
+_N_SALTS = 64
+
+
+def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add a salt that depends only on columns that vary within a key, so that a retried task repeats it."""
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(_N_SALTS)).cast("int"))
+
+
+def salts_in_use() -> Column:
+    """The aggregate that records a group's salts."""
+    return F.bit_or(F.expr(f"shiftleft(1L, {SALT})")).alias(SALTS)
+
+
+def join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``salted`` rows to one row per key that holds ``salts_in_use``."""
+    in_use = F.filter(F.sequence(F.lit(0), F.lit(_N_SALTS - 1)), lambda salt: F.getbit(SALTS, salt) == 1)
+    copies = per_key.withColumn(SALT, F.explode(in_use)).drop(SALTS)
+    return rows.join(copies, [*keys, SALT], how).drop(SALT)
+
+
+def shared_groups(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], having: Column | None = None, **summary: Column
+) -> DataFrame:
+    """The rows whose key occurs more than once, with their group's ``n_rows`` and ``summary`` aggregates.
+
+    ``having`` narrows the groups further. ``rows`` is read twice, so it should be a stored table.
+    """
+    rows = salted(rows, spread_by)
+    aggregates = [value.alias(name) for name, value in summary.items()]
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), salts_in_use(), *aggregates)
+    groups = groups.where(F.col("n_rows") > 1)
+    return join_salted(rows, groups if having is None else groups.where(having), keys)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The inner join of rows with a table that has one row per key."""
+    rows = salted(rows, spread_by)
+    return join_salted(rows, table.join(rows.groupBy(*keys).agg(salts_in_use()), list(keys)), keys)
