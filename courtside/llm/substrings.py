@@ -131,7 +131,7 @@ class _Winnower:
         owned = within(in_reach[:, : self.reach].sum(axis=1), in_reach[:, self.reach :].sum(axis=1))
         is_uncovered = owned & ~within(left, right)
         lefts = (self.reach - np.nonzero(is_uncovered)[1]).astype(np.int32)
-        digests = gram_hashes(own, self.reach)[is_uncovered].view(np.int64)
+        digests = gram_hashes(own, self.reach)[is_uncovered].view(np.int64) ^ lefts
         uncovered = pa.ListArray.from_arrays(
             bounds_of(is_uncovered.sum(axis=1)).astype(np.int32),
             pa.StructArray.from_arrays([lefts, digests], ["left", "digest"]),
