@@ -25,6 +25,11 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
         yield keep
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id."""
     return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())

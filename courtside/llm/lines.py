@@ -7,26 +7,27 @@ if its edit similarity over words is high enough, and each connected group keeps
 """
 
 import itertools
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import Keep, identified_texts, with_decisions, workspace
+from courtside.functions.text import evaluated_once
+from courtside.llm.frames import Keep, identified_texts, let, with_decisions, workspace
 from courtside.llm.linking import link_buckets
 from courtside.llm.salting import SALTS, join_salted, look_up, salted, salts_in_use, shared_groups
 from courtside.storage import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# A word votes with its length, up to this, so that the short words common to all lines count for little.
-_MAX_WEIGHT = 8
+# Shorter words are common to all lines, so they get one vote where the others get two.
+_LONG_WORD_BYTES = 4
 
-# One long holds the tallies of two bits, 32 places apart.
-_BOTH_HALVES = (1 << 32) | 1
+# One long holds the tallies of four bits in lanes of 16, which have room for the votes of a stretch of words.
+_LANE_BITS, _EVERY_LANE, _STRETCH_BITS = 16, 0x0001_0001_0001_0001, 13
 
-# Join keys have at least this many bits, and more if there are more lines than such keys.
-_MIN_KEY_BITS = 24
+# How many fingerprints may share a key by chance in the join that only asks whether one has a neighbour.
+_STRANGERS_PER_KEY = 128
 
 
 def _words(line: Column) -> Column:
@@ -38,53 +39,72 @@ def _lines(text: Column) -> Column:
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0, ``simhash`` and exact ``digest`` of each line that has a word."""
+    """``doc_id``, ``line_no`` from 0, exact ``digest``, ``n_words`` and ``simhash`` of each line that has a word.
+
+    A line of more than 8192 different words gets a row, and a fingerprint, for each stretch of that many.
+    """
     lines = identified_texts(docs).select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-    # Exploding a one-element array makes Spark compute it once per line, not once per use or word.
-    lines = lines.select("doc_id", "line_no", F.explode(F.array(_words(F.col("line")))).alias("words"))
-    lines = lines.select("*", F.explode(F.array(F.xxhash64("words"))).alias("digest"))
-    place = ["doc_id", "line_no", "digest"]
-    votes = lines.select(*place, F.explode(F.array_distinct("words")).alias("word")).select(
-        *place, F.xxhash64("word").alias("bits"), F.least(F.octet_length("word"), F.lit(_MAX_WEIGHT)).alias("weight")
+    lines = lines.select("doc_id", "line_no", evaluated_once(_words(F.col("line"))).alias("words"))
+    lines = lines.select("*", F.size("words").alias("n_words"), evaluated_once(F.xxhash64("words")).alias("digest"))
+    line = ["doc_id", "line_no", "digest", "n_words"]
+    votes = lines.select(*line, F.posexplode(F.array_distinct("words")).alias("place", "word")).select(
+        *line,
+        F.shiftright("place", _STRETCH_BITS).alias("stretch"),
+        F.xxhash64("word").alias("bits"),
+        (F.octet_length("word") >= _LONG_WORD_BYTES).cast("int").alias("is_long"),
     )
+    tallies = [
+        F.expr(f"sum(shiftleft(shiftright(bits, {bit}) & {_EVERY_LANE}, is_long))").alias(f"tallies_{bit}")
+        for bit in range(_LANE_BITS)
+    ]
+    # With this head start, exactly the tallies that have a majority carry into bit 14 of their lane.
+    head_start = ((1 << 14) - 1 - F.shiftright(F.sum(1 + F.col("is_long")), 1)) * _EVERY_LANE
+    winners = [f"shiftleft(shiftright(tallies_{bit} + head_start, 14) & {_EVERY_LANE}, {bit})" for bit in range(_LANE_BITS)]
+    counted = votes.groupBy(*line, "stretch").agg(*tallies, head_start.alias("head_start"))
+    return counted.select(*line, F.expr(" | ".join(winners)).alias("simhash"))
 
-    def winning_bits(bit: int) -> Column:
-        tallies = F.sum(F.shiftright("bits", bit).bitwiseAND(_BOTH_HALVES) * F.col("weight"))
-        low, high = tallies.bitwiseAND(0xFFFFFFFF), F.shiftright(tallies, 32)
-        low_wins, high_wins = ((tally * 2 > F.sum("weight")).cast("long") for tally in (low, high))
-        return F.shiftleft(F.shiftleft(high_wins, 32).bitwiseOR(low_wins), bit)
-
-    simhash = reduce(lambda bits, more: bits.bitwiseOR(more), map(winning_bits, range(32)))
-    return votes.groupBy(*place).agg(simhash.alias("simhash"))
 
-
-def block_masks(radius: int, n_lines: int) -> list[int]:
-    """Masks such that two fingerprints within ``radius`` bits agree under at least one.
+def block_masks(radius: int, n_keys: int) -> list[int]:
+    """Masks, each with about ``n_keys`` values or more, such that fingerprints within ``radius`` agree under one.
 
     The differing bits spoil at most ``radius`` blocks, so each mask is a choice of all blocks but that
     many. More blocks give more and wider keys, which keeps buckets small; the pairs found are the same.
     """
-    key_bits = max(_MIN_KEY_BITS, n_lines.bit_length())
-    n_blocks = next(n for n in itertools.count(radius + 1) if 64 * (n - radius) >= key_bits * n)
+    n_blocks = next(n for n in itertools.count(radius + 1) if 64 * (n - radius) >= n_keys.bit_length() * n)
     blocks = [(1 << 64 * (block + 1) // n_blocks) - (1 << 64 * block // n_blocks) for block in range(n_blocks)]
     masks = map(sum, itertools.combinations(blocks, n_blocks - radius))
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def _bucket_members(distinct: DataFrame, radius: int) -> DataFrame:
-    """Distinct lines in the buckets that they share. The most frequent line of a bucket leads it."""
-    masks = F.array(*[F.lit(mask).cast("long") for mask in block_masks(radius, distinct.count())])
-    keyed = distinct.select("node.*", "simhash", "n_copies", F.explode(masks).alias("mask"))
-    keyed = keyed.withColumn("bucket", F.xxhash64("mask", F.col("simhash").bitwiseAND(F.col("mask")))).drop("mask")
-    # Most chance meetings are of two lines, whose distance the bucket's summary already shows.
-    may_hold_link = (F.col("n_rows") > 2) | (F.bit_count("difference") <= radius)
-    shared = shared_groups(keyed, ["bucket"], ["doc_id", "line_no"], may_hold_link, difference=F.bit_xor("simhash"))
-    return shared.select(
-        "bucket",
-        F.struct("doc_id", "line_no").alias("node"),
-        (-F.col("n_copies")).alias("rank"),
-        F.col("simhash").alias("traits"),
-    )
+def _in_buckets(rows: DataFrame, radius: int, n_keys: int) -> DataFrame:
+    masks = F.array(*[F.lit(mask).cast("long") for mask in block_masks(radius, n_keys)])
+    bucket = F.xxhash64("mask", F.col("simhash").bitwiseAND(F.col("mask")))
+    return rows.withColumn("mask", F.explode(masks)).withColumn("bucket", bucket).drop("mask")
+
+
+def _distance(one: Column, other: Column) -> Column:
+    return F.bit_count(one.bitwiseXOR(other))
+
+
+def _allowed_edits(n_words: Column, min_similarity: float) -> Column:
+    return (n_words - F.ceil(n_words * F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
+
+
+def _with_neighbour(lines: DataFrame, radius: int) -> DataFrame:
+    """The lines that have another within the radius. A semi-join stops at the first, so crowds make no pairs."""
+    lines = salted(lines, ["node"])
+    fingerprints = lines.groupBy("simhash").agg(F.count("*").alias("n_lines"), salts_in_use())
+    keyed = _in_buckets(fingerprints.select("simhash"), radius, lines.count() // _STRANGERS_PER_KEY)
+    is_near = (F.col("bucket") == F.col("other_bucket")) & _distance(F.col("simhash"), F.col("other")).between(1, radius)
+    near = keyed.join(keyed.toDF("other", "other_bucket"), is_near, "left_semi").groupBy("simhash").count()
+    wanted = fingerprints.join(near, "simhash", "left").where((F.col("n_lines") > 1) | F.col("count").isNotNull())
+    return join_salted(lines, wanted.select("simhash", SALTS), ["simhash"])
+
+
+def _bucket_members(lines: DataFrame, radius: int) -> DataFrame:
+    """The most frequent line of a bucket leads it, so keys are wide enough that strangers seldom meet."""
+    members = _in_buckets(lines, radius, 8 * lines.count())
+    return members.select("bucket", "node", (-F.col("n_copies")).alias("rank"), F.col("simhash").alias("traits"))
 
 
 def _spelling(line: Column) -> Column:
@@ -98,7 +118,7 @@ def _spelling(line: Column) -> Column:
 def _spellings(docs: DataFrame, members: DataFrame) -> DataFrame:
     wanted = members.groupBy("node.doc_id").agg(F.collect_set("node.line_no").alias("line_nos"))
     lines = identified_texts(docs).join(wanted, "doc_id")
-    lines = lines.select("doc_id", "line_nos", F.explode(F.array(_lines(F.col("text")))).alias("lines"))
+    lines = lines.select("doc_id", "line_nos", evaluated_once(_lines(F.col("text"))).alias("lines"))
     lines = lines.select("doc_id", "lines", F.explode("line_nos").alias("line_no"))
     spelt = lines.select(
         F.struct("doc_id", "line_no").alias("node"), _spelling(F.get("lines", F.col("line_no"))).alias("spelling")
@@ -109,16 +129,16 @@ def _spellings(docs: DataFrame, members: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
     hubs = spellings.toDF("hub", "hub_spelling")
     both = look_up(pairs.join(spellings, "node"), hubs, ["hub"], ["node"])
-    longer = F.greatest(F.length("spelling"), F.length("hub_spelling"))
-    allowed_edits = (longer - F.ceil(longer * F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
+    allowed_edits = _allowed_edits(F.greatest(F.length("spelling"), F.length("hub_spelling")), min_similarity)
     distance = F.call_function("levenshtein", F.col("spelling"), F.col("hub_spelling"), allowed_edits)
     return both.where(distance >= 0).select("hub", "node")
 
 
 def _fuzzy_repeats(docs: DataFrame, distinct: DataFrame, radius: int, min_similarity: float, keep: Keep) -> DataFrame:
-    members = keep(_bucket_members(distinct, radius))
-    verify = partial(_similar, spellings=keep(_spellings(docs, members)), min_similarity=min_similarity)
-    roots = link_buckets(members, lambda one, other: F.bit_count(one.bitwiseXOR(other)) <= radius, verify, keep)
+    # A line that could not afford an edit even with one more word links only with its exact copies.
+    lines = keep(_with_neighbour(distinct.where(_allowed_edits(F.col("n_words") + 1, min_similarity) > 0), radius))
+    verify = partial(_similar, spellings=keep(_spellings(docs, lines)), min_similarity=min_similarity)
+    roots = link_buckets(_bucket_members(lines, radius), lambda *pair: _distance(*pair) <= radius, verify, keep)
     return roots.select("node.*")
 
 
@@ -132,14 +152,11 @@ def repeated_lines(docs: DataFrame, radius: int = 3, min_similarity: float = 0.8
     if not 0 <= radius < 16 or not 0 <= min_similarity <= 1:
         raise ValueError("radius must be from 0 to 15, and min_similarity from 0 to 1")
     with workspace(docs.sparkSession) as keep:
-        node = F.struct("doc_id", "line_no")
+        node, content = F.struct("doc_id", "line_no"), ["digest", "simhash", "n_words"]
         lines = salted(keep(line_fingerprints(docs)), ["doc_id", "line_no"])
-        distinct = keep(
-            lines.groupBy("digest", "simhash").agg(
-                F.min(node).alias("node"), F.count("*").alias("n_copies"), salts_in_use()
-            )
-        )
-        copied = join_salted(lines, distinct.where(F.col("n_copies") > 1), ["digest", "simhash"])
+        summary = F.min(node).alias("node"), F.count("*").alias("n_copies"), salts_in_use()
+        distinct = keep(lines.groupBy(*content).agg(*summary))
+        copied = join_salted(lines, distinct.where(F.col("n_copies") > 1), content)
         exact = copied.where(node != F.col("node")).select("doc_id", "line_no")
         return materialize(exact.union(_fuzzy_repeats(docs, distinct.drop(SALTS), radius, min_similarity, keep)))
 
@@ -162,8 +179,7 @@ def remove_repeated_lines(docs: DataFrame, radius: int = 3, min_similarity: floa
     flags = F.flatten(F.transform("line_nos", flags_through))
     decisions = per_doc.select("doc_id", flags.alias("goes"), F.size("line_nos").alias("n_removed"))
 
-    def outcome(decision: Column) -> Column:
-        lines = _lines(F.col("text"))
+    def rewritten(decision: Column, lines: Column) -> Column:
         kept = F.filter(lines, lambda _, line_no: ~F.get(decision["goes"], line_no).eqNullSafe(True))
         return F.struct(
             F.when(decision.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
@@ -171,4 +187,7 @@ def remove_repeated_lines(docs: DataFrame, radius: int = 3, min_similarity: floa
             F.coalesce(decision["n_removed"], F.lit(0)).cast("long").alias("n_lines_removed"),
         )
 
+    def outcome(decision: Column) -> Column:
+        return let(_lines(F.col("text")), lambda lines: rewritten(decision, lines))
+
     return with_decisions(docs, decisions, "doc_id", outcome, ["text", "n_lines", "n_lines_removed"])

@@ -13,16 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import with_fields
+from courtside.llm.frames import let, with_fields
 
 _ROUNDS = 10
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _all(value: Column, pattern: str) -> Column:
     return F.regexp_extract_all(value, F.lit(pattern), 0)
 
@@ -51,7 +46,7 @@ def _feistel(digits: Column, radices: Column, secret: Column, backwards: bool) -
             return F.transform(state, new_digit)
 
         unchanged = F.filter(state, lambda _, place: place % 2 != round_no % 2)
-        return _let(F.array(radices, unchanged).cast("string"), shifted)
+        return let(F.array(radices, unchanged).cast("string"), shifted)
 
     return F.aggregate(F.lit(sorted(range(_ROUNDS), reverse=backwards)), digits, one_round)
 
@@ -74,7 +69,7 @@ def _card(value: Column, permute: Permute) -> Column:
     """Passes the Luhn check. The first digit, the network, stays."""
     digits = _numbers(value)
     body = F.concat(F.slice(digits, 1, 1), _decimal(F.slice(digits, 2, F.size(digits) - 2), permute))
-    new = _let(body, lambda body: F.array_append(body, _luhn_digit(body)))
+    new = let(body, lambda body: F.array_append(body, _luhn_digit(body)))
     is_valid = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
     return F.when(is_valid, _substitute(value, r"\d", new))
 
@@ -95,7 +90,7 @@ def _ssn(value: Column, permute: Permute) -> Column:
     def written(new: Column) -> Column:
         return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1)
 
-    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), _let(new, written))
+    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), let(new, written))
 
 
 def _ip_address(value: Column, permute: Permute) -> Column:
@@ -138,7 +133,7 @@ def _iban(value: Column, permute: Permute) -> Column:
         remainder = F.aggregate(_all(F.concat(account, country, F.lit("00")), r"\w"), F.lit(0), remainder_with)
         return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
-    return F.when(written(account) == value, _let(_alphanumeric(account, permute), written))
+    return F.when(written(account) == value, let(_alphanumeric(account, permute), written))
 
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
@@ -161,7 +156,7 @@ def _date(value: Column, permute: Permute) -> Column:
     first_day = F.lit("1900-01-01").cast("date")
     day = F.datediff(F.call_function("try_to_date", value, layout), first_day)
     new = permute(F.array(day % 17, F.floor(day / 17).cast("int")), F.lit([17, 4297]))
-    new_date = F.date_add(first_day, _let(new, lambda new: new[0] + 17 * new[1]))
+    new_date = F.date_add(first_day, let(new, lambda new: new[0] + 17 * new[1]))
     return F.when(day.between(0, 17 * 4297 - 1), F.call_function("date_format", new_date, layout))
 
 
@@ -196,7 +191,7 @@ def _rewritten(value: Column, key: str, backwards: bool) -> Column:
         secret = F.lit(hashlib.sha256(f"{kind}|{key}".encode()).hexdigest())
 
         def permute(digits: Column, radices: Column) -> Column:
-            return _let(radices, lambda radices: _feistel(digits, radices, secret, backwards))
+            return let(radices, lambda radices: _feistel(digits, radices, secret, backwards))
 
         new = F.struct(F.lit(kind).alias("kind"), rewrite(value, permute).alias("value"))
         return F.when(value.rlike(f"^(?:{'|'.join(shapes)})$"), new)
@@ -217,9 +212,9 @@ def _rewrite_texts(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
                 F.filter(found, lambda new: new["value"].isNotNull()).alias("replacements"),
             )
 
-        return _let(F.transform(candidates, lambda value: _rewritten(value, key, backwards)), replaced)
+        return let(F.transform(candidates, lambda value: _rewritten(value, key, backwards)), replaced)
 
-    return with_fields(docs, _let(_all(F.coalesce(text, F.lit("")), _CANDIDATE), outcome), ["text", "replacements"])
+    return with_fields(docs, let(_all(F.coalesce(text, F.lit("")), _CANDIDATE), outcome), ["text", "replacements"])
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
