@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from courtside.llm.salting import join_salted, salted, salts_in_use
 from courtside.llm.templates import Scope, compile_template
 from courtside.scaling.running import PART, in_parts, running_count, scan
+from courtside.scaling.salting import join_salted, salted, salts_in_use
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 

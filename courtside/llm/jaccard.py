@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from courtside.llm.frames import Keep, identified_texts, workspace
 from courtside.llm.linking import link_buckets, pairs_across_groups
-from courtside.llm.salting import join_salted, salted, salts_in_use, shared_groups
 from courtside.llm.words import Words, bounds_of, gram_hashes, hash_lists, slices
+from courtside.scaling.salting import join_salted, salted, salts_in_use, shared_groups
 from courtside.storage import materialize
 
 # Overlaps are counted in 2 ** _FRAGMENT_BITS fragments of equal width.

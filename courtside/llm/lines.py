@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtside.functions.text import evaluated_once
 from courtside.llm.frames import Keep, identified_texts, let, with_decisions, workspace
 from courtside.llm.linking import link_buckets
-from courtside.llm.salting import SALTS, join_salted, look_up, salted, salts_in_use, shared_groups
+from courtside.scaling.salting import SALTS, join_salted, look_up, salted, salts_in_use, shared_groups
 from courtside.storage import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"

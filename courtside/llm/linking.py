@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.frames import Keep
-from courtside.llm.salting import SALTS, join_salted, salted, salts_in_use, shared_groups
 from courtside.scaling.components import connected_components
+from courtside.scaling.salting import SALTS, join_salted, salted, salts_in_use, shared_groups
 
 Screen = Callable[[Column, Column], Column]
 

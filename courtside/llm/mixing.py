@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.salting import look_up
 from courtside.llm.words import SPACE, WORD
 from courtside.scaling.running import PART, in_parts, running_count, running_sum, scan
+from courtside.scaling.salting import look_up
 from courtside.storage import materialize
 
 # A source's stretch of points is listed under each cell that it touches, which makes the lookup an equi-join.
