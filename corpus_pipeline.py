@@ -16,6 +16,9 @@ from courtside.storage import materialize
 # Low enough for a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
 
+# A run of this many words does not recur by chance.
+MIN_TELLING_WORDS = 13
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Keep each whole row in a struct, out of the way of the columns that an operator adds."""
@@ -47,8 +50,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
-    found = find_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the benchmark, or a long line of one that line dedup tore apart."""
+    items = read_corpus_table(spark, sf_dir, "benchmark").select("item_id", "text")
+    lines = items.withColumn("text", F.explode(F.split("text", "\n")))
+    long_lines = lines.where(F.regexp_count("text", F.lit(WORD)) >= MIN_TELLING_WORDS)
+    found = find_contamination(_wrapped(docs), items.union(long_lines))
     return found.where(F.size("matches") == 0).select("row.*")
 
 
