@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.text import evaluated_once
 from courtside.llm.words import SPACE, WORD
 from courtside.scaling.running import PART, in_parts, running_count, running_sum, scan
 from courtside.scaling.salting import look_up
@@ -161,8 +162,7 @@ def scheduled_texts(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     """The schedule with each piece's ``text``: its words, and the white space that follows each."""
     pieces = schedule.groupBy("doc_id").agg(F.collect_list(F.struct(*schedule.columns)).alias("pieces"))
     texts = docs.groupBy("doc_id").agg(F.max_by("text", F.regexp_count("text", F.lit(WORD))).alias("text"))
-    # Exploding a one-element array makes Spark split a text once, not once per piece.
-    words = F.explode(F.array(F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0))).alias("words")
+    words = evaluated_once(F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)).alias("words")
     cut = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int"))
     split = texts.join(pieces, "doc_id").select("pieces", words).select("words", F.inline("pieces"))
     return split.select(*schedule.columns, F.array_join(cut, "").alias("text"))

@@ -1,5 +1,7 @@
 """Each corpus operator applied to its whole table, as a function of ``(spark, data_dir)``."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ PSEUDONYM_KEY = "spark.courtside.pseudonyms.secret"
 _PUBLIC_KEY = "courtside sample key"
 
 
+def definition(name: str) -> str:
+    """A query's result stated in DuckDB's SQL, over views named after the tables, for checking it."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
@@ -46,8 +53,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 20 words or more, and a digest of the rest."""
     single_spaced = F.trim(F.regexp_replace("text", rf"(?:[\x09-\x0D]| {SPACE}){SPACE}*", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
     cut = remove_repeats(_documents(spark, data_dir), min_words=20)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

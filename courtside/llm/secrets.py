@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.text import evaluated_once
 from courtside.storage import stored
 
 CONTEXT_CHARS = 48
@@ -64,8 +65,7 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     rows are reported once, and a null id or path is reported as null. Only candidates are shuffled.
     """
     location = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
-    # Exploding a one-element array makes Spark search a text once, however often the result is used.
-    candidates = F.explode(F.array(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))).alias("candidates")
+    candidates = evaluated_once(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)).alias("candidates")
     found = docs.select("doc_id", location, "text", candidates).where(F.size("candidates") > 0)
     layout = F.struct(F.xxhash64("text").alias("digest"), F.split("text", _CANDIDATE).alias("gaps"))
     found = found.select("doc_id", "path", "candidates", F.inline(F.array(layout)))
