@@ -49,6 +49,10 @@ class _Measure:
     def is_reached(self, overlap: Column, one_size: Column, other_size: Column) -> Column:
         return overlap * self.threshold.denominator >= (one_size + other_size - overlap) * self.threshold.numerator
 
+    def is_enough(self, n_shingles: Column) -> Column:
+        """Whether a set of ``size`` could link on so many of its shingles."""
+        return self.is_reached(n_shingles, n_shingles, F.col("size"))
+
     def may_link(self, one: Column, other: Column) -> Column:
         return self.is_reached(F.least(one["onward"], other["onward"]), one["size"], other["size"])
 
@@ -133,13 +137,16 @@ def _shared_shingles(docs: DataFrame, measure: _Measure, keep: Keep) -> tuple[Da
     sets = keep(_one_per_id(_described(texts.join(suspects, "doc_id"), measure, whole_sets=True), "size", "hashes"))
     shingles = sets.select("doc_id", "size", F.explode("hashes").alias("shingle"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "shingle")
-    shared = shared_groups(shingles, ["shingle"], ["doc_id"])
-    return membership, keep(_cut(shared.withColumn("onward", F.row_number().over(commonest_first).cast("long")), measure))
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = shared_groups(shingles, ["shingle"], ["doc_id"]).withColumns(
+        {"onward": F.row_number().over(commonest_first).cast("long"), "n_shared": F.count("*").over(whole_set)}
+    )
+    return membership, keep(_cut(shared.where(measure.is_enough(F.col("n_shared"))), measure))
 
 
 def _cut(shingles: DataFrame, measure: _Measure) -> DataFrame:
     """One row per document and fragment: its ``segment``, and those of its shingles that can be a link's rarest."""
-    can_be_rarest = measure.is_reached(F.col("onward"), F.col("onward"), F.col("size"))
+    can_be_rarest = measure.is_enough(F.col("onward"))
     fragment = F.shiftrightunsigned("shingle", 64 - _FRAGMENT_BITS).cast("int").alias("fragment")
     return shingles.groupBy("doc_id", "size", fragment).agg(
         F.collect_list("shingle").alias("segment"),
