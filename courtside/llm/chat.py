@@ -35,7 +35,13 @@ _CHAT_ML_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _PARTS = pa.schema(
-    {"conv_id": pa.int64(), "part": pa.int64(), "n_turns": pa.int64(), "text": pa.string(), "loss_spans": pa.list_(_SPAN)}
+    {
+        "conv_id": pa.int64(),
+        "part": pa.int64(),
+        "n_turns": pa.int64(),
+        "text": pa.string(),
+        "loss_spans": pa.list_(_SPAN),
+    }
 )
 _DIGESTS = pa.schema(
     {
@@ -65,7 +71,8 @@ class ChatFormat:
     def __init__(
         self, template: str = CHAT_ML, control_strings: Sequence[str] = (TURN_START, TURN_END), **constants
     ) -> None:
-        self.prologue, self.turn, self.epilogue = compile_template(template, {"add_generation_prompt": False, **constants})
+        constants = {"add_generation_prompt": False, **constants}
+        self.prologue, self.turn, self.epilogue = compile_template(template, constants)
         whole = [re.escape(control) for control in (_ESCAPE_SIGN, *control_strings) if control]
         cut_off = [rf"{re.escape(control[:n])}\s*\Z" for control in control_strings for n in range(1, len(control))]
         firsts = re.escape("".join(control[:1] for control in (_ESCAPE_SIGN, *control_strings)))

@@ -168,7 +168,8 @@ class _ItemIndex:
         return matches
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        return pa.array([found for rows in slices(texts) for found in self._best_matches(texts[rows])], pa.list_(_MATCH))
+        per_text = [found for rows in slices(texts) for found in self._best_matches(texts[rows])]
+        return pa.array(per_text, pa.list_(_MATCH))
 
 
 def _shards(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:

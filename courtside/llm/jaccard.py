@@ -79,7 +79,8 @@ class _Measure:
         if not size:
             return shingles
         fewest_bits, most_bits = (
-            (2 * larger * (whole - shared) // (whole + shared)).bit_length() for larger in (size, size * whole // shared)
+            (2 * larger * (whole - shared) // (whole + shared)).bit_length()
+            for larger in (size, size * whole // shared)
         )
         sums = np.append(np.uint64(0), np.cumsum(shingles))
         leading = (shingles >> np.uint64(32)).view(np.int64)
@@ -168,7 +169,8 @@ def _linked(pairs: DataFrame, segments: DataFrame, measure: _Measure) -> DataFra
     """The pairs whose partial overlaps add up to the threshold, with their ``similarity``."""
 
     def side(name: str) -> DataFrame:
-        return segments.select(F.col("doc_id").alias(name), "fragment", F.struct("size", "segment").alias(f"{name}_set"))
+        its_set = F.struct("size", "segment").alias(f"{name}_set")
+        return segments.select(F.col("doc_id").alias(name), "fragment", its_set)
 
     pairs = salted(pairs, ["node"])
     hubs = side("hub").join(pairs.groupBy("hub").agg(salts_in_use()), "hub")

@@ -59,7 +59,9 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     ]
     # With this head start, exactly the tallies that have a majority carry into bit 14 of their lane.
     head_start = ((1 << 14) - 1 - F.shiftright(F.sum(1 + F.col("is_long")), 1)) * _EVERY_LANE
-    winners = [f"shiftleft(shiftright(tallies_{bit} + head_start, 14) & {_EVERY_LANE}, {bit})" for bit in range(_LANE_BITS)]
+    winners = [
+        f"shiftleft(shiftright(tallies_{bit} + head_start, 14) & {_EVERY_LANE}, {bit})" for bit in range(_LANE_BITS)
+    ]
     counted = votes.groupBy(*line, "stretch").agg(*tallies, head_start.alias("head_start"))
     return counted.select(*line, F.expr(" | ".join(winners)).alias("simhash"))
 
@@ -95,7 +97,8 @@ def _with_neighbour(lines: DataFrame, radius: int) -> DataFrame:
     lines = salted(lines, ["node"])
     fingerprints = lines.groupBy("simhash").agg(F.count("*").alias("n_lines"), salts_in_use())
     keyed = _in_buckets(fingerprints.select("simhash"), radius, lines.count() // _STRANGERS_PER_KEY)
-    is_near = (F.col("bucket") == F.col("other_bucket")) & _distance(F.col("simhash"), F.col("other")).between(1, radius)
+    distance = _distance(F.col("simhash"), F.col("other"))
+    is_near = (F.col("bucket") == F.col("other_bucket")) & distance.between(1, radius)
     near = keyed.join(keyed.toDF("other", "other_bucket"), is_near, "left_semi").groupBy("simhash").count()
     wanted = fingerprints.join(near, "simhash", "left").where((F.col("n_lines") > 1) | F.col("count").isNotNull())
     return join_salted(lines, wanted.select("simhash", SALTS), ["simhash"])

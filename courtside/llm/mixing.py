@@ -53,7 +53,8 @@ def source_sizes(sizes: DataFrame) -> DataFrame:
 def with_cyclic_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Add ``weight`` by repeating the given ones over the sources in code-point order, null last."""
     order = ["is_null", "source"]
-    ranked = scan(in_parts(sources.withColumn("is_null", F.isnull("source")), [], order), [], order, rank=running_count())
+    sources = in_parts(sources.withColumn("is_null", F.isnull("source")), [], order)
+    ranked = scan(sources, [], order, rank=running_count())
     weight = F.get(F.lit([float(weight) for weight in weights]), ((F.col("rank") - 1) % len(weights)).cast("int"))
     return ranked.select("source", "source_size", weight.alias("weight"))
 
@@ -67,9 +68,9 @@ def source_targets(sources: DataFrame, budget_share: float = 1.0, max_epochs: fl
     weight come from running sums in that order, without iteration.
     """
     weight, cap = F.greatest(F.col("weight").cast("double"), F.lit(0.0)), F.col("source_size") * float(max_epochs)
-    sources = sources.select("source", "source_size", weight.alias("weight"), F.try_divide(cap, weight).alias("full_at"))
+    sources = sources.select("source", "source_size", weight.alias("weight"))
     order = ["full_at", "source"]
-    sources = in_parts(sources, [], order)
+    sources = in_parts(sources.withColumn("full_at", F.try_divide(cap, weight)), [], order)
     total_size, total_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     filling = scan(sources.where(weight > 0), [], order, caps=running_sum(cap), weights=running_sum(weight))
     words_left = budget_share * (total_size or 0) - (F.col("caps") - cap)

@@ -28,7 +28,8 @@ def _numbers(value: Column, pattern: str = r"\d") -> Column:
 
 def _substitute(value: Column, pattern: str, replacements: Column) -> Column:
     """Replace the i-th match of a pattern with the i-th replacement."""
-    pieces = F.zip_with(F.split(value, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new.cast("string")))
+    gaps = F.split(value, pattern)
+    pieces = F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new.cast("string")))
     return F.array_join(pieces, "")
 
 
@@ -55,10 +56,10 @@ Permute = Callable[[Column, Column], Column]
 
 
 def _luhn_digit(body: Column) -> Column:
-    worth = F.transform(
-        F.reverse(body), lambda digit, place: F.when(place % 2 == 1, digit).otherwise(digit * 2 - F.floor(digit / 5) * 9)
-    )
-    return F.pmod(-F.aggregate(worth, F.lit(0).cast("long"), lambda total, more: total + more), F.lit(10)).cast("int")
+    def worth(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+
+    return F.pmod(-F.aggregate(F.transform(F.reverse(body), worth), F.lit(0), lambda a, b: a + b), F.lit(10))
 
 
 def _decimal(digits: Column, permute: Permute) -> Column:
@@ -113,7 +114,8 @@ def _alphanumeric(value: Column, permute: Permute) -> Column:
     characters = _all(value, pattern)
     digits = F.transform(characters, lambda character: F.ascii(character) - F.ascii(alphabet(character)))
     new = permute(digits, F.transform(characters, lambda character: F.length(alphabet(character))))
-    return _substitute(value, pattern, F.zip_with(characters, new, lambda old, at: F.substring(alphabet(old), at + 1, 1)))
+    written = F.zip_with(characters, new, lambda old, digit: F.substring(alphabet(old), digit + 1, 1))
+    return _substitute(value, pattern, written)
 
 
 def _email(value: Column, permute: Permute) -> Column:

@@ -77,7 +77,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sizes, targets and schedule when sources weigh 5, 2, 1 in turn, share 150% of the words, and stop at two epochs."""
+    """Sizes, targets and schedule: sources weigh 5, 2, 1 in turn, share 150% of the words and stop at two epochs."""
     sizes = materialize(mixing.document_sizes(docs))
     sources = mixing.with_cyclic_weights(mixing.source_sizes(sizes), [5, 2, 1])
     targets = mixing.source_targets(sources, budget_share=1.5, max_epochs=2)

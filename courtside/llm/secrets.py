@@ -100,6 +100,7 @@ def _features() -> dict[str, Column]:
     codes = F.transform(F.split(value, ""), F.ascii)
     steps = F.zip_with(codes, F.slice(codes, 2, F.length(value)), lambda code, following: following - code)
     last_words = F.regexp_extract(before, r"(?:\w+\W+)?\w*\W*$", 0)
+    around = F.concat_ws(" ", before, after)
     features = {
         "length": F.length(value),
         "distinct_characters": F.size(F.array_distinct(codes)),
@@ -116,7 +117,7 @@ def _features() -> dict[str, Column]:
         "is_assigned": before.rlike(r"""[=:]\s*["']?$"""),
         "follows_credential_word": mentions(last_words, _CREDENTIAL_WORDS),
         "follows_harmless_word": mentions(last_words, rf"(?<![a-z])(?:{_HARMLESS_WORDS})(?![a-z])"),
-        "near_placeholder_word": mentions(F.concat(before, F.lit(" "), after), rf"\b(?:{_PLACEHOLDER_WORDS})\b(?!\.\w)"),
+        "near_placeholder_word": mentions(around, rf"\b(?:{_PLACEHOLDER_WORDS})\b(?!\.\w)"),
         "precedes_host": after.startswith("@"),
     }
     return {name: feature.cast("double") for name, feature in features.items()}
@@ -168,8 +169,9 @@ def train_secret_forest(
             return [1.0]
         # One partition, in hash order, makes the bootstrap the same on any cluster.
         sample = sample.coalesce(1).withColumn("features", array_to_vector(F.col("values")))
-        forest = RandomForestClassifier(labelCol="is_secret", numTrees=n_trees, maxDepth=max_depth, seed=seed).fit(sample)
-        return [_read_tree(iter(tree.toDebugString.splitlines()[1:]), list(features)) for tree in forest.trees]
+        forest = RandomForestClassifier(labelCol="is_secret", numTrees=n_trees, maxDepth=max_depth, seed=seed)
+        listings = [tree.toDebugString.splitlines()[1:] for tree in forest.fit(sample).trees]
+    return [_read_tree(iter(listing), list(features)) for listing in listings]
 
 
 def judge_findings(findings: DataFrame, forest: list[Split | float], min_score: float = 0.5) -> DataFrame:
@@ -193,6 +195,6 @@ def scan_secrets(
     first fifth of the candidate, four characters at most.
     """
     length = F.length("candidate")
-    preview = F.left("candidate", F.least(F.lit(4), F.floor(length / 5).cast("int")))
+    preview = F.left("candidate", F.least(F.lit(4), F.floor(length / 5).cast("int"))).alias("preview")
     judged = judge_findings(find_candidates(docs, path), forest, min_score)
-    return judged.select("doc_id", "path", "start", length.alias("length"), preview.alias("preview"), "score", "is_secret")
+    return judged.select("doc_id", "path", "start", length.alias("length"), preview, "score", "is_secret")

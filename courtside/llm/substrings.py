@@ -95,7 +95,8 @@ class _Winnower:
         is_first[in_first_doc[np.unique(found.hash[seed[in_first_doc]], return_index=True)[1]]] = True
 
         beside = word[:, None] + np.r_[-self.reach : 0, self.anchor_words : self.min_words]
-        in_reach = (beside >= found.first_window[seed, None]) & (beside < found.last_window[seed, None] + self.min_words)
+        start, end = found.first_window[seed, None], found.last_window[seed, None] + self.min_words
+        in_reach = (beside >= start) & (beside < end)
         flanks = (hashes.take(beside, mode="clip") | np.uint64(1)) * in_reach
         packed = pa.Array.from_buffers(pa.binary(16 * self.reach), len(seed), [None, pa.py_buffer(flanks.tobytes())])
         return pa.record_batch(

@@ -206,7 +206,7 @@ class _Parser:
             return inner
         if token in self.objects:
             for field in self.objects[token]:
-                if self.accept(".", field) or self.accept("[", f"'{field}'", "]") or self.accept("[", f'"{field}"', "]"):
+                if self.accept(".", field) or any(self.accept("[", quote + field + quote, "]") for quote in "'\""):
                     return Field(field)
             raise TemplateError(f"{token} has only {', '.join(self.objects[token])}")
         if token in self.constants:
@@ -255,7 +255,8 @@ def _evaluator(node: Node) -> Callable[[Scope], Value]:
 
 def _renderer(node: Node, generated: bool = False) -> Render:
     if isinstance(node, Choice):
-        test, then, otherwise = _evaluator(node.test), _renderer(node.then, generated), _renderer(node.otherwise, generated)
+        test = _evaluator(node.test)
+        then, otherwise = _renderer(node.then, generated), _renderer(node.otherwise, generated)
         return lambda scope, emit: (then if test(scope) else otherwise)(scope, emit)
     if not isinstance(node, Block):
         evaluate = _evaluator(node)
