@@ -53,7 +53,7 @@ def _page_content(html: str | None, tab: str, paths: dict[str, str]) -> dict | N
     if tab == BOXSCORE_TAB:
         holders = ((side, kind, markup.first_at(container, paths[f"{side}_{kind}"])) for side, kind in BOX_TABLES)
         content["tables"] = [
-            (side, kind, markup.table_headers(table), markup.table_rows(table))
+            (side, kind, *markup.table_content(table))
             for side, kind, holder in holders
             if holder is not None and (table := holder.find(".//table")) is not None
         ]

@@ -1,6 +1,8 @@
 """Choosing and reading stored pages. The markup is made up, and much of it is broken on purpose."""
 
 from datetime import date
+from html.parser import HTMLParser
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
@@ -11,26 +13,64 @@ from courtside.operators import audits, crawl, event_log, pages
 from courtside.sources import markup
 from tests.rows import box_html, commentary_html, fetch, page_html, table, values
 
-_LEAVES = ["가", " ", "\r\n", "&amp;lt;", "&nbsp;", "a & b", "<br>", '<img alt="a > b">']
+_LEAVES = ["가", " ", "\r\n", "&amp;lt;", "&nbsp;", "a & b", "a < b", "<br>", '<img alt="a > b">', "<span/>", "<li />"]
 _HIDDEN = ["<!-- <li> -->", "<script>'<li>'</script>"]
-_BALANCED = st.recursive(
-    st.sampled_from(_LEAVES + _HIDDEN),
-    lambda inner: st.builds(
-        lambda tag, attributes, children: f"<{tag}{attributes}>{''.join(children)}</{tag}>",
-        st.sampled_from(["div", "span", "ul", "DIV"]),
-        st.sampled_from(["", " hidden", ' class="a b"', " id=x", " title='<'"]),
-        st.lists(inner, max_size=4),
-    ),
-)
+
+
+def _balanced(*tags):
+    return st.recursive(
+        st.sampled_from(_LEAVES + _HIDDEN),
+        lambda inner: st.builds(
+            lambda tag, attributes, children: f"<{tag}{attributes}>{''.join(children)}</{tag}>",
+            st.sampled_from(tags),
+            st.sampled_from(["", " hidden", ' class="a b"', " ID=x/", " title='<!-- >'"]),
+            st.lists(inner, max_size=4),
+        ),
+    )
+
+
+def _outline(tree):
+    return [(element.tag, element.attrib, len(element), markup.raw_text(element)) for element in tree.iter()][1:]
+
+
+class _StandardParser(HTMLParser):
+    """The tree of balanced markup in which no tag implies the end of another."""
+
+    def __init__(self):
+        super().__init__()
+        self.builder = ElementTree.TreeBuilder()
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in ("br", "img", "script"):
+            self.builder.start(tag, {name: value or "" for name, value in attrs})
+
+    def handle_endtag(self, tag):
+        if tag != "script":
+            self.builder.end(tag)
+
+    def handle_data(self, data):
+        if not self.cdata_elem:
+            self.builder.data(data.replace("&", "&amp;"))
 
 
 @settings(deadline=None, database=None)
-@given(_BALANCED)
-def test_fast_and_lenient_trees_agree(html):
-    def outline(tree):
-        return [(element.tag, len(element), markup.raw_text(element)) for element in tree.iter()][1:]
+@given(_balanced("div", "span", "ul", "DIV"))
+def test_the_tree_agrees_with_the_standard_parser(html):
+    parser = _StandardParser()
+    parser.feed(f"<body>{html}</body>")
+    assert _outline(markup.page_tree(html)) == _outline(parser.builder.close())
+
 
-    assert outline(markup.page_tree(html)) == outline(markup.lenient_tree(html))
+@settings(deadline=None, database=None, max_examples=300)
+@given(_balanced("div", "p", "ul", "li", "table", "tr", "td"))
+def test_an_unrelated_stray_tag_changes_nothing(html):
+    assert _outline(markup.page_tree(f"</b>{html}<i>"))[:-1] == _outline(markup.page_tree(html))
+
+
+@pytest.mark.parametrize("stray", ["", "<i>"])
+def test_a_block_ends_an_open_paragraph(stray):
+    tree = markup.page_tree(f"<div><p><div>a</div></p><div>b</div></div>{stray}")
+    assert markup.first_at(tree, "div/div[1]").text == "a"
 
 
 _DEBRIS = ["<", "</", ">", "<![", "<![x]>", "<!--", "<?", "<td", "<li>", "</ul>", "<script>", "'", '"', "=", "\0", "a "]
@@ -75,7 +115,13 @@ def test_spans_fill_every_place_and_footers_come_last():
         '<tbody><tr><td>00</td><td rowspan="9">tall</td><td> </td></tr><tr></tr></tbody></table>'
     ).find("table")
     assert markup.table_headers(found) == [("No", "No"), ("No", "No.1"), ("No", "No.2"), ("2P", "M"), ("2P", "")]
-    assert markup.table_rows(found) == [["00", "tall", None], [None, "tall"], ["sum"]]
+    assert markup.table_content(found)[1] == [["00", "tall", None], [None, "tall"], ["sum"]]
+
+
+def test_a_span_of_any_width_is_expanded():
+    html = "<table><thead><tr><th colspan=1200>A<th>B<tbody><tr><td colspan=1200>a<td>b<tr><td colspan=999999999>c"
+    headers, rows = markup.table_content(markup.page_tree(html).find("table"))
+    assert (len(headers), headers[-1], rows) == (1201, ("B", "B"), [["a"] * 1200 + ["b"], ["c"] * 1201])
 
 
 def test_the_newest_loaded_fetch_is_current(spark):
