@@ -1,9 +1,10 @@
 """One id per person, across teams, seasons and spellings.
 
 A *tenure* is everything that one group of spellings did for one team. Tenures under the same name
-are taken in order of their first game, and each continues the one before it as a transfer unless
-its playing style is clearly another's. If a name has ever been at two teams at once, it has
-namesakes, and a transfer then also needs the same jersey number and dates that do not overlap.
+are taken in order of their first game, and each is compared with the few before it: it continues the
+best match as a transfer, unless its playing style is clearly another's. If a name has ever been at two
+teams at once, it has namesakes, and more is asked: the dates must not overlap, the jerseys must not
+differ, either a jersey or enough plays must vouch for it, and each tenure has at most one sequel.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 
 from courtside.functions.keys import game_date
 from courtside.functions.measures import is_action, is_substitution, sums
-from courtside.functions.text import trim_white_space
+from courtside.functions.text import evaluated_once, trim_white_space
 from courtside.models.styles import STYLE_FLAGS, style_counts
 from courtside.operators.box_scores import box_lines
 from courtside.operators.names import folded_name, group_spellings
 from courtside.operators.seasons import MAJOR_CATEGORIES
 from courtside.operators.summaries import player_games
+from courtside.scaling.components import connected_components
 from courtside.scaling.games import distinct_plays
-from courtside.scaling.running import earlier_max, in_parts, latest, previous, scan
+from courtside.scaling.running import earlier_max, in_parts, running_count, scan
 from courtside.storage import materialize
 from courtside.vocabulary import FLAGS, NOT_PLAYERS, PLACEHOLDER
 
@@ -30,6 +32,9 @@ _BY_FIRST_GAME = ("first_date", *_TENURE)
 _CHI_SQUARED_LIMIT = 24.3
 _MIN_EFFECT = 0.05
 
+# With fewer plays than this, a style is like any other and says nothing.
+_MIN_TELLING_EVENTS = 30
+
 
 def _appearances(plays: DataFrame, box_rows: DataFrame, games: DataFrame) -> DataFrame:
     """One row per game, team and name that acts in a log or is listed in a box score."""
@@ -61,50 +66,80 @@ def _names_with_namesakes(appearances: DataFrame) -> DataFrame:
     return overlapping.select("name", F.lit(True).alias("has_namesakes")).distinct()
 
 
-def _styles_differ(one: Column, other: Column) -> Column:
-    size, other_size = (sum(style[name] for name in STYLE_FLAGS).cast("double") for style in (one, other))
-    deviation = sum(
-        F.zeroifnull(F.try_divide((one[name] * other_size - other[name] * size) ** 2, one[name] + other[name]))
-        for name in STYLE_FLAGS
+def _n_events(tenure: Column) -> Column:
+    return sum(tenure["style"][name] for name in STYLE_FLAGS).cast("double")
+
+
+def _style_chi_squared(one: Column, other: Column) -> Column:
+    size, other_size = _n_events(one), _n_events(other)
+    counts = [(one["style"][name], other["style"][name]) for name in STYLE_FLAGS]
+    return sum(
+        F.zeroifnull(F.try_divide((own * other_size - theirs * size) ** 2, (own + theirs) * size * other_size))
+        for own, theirs in counts
     )
-    limit = F.greatest(F.lit(_CHI_SQUARED_LIMIT), _MIN_EFFECT * (size + other_size))
-    return deviation > limit * size * other_size
 
 
-def player_identities(plays: DataFrame, box_rows: DataFrame, games: DataFrame) -> DataFrame:
+def _with_earlier(tenures: DataFrame, look_back: int) -> DataFrame:
+    """Each ``tenure`` beside each of the last few ``earlier`` ones of its name, and of its name and jersey."""
+    by = ["name", "jersey"]
+    listed = tenures.withColumn("jersey", F.explode(F.array_distinct(F.array_compact(F.array(F.lit(""), "jersey_no")))))
+    ranked = scan(in_parts(listed, by, _BY_FIRST_GAME), by, _BY_FIRST_GAME, rank=running_count())
+    ranked = materialize(ranked.select(*by, "rank", F.struct(*tenures.columns).alias("tenure")))
+    looking = ranked.withColumn("rank", F.explode(F.sequence(F.col("rank") - look_back, F.col("rank") - 1)))
+    return looking.join(ranked.withColumnRenamed("tenure", "earlier"), [*by, "rank"]).select("tenure", "earlier")
+
+
+def _transfers(tenures: DataFrame, look_back: int) -> DataFrame:
+    """Links from a ``tenure`` to the ``earlier`` one that it continues, both known by their first game."""
+    tenure, earlier = F.col("tenure"), F.col("earlier")
+    same_jersey, chi_squared = tenure["jersey_no"] == earlier["jersey_no"], F.col("chi_squared")
+    drift = _MIN_EFFECT * (_n_events(tenure) + _n_events(earlier))
+    is_alike = chi_squared <= F.greatest(F.lit(_CHI_SQUARED_LIMIT), drift)
+    is_vouched_for = F.coalesce(same_jersey, F.least(_n_events(tenure), _n_events(earlier)) >= _MIN_TELLING_EVENTS)
+    idle_days = F.datediff(tenure["first_date"], earlier["last_date"])
+    doubt = F.struct(F.floor(F.greatest(idle_days, F.lit(0)) / 365), ~same_jersey.eqNullSafe(True), chi_squared)
+    candidates = (
+        _with_earlier(tenures.where(F.col("first_date").isNotNull()), look_back)
+        .withColumn("chi_squared", evaluated_once(_style_chi_squared(tenure, earlier)))
+        .where(is_alike & (~tenure["has_namesakes"] | ((idle_days > 0) & is_vouched_for)))
+        .select(
+            doubt.alias("doubt"),
+            *[F.struct(*[f"{end}.{name}" for name in _BY_FIRST_GAME]).alias(end) for end in ("tenure", "earlier")],
+            "tenure.has_namesakes",
+        )
+    )
+
+    def surest(links: DataFrame, *per: Column | str) -> DataFrame:
+        return links.groupBy(*per).agg(F.min(F.struct(*candidates.columns)).alias("link")).select("link.*")
+
+    return surest(surest(candidates, "tenure"), "earlier", F.when(~F.col("has_namesakes"), tenure))
+
+
+def player_identities(plays: DataFrame, box_rows: DataFrame, games: DataFrame, look_back: int = 16) -> DataFrame:
     """The person behind every ``team`` and ``player``, with the dates and jersey of that tenure.
 
     ``link`` is ``first_team`` or ``transfer``. ``person_id`` is a digest of the person's first tenure.
+    Where more than ``look_back`` namesakes come between two tenures, only a jersey can connect them.
     """
     appearances = materialize(_appearances(plays, box_rows, games))
     spellings = group_spellings(appearances).select("player", *_TENURE, folded_name("canonical_name").alias("name"))
     spellings = materialize(spellings)
     named = appearances.join(spellings, ["team", "player"])
-    tenures = (
+    tenures = materialize(
         named.groupBy("name", *_TENURE)
         .agg(*_date_span(), F.mode("jersey_no", True).alias("jersey_no"), F.struct(*sums(*STYLE_FLAGS)).alias("style"))
         .join(_names_with_namesakes(named), "name", "left")
         .fillna(False, ["has_namesakes"])
-        .withColumn("telling_jersey", F.when(F.col("has_namesakes"), F.col("jersey_no")))
-    )
-
-    by = ["name", "telling_jersey"]
-    tenures = in_parts(tenures, by, _BY_FIRST_GAME)
-    tenures = scan(tenures, by, _BY_FIRST_GAME, before=previous(F.struct("last_date", "style")))
-    follows_on = F.col("telling_jersey").isNotNull() & (F.col("first_date") > F.col("before.last_date"))
-    is_transfer = (
-        F.col("before.last_date").isNotNull()
-        & (~F.col("has_namesakes") | follows_on)
-        & ~_styles_differ(F.col("style"), F.col("before.style"))
     )
-    tenures = tenures.withColumn("link", F.when(is_transfer, "transfer").otherwise("first_team"))
-    origin = latest(F.when(F.col("link") == "first_team", F.struct(*_TENURE)))
-    return spellings.join(scan(tenures, by, _BY_FIRST_GAME, origin=origin), _TENURE).select(
+    origins = connected_components(_transfers(tenures, look_back), [], "tenure", "earlier")
+    traced = tenures.withColumn("node", F.struct(*_BY_FIRST_GAME)).join(origins, "node", "left")
+    origin = F.coalesce("root", "node").dropFields("first_date")
+    return spellings.join(traced, _TENURE).select(
         "team",
         "player",
-        F.md5(F.to_json("origin")).alias("person_id"),
-        F.col("origin.canonical_name").alias("person_name"),
-        "link",
+        F.md5(F.to_json(origin)).alias("person_id"),
+        origin["canonical_name"].alias("person_name"),
+        F.when(F.col("root").isNull(), "first_team").otherwise("transfer").alias("link"),
         "has_namesakes",
         "jersey_no",
         "first_date",

@@ -7,7 +7,7 @@ from courtside.functions.keys import season_key
 from courtside.functions.measures import sums
 from courtside.models.ridge import fit_ridge
 from courtside.operators.lineups import segments
-from courtside.operators.scores import both_sides, game_results
+from courtside.operators.scores import SIDES, both_sides, game_results, margin
 from courtside.storage import materialize
 from courtside.vocabulary import GAME_SECONDS, LINEUP_SIZE
 
@@ -16,41 +16,39 @@ def _home_lead() -> Column:
     return F.col("home_points") - F.col("away_points")
 
 
-def _sign() -> Column:
-    return F.when(F.col("is_home"), 1).otherwise(-1).alias("sign")
+def _member(key: Column, side: str) -> Column:
+    return F.struct(key.alias("member"), F.lit(1 if side == "home" else -1).alias("sign"))
 
 
 def team_power_ratings(plays: DataFrame, games: DataFrame, prior_games: float = 5) -> DataFrame:
     """All teams on one scale of points, as if each had also drawn ``prior_games`` with an average team."""
-    fixture = ["home_team", "away_team"]
-    meetings = game_results(plays, games).groupBy(*fixture)
-    meetings = meetings.agg(F.count("*").alias("weight"), F.sum(_home_lead()).alias("home_lead"))
-    design = materialize(
-        both_sides(meetings).select(
-            "*", _sign(), F.lit("all").alias("group"), (F.col("home_lead") / F.col("weight")).alias("target")
-        )
-    )
-    avg_margin = F.sum(F.col("sign") * F.col("home_lead")) / F.sum("weight")
-    records = design.groupBy("team").agg(F.sum("weight").alias("games"), avg_margin.alias("avg_margin"))
-    return records.join(fit_ridge(design, fixture, ["team"], prior_games).drop("group"), "team")
+    fixtures = game_results(plays, games).groupBy("home_team", "away_team")
+    fixtures = materialize(fixtures.agg(F.count("*").alias("weight"), *sums("home_points", "away_points")))
+    members = F.array(*[_member(F.col(f"{side}_team"), side) for side in SIDES])
+    observations = fixtures.withColumns({"members": members, "target": _home_lead() / F.col("weight")})
+    ratings = fit_ridge(observations, prior_games)
+    records = both_sides(fixtures, "points").groupBy("team")
+    records = records.agg(F.sum("weight").alias("games"), (F.sum(margin()) / F.sum("weight")).alias("avg_margin"))
+    return records.join(ratings.withColumnRenamed("member", "team"), "team")
 
 
 def adjusted_plus_minus(plays: DataFrame, games: DataFrame, prior_minutes: float = 500) -> DataFrame:
     """Each player's own effect on the margin per 40 minutes, from a season's five-a-side segments."""
+
+    def lineup(side: str) -> Column:
+        team = season_key(), F.col(f"{side}_team").alias("team")
+        return F.transform(f"{side}_players", lambda player: _member(F.struct(*team, player.alias("player")), side))
+
     is_full = (F.size("home_players") == LINEUP_SIZE) & (F.size("away_players") == LINEUP_SIZE)
-    design = materialize(
-        both_sides(segments(plays, games).where(is_full & (F.col("seconds") > 0)), "players").select(
-            season_key().alias("group"),
-            "game_key",
-            "start_seq",
-            "team",
-            F.explode("players_for").alias("player"),
+    observations = materialize(
+        segments(plays, games)
+        .where(is_full & (F.col("seconds") > 0))
+        .select(
+            F.concat(*map(lineup, SIDES)).alias("members"),
             "seconds",
-            _sign(),
             (F.col("seconds") / 60).alias("weight"),
             (GAME_SECONDS * _home_lead() / F.col("seconds")).alias("target"),
         )
     )
-    key = ["group", "team", "player"]
-    ratings = fit_ridge(design, ["game_key", "start_seq"], key[1:], prior_minutes)
-    return design.groupBy(*key).agg(*sums("seconds")).join(ratings, key).withColumnRenamed("group", "season_key")
+    times = observations.select("seconds", F.inline("members")).groupBy("member").agg(*sums("seconds"))
+    return times.join(fit_ridge(observations, prior_minutes), "member").select("member.*", "seconds", "rating")

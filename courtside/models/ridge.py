@@ -1,87 +1,64 @@
-"""Many sparse ridge regressions at once, by conjugate gradients with a diagonal preconditioner.
+"""Sparse ridge regression, by conjugate gradients on the normal equations.
 
-A *design* has one row per observation and member: the member's ``sign`` in it (1 or -1), and the
-observation's ``weight`` and ``target``. Each ``group`` is a problem of its own, whose ratings minimize
+An observation has a ``weight``, a ``target`` and ``members``, each with its ``sign`` (1 or -1). The ratings minimize
 
     sum of weight * (target - sum of sign * rating)^2  +  penalty * sum of rating^2.
 
-A group that fits one task is solved there; a larger one by the same steps as joins and aggregates.
+Observations are summed once into a table with a row per pair of members that meet. Each step is then one
+job that joins this table with the vector; the vectors stay in tables, and only three sums come back.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from courtside.scaling.sizes import split_by_group_size
-from courtside.storage import materialize, scratch
+from courtside.storage import materialize, no_rows, scratch
 
 # No rating is further than this from the exact one, since the error is at most |residual| / penalty.
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-4
 _MAX_STEPS = 10_000
 
 
-def _solve_in_task(design: pd.DataFrame, observation: list[str], key: list[str], penalty: float) -> pd.DataFrame:
-    row = design.groupby(observation, sort=False).ngroup().to_numpy()
-    member = design.groupby(key, sort=False).ngroup().to_numpy()
-    sign, weight, target = (design[name].to_numpy(float) for name in ("sign", "weight", "target"))
-    diagonal = np.bincount(member, weight) + penalty
-    residual = np.bincount(member, sign * weight * target)
-    rating, direction = np.zeros_like(residual), residual / diagonal
-    for _ in range(_MAX_STEPS):
-        if np.linalg.norm(residual) <= _TOLERANCE * penalty:
-            return design[key].drop_duplicates().assign(rating=rating)
-        fitted = np.bincount(row, sign * direction[member])
-        response = np.bincount(member, sign * weight * fitted[row]) + penalty * direction
-        energy = residual @ (residual / diagonal)
-        step = energy / (direction @ response)
-        rating, residual = rating + step * direction, residual - step * response
-        direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
-    raise ArithmeticError("ratings did not converge")
+def _normal_equations(observations: DataFrame, penalty: float) -> DataFrame:
+    """The matrix as (``member``, ``other``, ``entry``), with the right-hand side as ``pull`` on its diagonal."""
+    pairs = observations.select("weight", "target", F.inline("members"), F.explode("members").alias("met"))
+    on_diagonal, signed_weight = F.col("member") == F.col("other"), F.col("sign") * F.col("weight")
+    sums = pairs.groupBy("member", F.col("met.member").alias("other")).agg(
+        F.sum(signed_weight * F.col("met.sign")).alias("entry"), F.sum(signed_weight * F.col("target")).alias("pull")
+    )
+    entry = F.col("entry") + F.when(on_diagonal, float(penalty)).otherwise(0.0)
+    return sums.withColumns({"entry": entry, "pull": F.when(on_diagonal, F.col("pull"))})
 
 
-def _solve_with_joins(design: DataFrame, observation: list[str], key: list[str], penalty: float) -> DataFrame:
-    sign, weight, residual, direction = map(F.col, ("sign", "weight", "residual", "direction"))
-    scaled_residual = residual / F.col("diagonal")
-    energy = F.sum(residual * scaled_residual)
-    state = (
-        design.groupBy(*key)
-        .agg((F.sum(weight) + penalty).alias("diagonal"), F.sum(sign * weight * F.col("target")).alias("residual"))
-        .withColumns({"rating": F.lit(0.0), "direction": scaled_residual})
-    )
-    with scratch(design.sparkSession) as keep:
+def fit_ridge(observations: DataFrame, penalty: float) -> DataFrame:
+    """The ``rating`` of every ``member``. Members that never meet, such as those of two seasons, are fitted apart.
+
+    The steps follow Chronopoulos and Gear (1989), whose form needs one round of sums per step, with the
+    diagonal as preconditioner.
+    """
+    residual, zero = F.col("residual"), F.lit(0.0)
+    scaled = residual / F.col("diagonal")
+    with scratch(observations.sparkSession) as keep:
+        matrix = keep(_normal_equations(observations, penalty))
+        state = (
+            matrix.where(F.col("pull").isNotNull())
+            .select("member", F.col("entry").alias("diagonal"), F.col("pull").alias("residual"))
+            .withColumns({"rating": zero, "direction": zero, "response": zero})
+        )
+        if state.isEmpty():
+            return no_rows(state.sparkSession, state.select("member", "rating").schema)
+        energy = step = None
         for _ in range(_MAX_STEPS):
-            state = keep(state)
-            errors = state.groupBy("group").agg(F.sqrt(F.sum(residual * residual)).alias("error"))
-            if errors.where(F.col("error") > _TOLERANCE * penalty).isEmpty():
-                return materialize(state.select(*key, "rating"))
-            fitted = design.join(state, key).groupBy(*observation).agg(F.sum(sign * direction).alias("fitted"))
-            pull = F.sum(sign * weight * F.col("fitted")).alias("pull")
-            pulls = design.join(fitted, observation).groupBy(*key).agg(pull)
-            probed = keep(state.join(pulls, key).withColumn("response", F.col("pull") + penalty * direction))
+            terms = matrix.join(state.select(F.col("member").alias("other"), scaled.alias("factor")), "other")
+            products = terms.groupBy("member").agg(F.sum(F.col("entry") * F.col("factor")).alias("product"))
+            sums, summands = Observation(), [residual * residual, residual * scaled, F.col("product") * scaled]
+            state = keep(state.join(products, "member").observe(sums, F.array(*map(F.sum, summands)).alias("all")))
+            squared_error, new_energy, curvature = sums.get["all"]
+            if squared_error <= (_TOLERANCE * penalty) ** 2:
+                return materialize(state.select("member", "rating"))
 
-            step = F.zeroifnull(F.try_divide(energy, F.sum(direction * F.col("response"))))
-            steps = probed.groupBy("group").agg(energy.alias("energy"), step.alias("step"))
-            moved = probed.join(steps, "group").withColumns(
-                {
-                    "rating": F.col("rating") + F.col("step") * direction,
-                    "residual": residual - F.col("step") * F.col("response"),
-                }
-            )
-            turns = moved.groupBy("group").agg(F.zeroifnull(F.try_divide(energy, F.max("energy"))).alias("turn"))
-            turned = moved.join(turns, "group").withColumn("direction", scaled_residual + F.col("turn") * direction)
-            state = turned.select(*state.columns)
+            turn = new_energy / energy if energy else 0.0
+            energy, step = new_energy, new_energy / (curvature - (turn * new_energy / step if step else 0))
+            direction, response = scaled + turn * F.col("direction"), F.col("product") + turn * F.col("response")
+            moved = {"rating": F.col("rating") + step * direction, "residual": residual - step * response}
+            state = state.withColumns({**moved, "direction": direction, "response": response}).drop("product")
     raise ArithmeticError("ratings did not converge")
-
-
-def fit_ridge(design: DataFrame, observation: Sequence[str], member: Sequence[str], penalty: float) -> DataFrame:
-    """The ``rating`` of every member of every group. The design is read often, so it should be stored."""
-    observation, key = ["group", *observation], ["group", *member]
-    design = design.select(*observation, *member, "sign", "weight", "target")
-    small, large = split_by_group_size(design, ["group"])
-    ratings = small.groupBy("group").applyInPandas(
-        lambda rows: _solve_in_task(rows, observation, key, penalty), design.select(*key).schema.add("rating", "double")
-    )
-    return ratings if large is None else ratings.unionByName(_solve_with_joins(large, observation, key, penalty))

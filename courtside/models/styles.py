@@ -26,7 +26,7 @@ STYLE_FLAGS = {
     "turnovers": ("turnovers",),
 }
 
-_PROFILES_PER_TASK = 500_000
+_MIN_TASKS, _PROFILES_PER_TASK = 4, 20_000
 
 
 def style_counts() -> list[Column]:
@@ -64,7 +64,8 @@ def _cluster(profiles: DataFrame, k: int, starts: int) -> DataFrame:
         return profiles.withColumn("archetype", (F.array_position(vectors, F.col("vector")) - 1).cast("int"))
 
     # The seeding depends on how rows are laid out, so the layout is made to depend on the rows alone.
-    laid_out = distinct.repartition(math.ceil(n_distinct / _PROFILES_PER_TASK), "vector").sortWithinPartitions("vector")
+    n_tasks = max(_MIN_TASKS, math.ceil(n_distinct / _PROFILES_PER_TASK))
+    laid_out = distinct.repartition(n_tasks, "vector").sortWithinPartitions("vector")
     with cached(laid_out.select(array_to_vector("vector").alias("features"), "count")) as training:
         estimators = [
             KMeans(k=k, seed=seed, maxIter=200, tol=1e-6, weightCol="count", predictionCol="archetype")

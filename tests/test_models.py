@@ -1,6 +1,7 @@
 """Fitted models against brute-force solutions and held-out accuracy. Leagues here are made up."""
 
 from datetime import date, timedelta
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -55,19 +56,11 @@ def test_adjusted_plus_minus_equals_a_dense_solution(spark, sample):
         np.testing.assert_array_equal(own.seconds, home.seconds.to_numpy() @ x.abs().to_numpy())
 
 
-def test_ridge_by_joins_equals_ridge_in_a_task(spark, split_spark):
-    meetings = [("large", "a", "b", 2, 10), ("large", "b", "c", 1, -3), ("large", "c", "a", 5, 4)]
-    meetings += [("small", "a", "b", 1, 7), *[("level", *pair, 1, 0) for pair in ("ab", "bc", "ca")]]
-    design = [
-        (group, number, team, sign, weight, target)
-        for number, (group, home, away, weight, target) in enumerate(meetings)
-        for team, sign in ((home, 1), (away, -1))
-    ]
-    schema = "group string, number int, team string, sign int, weight double, target double"
-    in_task, by_joins = (
-        values(fit_ridge(table(session, schema, design), ["number"], ["team"], 5)) for session in (spark, split_spark)
-    )
-    assert {row[:2]: row[2] for row in by_joins} == pytest.approx({row[:2]: row[2] for row in in_task}, abs=1e-4)
+@pytest.mark.parametrize(("meetings", "expected"), [([], []), ([(1, 0)], [0, 0]), ([(1, 9), (1, 9)], [2, -2])])
+def test_ridge_copes_with_no_meeting_level_meetings_and_repeated_ones(spark, meetings, expected):
+    schema = "weight double, target double, members array<struct<member: string, sign: int>>"
+    observations = table(spark, schema, [(*meeting, [("a", 1), ("b", -1)]) for meeting in meetings])
+    assert [rating for _, rating in values(fit_ridge(observations, 5))] == pytest.approx(expected)
 
 
 def _assert_page_rank(found: pd.DataFrame, pairs: pd.DataFrame, damping: float):
@@ -257,6 +250,31 @@ def test_transfers_are_told_from_namesakes(spark):
     assert values(career, "teams", "games", "steals") == [(2, 4, 80)]
 
 
+def test_people_are_recovered_in_a_league_of_namesakes(spark):
+    """Three people share each name and change teams in different years, and half of them have no known jersey."""
+    random, actions = Random(9), [flags[0] for flags in styles.STYLE_FLAGS.values()]
+    plays, rosters, games, truth = [], [], [], {}
+    for person in range(60):
+        name, style = "abcdefghijklmnopqrst"[person // 3] * 4, [random.expovariate(1) for _ in actions]
+        team = f"T{person}"
+        for year in range(2018, 2023):
+            team = f"T{person}-{year}" if random.random() < 0.5 else team
+            truth[team, name] = person
+            for day in (f"{year}.11.{random.randint(10, 28)}", f"{year + 1}.03.01"):
+                games.append((key := f"S1N{len(games)}", team, "Z", day))
+                done = random.choices(actions, style, k=40)
+                plays += log(";".join(f"1Q 05:00 {team} {name} {what}" for what in done), key)
+                if person % 2:
+                    rosters.append((key, "home", "roster", 0, [("No", "No.1"), ("Name", "Name")], [str(person), name]))
+    tables = table(spark, "plays", plays), table(spark, "box_rows", rosters), table(spark, "games", games)
+    found = {row[:2]: row[2] for row in values(identities.player_identities(*tables), "team", "player", "person_id")}
+
+    true_pairs, found_pairs = (
+        {(a, b) for a, b in combinations(truth, 2) if ids[a] == ids[b]} for ids in (truth, found)
+    )
+    assert len(true_pairs & found_pairs) >= 0.95 * max(len(true_pairs), len(found_pairs))
+
+
 def test_distinct_counts_are_close(spark, sample):
     playerless = table(spark, "plays", log("1Q 05:00 Nobody - timeout"))
     found = sketches.approx_team_distincts(read_table(spark, sample, "plays").union(playerless))
