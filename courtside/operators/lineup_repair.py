@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.measures import goes_on_court, is_action, is_substitution, one_if
 from courtside.functions.text import trim_white_space
+from courtside.operators.names import game_spellings
 from courtside.operators.scores import SIDES, contested_games, is_side
 from courtside.scaling.games import once_each, per_game
 from courtside.scaling.running import PART, group_sum, previous, running_count, running_sum, scan
@@ -28,13 +29,15 @@ _OWN_PLAY = 3
 
 def _annotate(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The plays with their moments, and the number of ``faults`` of their period as it is logged."""
-    rows = once_each(plays).join(contested_games(plays, games), "game_key", "left")
+    misspelt = materialize(game_spellings(plays).where(F.col("meant") != F.col("player")))
+    rows = once_each(plays.join(misspelt, ["game_key", "team", "player"], "left"))
+    rows = rows.join(contested_games(plays, games), "game_key", "left")
     takes_part = (is_side("home") | is_side("away")).eqNullSafe(True)
     is_moment = takes_part & is_action(*FLAGS).eqNullSafe(True)
     is_person = ~F.coalesce(F.col("player").isin("", *NOT_PLAYERS), F.lit(True))
     rows = (
         rows.withColumns({"logged_player": F.col("player"), "logged_sub": F.col("sub"), "is_moment": is_moment})
-        .withColumns({"player": trim_white_space("player"), "sub": F.when(~F.col("is_moment"), F.col("sub"))})
+        .withColumns({"player": F.coalesce("meant", "player"), "sub": F.when(~F.col("is_moment"), F.col("sub"))})
         .withColumn("is_evidence", takes_part & is_person & (F.col("is_moment") | is_substitution()))
     )
     rows = scan(rows, _PLAYER, was_on=previous(goes_on_court()))
@@ -158,7 +161,8 @@ def repair_lineups(plays: DataFrame, games: DataFrame) -> DataFrame:
 
     - ``inferred_starter``, ``inferred_substitution``: an added row;
     - ``void_substitution``: a logged one that moved nobody, with its ``sub`` cleared;
-    - ``trimmed_name``: a name that stray white space had made into another player.
+    - ``trimmed_name``, ``respelt_name``: a name that white space, a slip or another Unicode form had
+      made into another player; see ``game_spellings``.
 
     A side stays short if the whole game names fewer than five of its players. Games without a
     header that matches their plays get no substitutions.
@@ -173,6 +177,7 @@ def repair_lineups(plays: DataFrame, games: DataFrame) -> DataFrame:
         F.when(is_added & (F.col("moment") == 0) & (F.col("sub") == SUB_IN), "inferred_starter")
         .when(is_added, "inferred_substitution")
         .when(is_void | (F.col("is_moment") & F.col("logged_sub").isNotNull()), "void_substitution")
+        .when(F.col("player") != trim_white_space("logged_player"), "respelt_name")
         .when(F.col("player") != F.col("logged_player"), "trimmed_name")
     )
     return (

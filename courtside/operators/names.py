@@ -4,14 +4,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.measures import sums
-from courtside.functions.text import ColumnOrName
+from courtside.functions.measures import goes_on_court, sums
+from courtside.functions.text import ColumnOrName, trim_white_space
 from courtside.scaling.components import connected_components
 from courtside.scaling.games import distinct_plays
 from courtside.storage import materialize
 from courtside.vocabulary import WHITE_SPACE
 
 _MIN_TYPO_LENGTH = 3
+_MAX_NAME_LENGTH = 64
+_MAX_SLIP_ROWS = 2
 _BUCKET = ["team", "pattern"]
 
 
@@ -110,3 +112,39 @@ def player_name_variants(plays: DataFrame) -> DataFrame:
     """``group_spellings`` for the names in a play log."""
     named = distinct_plays(plays.where(F.col("player").isNotNull()))
     return group_spellings(materialize(named.groupBy("game_key", "team", "player").agg(F.count("*").alias("n_plays"))))
+
+
+def game_spellings(plays: DataFrame) -> DataFrame:
+    """For each ``game_key``, ``team`` and ``player`` as logged, the name that was ``meant``.
+
+    Names that fold to one form mean its most used spelling. A form is a slip if it has at most two rows,
+    never both comes on and goes off, and is one character changed, added or dropped from a more used one.
+    """
+    team = ["game_key", "team"]
+    moves = F.max(goes_on_court()).alias("on"), F.max(~goes_on_court()).alias("off")
+    usage = F.count_distinct("seq").alias("n_rows"), *moves
+    names = plays.where(F.col("player").isNotNull()).groupBy(*team, "player").agg(*usage)
+    names = materialize(names.withColumn("folded", folded_name("player")))
+    spelling = F.min(F.struct(-F.col("n_rows"), trim_white_space("player").alias("name")))["name"]
+    forms = names.groupBy(*team, "folded").agg(
+        F.struct((-F.sum("n_rows")).alias("rarity"), spelling.alias("name")).alias("form"),
+        ((F.sum("n_rows") <= _MAX_SLIP_ROWS) & ~(F.max("on") & F.max("off")).eqNullSafe(True)).alias("is_suspect"),
+    )
+
+    def with_a_space(n_replaced: int) -> Column:
+        positions = F.sequence(F.lit(1), F.length("folded") + 1 - n_replaced)
+        return F.transform(positions, lambda position: F.overlay("folded", F.lit(" "), position, n_replaced))
+
+    # Anything longer is a notice that was taken for a name.
+    blurred = forms.where(F.length("folded").between(_MIN_TYPO_LENGTH, _MAX_NAME_LENGTH))
+    blurred = blurred.withColumn("pattern", F.explode(F.concat(with_a_space(0), with_a_space(1))))
+    likeliest = blurred.groupBy(*team, "pattern").agg(F.min("form").alias("likeliest"))
+    slips = (
+        blurred.where("is_suspect")
+        .join(likeliest, [*team, "pattern"])
+        .where(F.col("likeliest.rarity") < F.col("form.rarity"))
+        .groupBy(*team, "folded")
+        .agg(F.min("likeliest").alias("likeliest"))
+    )
+    resolved = names.join(forms, [*team, "folded"]).join(slips, [*team, "folded"], "left")
+    return resolved.select(*team, "player", F.coalesce("likeliest.name", "form.name").alias("meant"))

@@ -1,9 +1,10 @@
 """Lineup repair keeps its promise, leaves sound logs alone and finds substitutions that were hidden from it."""
 
+import unicodedata
 from collections import defaultdict
+from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtside.operators.lineup_repair import repair_lineups
 from courtside.operators.scores import contested_games
@@ -92,10 +93,48 @@ def test_even_a_chaotic_log_gets_five_a_side(request, tmp_path, session):
     assert lineups and all(len(lineup) == min(5, len(named[key[:2]])) for key, lineup in lineups.items())
 
 
-def test_hidden_substitutions_are_mostly_recovered(spark, data_root):
-    plays, games = read_tables(spark, f"{data_root}/sf0.001", "plays", "games")
-    teams = {key: sides for key, *sides in values(contested_games(plays, games))}
-    damaged = plays.where(F.col("sub").isNull() | (F.pmod(F.xxhash64("game_key", "seq"), F.lit(10)) > 0))
-    truth, found = (lineups_at_actions(repair_lineups(rows, games).collect(), teams) for rows in (plays, damaged))
+def test_a_misspelt_or_decomposed_name_adds_no_substitution(spark):
+    # Made-up slips in one row each. The teammates kim and kit are one character apart, and both real.
+    names = {"a": "kim", "b": "kit", "f": "돌바호"}
+    sound = [{**play, "player": names.get(play["player"], play["player"])} for play in SOUND]
+    slips = {"changed": (10, "kin"), "added": (12, "kimm"), "decomposed": (15, unicodedata.normalize("NFD", "돌바호"))}
+    plays = [
+        {**play, "game_key": key, **({"player": spelling} if place == row else {})}
+        for key, (row, spelling) in slips.items()
+        for place, play in enumerate(sound)
+    ]
+    repaired = repair_lineups(table(spark, "plays", plays), table(spark, "games", [(key, "A", "B") for key in slips]))
+    assert values(repaired, "game_key", "seq", "player", "repair") == [
+        (key, play["seq"], play["player"], "respelt_name" if place == row else None)
+        for key, (row, _) in sorted(slips.items())
+        for place, play in enumerate(sound)
+    ]
+
+
+def _simulated_game(random, game_key):
+    """A made-up game without faults, and both true lineups at each of its actions."""
+    rosters, items, truth = {"A": "abcdefghij", "B": "qrstuvwxyz"}, [], {}
+    for period in ("1Q", "2Q", "3Q", "4Q"):
+        fives = {team: random.sample(roster, 5) for team, roster in rosters.items()}
+        items += [f"{period} 10:00 {team} {player} IN" for team in fives for player in fives[team]]
+        for _ in range(100):
+            team, place = random.choice("AB"), random.randrange(5)
+            if random.random() < 0.08:
+                items.append(f"{period} 05:00 {team} {fives[team][place]} OUT")
+                fives[team][place] = random.choice([player for player in rosters[team] if player not in fives[team]])
+                items.append(f"{period} 05:00 {team} {fives[team][place]} IN")
+            else:
+                items.append(f"{period} 05:00 {team} {fives[team][place]} fouls")
+                truth |= {(game_key, side, len(items)): set(five) for side, five in fives.items()}
+        items += [f"{period} 00:00 {team} {player} OUT" for team in fives for player in fives[team]]
+    return log(";".join(items), game_key), truth
+
+
+def test_true_lineups_are_recovered_with_a_tenth_of_the_substitutions_hidden(spark):
+    random, keys = Random(7), [f"S1N{number}" for number in range(20)]
+    logs, truths = zip(*[_simulated_game(random, key) for key in keys])
+    damaged = [play for plays in logs for play in plays if "sub" not in play or random.random() >= 0.1]
+    repaired = repair_lineups(table(spark, "plays", damaged), table(spark, "games", [(key, "A", "B") for key in keys]))
+    found = lineups_at_actions(repaired.collect(), dict.fromkeys(keys, "AB"))
     assert {len(lineup) for lineup in found.values()} == {5}
-    assert sum(found[key] == lineup for key, lineup in truth.items()) >= 0.93 * len(truth)
+    assert sum(found[key] == lineup for truth in truths for key, lineup in truth.items()) >= 0.97 * len(found)
