@@ -5,11 +5,13 @@ start, and ``TOTAL``, which carries who is on court across periods. Plays take e
 order, never in clock order, and starters count only if the log puts them on court.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.clock import clock_seconds, format_duration, is_valid_clock
-from courtside.functions.measures import is_substitution, measure, one_if, sums
+from courtside.functions.measures import is_substitution, measure, measure_sums, one_if
 from courtside.scaling.games import once_each, per_game
 from courtside.scaling.running import previous, running_sum, scan
 from courtside.vocabulary import SUB_IN, SUB_OUT, TOTAL
@@ -27,30 +29,39 @@ def select_scopes(log: DataFrame, periods: bool = True) -> DataFrame:
     return log.withColumn("scope", F.explode(scopes))
 
 
+def _is_move() -> Column:
+    return is_substitution() & F.col("player").isNotNull()
+
+
+def _with_scored(log: DataFrame) -> DataFrame:
+    return log.withColumn("scored", F.when(is_substitution(), 0).otherwise(measure(log, "points")))
+
+
 def scores_and_substitutions(log: DataFrame) -> DataFrame:
     """The rows that bear on a margin, with the points ``scored`` in them. A substitution scores nothing."""
-    rows = log.withColumn("scored", F.when(is_substitution(), 0).otherwise(measure(log, "points")))
-    return rows.where((is_substitution() & F.col("player").isNotNull()) | (F.col("scored") > 0))
+    return _with_scored(log).where(_is_move() | (F.col("scored") > 0))
 
 
 def _substitutions(log: DataFrame) -> DataFrame:
-    return log.where(is_substitution() & F.col("player").isNotNull())
+    return log.where(_is_move())
 
 
-def _with_court_change(substitutions: DataFrame) -> DataFrame:
-    """Add ``court_change``: 1 for coming on, -1 for going off, 0 for a repeated IN or a stray OUT."""
-    is_on = one_if(F.col("sub") == SUB_IN)
-    rows = scan(substitutions, PLAYER_SCOPE, was_on=previous(is_on))
+def _with_court_change(rows: DataFrame) -> DataFrame:
+    """Add ``court_change``: 1 for coming on, -1 for going off, 0 for a repeated IN or a stray OUT, else null."""
+    is_on = F.when(_is_move(), one_if(F.col("sub") == SUB_IN))
+    rows = scan(rows, PLAYER_SCOPE, was_on=previous(is_on))
     return rows.withColumn("court_change", is_on - F.coalesce("was_on", F.lit(0)))
 
 
-def _moves(log: DataFrame, periods: bool = True) -> DataFrame:
-    """Each scope's substitutions, with what the team (``for_to_come``) and its opponents will still score."""
-    rows = select_scopes(once_each(scores_and_substitutions(log)), periods)
-    rows = scan(rows, SCOPE, backwards=True, all_to_come=running_sum("scored"))
+def _with_points_to_come(scored: DataFrame, periods: bool) -> DataFrame:
+    """Each scope's rows, with what the team (``for_to_come``) and its opponents will still score."""
+    rows = scan(select_scopes(once_each(scored), periods), SCOPE, backwards=True, all_to_come=running_sum("scored"))
     rows = scan(rows, TEAM_SCOPE, backwards=True, for_to_come=running_sum("scored"))
-    against = F.col("all_to_come") - F.col("for_to_come")
-    return _with_court_change(_substitutions(rows)).withColumn("against_to_come", against)
+    return rows.withColumn("against_to_come", F.col("all_to_come") - F.col("for_to_come"))
+
+
+def _moves(log: DataFrame) -> DataFrame:
+    return _with_court_change(_substitutions(_with_points_to_come(scores_and_substitutions(log), periods=True)))
 
 
 def _with_sub_seconds(log: DataFrame) -> DataFrame:
@@ -63,20 +74,26 @@ def _clock_sum(direction: str) -> Column:
 
 def _seconds_played() -> Column:
     """The IN clocks less the OUT clocks, unpaired. Null without both, or if one of them is invalid."""
-    all_valid = F.count("sub_seconds") == F.count("*")
+    all_valid = F.count("sub_seconds") == F.count_if(is_substitution())
     return F.when(all_valid, _clock_sum(SUB_IN) - _clock_sum(SUB_OUT)).alias("seconds_played")
 
 
 @per_game
-def court_totals(log: DataFrame, periods: bool = True) -> DataFrame:
-    """``seconds_played``, ``plus_minus`` and ``open_stints`` per scope, for players with a substitution.
+def court_totals(log: DataFrame, periods: bool = True, measures: Sequence[str] = ()) -> DataFrame:
+    """``seconds_played``, ``plus_minus``, ``open_stints`` and the given measures for everybody in ``scope_roster``.
 
     Coming on credits a player with all of the margin still to come, and going off takes back what
-    is then still to come. So no score is ever matched with the players on court.
+    is then still to come. So no score is ever matched with the players on court, and one shuffle and
+    one aggregate give counts, time and margin together.
     """
-    share = F.col("court_change") * (F.col("for_to_come") - F.col("against_to_come"))
-    players = _moves(_with_sub_seconds(log), periods).groupBy(*PLAYER_SCOPE)
-    return players.agg(_seconds_played(), F.sum(share).alias("plus_minus"), F.sum("court_change").alias("open_stints"))
+    rows = _with_court_change(_with_points_to_come(_with_scored(_with_sub_seconds(log)), periods))
+    change = F.coalesce("court_change", F.lit(0))
+    return rows.groupBy(*PLAYER_SCOPE).agg(
+        *measure_sums(log, measures),
+        _seconds_played(),
+        F.sum(change * (F.col("for_to_come") - F.col("against_to_come"))).alias("plus_minus"),
+        F.sum(change).alias("open_stints"),
+    )
 
 
 def scope_roster(log: DataFrame, periods: bool = True) -> DataFrame:
@@ -85,23 +102,14 @@ def scope_roster(log: DataFrame, periods: bool = True) -> DataFrame:
     return select_scopes(seen, periods).select(*PLAYER_SCOPE).distinct()
 
 
-def join_player_metrics(one: DataFrame, other: DataFrame) -> DataFrame:
-    """A full outer join of two tables of numbers per player and scope, in which null players match.
-
-    As a union and a sum it needs no shuffle when both tables are already partitioned by game.
-    """
-    both = one.unionByName(other, allowMissingColumns=True)
-    return both.groupBy(*PLAYER_SCOPE).agg(*sums(*both.drop(*PLAYER_SCOPE).columns))
-
-
 def plus_minus(log: DataFrame) -> DataFrame:
     """Points for minus points against while on court, for everybody in ``scope_roster``."""
-    return join_player_metrics(scope_roster(log), court_totals(log)).select(*PLAYER_SCOPE, "plus_minus").fillna(0)
+    return court_totals(log).select(*PLAYER_SCOPE, "plus_minus")
 
 
 def court_status(log: DataFrame) -> DataFrame:
     """Each player's plus-minus over the game so far, and whether they are on court after its last row."""
-    players = join_player_metrics(scope_roster(log, periods=False), court_totals(log, periods=False)).fillna(0)
+    players = court_totals(log, periods=False)
     on_court = (F.col("open_stints") > 0).alias("on_court")
     return players.where(F.col("player").isNotNull()).select("game_key", "team", "player", "plus_minus", on_court)
 

@@ -10,10 +10,10 @@ from courtside.functions.keys import season_key
 from courtside.functions.measures import has_measures, is_countable, measure_sums, sums
 from courtside.functions.shooting import report_columns
 from courtside.functions.tallies import seq_block, tally
-from courtside.functions.text import ColumnOrName
-from courtside.operators.on_court import PLAYER_SCOPE, TEAM_SCOPE, court_totals, join_player_metrics
+from courtside.functions.text import ColumnOrName, or_placeholder
+from courtside.operators.on_court import PLAYER_SCOPE, TEAM_SCOPE, court_totals
 from courtside.scaling.games import distinct_plays, once_each, per_game
-from courtside.vocabulary import MEASURES, TOTAL
+from courtside.vocabulary import MEASURES, REPORT_HEADERS, TOTAL, TOTAL_LABEL
 
 # A range that names no ends covers regulation time, so it leaves out overtime.
 DEFAULT_RANGE = {"start_q": "1Q", "start_t": "10:00", "end_q": "4Q", "end_t": "00:00"}
@@ -74,12 +74,7 @@ def player_games(log: DataFrame) -> DataFrame:
 
 def player_totals(log: DataFrame, periods: bool = True) -> DataFrame:
     """The 17 measures, ``seconds_played`` and ``plus_minus`` per player and scope, or for ``TOTAL`` alone."""
-    if periods:
-        counts = period_subtotals(_measure_totals(_of_players(log), "period", "team", "player"), ["team", "player"])
-    else:
-        counts = _measure_totals(_of_players(log), "team", "player").withColumn("scope", F.lit(TOTAL))
-    on_court = court_totals(countable(log), periods).drop("open_stints")
-    return join_player_metrics(counts, on_court).fillna(0, ["plus_minus"])
+    return _of_players(court_totals(countable(log), periods, tuple(MEASURES))).drop("open_stints")
 
 
 def player_summary(log: DataFrame) -> DataFrame:
@@ -114,6 +109,20 @@ def stack_reports(teams: DataFrame, players: DataFrame) -> DataFrame:
     return stacked.select(*key, *[name for name in players.columns if name not in key])
 
 
+def report_grids(teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Both reports as spreadsheet records (``game_key, report, line_no, fields``), under Korean headers on line 0."""
+
+    def grid(name: str, report: DataFrame) -> DataFrame:
+        shown = {column: header for column, header in REPORT_HEADERS.items() if column in report.columns}
+        header = F.struct(F.lit(0).alias("line_no"), F.lit(list(shown.values())).alias("fields"))
+        line = F.struct(F.col("row_no").alias("line_no"), F.array(*map(or_placeholder, shown)).alias("fields"))
+        records = F.when(F.col("row_no") == 1, F.array(header, line)).otherwise(F.array(line))
+        labelled = report.replace(TOTAL, TOTAL_LABEL, "scope")
+        return labelled.select("game_key", F.lit(name).alias("report"), F.inline(records))
+
+    return grid("team", teams).union(grid("player", players))
+
+
 def player_between(log: DataFrame, player: str, **game_times: str) -> DataFrame:
     """One player's box score between two game times, in every game of the log.
 

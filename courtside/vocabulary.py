@@ -57,6 +57,29 @@ LOG_HEADERS = {
 }
 PLACEHOLDER = "-"
 
+# Spreadsheet headers of the player report, in sheet order; the team report has those that apply to teams.
+REPORT_HEADERS = {
+    "scope": "쿼터",
+    "team": "팀",
+    "player": "선수",
+    "time_played": "시간",
+    "points": "득점",
+    "fg2_label": "2점슛성공률",
+    "fg3_label": "3점슛성공률",
+    "fg_label": "필드골성공률",
+    "ft_label": "자유투성공률",
+    "assists": "어시스트",
+    "rebounds": "리바운드",
+    "dunks": "덩크",
+    "steals": "스틸",
+    "blocks": "블록",
+    "fouls": "파울",
+    "good_defense": "굿디펜스",
+    "turnovers": "턴오버",
+    "plus_minus": "득점마진",
+}
+TOTAL_LABEL = "합계"
+
 # Each measure as a weighted sum of flags. A dunk is also a made two.
 MEASURES = {
     "points": {"fg2_made": 2, "dunk_made": 2, "fg3_made": 3, "ft_made": 1},
@@ -78,13 +101,14 @@ MEASURES = {
     "turnovers": {"turnovers": 1},
 }
 
-# Box scores: flattened roster and stat headers, the starter mark and the footer's label.
+# Box scores: flattened roster and stat headers, the marks of starters and unused players, and the footer's label.
 ROSTER_HEADERS = {"starting": "No", "jersey_no": "No No.1", "player": "Name"}
 STAT_HEADERS = (
     "MIN", "PTS", "2P M", "2P A", "3P M", "3P A", "FT M", "FT A", "REB OFF", "REB DEF", "REB TOT",
     "AST", "TO", "STL", "BLK", "PF", "DK", "GD", "FB",
 )
 STARTER_MARK = "*"
+DID_NOT_PLAY = "DNP"
 FOOTER_LABEL = "합계"
 
 # The page's "No" spans the starter mark and the jersey; exported sheets call them by these names.
