@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.jobs import archive, event_log, files, reports, seasons
+from courtside.operators import summaries
 from courtside.plans.catalog import QUERIES
 from courtside.session import build_session
 from courtside.sources.tables import read_tables, stream_table
@@ -32,8 +33,10 @@ _JOBS = {
     "refresh-totals": (archive.refresh_season_totals, ["plays", "recrawled_plays"], []),
     "export-logs": (files.export_event_logs, ["plays"], []),
     "export-seasons": (files.export_seasons, ["box_rows", "games"], []),
+    "export-reports": (files.export_reports, ["plays"], []),
     "load-pages": (files.load_page_folder, [], []),
     "import-sheets": (files.import_sheets, [], ["strict"]),
+    "import-seasons": (files.import_seasons, [], ["strict"]),
     "report-grids": (reports.publish_grid_reports, [], ["strict"]),
 }
 
@@ -50,6 +53,7 @@ _STREAMS = {
 }
 
 _TABLES_HELP = "folder of the input tables"
+_OUTPUT_HELP = "new folder for the whole result, as Parquet"
 
 
 def _summary(function) -> str:
@@ -63,7 +67,14 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query, and show or store its result.")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("source", help=_TABLES_HELP)
-    query.add_argument("--output", help="new folder for the whole result, as Parquet")
+    query.add_argument("--output", help=_OUTPUT_HELP)
+    between = commands.add_parser("player-range", help=_summary(summaries.player_between))
+    between.add_argument("player")
+    between.add_argument("source", help=_TABLES_HELP)
+    between.add_argument("--game", dest="game_keys", **_OPTIONS["game_keys"][1])
+    between.add_argument("--output", help=_OUTPUT_HELP)
+    for name, default in summaries.DEFAULT_RANGE.items():
+        between.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"by default {default}")
 
     for name, (job, tables, options) in _JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=job.__doc__)
@@ -94,6 +105,20 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     stream(*inputs, args.target, args.interval).query.awaitTermination()
 
 
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.command == "query":
+        result = QUERIES[args.name](spark, args.source)
+    else:
+        (plays,) = read_tables(spark, args.source, "plays")
+        plays = plays.where(plays["game_key"].isin(args.game_keys)) if args.game_keys else plays
+        times = {name: getattr(args, name) for name in summaries.DEFAULT_RANGE}
+        result = summaries.player_between(plays, args.player, **times)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -102,7 +127,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run_job(build_session(), args)
     elif args.command in _STREAMS:
         _run_stream(build_session(), args)
-    elif args.output:
-        QUERIES[args.name](build_session(), args.source).write.parquet(args.output)
     else:
-        QUERIES[args.name](build_session(), args.source).show(truncate=40)
+        _run_query(build_session(), args)

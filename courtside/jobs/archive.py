@@ -61,7 +61,8 @@ def merge_crawls(crawls: DataFrame, target: str) -> StoredTable:
 def start_archive(plays: DataFrame, target: str) -> StoredTable:
     """Store plays as the log of each game that the archive does not hold yet."""
     archive = log_archive(plays.sparkSession, target)
-    new_plays = plays.join(archive.read_for_update().select("game_key").distinct(), "game_key", "left_anti")
+    held = archive.read_for_update(plays.select("game_key")).select("game_key").distinct()
+    new_plays = plays.join(held, "game_key", "left_anti")
     archive.upsert(distinct_plays(recrawls.as_first_crawl(new_plays)), ["game_key"])
     return archive
 

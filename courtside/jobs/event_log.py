@@ -13,8 +13,8 @@ from courtside.operators.event_log import play_by_play
 from courtside.operators.pages import current_fetches, read_pages
 from courtside.operators.sheets import derive_measures
 from courtside.sinks.quarantine import quarantine
-from courtside.sinks.table import StoredTable
-from courtside.storage import scratch, stored
+from courtside.sinks.table import BLOCK, StoredTable
+from courtside.storage import scratch, stored, touch
 
 _LEDGER = "game_key string, page_id long, used boolean, run_no int"
 
@@ -39,7 +39,7 @@ class PublishedLog(NamedTuple):
 
 def _write_log(current: DataFrame, target: str) -> StoredTable:
     log = play_by_play(current)
-    table = StoredTable.like(log, f"{target}/event_log", ["game_date"], ["game_key", "seq"])
+    table = StoredTable.like(log, f"{target}/event_log", [BLOCK, "game_date"], ["game_key", "seq"])
     table.replace(log, current.select("game_key"))
     return table
 
@@ -49,10 +49,10 @@ def publish_event_log(
 ) -> StoredTable:
     """Publish the log of every game with a loaded commentary page, or only of ``game_keys``.
 
-    The log is stored by date and game: a folder per date, and in it the games in order, since a
-    folder per game would mean a tiny file for each. A game is replaced whole, even if it has become
-    shorter or moved to another date; other games stay. Bad pages and cells are quarantined, or fail
-    the run before anything is written if it is ``strict``.
+    The log is stored by date and game: a folder per block of games, in it a folder per date, and in
+    that the games in order. A game is replaced whole, even if it has become shorter or moved to
+    another date, which only its own block is searched for; other games stay. Bad pages and cells are
+    quarantined, or fail the run before anything is written if it is ``strict``.
     """
     pages = period_pages(pages, overtime)
     if game_keys is not None:
@@ -66,26 +66,22 @@ def update_event_log(pages: DataFrame, target: str, strict: bool = False) -> Pub
     """The nightly run: republish only the games that have a current page no earlier run has seen.
 
     ``pages`` is the whole page store, since a game is rebuilt from its older pages too. The ledger
-    is written last, so a run that is stopped is simply done again.
+    is written last, so a run that is stopped is simply done again. Every finished run has a number.
     """
     spark, pages = pages.sparkSession, period_pages(pages)
     ledger = StoredTable(spark, f"{target}/ledger", StructType.fromDDL(_LEDGER), ["run_no"], ["game_key", "page_id"])
-    seen, last_run = ledger.read(), ledger.greatest("run_no")
-
-    def unseen(rows: DataFrame) -> DataFrame:
-        return rows.join(seen.select("page_id"), "page_id", "left_anti").select("game_key", "page_id")
-
+    run_no = ledger.last_number() + 1
     with scratch(spark) as keep:
-
-        def of_games_with_news(rows: DataFrame) -> DataFrame:
-            return of_games(rows, keep(unseen(rows).select("game_key").distinct())) if last_run else rows
-
-        fetches = keep(read_pages(of_games_with_news(pages)))
+        unseen = keep(pages.select("game_key", "page_id").join(ledger.read(), "page_id", "left_anti"))
+        fetches = keep(of_games(pages, unseen.select("game_key").distinct(), read_pages))
         quarantine(page_rejects(fetches), fetches, target, "commentary_pages", strict)
-        used = of_games_with_news(current_fetches(fetches))
+        current = current_fetches(fetches)
+        changed = current.select("game_key", "page_id").join(unseen.select("page_id"), "page_id")
+        used = current.join(changed, "game_key", "left_semi")
         log = _write_log(used, target)
 
-        marks = unseen(pages).withColumn("used", F.lit(False)).union(used.select("game_key", "page_id", F.lit(True)))
+        marks = unseen.withColumn("used", F.lit(False)).union(used.select(*unseen.columns, F.lit(True)))
         entries = marks.groupBy("game_key", "page_id").agg(F.max("used").alias("used"))
-        ledger.overwrite_partitions(entries.withColumn("run_no", F.lit(last_run + 1)))
+        ledger.overwrite_partitions(entries.withColumn("run_no", F.lit(run_no)))
+    touch(spark, f"{ledger.path}/run_no={run_no}/_FINISHED")
     return PublishedLog(log, ledger)

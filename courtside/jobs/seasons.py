@@ -15,7 +15,7 @@ from courtside.vocabulary import BOXSCORE_TAB, ROSTER_SIZE
 
 def season_lines(seasons: DataFrame, pages: DataFrame, target: str, strict: bool = False) -> DataFrame:
     """The player lines of all listed games, after quarantining pages that lack a header or a table."""
-    fetches = materialize(read_pages(page_scan(pages, game_manifest(seasons), BOXSCORE_TAB)))
+    fetches = materialize(page_scan(pages, game_manifest(seasons), BOXSCORE_TAB, read_pages))
     quarantine(page_rejects(fetches), fetches, target, "boxscore_pages", strict)
     return box_scores.page_lines(current_fetches(fetches))
 
@@ -23,14 +23,14 @@ def season_lines(seasons: DataFrame, pages: DataFrame, target: str, strict: bool
 def publish_seasons(
     seasons: DataFrame, pages: DataFrame, target: str, roster_size: int = ROSTER_SIZE, strict: bool = False
 ) -> DataFrame:
-    """Publish each complete season whole, by label and key, and return the check of every listed one.
+    """Publish each complete season whole, by key and label, and return the check of every listed one.
 
     A season with too few or too many lines leaves the target as it was.
     """
     with stored(box_scores.with_all_stats(season_lines(seasons, pages, target, strict))) as lines:
         checks = materialize(box_scores.season_complete(lines, seasons, roster_size))
         complete = checks.where("complete").select("season_key")
-        table = StoredTable.like(lines, f"{target}/season_box_scores", ["season", "season_key"], box_scores.LINE)
+        table = StoredTable.like(lines, f"{target}/season_box_scores", ["season_key", "season"], box_scores.LINE)
         table.replace(lines.join(complete, "season_key", "left_semi"), complete)
     read_back = table.read().groupBy("season_key").agg(F.count("*").alias("stored_rows"))
     report = checks.withColumnRenamed("complete", "published").join(read_back, "season_key", "left")

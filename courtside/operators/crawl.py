@@ -1,9 +1,11 @@
 """What there is to fetch, what has been fetched and which fetch to use."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.scaling.sizes import broadcast_if_few
+from courtside.scaling.sizes import is_few
 from courtside.vocabulary import (
     BOXSCORE_TAB,
     COMMENTARY_TAB,
@@ -55,14 +57,21 @@ def game_manifest(seasons: DataFrame) -> DataFrame:
     )
 
 
-def of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
-    """The rows of the given games. The rows stay where they are unless the list is too long to broadcast."""
-    return rows.join(broadcast_if_few(games.select("game_key")), "game_key", "left_semi")
+def of_games(pages: DataFrame, games: DataFrame, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``extract`` makes of the pages of the given games, without a join moving any HTML.
+
+    A short list of games is broadcast, and picks the pages first. A longer one is joined to the extract.
+    """
+    keys = games.select("game_key")
+    if is_few(keys):
+        return extract(pages.join(F.broadcast(keys), "game_key", "left_semi"))
+    # Spark would push a semi-join back down to the pages.
+    return extract(pages).join(keys.distinct().hint("merge"), "game_key")
 
 
-def page_scan(pages: DataFrame, manifest: DataFrame, tab: str) -> DataFrame:
-    """The fetches of one tab of the games in a manifest."""
-    return of_games(pages.where(F.col("tab") == tab), manifest)
+def page_scan(pages: DataFrame, manifest: DataFrame, tab: str, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``extract`` makes of the fetches of one tab of the games in a manifest."""
+    return of_games(pages.where(F.col("tab") == tab), manifest, extract)
 
 
 def period_pages(pages: DataFrame, overtime: bool = True) -> DataFrame:

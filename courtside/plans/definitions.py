@@ -5,6 +5,7 @@ Writing ``a = c`` there makes ``c`` stand in for ``a`` in everything named after
 """
 
 import re
+from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
@@ -16,20 +17,20 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _gather(sql: str, found: dict[str, str]) -> None:
+def _gather(sql: str, files: dict[str, Path], found: dict[str, str]) -> None:
     uses = _USES.match(sql)
     for use in uses.group(1).split(", ") if uses else ():
         name, _, stand_in = use.partition(" = ")
         if name not in found:
-            text = _files()[stand_in or name].read_text(encoding="utf-8")
-            _gather(text, found)
+            text = files[stand_in or name].read_text(encoding="utf-8")
+            _gather(text, files, found)
             found[name] = text
 
 
-def with_dependencies(sql: str) -> str:
-    """One statement that holds ``sql`` and every definition that it uses."""
+def with_dependencies(sql: str, more_files: Iterable[Path] = ()) -> str:
+    """One statement that holds ``sql`` and every definition that it uses, from here or from ``more_files``."""
     found = {}
-    _gather(sql, found)
+    _gather(sql, _files() | {path.stem: path for path in more_files}, found)
     parts = ", ".join(f"{name} AS (\n{text})" for name, text in found.items())
     return f"WITH {parts}\nSELECT * FROM (\n{sql})" if found else sql
 

@@ -52,3 +52,8 @@ def season_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each season's box scores after their export as a CSV grid."""
     box_rows, games = read_tables(spark, data_dir, "box_rows", "games")
     return _as_text(files.export_seasons(box_rows, games, new_folder(spark, "export")))
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of each game's team report and player report after their export as CSV grids."""
+    return _as_text(files.export_reports(read_table(spark, data_dir, "plays"), new_folder(spark, "export")))

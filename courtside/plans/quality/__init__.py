@@ -67,6 +67,6 @@ def box_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_commentary_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's official box score beside the totals from the same game's commentary."""
     seasons, pages = read_tables(spark, data_dir, "seasons", "game_pages")
-    current = materialize(current_fetches(read_pages(of_games(pages, game_manifest(seasons)))))
+    current = materialize(current_fetches(of_games(pages, game_manifest(seasons), read_pages)))
     lines = box_scores.fill_placeholder(box_scores.page_lines(current))
     return audits.box_commentary_reconcile(lines, page_plays(current))

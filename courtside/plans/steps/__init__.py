@@ -10,26 +10,27 @@ from courtside.sources.tables import read_table, read_tables
 from courtside.storage import materialize
 from courtside.vocabulary import BOXSCORE_TAB, LOG_HEADERS
 
-_FETCH = ("page_id", "game_key", "period", "fetched_at")
+
+def _load_status(fetches: DataFrame) -> DataFrame:
+    return fetches.select("page_id", "game_key", "period", "fetched_at", crawl.is_loaded().alias("loaded"))
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every box-score fetch of a listed game, and whether it loaded."""
     stored, listed = read_tables(spark, data_dir, "game_pages", "seasons")
-    fetches = crawl.page_scan(stored, crawl.game_manifest(listed), BOXSCORE_TAB)
-    return fetches.select(*_FETCH, crawl.is_loaded().alias("loaded")).drop("period")
+    fetches = crawl.page_scan(stored, crawl.game_manifest(listed), BOXSCORE_TAB, _load_status)
+    return fetches.select("page_id", "game_key", "fetched_at", "loaded")
 
 
 def period_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commentary fetch of a quarter or of overtime, and whether it loaded."""
-    fetches = crawl.period_pages(read_table(spark, data_dir, "game_pages"))
-    return fetches.select(*_FETCH, crawl.is_loaded().alias("loaded"))
+    return _load_status(crawl.period_pages(read_table(spark, data_dir, "game_pages")))
 
 
 def attribute_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each commentary message as it was written, with the team that it is about."""
-    cells = commentary.attribute_side(commentary.with_teams(*read_tables(spark, data_dir, "commentary_cells", "games")))
-    return cells.where(F.col("message") != "").select(*commentary.CELL, "team", "clock", "message").distinct()
+    """Each commentary message as it was written, with the team that it is about. Rejected cells are left out."""
+    cells = commentary.read_cells(commentary.with_teams(*read_tables(spark, data_dir, "commentary_cells", "games")))
+    return commentary.accepted_cells(cells).select(*commentary.CELL, "team", "clock", "message").distinct()
 
 
 def event_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,6 @@ def zip_roster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One season table of all official box scores, whether they are held as pages or as table rows."""
     listed, stored, rows, games = read_tables(spark, data_dir, "seasons", "game_pages", "box_rows", "games")
-    fetches = pages.read_pages(crawl.page_scan(stored, crawl.game_manifest(listed), BOXSCORE_TAB))
+    fetches = crawl.page_scan(stored, crawl.game_manifest(listed), BOXSCORE_TAB, pages.read_pages)
     from_pages = box_scores.page_lines(materialize(pages.current_fetches(fetches)))
     return box_scores.fill_placeholder(box_scores.union_box_scores(from_pages, box_scores.player_lines(rows, games)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.scaling.running import PART
-from courtside.scaling.sizes import has_small_input, split_by_group_size
+from courtside.scaling.sizes import split_by_group_size
 from courtside.settings import MAX_GROUP_ROWS
 from courtside.storage import materialize
 
@@ -19,7 +19,7 @@ _PARTS_PER_LIMIT = 16
 
 def split_games(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary games, and those of games that copies or a runaway feed have blown up."""
-    return (rows, None) if has_small_input(rows) else split_by_group_size(rows, ["game_key"])
+    return split_by_group_size(rows, ["game_key"])
 
 
 def apply_per_game(

@@ -5,25 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from courtside.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from courtside.storage import materialize
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest source that a DataFrame reads. An unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-
-
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether everything that a DataFrame reads would fit one task."""
-    return input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession)
+def is_few(keys: DataFrame) -> bool:
+    """Whether a narrow table is short enough to broadcast."""
+    limit = MAX_BROADCAST_ROWS.of(keys.sparkSession)
+    return keys.limit(limit + 1).count() <= limit
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count a narrow table and mark it for broadcast if it is short, else for a shuffle join."""
-    limit = MAX_BROADCAST_ROWS.of(keys.sparkSession)
-    return F.broadcast(keys) if keys.limit(limit + 1).count() <= limit else keys.hint("merge")
+    return F.broadcast(keys) if is_few(keys) else keys.hint("merge")
 
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

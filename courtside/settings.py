@@ -21,6 +21,3 @@ MAX_GROUP_ROWS = Limit("spark.courtside.maxGroupRows", 2_000_000)
 
 # The most rows of a key list that are broadcast; longer lists are joined by shuffle.
 MAX_BROADCAST_ROWS = Limit("spark.courtside.maxBroadcastRows", 1_000_000)
-
-# Inputs below this size fit one task as a whole, so they are not searched for large groups.
-SMALL_INPUT_BYTES = Limit("spark.courtside.smallInputBytes", 16 * 1024 * 1024)

@@ -3,25 +3,29 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtside import storage
 from courtside.functions.keys import game_block
-from courtside.scaling.sizes import has_small_input
+from courtside.session import default_settings
 
-_BUCKET, _BUCKET_COUNT = "bucket", "_buckets"
-_MAX_NAMED_PARTITIONS = 5000
+BLOCK = "game_block"
+
+_MAX_NAMED_FOLDERS = 5000
 _STAGING, _READY, _APPLIED = "_staging", "_READY", "_APPLIED"
 
+# Creating a file costs more than filling it, so even a few rows are shared among all cores.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with one writer at a time, changed by Spark's dynamic partition overwrite.
+    """A table with one writer at a time, changed by Spark's partition overwrite. Any Parquet reader can read it.
 
-    That overwrite cannot leave a partition empty, so a partition that loses its last row keeps one
-    row of nulls. ``read`` skips it by the first ``sort_by`` column, which real rows must fill.
+    An update lists, reads and rewrites only the folders that its keys fall in, so keys must fix the
+    first partition column. ``BLOCK`` is derived from ``game_key``, and is not part of ``schema``.
     """
 
     spark: SparkSession
@@ -29,7 +33,6 @@ class StoredTable:
     schema: StructType
     partition_by: Sequence[str]
     sort_by: Sequence[str]
-    buckets: int | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> "StoredTable":
@@ -37,48 +40,47 @@ class StoredTable:
 
     @classmethod
     def by_game(cls, rows: DataFrame, path: str, *order_in_game: str) -> "StoredTable":
-        """A table in buckets of game blocks: live seasons touch few of them, and a long season spreads out.
-
-        A new table gets as many buckets as the session has shuffle partitions, and keeps that number.
-        """
-        spark = rows.sparkSession
-        recorded = storage.children(spark, f"{path}/{_BUCKET_COUNT}")
-        buckets = recorded[0].rpartition("/")[2] if recorded else spark.conf.get("spark.sql.shuffle.partitions")
-        return cls(spark, path, rows.schema, [_BUCKET], ["game_key", *order_in_game], int(buckets))
+        """A folder per block of at most a thousand games, which bounds what a change to one game rewrites."""
+        return cls.like(rows, path, [BLOCK], ["game_key", *order_in_game])
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The stored rows; none if nothing was ever written."""
-        return self._real_rows(self._scan())
-
-    def greatest(self, counter: str) -> int:
-        """The greatest stored value of a column that counts from 1; 0 without rows."""
-        return (self.read().agg(F.max(counter)).first()[0] if self.exists() else None) or 0
-
-    def read_for_update(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows, or those that match ``keys``, after finishing any update that was stopped."""
-        self._finish_stopped_update()
-        if keys is None:
-            return self.read()
-        stored, keys = self._scan(), self._placed(keys.distinct())
-        if self._is_placed(keys):
-            stored = self._in_partitions(stored, keys)
-        return self._real_rows(stored.join(keys, keys.columns, "left_semi"))
+        """The stored rows; none if nothing was ever written. An update that was stopped counts as done."""
+        stored = self._scan()
+        for stage in self._stopped_updates():
+            staged, replaced = self._staged(stage)
+            places = staged.select(self._place()).union(replaced.select(self._place())).distinct()
+            stored = stored.select("*", self._place()).join(places, "_place", "left_anti").drop("_place")
+            stored = stored.unionByName(staged)
+        return stored.select(*self.schema.names)
+
+    def last_number(self) -> int:
+        """For a table partitioned by a count from 1, the greatest that has a folder, even an empty one; else 0."""
+        names = (child.rpartition("/")[2].partition("=") for child in storage.children(self.spark, self.path))
+        return max((int(value) for column, _, value in names if column == self.partition_by[0]), default=0)
+
+    def read_for_update(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, after finishing any update that was stopped."""
+        if not self.exists():
+            return storage.no_rows(self.spark, self.schema)
+        self._finish_stopped_updates()
+        keys = self._placed(keys.distinct())
+        return self._scan_folders_of(keys).join(keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def append(self, rows: DataFrame, compact: bool = False) -> None:
         """Add rows as new files, or with ``compact`` by rewriting their partitions, which merges small files."""
         if compact:
-            self._update(rows, lambda staged: staged.select(self.sort_by[0]).limit(0))
+            self._update(rows, lambda staged: staged.select(self.partition_by[0]).limit(0))
         else:
-            self._finish_stopped_update()
-            self._writer(rows).mode("append").parquet(self.path)
+            self._finish_stopped_updates()
+            self._write(rows, "append")
 
     def overwrite_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in. Pass ``shuffle=False`` if they are already clustered."""
-        self._finish_stopped_update()
-        self._overwrite(rows, shuffle)
+        self._finish_stopped_updates()
+        self._write(rows, "overwrite", shuffle)
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the stored rows that match ``keys`` on its columns, and add ``rows``."""
@@ -95,83 +97,81 @@ class StoredTable:
         is finished by the next one.
         """
         if not self.exists():
-            self._overwrite(rows)
+            self._write(rows, "overwrite")
             return
-        self._finish_stopped_update()
-        stored = self._scan()
+        self._finish_stopped_updates()
         with storage.temporary_folder(self.spark, f"{self.path}/{_STAGING}") as stage:
-            self._placed(rows).to(stored.schema).write.mode("append").parquet(stage)
-            added = self._scan(stage)
-            keys = self._placed(keys_of(added).distinct())
-            old_places = keys if self._is_placed(keys) else stored.join(keys, keys.columns, "left_semi")
-            places = old_places.select(*self.partition_by).union(added.select(*self.partition_by))
-            touched = self._in_partitions(stored, places)
-            kept = touched.dropna(subset=self.sort_by[0]).join(keys, keys.columns, "left_anti")
-            null_rows = touched.select(*self.partition_by).distinct()
-            kept.unionByName(null_rows, allowMissingColumns=True).write.mode("append").parquet(stage)
+            self._placed(rows).to(self._stored_schema()).write.parquet(f"{stage}/rows")
+            added = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/rows")
+            keys = storage.materialize(self._placed(keys_of(added).distinct()), stage)
+            stored = self._scan_folders_of(added.unionByName(keys, allowMissingColumns=True)).select("*", self._place())
+            matched = stored.join(keys, keys.columns, "left_semi")
+            places = matched.select("_place").union(added.select(self._place())).distinct()
+            places.select("_place.*").write.parquet(f"{stage}/places")
+            touched = stored.join(self._staged(stage)[1].select(self._place()), "_place", "left_semi")
+            touched.join(keys, keys.columns, "left_anti").to(added.schema).write.mode("append").parquet(f"{stage}/rows")
             storage.touch(self.spark, f"{stage}/{_READY}")
             self._apply(stage)
 
+    def _staged(self, stage: str) -> tuple[DataFrame, DataFrame]:
+        """The new content of the partitions that an update replaces, and the list of those partitions."""
+        reader = self.spark.read.schema(self._stored_schema())
+        return reader.parquet(f"{stage}/rows"), reader.parquet(f"{stage}/places").select(*self.partition_by)
+
     def _apply(self, stage: str) -> None:
-        staged = self._scan(stage).withColumn("_place", F.struct(*self.partition_by))
-        is_real = F.col(self.sort_by[0]).isNotNull()
-        emptied = staged.where(~is_real).join(staged.where(is_real).select("_place").distinct(), "_place", "left_anti")
-        self._overwrite(staged.where(is_real).unionByName(emptied))
+        rows, places = self._staged(stage)
+        self._write(rows, "overwrite")
+        nothing = storage.no_rows(self.spark, rows.drop(*self.partition_by).schema)
+        for emptied in places.subtract(rows.select(*self.partition_by).distinct()).toLocalIterator():
+            nothing.write.mode("overwrite").parquet(self._folder(emptied))
         storage.rename(self.spark, f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
 
-    def _finish_stopped_update(self) -> None:
-        for stage in storage.children(self.spark, f"{self.path}/{_STAGING}"):
-            if storage.exists(self.spark, f"{stage}/{_READY}"):
-                self._apply(stage)
+    def _stopped_updates(self) -> list[str]:
+        stages = storage.children(self.spark, f"{self.path}/{_STAGING}")
+        return [stage for stage in stages if storage.exists(self.spark, f"{stage}/{_READY}")]
 
-    def _overwrite(self, rows: DataFrame, shuffle: bool = True) -> None:
-        self._writer(rows, shuffle).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _finish_stopped_updates(self) -> None:
+        for stage in self._stopped_updates():
+            self._apply(stage)
 
-    def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
-        if self.buckets:
-            storage.touch(self.spark, f"{self.path}/{_BUCKET_COUNT}/{self.buckets}")
+    def _write(self, rows: DataFrame, mode: str, shuffle: bool = True) -> None:
         rows = self._placed(rows).to(self._stored_schema())
-        if shuffle and has_small_input(rows):
-            # Creating files takes longer than filling them, so all cores share it.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        elif shuffle:
+        if shuffle:
             # Gives a small partition one file, and splits a large one over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
+        writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _stored_schema(self) -> StructType:
         schema = self.schema.toNullable()
-        return schema.add(_BUCKET, "long") if self.buckets else schema
+        return schema.add(BLOCK, "string") if BLOCK in self.partition_by else schema
 
-    def _scan(self, path: str | None = None) -> DataFrame:
-        if path is None and not self.exists():
-            return storage.no_rows(self.spark, self._stored_schema())
-        with storage.listing_in_bulk(self.spark):
-            stored = self.spark.read.schema(self._stored_schema()).parquet(path or self.path)
-        # A folder name cannot tell empty text from null, and a season key is never null.
-        if "season_key" in self.partition_by:
-            return stored.withColumn("season_key", F.when(F.isnull("season_key"), "").otherwise(F.col("season_key")))
-        return stored
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        is_in_blocks = BLOCK in self.partition_by and "game_key" in rows.columns
+        return rows.withColumn(BLOCK, game_block()) if is_in_blocks else rows
 
-    def _real_rows(self, stored: DataFrame) -> DataFrame:
-        return stored.where(F.col(self.sort_by[0]).isNotNull()).select(*self.schema.names)
+    def _place(self) -> Column:
+        """A row's partition as one value, under which nulls match."""
+        return F.struct(*self.partition_by).alias("_place")
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        if self.buckets and "game_key" in rows.columns:
-            return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(game_block()), F.lit(self.buckets)))
-        return rows
-
-    def _is_placed(self, rows: DataFrame) -> bool:
-        return set(self.partition_by) <= set(rows.columns)
-
-    def _in_partitions(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """The stored partitions that ``rows`` fall in. A short list becomes a filter that skips the rest."""
-        label = F.concat_ws("/", *self.partition_by)
-        labels = rows.select(label.alias("_label")).distinct()
-        named = [row["_label"] for row in labels.take(_MAX_NAMED_PARTITIONS + 1)]
-        if len(named) <= _MAX_NAMED_PARTITIONS:
-            return stored.where(label.isin(named))
-        return stored.join(labels, label == F.col("_label"), "left_semi")
+    def _folder(self, values: Sequence) -> str:
+        return "/".join([self.path, *map(storage.partition_name, self.partition_by, values)])
+
+    def _scan(self, folders: Sequence[str] | None = None) -> DataFrame:
+        present = [path for path in ([self.path] if folders is None else folders) if storage.exists(self.spark, path)]
+        if not present:
+            return storage.no_rows(self.spark, self._stored_schema())
+        with storage.listing_in_bulk(self.spark):
+            stored = self.spark.read.schema(self._stored_schema()).option("basePath", self.path).parquet(*present)
+        # A folder name cannot tell empty text from null, and these keys are never null.
+        keys = {BLOCK, "season_key"}.intersection(self.partition_by)
+        return stored.withColumns({key: F.when(F.isnull(key), "").otherwise(F.col(key)) for key in keys})
+
+    def _scan_folders_of(self, rows: DataFrame) -> DataFrame:
+        """The top folders that the rows fall in. If those are very many, simply the whole table."""
+        named = rows.select(self.partition_by[0]).distinct().take(_MAX_NAMED_FOLDERS + 1)
+        return self._scan(list(map(self._folder, named)) if len(named) <= _MAX_NAMED_FOLDERS else None)
 
 
 def store_games(rows: DataFrame, games: DataFrame, path: str, *order_in_game: str) -> StoredTable:

@@ -5,6 +5,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.storage import listing_in_bulk, literal_path
+
 
 def page_file_name(page_id: int, game_key: str, tab: str, period: str | None) -> str:
     """The name under which a crawler saves a page. Keys are percent-encoded, so any text survives."""
@@ -12,19 +14,22 @@ def page_file_name(page_id: int, game_key: str, tab: str, period: str | None) ->
     return ",".join(quote(key, safe="") for key in keys) + ".html"
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages in a folder and its subfolders, in the form of ``game_pages``.
+def read_page_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The pages in files, or in folders and their subfolders, in the form of ``game_pages`` with their ``path``.
 
     Files are read as bytes, so line breaks and byte-order marks stay. A file's time is ``fetched_at``.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*[0-9],*,*.html")
+    with listing_in_bulk(spark):
+        files = reader.load(list(map(literal_path, paths)))
     keys = F.split(F.regexp_extract("path", r"([^/]*)\.html\z", 1), ",")
     page_id, game_key, tab, period = (F.url_decode(F.get(keys, position)) for position in range(4))
-    return reader.load(folder).select(
+    return files.select(
         page_id.cast("long").alias("page_id"),
         game_key.alias("game_key"),
         tab.alias("tab"),
         period.alias("period"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("html"),
+        "path",
     )

@@ -1,18 +1,27 @@
 """Spreadsheet logs saved as UTF-8 CSV, with the columns of ``sheet_rows`` under a header row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtside.sources.tables import SCHEMAS
+from courtside.sources.csv_records import read_records
+from courtside.storage import materialize
+from courtside.vocabulary import LOG_HEADERS
 
 MALFORMED = "malformed_record"
 
+_COLUMNS = ["game_key", "seq", *LOG_HEADERS]
+
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of every file. A wrong header fails the read; a record that doesn't fit is in ``MALFORMED``.
 
-    Cells are kept exactly, except that in a file whose records end in CR LF, Spark reads CR LF as LF.
+    Cells are kept exactly, and an empty one is null.
     """
-    reader = spark.read.schema(f"{SCHEMAS['sheet_rows']}, {MALFORMED} string").options(
-        header=True, enforceSchema=False, multiLine=True, escape='"', columnNameOfCorruptRecord=MALFORMED
-    )
-    return reader.csv(folder)
+    records, is_header = materialize(read_records(spark, folder)), F.col("line_no") == 0
+    if wrong := records.where(is_header & ~F.transform("fields", F.lower).eqNullSafe(F.lit(_COLUMNS))).first():
+        raise ValueError(f"the header does not conform to {_COLUMNS} in {wrong['file']}")
+    cells = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(_COLUMNS)}
+    cells["seq"] = cells["seq"].try_cast("long")
+    fits = (F.array_size("fields") == len(_COLUMNS)) & cells["seq"].isNotNull()
+    cells[MALFORMED] = F.when(~fits.eqNullSafe(True), F.concat_ws(",", "fields"))
+    return records.where(~is_header).select([cell.alias(name) for name, cell in cells.items()])

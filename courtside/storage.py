@@ -1,9 +1,11 @@
 """Shared storage: folders, and intermediate results that outlive a lost executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,16 @@ from courtside.session import default_settings
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+# The characters that Spark escapes in the name of a partition's folder, and its name for null or empty text.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_name(column: str, value: object) -> str:
+    """The folder in which Spark stores a value of a partition column."""
+    text = _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", "" if value is None else str(value))
+    return f"{column}={text or NO_VALUE}"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +44,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern."""
+    file_system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def literal_path(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def size_of(spark: SparkSession, uri: str) -> int:
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """While a partitioned table is opened, list its folders in one task per core, not one per folder."""
     cores = str(spark.sparkContext.defaultParallelism)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from courtside.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from courtside.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from courtside.sources.tables import SCHEMAS
 from courtside.vocabulary import ACTION_WORDS, SUBSTITUTION
 
@@ -27,7 +27,7 @@ WORKED_GAME = """
 
 def split_session(spark: SparkSession, max_group_rows: int) -> SparkSession:
     session = spark.newSession()
-    for limit, value in ((MAX_GROUP_ROWS, max_group_rows), (MAX_BROADCAST_ROWS, 2), (SMALL_INPUT_BYTES, 0)):
+    for limit, value in ((MAX_GROUP_ROWS, max_group_rows), (MAX_BROADCAST_ROWS, 2)):
         session.conf.set(limit.key, value)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session

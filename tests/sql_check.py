@@ -9,11 +9,11 @@ import pyarrow as pa
 from courtside.sources.tables import SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables=tuple(SCHEMAS)) -> pa.Table:
     # Some definitions are brute force; on a very long game they should fail rather than fill the disk.
     with duckdb.connect(config={"max_temp_directory_size": "1GB"}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             path = f"{data_dir}/{name}.parquet"
             if os.path.exists(path):
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")

@@ -8,18 +8,19 @@ import pytest
 
 from courtside.cli import main
 from courtside.jobs import archive, event_log, files, reports, seasons
+from courtside.operators.event_log import event_log_grid
 from courtside.plans.catalog import QUERIES
 from courtside.sinks.quarantine import RejectedInput
 from courtside.sinks.table import StoredTable
 from courtside.sources.page_files import page_file_name
 from courtside.sources.tables import read_table
 from courtside.vocabulary import LOG_HEADERS
-from tests.rows import WORKED_GAME, at, box_html, commentary_html, fetch, log, table, values
+from tests.rows import WORKED_GAME, arrow_table, at, box_html, commentary_html, fetch, log, table, values
 
 
 def quarantined(spark, target, *columns):
     (folder,) = Path(target, "quarantine").iterdir()
-    return values(spark.read.parquet(str(folder)).dropna(subset="game_key"), *columns)
+    return values(spark.read.parquet(str(folder)), *columns)
 
 
 def test_republishing_replaces_only_its_own_games(spark, target):
@@ -41,7 +42,7 @@ def test_republishing_replaces_only_its_own_games(spark, target):
     ]
     pages = table(spark, "game_pages", later)
     published = event_log.publish_event_log(pages, target, ["G1", "G3", "G4"], overtime=False)
-    assert values(published.read(), "game_key", "game_date", "player") == [
+    assert values(spark.read.parquet(published.path), "game_key", "game_date", "player") == [
         ("G1", date(2022, 10, 9), "x"),
         ("G2", date(2022, 10, 8), "b"),
         ("G4", date(2022, 10, 8), "d"),
@@ -81,6 +82,12 @@ def test_the_nightly_run_rewrites_only_games_with_a_new_current_page(spark, targ
     assert set(Path(target).rglob("*.parquet")) == stored_files
 
 
+def test_a_run_that_saw_no_page_still_counts(spark, target):
+    event_log.update_event_log(table(spark, "game_pages", []), target)
+    pages = table(spark, "game_pages", [fetch(1, "G1", "1Q", commentary_html("a 파울"))])
+    assert values(event_log.update_event_log(pages, target).games(), "written_by") == [2]
+
+
 def test_reports_are_stored_once_however_often_they_run(spark, target):
     pages = table(spark, "game_pages", [fetch(1, "G1", "1Q", commentary_html("a 교체(IN)", "a 3점슛성공"))])
     for _ in range(2):
@@ -94,7 +101,7 @@ def test_an_export_leaves_other_games_alone_and_returns_only_its_own(spark, targ
     files.export_event_logs(table(spark, "plays", wide), target)
     records = files.export_event_logs(table(spark, "plays", log("1Q 05:00 A a fouls")), target)
     assert values(records, "game_key", "line_no") == [("S1N1", 0), ("S1N1", 1)]
-    assert len(list(Path(target).glob("event_log_csv/*/part-*"))) == 2
+    assert len(list(Path(target).glob("event_log_csv/*/*.csv"))) == 2
 
 
 def test_an_exported_grid_can_be_corrected_by_hand_and_reported_on(spark, target):
@@ -115,6 +122,53 @@ def test_an_exported_grid_can_be_corrected_by_hand_and_reported_on(spark, target
     ]
 
 
+def test_grids_are_read_at_any_width_and_one_without_a_log_header_is_set_aside(spark, tmp_path, target):
+    exported = event_log_grid(table(spark, "plays", log(WORKED_GAME)))
+    records = [fields for _, fields in values(exported, "line_no", "fields")]
+    folder = tmp_path / "grids"
+    folder.mkdir()
+    grids = {"wide": [["note"] * 25_000 + fields for fields in records], "cut": [fields[:-1] for fields in records]}
+    for name, grid in grids.items():
+        (folder / f"{name}.csv").write_text("\n".join(map(",".join, grid)), encoding="utf-8")
+
+    with pytest.raises(RejectedInput, match="missing_header"):
+        reports.publish_grid_reports(spark, str(folder), target, strict=True)
+    assert not Path(target).exists()
+    teams, _ = reports.publish_grid_reports(spark, str(folder), target)
+    assert values(teams.read().where("scope = 'TOTAL'"), "game_key", "points") == [("wide", 4), ("wide", 8)]
+    assert quarantined(spark, target, "game_key", "reason", "missing") == [("cut", "missing_header", ["기타"])]
+
+
+def test_reports_are_exported_under_korean_headers(spark, target):
+    files.export_reports(table(spark, "plays", log("1Q 10:00 A a,b IN; 1Q 09:00 B - fg3_made")), target)
+    (exported,) = Path(target).glob("report_csv/game_key=S1N1/report=player/*.csv")
+    nothing = '"a,b",-,0' + ",0.0% (0/0)" * 4 + ",0" * 8
+    assert exported.read_text(encoding="utf-8").splitlines() == [
+        "쿼터,팀,선수,시간,득점,2점슛성공률,3점슛성공률,필드골성공률,자유투성공률,어시스트,리바운드,덩크,스틸,블록,파울,굿디펜스,턴오버,득점마진",
+        f"1Q,A,{nothing},0",
+        f"합계,A,{nothing},-3",
+    ]
+
+
+def test_seasons_are_imported_by_their_own_headers_and_replaced_whole(spark, tmp_path, target):
+    # Made-up grids, with spoilt cells in the second version of the first.
+    loads = [
+        {"A": "Name,PTS\nold,1\nold,1\nold,1", "B": "No,Name,MIN,Starting\r\n00,b,01:05,*\r\n"},
+        {"A": "PTS,Date,Name,MIN\n#REF!,2023.02.30,x,5\n7,2023.02.03,y,DNP"},
+    ]
+    for number, grids in enumerate(loads):
+        (folder := tmp_path / str(number)).mkdir()
+        for season, text in grids.items():
+            (folder / f"{season}.csv").write_bytes(text.encode())
+        lines = files.import_seasons(spark, str(folder), target).read()
+    assert values(lines, "player", "game_date", "starter", "jersey_no", "seconds_played", "stat_pts", "bad_cells") == [
+        ("b", None, True, "00", 65, None, 0),
+        ("x", None, False, None, None, None, 2),
+        ("y", date(2023, 2, 3), False, None, None, 7, 0),
+    ]
+    assert quarantined(spark, target, "line_no", "header", "cell_text") == [(1, "MIN", "5"), (1, "PTS", "#REF!")]
+
+
 def test_invalid_clocks_are_reported_and_cost_only_that_players_time(spark, target):
     plays = table(spark, "plays", log("1Q 10:00 A a IN; 1Q 10:00 A b IN; 1Q 5:00 A a OUT; 1Q 05:00 A b OUT"))
     times = reports.checked_playing_time(plays, target).where("scope = 'TOTAL'")
@@ -135,10 +189,10 @@ def test_only_complete_seasons_are_published(spark, target):
     relabelled = fetch(8, "A1", "boxscore", box_html([("p", 7)], stat="NEW", date="2023.01.01"))
     too_long = fetch(9, "B1", "boxscore", box_html([("p", 7), ("q", 7)]))
     assert publish([*first, relabelled, too_long])[:2] == [("A", 2, True, 2), ("B", 4, False, 2)]
-    stored = spark.read.parquet(f"{target}/season_box_scores").where("side = 'home'")
-    assert values(stored, "season_key", "season", "stats") == [
-        ("A", "2023-2023", {"NEW": "7"}),
-        ("B", "2022-2022", {"PTS": "5"}),
+    stored = spark.read.parquet(f"{target}/season_box_scores")
+    assert values(stored, "season_key", "season", "side", "stats") == [
+        *[("A", "2023-2023", side, {"NEW": "7"}) for side in ("away", "home")],
+        *[("B", "2022-2022", side, {"PTS": "5"}) for side in ("away", "home")],
     ]
 
 
@@ -199,7 +253,7 @@ def _sheet_folder(folder: Path, header: list[str], *records: str, record_end: st
     return str(folder)
 
 
-@pytest.mark.parametrize(("record_end", "line_break"), [("\n", "\r\n"), ("\r\n", "\n")])
+@pytest.mark.parametrize(("record_end", "line_break"), [("\n", "\r\n"), ("\r\n", "\n"), ("\r\n", "\r\n")])
 def test_sheets_are_imported_once_with_a_report_that_adds_up(spark, tmp_path, target, record_end, line_break):
     # Made-up records: one good and repeated, one with a spoilt flag, one cut short.
     good = f'G1,1,1Q,A,10:00," a,""b""{line_break}c ",-,2' + ",-" * 16
@@ -227,3 +281,10 @@ def test_the_command_line_lists_and_runs_queries_jobs_and_streams(spark, data_ro
     main(["stream-box-rows", tables, f"{tmp_path}/live"])
     for written in ("results", "log/event_log", "live/box_lines"):
         assert not spark.read.parquet(f"{tmp_path}/{written}").isEmpty()
+
+
+def test_the_command_line_reports_on_one_players_range(spark, tmp_path, target):
+    pq.write_table(arrow_table("plays", log(WORKED_GAME) + log(WORKED_GAME, "S1N2")), tmp_path / "plays.parquet")
+    options = ["--game", "S1N2", "--start-q", "2Q", "--end-q", "OT", "--output", target]
+    main(["player-range", "a1", str(tmp_path), *options])
+    assert values(spark.read.parquet(target), "game_key", "points", "fg_label") == [("S1N2", 3, "50.0% (1/2)")]

@@ -3,16 +3,23 @@
 import re
 from itertools import accumulate
 from random import Random
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.jobs.event_log import publish_event_log
+from courtside.operators.crawl import game_manifest, of_games
+from courtside.operators.pages import read_pages
 from courtside.plans.catalog import QUERIES
-from courtside.scaling import running
+from courtside.scaling import games, running
 from courtside.scaling.components import connected_components
 from courtside.scaling.games import split_games
 from courtside.scaling.sizes import broadcast_if_few
-from tests.rows import table, values
+from courtside.sources.tables import read_tables, stream_table
+from courtside.streaming.live import live_plus_minus
+from tests.rows import WORKED_GAME, arrow_table, commentary_html, fetch, log, table, values
 
 
 def plan_of(rows, capsys) -> str:
@@ -80,7 +87,8 @@ def test_components_of_long_chains_and_random_graphs(spark):
     ("name", "shuffles"),
     [
         ("team_summary", 2),
-        ("player_summary", 2),
+        ("player_summary", 1),
+        ("plus_minus", 1),
         ("on_court_stints", 1),
         ("on_court_attribution", 1),
         ("possessions", 1),
@@ -88,7 +96,9 @@ def test_components_of_long_chains_and_random_graphs(spark):
     ],
 )
 def test_reports_stay_in_the_jvm_and_shuffle_little(spark, data_root, capsys, name, shuffles):
-    plan = plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"), capsys)
+    with mock.patch.object(games, "split_by_group_size", wraps=games.split_by_group_size) as size_check:
+        plan = plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"), capsys)
+    assert size_check.call_count <= 1 and plan.count("FileScan") == 1
     assert not re.search("Python|Arrow|Pandas|SinglePartition|CartesianProduct|NestedLoop|logged_at", plan)
     assert plan.count("Exchange") == shuffles
 
@@ -96,3 +106,51 @@ def test_reports_stay_in_the_jvm_and_shuffle_little(spark, data_root, capsys, na
 @pytest.mark.parametrize("name", ["season_leaders", "team_record_book", "page_headers"])
 def test_rankings_are_cut_before_their_shuffle(spark, data_root, capsys, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"), capsys))
+
+
+def _columns_in_joins(rows) -> set[str]:
+    columns, nodes = set(), [rows._jdf.queryExecution().optimizedPlan()]
+    while nodes:
+        node = nodes.pop()
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Join":
+            columns.update(name for child in children for name in child.schema().fieldNames())
+        nodes += children
+    return columns
+
+
+def test_no_join_carries_html_when_the_games_are_too_many_to_broadcast(split_spark, data_root):
+    stored, seasons = read_tables(split_spark, f"{data_root}/sf0.001", "game_pages", "seasons")
+    parsed = of_games(stored, game_manifest(seasons), read_pages)
+    for rows in (parsed, QUERIES["page_scan"](split_spark, f"{data_root}/sf0.001")):
+        assert {"game_key", "html"} & _columns_in_joins(rows) == {"game_key"}
+
+
+def _bytes_read_and_written(spark) -> int:
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(each.getBytesRead() + each.getBytesWritten() for each in statistics)
+
+
+def _publish(spark, folder, keys):
+    html = commentary_html(*[f"p{number} 파울" for number in range(50)])
+    pages = [fetch(page_id, key, "1Q", html) for page_id, key in enumerate(keys)]
+    publish_event_log(table(spark, "game_pages", pages), str(folder))
+
+
+def _stream(spark, folder, keys):
+    (folder / "plays.parquet").mkdir(parents=True, exist_ok=True)
+    plays = arrow_table("plays", [play for key in keys for play in log(WORKED_GAME, key)])
+    pq.write_table(plays, folder / "plays.parquet" / f"{len(keys)}.parquet")
+    live_plus_minus(stream_table(spark, str(folder), "plays"), f"{folder}/target").query.awaitTermination()
+
+
+@pytest.mark.parametrize("deliver", [_publish, _stream])
+def test_updating_one_game_costs_the_same_in_a_table_ten_times_as_large(spark, tmp_path, deliver):
+    costs = []
+    for n_seasons in (3, 30):
+        keys = [f"S{season}N{game}" for season in range(n_seasons) for game in (1, 2)]
+        deliver(spark, tmp_path / str(n_seasons), keys)
+        before = _bytes_read_and_written(spark)
+        deliver(spark, tmp_path / str(n_seasons), ["S0N1"])
+        costs.append(_bytes_read_and_written(spark) - before)
+    assert 0 < costs[1] <= 1.1 * costs[0]

@@ -11,7 +11,7 @@ import pytest
 from courtside import storage
 from courtside.sinks import table as table_module
 from courtside.sinks.grids import read_grids, write_grids
-from courtside.sinks.table import StoredTable
+from courtside.sinks.table import BLOCK, StoredTable, store_games
 from tests.rows import table, values
 
 ROWS = "game_key string, seq long, day string"
@@ -20,53 +20,61 @@ ROWS = "game_key string, seq long, day string"
 @pytest.fixture
 def by_day(spark, target):
     rows = table(spark, ROWS, [("G1", 2, "mon"), ("G2", 1, "mon"), ("G1", 1, "mon"), ("G3", 1, None), ("G4", 1, "sun")])
-    stored = StoredTable.like(rows, target, ["day"], ["game_key", "seq"])
+    stored = StoredTable.like(rows, target, [BLOCK, "day"], ["game_key", "seq"])
     assert values(stored.read()) == []
     stored.upsert(rows, ["game_key"])
     return stored
 
 
+def day_folder(stored, day):
+    return Path(stored.path, f"{BLOCK}=G", f"day={day}")
+
+
 def test_rows_are_stored_in_order(by_day):
-    (file,) = Path(by_day.path, "day=mon").glob("*.parquet")
+    (file,) = day_folder(by_day, "mon").glob("*.parquet")
     assert pq.ParquetFile(file).read().to_pydict() == {"game_key": ["G1", "G1", "G2"], "seq": [1, 2, 1]}
 
 
-@pytest.mark.parametrize("max_named", [1, 100])
+@pytest.mark.parametrize("max_named", [0, 100])
 def test_replacing_moves_and_removes_keys_and_touches_nothing_else(spark, by_day, monkeypatch, max_named):
-    monkeypatch.setattr(table_module, "_MAX_NAMED_PARTITIONS", max_named)
-    untouched = list(Path(by_day.path, "day=sun").iterdir())
+    monkeypatch.setattr(table_module, "_MAX_NAMED_FOLDERS", max_named)
+    untouched = list(day_folder(by_day, "sun").iterdir())
     by_day.replace(table(spark, ROWS, [("G1", 9, "tue")]), table(spark, "game_key string", [("G1",), ("G3",)]))
-    assert values(by_day.read()) == [("G1", 9, "tue"), ("G2", 1, "mon"), ("G4", 1, "sun")]
-    assert list(Path(by_day.path, "day=sun").iterdir()) == untouched
+    expected = [("G1", 9, "tue"), ("G2", 1, "mon"), ("G4", 1, "sun")]
+    assert values(by_day.read()) == values(spark.read.parquet(by_day.path).drop(BLOCK)) == expected
+    assert list(day_folder(by_day, "sun").iterdir()) == untouched
     assert not list(Path(by_day.path, "_staging").iterdir())
 
 
+def test_games_with_any_key_can_be_removed(spark, target):
+    rows = table(spark, ROWS, [(key, 1, "mon") for key in ("7", "", "a/b:%41 {c}*1", "..", "kept")])
+    store_games(rows, rows, target)
+    stored = store_games(rows.limit(0), rows.where("game_key != 'kept'"), target)
+    assert values(stored.read(), "game_key") == ["kept"]
+
+
 def test_an_update_that_stops_with_a_partition_lost_is_finished_by_the_next(spark, by_day, monkeypatch):
     def lose_partition_and_stop(stored, *_):
-        for file in Path(stored.path, "day=mon").iterdir():
+        for file in day_folder(stored, "mon").iterdir():
             file.unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "_overwrite", lose_partition_and_stop)
+        patch.setattr(StoredTable, "_write", lose_partition_and_stop)
         by_day.upsert(table(spark, ROWS, [("G1", 7, "mon")]), ["game_key"])
+    expected = [("G1", 7), ("G2", 1), ("G3", 1), ("G4", 1)]
+    assert values(by_day.read(), "game_key", "seq") == expected
     by_day.upsert(table(spark, ROWS, [("G5", 1, "mon")]), ["game_key"])
-    found = values(by_day.read_for_update(), "game_key", "seq")
-    assert found == [("G1", 7), ("G2", 1), ("G3", 1), ("G4", 1), ("G5", 1)]
+    assert values(spark.read.parquet(by_day.path), "game_key", "seq") == [*expected, ("G5", 1)]
 
 
-def test_a_table_keeps_its_buckets_and_can_merge_its_small_files(spark, target):
-    rows = table(spark, ROWS, [(f"S{season}N1", 1, "mon") for season in range(20)])
-    for _ in range(2):
-        StoredTable.by_game(rows, target).append(rows)
-
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 7)
-    rows = session.createDataFrame(rows.toArrow())
+def test_a_long_season_is_stored_in_blocks_whose_small_files_can_be_merged(spark, target):
+    rows = table(spark, ROWS, [(f"S1N{number}", 1, "mon") for number in range(3000)])
     stored = StoredTable.by_game(rows, target)
-    stored.append(rows, compact=True)
-    assert stored.read_for_update(rows.select("game_key")).count() == 60
-    assert len(list(Path(target).glob("bucket=*/*.parquet"))) == stored.buckets == 3
+    for compact in (False, False, True):
+        stored.append(rows, compact)
+    assert stored.read_for_update(rows.select("game_key")).count() == 9000
+    assert [pq.read_metadata(file).num_rows for file in Path(target).glob(f"{BLOCK}=*/*.parquet")] == [3000] * 3
 
 
 def test_grids_survive_any_text_and_are_replaced_whole(spark, target):
@@ -80,17 +88,26 @@ def test_grids_survive_any_text_and_are_replaced_whole(spark, target):
         return [(key, number, fields) for key, lines in grids.items() for number, fields in enumerate(lines)]
 
     schema, grids = "game_key string, line_no long, fields array<string>", {"G1": grid(300, 3), "G2": grid(300, 6)}
-    write_grids(table(spark, schema, records(grids)[::-1]), "game_key", target)
+    write_grids(table(spark, schema, records(grids)[::-1]), ["game_key"], target)
     grids["G1"] = grid(100, 2)
-    write_grids(table(spark, schema, records({"G1": grids["G1"]})), "game_key", target)
+    write_grids(table(spark, schema, records({"G1": grids["G1"]})), ["game_key"], target)
 
-    assert values(read_grids(spark, "game_key", target, 6)) == records(grids)
+    in_small_splits = spark.newSession()
+    in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    for session in (spark, in_small_splits):
+        assert values(read_grids(session, ["game_key"], target)) == records(grids)
     for key, lines in grids.items():
-        (file,) = Path(target, f"game_key={key}").glob("part-*")
+        (file,) = Path(target, f"game_key={key}").glob("*.csv")
         with file.open(encoding="utf-8", newline="") as text:
             assert list(csv.reader(text)) == lines
 
 
+def test_a_grid_is_known_by_any_key(spark, target):
+    records = [(key, 0, ["x"]) for key in ("", "a+b c", "a/b=%41")]
+    write_grids(table(spark, "game_key string, line_no long, fields array<string>", records), ["game_key"], target)
+    assert values(read_grids(spark, ["game_key"], target)) == records
+
+
 def test_scratch_tables_live_in_the_configured_folder_until_their_block_ends(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
