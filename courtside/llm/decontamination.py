@@ -104,6 +104,17 @@ class HammingIndex:
         return np.divmod(np.unique(query[is_near] * len(self.fingerprints) + entry[is_near]), len(self.fingerprints))
 
 
+@dataclass(frozen=True)
+class _Windows:
+    """Windows of ``size`` shingles, those with the greatest share of known weight first."""
+
+    size: int
+    texts: np.ndarray
+    starts: np.ndarray
+    known_shares: np.ndarray
+    fingerprints: np.ndarray
+
+
 class _ItemIndex:
     """Benchmark items, with a Hamming index for each size, counted in shingles."""
 
@@ -128,8 +139,8 @@ class _ItemIndex:
         votes = self.shingles.running_votes(self.shingles.word_bounds[item] + np.arange(size))
         return _simhashes(votes, np.array([0]), size)
 
-    def _windows(self, docs: Shingles) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Size, texts, starts and fingerprints of the windows with enough known weight.
+    def _windows(self, docs: Shingles) -> Iterator[_Windows]:
+        """The windows with enough known weight.
 
         Sizes within a factor of two share one coarse test of all starts, and one table of votes.
         """
@@ -148,20 +159,25 @@ class _ItemIndex:
                 for size in sizes:
                     fits = np.flatnonzero(starts + size + self.n - 1 <= docs.word_bounds[texts + 1])
                     first, end = starts[fits], starts[fits] + size
-                    kept = fits[(known[end] - known[first]) / (total[end] - total[first]) >= self.min_similarity]
-                    if len(kept):
-                        yield size, texts[kept], starts[kept], _simhashes(votes, vote_row[kept], size)
+                    shares = (known[end] - known[first]) / (total[end] - total[first])
+                    order = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares >= self.min_similarity)]
+                    if len(kept := fits[order]):
+                        fingerprints = _simhashes(votes, vote_row[kept], size)
+                        yield _Windows(size, texts[kept], starts[kept], shares[order], fingerprints)
 
     def _best_matches(self, texts: pa.Array) -> list[list[tuple]]:
         docs = Shingles.of(texts, self.n)
         best = {}
-        for size, text, starts, fingerprints in self._windows(docs):
-            for window, entry in zip(*self.index_of_size[size].search(fingerprints)):
-                item, start = self.items_of_size[size][entry], starts[window]
-                item_bag = self.shingles.bag(self.shingles.word_bounds[item], size)
-                found = (_weighted_jaccard(docs.bag(start, size), item_bag), -start, size)
-                if found[0] >= self.min_similarity:
-                    best[text[window], item] = max(found, best.get((text[window], item), found))
+        for windows in self._windows(docs):
+            size = windows.size
+            for window, entry in zip(*self.index_of_size[size].search(windows.fingerprints)):
+                text, start, item = windows.texts[window], windows.starts[window], self.items_of_size[size][entry]
+                to_beat = best.get((text, item), (self.min_similarity,))
+                if (windows.known_shares[window], -start) > to_beat:
+                    item_bag = self.shingles.bag(self.shingles.word_bounds[item], size)
+                    found = (_weighted_jaccard(docs.bag(start, size), item_bag), -start, size)
+                    if found > to_beat:
+                        best[text, item] = found
         matches = [[] for _ in range(len(texts))]
         for (text, item), (similarity, before, size) in best.items():
             matches[text].append((self.item_ids[item], -before - docs.word_bounds[text], size + self.n - 1, similarity))

@@ -151,6 +151,7 @@ def repeated_lines(docs: DataFrame, radius: int = 3, min_similarity: float = 0.8
     Lines end at LF. Two lines link if their fingerprints differ in at most ``radius`` bits, and one less
     their edit distance in words over the longer one's words is at least ``min_similarity``. First means
     the least id, then the least line number. Lines without a letter or digit link with nothing.
+    Verifying a pair takes time in the product of its lengths.
     """
     if not 0 <= radius < 16 or not 0 <= min_similarity <= 1:
         raise ValueError("radius must be from 0 to 15, and min_similarity from 0 to 1")
