@@ -11,7 +11,7 @@ from courtside.llm.mixing import scheduled_texts
 from courtside.llm.queries import standard_mix
 from courtside.llm.tables import read_corpus_table
 from courtside.llm.words import WORD
-from courtside.storage import materialize
+from courtside.storage import materialize, scratch
 
 # Low enough for a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
@@ -28,10 +28,11 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are in no language that the labelled documents teach.
 
-    If no document is labelled, no language is known, and none stays.
+    If no document is labelled, there is nothing to judge by, and all stay.
     """
-    judged = identify_language(_wrapped(docs), train_language_model(docs))
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    model = train_language_model(docs)
+    min_score = MIN_LANGUAGE_SCORE if model.languages else 0
+    return identify_language(_wrapped(docs), model).where(F.col("score") >= min_score).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,6 +77,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with scratch(spark) as keep:
+        for _, stage in filters:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
