@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.scaling.salting import SALTS, join_salted, salted, salts_in_use
 from courtside.storage import materialize
 
 
@@ -16,14 +17,18 @@ def _are_stars(links: DataFrame, scope: list[str]) -> bool:
 
 
 def _pull_towards_roots(links: DataFrame, scope: list[str]) -> DataFrame:
-    """Point each node past its smaller neighbours, then point all of those at the smallest."""
+    """Point each node past its smaller neighbours, then point all of those at the smallest.
 
-    def with_least_root(rows: DataFrame, of: str) -> DataFrame:
-        least = rows.groupBy(*scope, F.col("node").alias(of)).agg(F.min("root").alias("least"))
-        return rows.join(least, [*scope, of], "left")
-
-    shortened = with_least_root(links, "root").select(*scope, "node", F.coalesce("least", "root").alias("root"))
-    gathered = with_least_root(shortened, "node").select(
+    One node may be an end of most links, so both joins are salted.
+    """
+    links = salted(links, ["node"])
+    ends = links.select(*scope, F.col("node").alias("root"), F.col("root").alias("least"))
+    ends = ends.unionByName(links.drop("node"), allowMissingColumns=True)
+    beyond = ends.groupBy(*scope, "root").agg(F.min("least").alias("least"), salts_in_use())
+    shortened = join_salted(links, beyond.dropna(subset=["least", SALTS]), [*scope, "root"], "left")
+    shortened = salted(shortened.select(*scope, "node", F.coalesce("least", "root").alias("root")), ["root"])
+    least = shortened.groupBy(*scope, "node").agg(F.min("root").alias("least"), salts_in_use())
+    gathered = join_salted(shortened, least, [*scope, "node"]).select(
         *scope, F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root")
     )
     return gathered.where(F.col("node") != F.col("root")).distinct()

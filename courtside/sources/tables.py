@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.storage import size_of
+from courtside.storage import reads_less_than
 from courtside.vocabulary import LOG_HEADERS
 
 PLAY_CONTENT = ("period", "clock", "team", "player", "action", "sub", "other")
@@ -55,6 +55,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes:
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input too small to give each core a split, ahead of work that costs much per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    is_small = len(files) < cores and sum(size_of(rows.sparkSession, file) for file in files) < cores * _MIN_SPLIT_BYTES
-    return rows.repartition(cores) if files and is_small else rows
+    return rows.repartition(cores) if reads_less_than(rows, cores, cores * _MIN_SPLIT_BYTES) else rows

@@ -55,9 +55,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def size_of(spark: SparkSession, uri: str) -> int:
-    file_system, location = _resolve(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def reads_less_than(rows: DataFrame, n_files: int, n_bytes: int) -> bool:
+    """Whether a DataFrame reads files, but fewer of them, and fewer bytes, than given."""
+    # The list stays in the JVM, since it may name millions of files.
+    files = rows._jdf.inputFiles()
+    located = (_resolve(rows.sparkSession, unquote(uri)) for uri in files)
+    return 0 < len(files) < n_files and sum(system.getFileStatus(path).getLen() for system, path in located) < n_bytes
 
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
