@@ -16,6 +16,7 @@ from courtside.functions.text import evaluated_once
 from courtside.llm.frames import Keep, identified_texts, let, with_decisions, workspace
 from courtside.llm.linking import link_buckets
 from courtside.scaling.salting import SALTS, join_salted, look_up, salted, salts_in_use, shared_groups
+from courtside.scaling.sizes import broadcast_if_few
 from courtside.storage import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -120,7 +121,8 @@ def _spelling(line: Column) -> Column:
 
 def _spellings(docs: DataFrame, members: DataFrame) -> DataFrame:
     wanted = members.groupBy("node.doc_id").agg(F.collect_set("node.line_no").alias("line_nos"))
-    lines = identified_texts(docs).join(wanted, "doc_id")
+    texts = identified_texts(docs).join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "left_semi")
+    lines = texts.join(wanted, "doc_id")
     lines = lines.select("doc_id", "line_nos", evaluated_once(_lines(F.col("text"))).alias("lines"))
     lines = lines.select("doc_id", "lines", F.explode("line_nos").alias("line_no"))
     spelt = lines.select(
