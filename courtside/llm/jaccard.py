@@ -29,6 +29,7 @@ from courtside.llm.frames import Keep, identified_texts, workspace
 from courtside.llm.linking import link_buckets, pairs_across_groups
 from courtside.llm.words import Words, bounds_of, gram_hashes, hash_lists, slices
 from courtside.scaling.salting import join_salted, salted, salts_in_use, shared_groups
+from courtside.scaling.sizes import broadcast_if_few
 from courtside.storage import materialize
 
 # Overlaps are counted in 2 ** _FRAGMENT_BITS fragments of equal width.
@@ -74,14 +75,13 @@ class _Measure:
 
         The larger set of a pair fixes the number of fragments, a power of two. Both sets rank their
         segments by length, so their first identical one comes within the number of differing n-grams.
+        With a third more fragments than that, the empty segments, which strangers share, rank too low.
         """
         size, (shared, whole) = len(shingles), self.threshold.as_integer_ratio()
         if not size:
             return shingles
-        fewest_bits, most_bits = (
-            (2 * larger * (whole - shared) // (whole + shared)).bit_length()
-            for larger in (size, size * whole // shared)
-        )
+        differences = (2 * larger * (whole - shared) // (whole + shared) for larger in (size, size * whole // shared))
+        fewest_bits, most_bits = ((4 * most // 3).bit_length() for most in differences)
         sums = np.append(np.uint64(0), np.cumsum(shingles))
         leading = (shingles >> np.uint64(32)).view(np.int64)
         hashes = []
@@ -131,11 +131,13 @@ def _shared_shingles(docs: DataFrame, measure: _Measure, keep: Keep) -> tuple[Da
     texts = identified_texts(docs)
     outlines = keep(_described(texts, measure, whole_sets=False))
     membership = materialize(_membership(outlines))
-    representatives = outlines.join(membership.where(F.col("doc_id") == F.col("class_id")), "doc_id", "left_semi")
+    copies = membership.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    representatives = outlines.join(broadcast_if_few(copies), "doc_id", "left_anti")
     segments = representatives.select("doc_id", F.explode("hashes").alias("segment"))
     suspects = keep(shared_groups(segments, ["segment"], ["doc_id"]).select("doc_id").distinct())
 
-    sets = keep(_one_per_id(_described(texts.join(suspects, "doc_id"), measure, whole_sets=True), "size", "hashes"))
+    their_texts = texts.join(broadcast_if_few(suspects), "doc_id", "left_semi")
+    sets = keep(_one_per_id(_described(their_texts, measure, whole_sets=True), "size", "hashes"))
     shingles = sets.select("doc_id", "size", F.explode("hashes").alias("shingle"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "shingle")
     whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
