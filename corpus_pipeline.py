@@ -37,7 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of like lines, update ``n_chars``, and drop documents left without a word."""
-    cleaned = remove_repeated_lines(_wrapped(docs)).where(F.col("text").rlike(WORD))
+    text_once = _wrapped(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = remove_repeated_lines(text_once).where(F.col("text").rlike(WORD))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cleaned.select(row.alias("row")).select("row.*")
 
