@@ -48,12 +48,13 @@ DICTIONARY = tuple(
 )
 
 # In turn: a private key block, a password in a URL, a value assigned to a credential, and a long token
-# with a digit or a capital after a small letter.
+# with a digit or a capital after a small letter. None starts inside a word, which one cheap test rules out.
 _CANDIDATE = (
+    r"(?<!\w)(?:"
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
     r"|(?<=:)(?<=://[\w.-]{1,32}:)[^\s@/]{4,}+(?=@)"
     r"""|(?<=[=:"']|[=:] )(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)[^\s"',;]{6,}+"""
-    r"|(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2}"
+    r"|(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2})"
 )
 
 
