@@ -2,7 +2,7 @@
 
 Unless an operator says otherwise, it takes a table with the columns ``doc_id`` and ``text``, and:
 
-- other columns pass through untouched, except that one named like an output column is replaced;
+- if it adds columns, the others pass through untouched, and one of the same name is replaced;
 - an empty table gives an empty result with the usual columns;
 - results do not depend on row order or partitioning.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtside.functions.text import evaluated_once
 from courtside.llm.frames import Keep, identified_texts, let, with_decisions, workspace
 from courtside.llm.linking import link_buckets
-from courtside.scaling.salting import SALTS, join_salted, look_up, salted, salts_in_use, shared_groups
+from courtside.scaling.salting import SALTS, join_salted, look_up, salted, salts_in_use
 from courtside.scaling.sizes import broadcast_if_few
 from courtside.storage import materialize
 
@@ -30,6 +30,9 @@ _LANE_BITS, _EVERY_LANE, _STRETCH_BITS = 16, 0x0001_0001_0001_0001, 13
 # How many fingerprints may share a key by chance in the join that only asks whether one has a neighbour.
 _STRANGERS_PER_KEY = 128
 
+# Buckets are worked through a leader, so their keys are wide enough that strangers seldom meet.
+_KEYS_PER_MEMBER = 8
+
 
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
@@ -106,8 +109,8 @@ def _with_neighbour(lines: DataFrame, radius: int) -> DataFrame:
 
 
 def _bucket_members(lines: DataFrame, radius: int) -> DataFrame:
-    """The most frequent line of a bucket leads it, so keys are wide enough that strangers seldom meet."""
-    members = _in_buckets(lines, radius, 8 * lines.count())
+    """Lines in their buckets, which the most frequent line leads."""
+    members = _in_buckets(lines, radius, _KEYS_PER_MEMBER * lines.count())
     return members.select("bucket", "node", (-F.col("n_copies")).alias("rank"), F.col("simhash").alias("traits"))
 
 

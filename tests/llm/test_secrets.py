@@ -60,9 +60,7 @@ def test_candidates_are_found_at_their_places(spark):
 
 def test_the_report_hides_secrets_and_merges_repeated_rows(spark, forest):
     text = f'api_key = "{TOKEN}"'
-    rows = [
-        (1, text, "src/app.py", "x"), (1, text, "src/app.py", "x"), (2, text, "tests/a.py", "x"), (None, text, None, "x")
-    ]
+    rows = [*[(1, text, "src/app.py", "x")] * 2, (2, text, "tests/a.py", "x"), (None, text, None, "x")]
     report = scan_secrets(table(spark, "doc_id long, text string, file string, path string", rows), forest, "file")
     assert [tuple(row) for row in report.drop("score").orderBy("doc_id").collect()] == [
         (None, None, 11, 24, "q7Hx", True),
