@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.scaling.salting import SALTS, join_salted, salted, salts_in_use
+from courtside.scaling.sizes import is_few
 from courtside.storage import materialize
 
 
@@ -16,7 +17,7 @@ def _are_stars(links: DataFrame, scope: list[str]) -> bool:
     return uses.where((F.col("lowest_end") == 0) & (F.col("links") > 1)).isEmpty()
 
 
-def _pull_towards_roots(links: DataFrame, scope: list[str]) -> DataFrame:
+def _pull_towards_roots(links: DataFrame, scope: list[str], join_hint: str) -> DataFrame:
     """Point each node past its smaller neighbours, then point all of those at the smallest.
 
     One node may be an end of most links, so both joins are salted.
@@ -25,10 +26,10 @@ def _pull_towards_roots(links: DataFrame, scope: list[str]) -> DataFrame:
     ends = links.select(*scope, F.col("node").alias("root"), F.col("root").alias("least"))
     ends = ends.unionByName(links.drop("node"), allowMissingColumns=True)
     beyond = ends.groupBy(*scope, "root").agg(F.min("least").alias("least"), salts_in_use())
-    shortened = join_salted(links, beyond.dropna(subset=["least", SALTS]), [*scope, "root"], "left")
+    shortened = join_salted(links, beyond.dropna(subset=["least", SALTS]), [*scope, "root"], "left", join_hint)
     shortened = salted(shortened.select(*scope, "node", F.coalesce("least", "root").alias("root")), ["root"])
     least = shortened.groupBy(*scope, "node").agg(F.min("root").alias("least"), salts_in_use())
-    gathered = join_salted(shortened, least, [*scope, "node"]).select(
+    gathered = join_salted(shortened, least, [*scope, "node"], hint=join_hint).select(
         *scope, F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root")
     )
     return gathered.where(F.col("node") != F.col("root")).distinct()
@@ -37,11 +38,14 @@ def _pull_towards_roots(links: DataFrame, scope: list[str]) -> DataFrame:
 def connected_components(links: DataFrame, scope: Sequence[str], one: str, other: str) -> DataFrame:
     """For each linked ``node``, the least node of its component as ``root``. Roots get no row.
 
-    Nodes are told apart within their ``scope`` columns only.
+    Nodes are told apart within their ``scope`` columns only. A pass has many shuffles, each with a task for
+    every partition however few the rows, so links that are counted as few enough to broadcast go without any.
     """
     scope = list(scope)
     downwards = links.select(*scope, F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     stars = materialize(downwards.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(stars, scope):
-        stars = materialize(_pull_towards_roots(stars, scope))
-    return stars
+    while True:
+        current, join_hint = (stars.coalesce(1), "broadcast") if is_few(stars) else (stars, "merge")
+        if _are_stars(current, scope):
+            return stars
+        stars = materialize(_pull_towards_roots(current, scope, join_hint))

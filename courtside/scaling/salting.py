@@ -24,11 +24,13 @@ def salts_in_use() -> Column:
     return F.bit_or(F.expr(f"shiftleft(1L, {SALT})")).alias(SALTS)
 
 
-def join_salted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``salted`` rows to one row per key that holds ``salts_in_use``."""
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", hint: str | None = None
+) -> DataFrame:
+    """Join ``salted`` rows to one row per key that holds ``salts_in_use``, with an optional join ``hint``."""
     in_use = F.filter(F.sequence(F.lit(0), F.lit(_N_SALTS - 1)), lambda salt: F.getbit(SALTS, salt) == 1)
     copies = per_key.withColumn(SALT, F.explode(in_use)).drop(SALTS)
-    return rows.join(copies, [*keys, SALT], how).drop(SALT)
+    return rows.join(copies.hint(hint) if hint else copies, [*keys, SALT], how).drop(SALT)
 
 
 def shared_groups(

@@ -64,8 +64,9 @@ def test_a_long_key_list_is_not_broadcast(split_spark, capsys):
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_few(split_spark.range(3)), "id"), capsys)
 
 
-def test_components_of_long_chains_and_random_graphs(spark):
-    random = Random(2)
+@pytest.mark.parametrize("session", ["spark", "split_spark"])
+def test_components_of_long_chains_and_random_graphs(request, session):
+    spark, random = request.getfixturevalue(session), Random(2)
     shuffled = random.sample(range(40), 40)
     graphs = {
         "chain": list(zip(range(39), range(1, 40))),
