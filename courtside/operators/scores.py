@@ -7,7 +7,7 @@ from courtside.functions.keys import game_date, season_key
 from courtside.functions.measures import points
 from courtside.functions.tallies import seq_block, tally
 from courtside.scaling.games import once_each, per_game
-from courtside.scaling.running import latest, previous, running_sum, scan
+from courtside.scaling.running import PART, latest, previous, running_sum, scan
 from courtside.vocabulary import OVERTIME
 
 SIDES = ("home", "away")
@@ -76,40 +76,48 @@ def game_results(plays: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def _scoreboard(plays: DataFrame, contested: DataFrame) -> DataFrame:
-    scores = of_both_teams(once_each(plays.withColumn("points", points()).where(F.col("points") > 0)), contested)
+def _scoreboard(scores: DataFrame, games: DataFrame) -> DataFrame:
     totals = {f"{side}_points": running_sum(F.when(is_side(side), F.col("points")).otherwise(0)) for side in SIDES}
-    return scan(scores, ["game_key"], **totals).withColumn("home_lead", F.col("home_points") - F.col("away_points"))
+    board = scan(of_both_teams(scores, games), ["game_key"], **totals)
+    return board.withColumn("home_lead", F.col("home_points") - F.col("away_points"))
 
 
 @per_game
 def running_score(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The score after every scoring play of every contested game."""
-    return _scoreboard(plays, contested_games(plays, games)).select(
+    scores = once_each(plays.withColumn("points", points()).where(F.col("points") > 0))
+    return _scoreboard(scores, contested_games(plays, games)).select(
         "game_key", "seq", "period", "clock", "team", "points", "home_points", "away_points", "home_lead"
     )
 
 
+def _scores_and_presence(plays: DataFrame) -> DataFrame:
+    """Each scoring play once. A team's other plays merge before the shuffle into a row without a ``seq``."""
+    seq = F.when(F.col("points") > 0, F.col("seq")).alias("seq")
+    part = [PART] if PART in plays.columns else []
+    return plays.withColumn("points", points()).select("game_key", *part, "team", seq, "points").distinct()
+
+
 @per_game
 def game_flow(plays: DataFrame, games: DataFrame) -> DataFrame:
     """Lead changes, ties, each side's largest lead and the deficit that the winner came back from."""
-    contested, lead = contested_games(plays, games), F.col("home_lead")
-    home_leads = F.when(lead != 0, lead > 0)
+    is_score, lead, home_won = F.col("points") > 0, F.col("home_lead"), F.col("home_won")
+    home_leads = F.when(is_score & (lead != 0), lead > 0)
+    board = _scoreboard(_scores_and_presence(plays), games.where(F.col("home_team") != F.col("away_team")))
     flow = (
-        scan(_scoreboard(plays, contested), ["game_key"], home_led=previous(home_leads))
+        scan(board, ["game_key"], home_led=previous(home_leads))
         .groupBy("game_key")
         .agg(
             F.count_if(home_leads != F.col("home_led")).alias("lead_changes"),
-            F.count_if(lead == 0).alias("times_tied"),
+            F.count_if(is_score & (lead == 0)).alias("times_tied"),
             F.max(F.greatest(lead, F.lit(0))).alias("largest_home_lead"),
             F.max(F.greatest(-lead, F.lit(0))).alias("largest_away_lead"),
             F.max_by(home_leads, "seq").alias("home_won"),
+            (F.bool_or(is_side("home")) & F.bool_or(is_side("away"))).alias("contested"),
         )
     )
-    home_won = F.col("home_won")
     comeback = F.when(home_won, F.col("largest_away_lead")).when(~home_won, F.col("largest_home_lead"))
-    every_game = contested.select("game_key").join(flow, "game_key", "left").fillna(0)
-    return every_game.withColumn("comeback", comeback).drop("home_won")
+    return flow.where("contested").withColumn("comeback", comeback).drop("home_won", "contested")
 
 
 @per_game

@@ -104,6 +104,11 @@ def test_reports_stay_in_the_jvm_and_shuffle_little(spark, data_root, capsys, na
     assert plan.count("Exchange") == shuffles
 
 
+def test_game_flow_scans_the_plays_once(spark, data_root, capsys):
+    plan = plan_of(QUERIES["game_flow"](spark, f"{data_root}/sf0.001"), capsys)
+    assert plan.count("FileScan") == 2 and len(re.findall(r"FileScan parquet \[[^]]*home_team", plan)) == 1
+
+
 @pytest.mark.parametrize("name", ["season_leaders", "team_record_book", "page_headers"])
 def test_rankings_are_cut_before_their_shuffle(spark, data_root, capsys, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"), capsys))
