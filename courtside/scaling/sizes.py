@@ -20,13 +20,15 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if is_few(keys) else keys.hint("merge")
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that fit one task from those that don't, which are None if there are none.
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the groups of up to ``max_rows`` from the larger ones, which are None if there are none.
 
-    The count reads only the key columns and is summed before its shuffle.
+    The default is what fits one task. The count reads only the key columns and is summed before its shuffle.
     """
     sizes = rows.groupBy(*keys).count()
-    large_keys = sizes.where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession)).drop("count")
+    large_keys = sizes.where(F.col("count") > (max_rows or MAX_GROUP_ROWS.of(rows.sparkSession))).drop("count")
     if large_keys.isEmpty():
         return rows, None
     large_keys = broadcast_if_few(materialize(large_keys))
