@@ -8,13 +8,14 @@ from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from courtside.llm.templates import Scope, compile_template
 from courtside.scaling.running import PART, in_parts, running_count, scan
 from courtside.scaling.salting import join_salted, salted, salts_in_use
+from courtside.scaling.sizes import split_by_group_size
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -38,6 +39,7 @@ _PARTS = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "n_parts": pa.int64(),
         "n_turns": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(_SPAN),
@@ -53,6 +55,8 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_PARTS_OR_DIGESTS = _PARTS.append(pa.field("digest", pa.struct(_DIGESTS)))
+_TURN_ORDER = ["unnumbered", "turn", "role", "text"]
 _BATCH_ROWS = 256
 
 
@@ -127,41 +131,58 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 
 def _render_parts(batches: Iterable[pa.RecordBatch], chat_format: ChatFormat) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[dict]:
-        for (conv_id, part, total), group in itertools.groupby(_rows(batches), itemgetter("conv_id", "part", "total")):
+        for _, group in itertools.groupby(_rows(batches), itemgetter("conv_id", "part")):
             turns = list(group)
-            text, spans = chat_format.render(turns, total)
-            yield {"conv_id": conv_id, "part": part, "n_turns": len(turns), "text": text, "loss_spans": spans}
+            text, spans = chat_format.render(turns, turns[0]["total"])
+            place = {name: turns[0][name] for name in ("conv_id", "part", "n_parts")}
+            yield {**place, "n_turns": len(turns), "text": text, "loss_spans": spans}
 
     return _batches(parts(), _PARTS)
 
 
+def _short_conversations(rows: DataFrame) -> DataFrame:
+    """Number the turns of conversations that make one part, in the one shuffle that brings them together."""
+    in_order = Window.partitionBy("key").orderBy(*_TURN_ORDER)
+    total = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return rows.withColumns({"number": F.row_number().over(in_order), "total": total, "part": F.lit(0)})
+
+
+def _long_conversations(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Number the turns of conversations of any length over many tasks, then bring each part together."""
+    ranges = salted(in_parts(rows, ["key"], _TURN_ORDER), ["turn", PART])
+    totals = ranges.groupBy("key").agg(F.count("*").alias("total"), salts_in_use())
+    numbered = join_salted(scan(ranges, ["key"], _TURN_ORDER, number=running_count()), totals, ["key"])
+    return numbered.withColumn("part", F.floor((F.col("number") - 1) / part_turns)).repartition("key", "part")
+
+
 def format_conversations(turns: DataFrame, chat_format: ChatFormat | None = None, part_turns: int = 1024) -> DataFrame:
     """Render turns (``conv_id``, ``turn``, ``role``, ``text``), by default in the ChatML layout.
 
-    A conversation gives one row for each ``part_turns`` turns: ``conv_id``, ``part`` from 0, ``n_turns``,
-    ``text`` and ``loss_spans``, the generated stretches in code points of that text. The parts join to the
-    whole rendering, so no task holds an endless conversation. Other columns are ignored.
+    A conversation gives one row for each ``part_turns`` turns: ``conv_id``, ``part`` from 0, ``n_parts``,
+    ``n_turns``, ``text`` and ``loss_spans``, the generated stretches in code points of that text. The parts
+    join to the whole rendering, so no task holds an endless conversation. Other columns are ignored.
 
     Turns go by ``turn``, null last, then by role and text; repeated rows are all rendered. A null role or
     text is empty, and the rows without a ``conv_id`` form one conversation.
     """
-    order = ["unnumbered", "turn", "role", "text"]
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
-    ranges = salted(in_parts(rows, ["key"], order), ["turn", PART])
-    totals = ranges.groupBy("key").agg(F.count("*").alias("total"), salts_in_use())
-    numbered = join_salted(scan(ranges, ["key"], order, number=running_count()), totals, ["key"])
-    part = F.floor((F.col("number") - 1) / part_turns).alias("part")
-    return (
-        numbered.select("key.conv_id", part, "total", "number", "role", "text")
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "number")
-        .mapInArrow(partial(_render_parts, chat_format=chat_format or ChatFormat()), from_arrow_schema(_PARTS))
-    )
+    render = partial(_render_parts, chat_format=chat_format or ChatFormat())
+    n_parts = F.ceil(F.col("total") / part_turns).alias("n_parts")
+
+    def rendered(numbered: DataFrame) -> DataFrame:
+        numbered = numbered.select("key.conv_id", "part", n_parts, "total", "number", "role", "text")
+        return numbered.sortWithinPartitions("conv_id", "number").mapInArrow(render, from_arrow_schema(_PARTS))
+
+    short, long = split_by_group_size(rows, ["key"], part_turns)
+    parts = rendered(_short_conversations(short))
+    return parts if long is None else parts.union(rendered(_long_conversations(long, part_turns)))
 
 
 def read_chat_ml(text: str) -> list[tuple[str, str]]:
@@ -184,15 +205,28 @@ def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
 
 
+def _digest_single_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digested(part: dict) -> dict:
+        return {"conv_id": part["conv_id"], "digest": _digest(part["conv_id"], [part])}
+
+    return _batches((digested(part) if part["n_parts"] == 1 else part for part in _rows(batches)), _PARTS_OR_DIGESTS)
+
+
+def _digest_remaining_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests() -> Iterator[dict]:
+        for conv_id, parts in itertools.groupby(_rows(batches), itemgetter("conv_id")):
+            first = next(parts)
+            yield first["digest"] or _digest(conv_id, itertools.chain([first], parts))
+
+    return _batches(digests(), _DIGESTS)
+
+
 def chat_ml_digests(parts: DataFrame) -> DataFrame:
     """Read ChatML parts back, and digest each conversation's turns and the text under its loss mask.
 
-    SHA-256 cannot be split, so a conversation's parts stream through one task, in constant memory.
+    A conversation of one part is digested where it lies, so its text is not shuffled. SHA-256 cannot
+    be split, so the parts of a longer one stream through one task, in constant memory.
     """
-
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = itertools.groupby(_rows(batches), itemgetter("conv_id"))
-        return _batches(itertools.starmap(_digest, conversations), _DIGESTS)
-
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digests, from_arrow_schema(_DIGESTS))
+    pending = parts.select(*_PARTS.names).mapInArrow(_digest_single_parts, from_arrow_schema(_PARTS_OR_DIGESTS))
+    in_order = pending.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(_digest_remaining_parts, from_arrow_schema(_DIGESTS))

@@ -108,5 +108,21 @@ def test_odd_rows_survive_the_round_trip(spark):
     assert {conv_id: list(row.values())[1:5] for conv_id, row in found.items()} == {4: expected, None: expected}
 
 
+def test_digests_do_not_depend_on_the_size_of_the_parts(spark):
+    # Made-up conversations, shorter than a part of three turns, as long as one, and longer.
+    lengths = {1: 1, 2: 3, 3: 4, None: 2}
+    rows = [(conv_id, turn, "assistant", f"say {turn}") for conv_id, n in lengths.items() for turn in range(n)]
+    whole, split = (format_conversations(table(spark, TURNS, rows[::-1]), part_turns=size) for size in (9, 3))
+    assert {part.conv_id: part.n_parts for part in split.collect()} == {1: 1, 2: 1, 3: 2, None: 1}
+    assert by_id(chat_ml_digests(whole), "conv_id") == by_id(chat_ml_digests(split), "conv_id")
+
+
+def test_short_conversations_are_shuffled_once(spark, capsys):
+    # Made-up turns.
+    turns = spark.range(9).selectExpr("id % 3 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    format_conversations(turns).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert chat_ml_digests(format_conversations(table(spark, TURNS, []))).collect() == []
