@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.text import evaluated_once
-from courtside.storage import stored
+from courtside.storage import scratch
 
 CONTEXT_CHARS = 48
 
@@ -152,6 +152,17 @@ def _vote(tree: Split | float, features: Mapping[str, Column]) -> Column:
     return F.when(is_low, _vote(tree.at_most, features)).otherwise(_vote(tree.above, features))
 
 
+def _least_hashes(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows of a stored table with the least hashes, in that order.
+
+    A limit alone would send that many rows from every partition to one task. Hashes are uniform,
+    so a cut-off with a wide margin leaves it little more than ``max_rows`` in all.
+    """
+    draw = F.xxhash64(*rows.columns)
+    share = (1.25 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(max_rows)
+
+
 def train_secret_forest(
     findings: DataFrame, max_rows: int = 20_000, n_trees: int = 25, max_depth: int = 8, seed: int = 0
 ) -> list[Split | float]:
@@ -163,9 +174,9 @@ def train_secret_forest(
     columns = ["candidate", "before", "after", "path", "is_secret"]
     labelled = findings.select(*columns).where(F.col("is_secret").isNotNull()).distinct()
     features = _features()
-    examples = labelled.orderBy(F.xxhash64(*columns), *columns).limit(max_rows)
-    examples = examples.select(F.array(*features.values()).alias("values"), F.col("is_secret").cast("double"))
-    with stored(examples) as sample:
+    with scratch(findings.sparkSession) as keep:
+        examples = _least_hashes(keep(labelled), max_rows)
+        sample = keep(examples.select(F.array(*features.values()).alias("values"), F.col("is_secret").cast("double")))
         if sample.isEmpty():
             return [1.0]
         # One partition, in hash order, makes the bootstrap the same on any cluster.

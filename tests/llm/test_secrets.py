@@ -2,6 +2,7 @@ import random
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.llm.secrets import find_candidates, judge_findings, scan_secrets, train_secret_forest
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python
@@ -48,6 +49,12 @@ def test_held_out_findings_are_judged_right(spark, forest):
     assert len(judged) == 300 and sum(row.is_secret == held_out[row.doc_id][-1] for row in judged) >= 294
 
 
+def test_the_forest_learns_from_the_least_hashes_however_they_are_partitioned(spark):
+    labelled = table(spark, FINDINGS, findings(4, 900)).drop("doc_id", "start")
+    least = labelled.distinct().orderBy(F.xxhash64(*labelled.columns)).limit(60)
+    assert train_secret_forest(labelled.repartition(7), 60, n_trees=3) == train_secret_forest(least, n_trees=3)
+
+
 def test_candidates_are_found_at_their_places(spark):
     block = "-----BEGIN RSA PRIVATE KEY-----\nbm90IGEga2V5\n-----END RSA PRIVATE KEY-----"
     filler = "antidisestablishment " * 50_000
