@@ -6,7 +6,7 @@ how much of it is dictionary words, its path and the words around it. Its trees
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -145,11 +145,11 @@ def _read_tree(lines: Iterator[str], names: list[str]) -> Split | float:
     return Split(names[int(feature)], float(threshold), at_most, _read_tree(lines, names))
 
 
-def _vote(tree: Split | float, features: Mapping[str, Column]) -> Column:
+def _vote(tree: Split | float) -> str:
+    """A tree as SQL over the feature columns. As text it reaches the JVM in one call, not in several per node."""
     if not isinstance(tree, Split):
-        return F.lit(tree)
-    is_low = features[tree.feature] <= tree.threshold
-    return F.when(is_low, _vote(tree.at_most, features)).otherwise(_vote(tree.above, features))
+        return f"{tree}D"
+    return f"CASE WHEN `{tree.feature}` <= {tree.threshold}D THEN {_vote(tree.at_most)} ELSE {_vote(tree.above)} END"
 
 
 def _least_hashes(rows: DataFrame, max_rows: int) -> DataFrame:
@@ -193,7 +193,7 @@ def judge_findings(findings: DataFrame, forest: list[Split | float], min_score:
     """
     columns, features = ["doc_id", "path", "start", "candidate", "before", "after"], _features()
     measured = findings.select(*columns, *[feature.alias(name) for name, feature in features.items()])
-    votes = F.array(*[_vote(tree, {name: F.col(name) for name in features}) for tree in forest])
+    votes = F.array(*[F.expr(_vote(tree)) for tree in forest])
     score = F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / len(forest)
     return measured.select(*columns, score.alias("score")).withColumn("is_secret", F.col("score") >= min_score)
 
