@@ -11,14 +11,23 @@ from courtside.scaling.salting import look_up
 from courtside.vocabulary import DID_NOT_PLAY, PLACEHOLDER, STARTER_MARK, STAT_HEADERS
 
 _MINUTES, *_COUNTS = STAT_HEADERS
-_HEADERS = ["SEASON", "Date", "Team", "Starting", "No", "Name", *STAT_HEADERS]
+_TAGS = ["SEASON", "Date", "Team"]
+_HEADERS = [*_TAGS, "Starting", "No", "Name", *STAT_HEADERS]
 _LINE = ["season_key", "line_no"]
 
 
+def _place(header: str) -> Column:
+    """Where a header stands, or a place outside the record. Tags come after any stat of the same name."""
+    if header in _TAGS:
+        from_end = F.nullif(F.array_position(F.reverse("fields"), header), F.lit(0))
+        return F.coalesce(F.size("fields") - from_end, F.lit(-1)).cast("int")
+    return F.array_position("fields", header).cast("int") - 1
+
+
 def named_records(records: DataFrame) -> DataFrame:
     """Grid records with one text column per known header, found by name. ``-``, empty and absent cells are null."""
     is_header = F.col("line_no") == 0
-    places = F.array(*[F.array_position("fields", header).cast("int") - 1 for header in _HEADERS])
+    places = F.array(*map(_place, _HEADERS))
     layouts = records.where(is_header).select("season_key", places.alias("places"))
     cells = {header: F.get("fields", F.get("places", number)) for number, header in enumerate(_HEADERS)}
     filled = [F.when(~cell.isin("", PLACEHOLDER), cell).alias(header) for header, cell in cells.items()]
