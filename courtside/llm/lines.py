@@ -1,37 +1,38 @@
 """Fuzzy line deduplication in DataFrame functions alone.
 
 A line is normalised to its lower-case words, which are runs of letters and digits. Equal lines are
-merged, and each distinct one gets a 64-bit SimHash. Fingerprints within the radius agree on some
-choice of blocks (Manku et al., 2007), so joining on those choices finds every such pair. A pair links
-if its edit similarity over words is high enough, and each connected group keeps its first occurrence.
+merged. Two distinct ones link if their edit similarity over words is high enough, and each connected
+group keeps its first occurrence. Two lossless bounds choose the pairs to verify:
+
+1. An edit spoils at most two pairs of neighbouring words. With such pairs in one order, rarest first,
+   linked lines meet on one of their first few (Xiao et al., 2008).
+2. Each word flips one bit of its line's parity, so an edit changes at most two bits.
 """
 
-import itertools
-from functools import partial
+from fractions import Fraction
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.text import evaluated_once
 from courtside.llm.frames import Keep, identified_texts, let, with_decisions, workspace
-from courtside.llm.linking import link_buckets
+from courtside.llm.linking import Screen, link_buckets
 from courtside.scaling.salting import SALTS, join_salted, look_up, salted, salts_in_use
 from courtside.scaling.sizes import broadcast_if_few
-from courtside.storage import materialize
+from courtside.storage import materialize, scratch
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# Shorter words are common to all lines, so they get one vote where the others get two.
-_LONG_WORD_BYTES = 4
-
-# One long holds the tallies of four bits in lanes of 16, which have room for the votes of a stretch of words.
-_LANE_BITS, _EVERY_LANE, _STRETCH_BITS = 16, 0x0001_0001_0001_0001, 13
+# A word's code is one of a million, as many as there are code points to spell it with.
+_CODE_BITS = 20
+_CODE_MASK = (1 << _CODE_BITS) - 1
 
-# How many fingerprints may share a key by chance in the join that only asks whether one has a neighbour.
-_STRANGERS_PER_KEY = 128
+# Words are counted in a table of fixed size. The counts only order the search, and change no result.
+_COUNT_SLOTS = 1 << 18
 
-# Buckets are worked through a leader, so their keys are wide enough that strangers seldom meet.
-_KEYS_PER_MEMBER = 8
+# All buckets are searched, one part after another, so that only a part's shuffle is on disk at a time.
+_N_PARTS = 3
 
 
 def _words(line: Column) -> Column:
@@ -42,135 +43,154 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0, exact ``digest``, ``n_words`` and ``simhash`` of each line that has a word.
-
-    A line of more than 8192 different words gets a row, and a fingerprint, for each stretch of that many.
-    """
+def _coded_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no`` from 0, exact ``digest``, ``n_words`` and word ``codes`` of each line that has a word."""
     lines = identified_texts(docs).select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
     lines = lines.select("doc_id", "line_no", evaluated_once(_words(F.col("line"))).alias("words"))
-    lines = lines.select("*", F.size("words").alias("n_words"), evaluated_once(F.xxhash64("words")).alias("digest"))
-    line = ["doc_id", "line_no", "digest", "n_words"]
-    votes = lines.select(*line, F.posexplode(F.array_distinct("words")).alias("place", "word")).select(
-        *line,
-        F.shiftright("place", _STRETCH_BITS).alias("stretch"),
-        F.xxhash64("word").alias("bits"),
-        (F.octet_length("word") >= _LONG_WORD_BYTES).cast("int").alias("is_long"),
+    return lines.where(F.size("words") > 0).select(
+        "doc_id",
+        "line_no",
+        F.xxhash64("words").alias("digest"),
+        F.size("words").alias("n_words"),
+        F.transform("words", lambda word: F.hash(word).bitwiseAND(_CODE_MASK)).alias("codes"),
     )
-    tallies = [
-        F.expr(f"sum(shiftleft(shiftright(bits, {bit}) & {_EVERY_LANE}, is_long))").alias(f"tallies_{bit}")
-        for bit in range(_LANE_BITS)
-    ]
-    # With this head start, exactly the tallies that have a majority carry into bit 14 of their lane.
-    head_start = ((1 << 14) - 1 - F.shiftright(F.sum(1 + F.col("is_long")), 1)) * _EVERY_LANE
-    winners = [
-        f"shiftleft(shiftright(tallies_{bit} + head_start, 14) & {_EVERY_LANE}, {bit})" for bit in range(_LANE_BITS)
-    ]
-    counted = votes.groupBy(*line, "stretch").agg(*tallies, head_start.alias("head_start"))
-    return counted.select(*line, F.expr(" | ".join(winners)).alias("simhash"))
-
-
-def block_masks(radius: int, n_keys: int) -> list[int]:
-    """Masks, each with about ``n_keys`` values or more, such that fingerprints within ``radius`` agree under one.
-
-    The differing bits spoil at most ``radius`` blocks, so each mask is a choice of all blocks but that
-    many. More blocks give more and wider keys, which keeps buckets small; the pairs found are the same.
-    """
-    n_blocks = next(n for n in itertools.count(radius + 1) if 64 * (n - radius) >= n_keys.bit_length() * n)
-    blocks = [(1 << 64 * (block + 1) // n_blocks) - (1 << 64 * block // n_blocks) for block in range(n_blocks)]
-    masks = map(sum, itertools.combinations(blocks, n_blocks - radius))
-    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def _in_buckets(rows: DataFrame, radius: int, n_keys: int) -> DataFrame:
-    masks = F.array(*[F.lit(mask).cast("long") for mask in block_masks(radius, n_keys)])
-    bucket = F.xxhash64("mask", F.col("simhash").bitwiseAND(F.col("mask")))
-    return rows.withColumn("mask", F.explode(masks)).withColumn("bucket", bucket).drop("mask")
+def _share_of(count: Column, share: Fraction) -> Column:
+    """A share of a count, rounded down exactly."""
+    return F.call_function("div", count.cast("long") * share.numerator, F.lit(share.denominator)).cast("int")
 
 
-def _distance(one: Column, other: Column) -> Column:
-    return F.bit_count(one.bitwiseXOR(other))
+def _padded_codes() -> Column:
+    return F.concat(F.array(F.lit(0)), "codes", F.array(F.lit(0)))
 
 
-def _allowed_edits(n_words: Column, min_similarity: float) -> Column:
-    return (n_words - F.ceil(n_words * F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
+def _commonness(lines: DataFrame) -> bytes:
+    """For each slot, twice the binary logarithm of the number of words that fall into it."""
+    codes = lines.select(F.explode(_padded_codes()).alias("code"))
+    counts = codes.groupBy((F.col("code") % _COUNT_SLOTS).alias("slot")).count().toArrow().to_pydict()
+    levels = bytearray(_COUNT_SLOTS)
+    for slot, count in zip(counts["slot"], counts["count"]):
+        levels[slot] = (count * count).bit_length()
+    return bytes(levels)
 
 
-def _with_neighbour(lines: DataFrame, radius: int) -> DataFrame:
-    """The lines that have another within the radius. A semi-join stops at the first, so crowds make no pairs."""
-    lines = salted(lines, ["node"])
-    fingerprints = lines.groupBy("simhash").agg(F.count("*").alias("n_lines"), salts_in_use())
-    keyed = _in_buckets(fingerprints.select("simhash"), radius, lines.count() // _STRANGERS_PER_KEY)
-    distance = _distance(F.col("simhash"), F.col("other"))
-    is_near = (F.col("bucket") == F.col("other_bucket")) & distance.between(1, radius)
-    near = keyed.join(keyed.toDF("other", "other_bucket"), is_near, "left_semi").groupBy("simhash").count()
-    wanted = fingerprints.join(near, "simhash", "left").where((F.col("n_lines") > 1) | F.col("count").isNotNull())
-    return join_salted(lines, wanted.select("simhash", SALTS), ["simhash"])
+def _parity(half: int) -> Column:
+    def flipped(bits: Column, code: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", (code.bitwiseAND(64) == 64 * half).cast("long"), code))
 
+    return F.aggregate("codes", F.lit(0).cast("long"), flipped)
 
-def _bucket_members(lines: DataFrame, radius: int) -> DataFrame:
-    """Lines in their buckets, which the most frequent line leads."""
-    members = _in_buckets(lines, radius, _KEYS_PER_MEMBER * lines.count())
-    return members.select("bucket", "node", (-F.col("n_copies")).alias("rank"), F.col("simhash").alias("traits"))
 
+def _outlines(lines: DataFrame, commonness: bytes, slack: Fraction) -> DataFrame:
+    """Each line's ``rarest`` word pairs, one more than it can lose, and the two halves of its parity.
 
-def _spelling(line: Column) -> Column:
-    """One of a million code points per word, so that edit distance between spellings counts words."""
-    code_points = F.transform(
-        _words(line), lambda word: F.lpad(F.hex(0x10000 + F.xxhash64(word).bitwiseAND(0xFFFFF)), 8, "0")
+    A longer partner allows more edits, but spends them on its extra words. If over half the words may
+    change, linked lines need not share a pair, and single words take their place.
+    """
+
+    def ranked(code: Column) -> Column:
+        level = F.ascii(F.substring(F.lit(commonness), code % _COUNT_SLOTS + 1, 1).cast("string"))
+        return F.shiftleft(level.cast("long"), 2 * _CODE_BITS) + code
+
+    def paired(word: Column, following: Column) -> Column:
+        return word + word.bitwiseAND(_CODE_MASK) * _CODE_MASK + following
+
+    n_words, width, grams = F.col("n_words"), 1, F.col("words")
+    if 2 * slack <= 1:
+        width, grams = 2, F.zip_with(F.slice(grams, 1, n_words + 1), F.slice(grams, 2, n_words + 1), paired)
+    rarest = F.slice(F.array_distinct(F.sort_array(grams)), 1, _share_of(n_words, width * slack) + 1)
+    lines = lines.withColumn("words", evaluated_once(F.transform(_padded_codes(), ranked)))
+    outline = {"rarest": rarest, "low": _parity(0), "high": _parity(1)}
+    lines = lines.withColumns({name: evaluated_once(value) for name, value in outline.items()})
+    return lines.select("node", "n_copies", "n_words", *outline)
+
+
+def _bucket_members(outlines: DataFrame) -> DataFrame:
+    """Lines in the buckets of their rarest word pairs, which the most frequent line leads."""
+    members = outlines.select("*", F.posexplode("rarest").alias("place", "bucket"))
+    traits = F.struct("n_words", "place", "low", "high").alias("traits")
+    return members.select("bucket", "node", (-F.col("n_copies")).alias("rank"), traits)
+
+
+def _may_link(one: Column, other: Column, slack: Fraction) -> Column:
+    """Whether two lines could link, if this bucket is the first that they share."""
+    longer = F.greatest(one["n_words"], other["n_words"])
+    edits, gap = _share_of(longer, slack), F.abs(one["n_words"] - other["n_words"])
+    flips = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in ("low", "high"))
+    spoilt = F.greatest(*[line["place"] + longer - line["n_words"] for line in (one, other)])
+    return (gap <= edits) & (flips + gap <= 2 * edits) & (spoilt <= 2 * edits)
+
+
+def _with_candidate(members: DataFrame, may_link: Screen) -> DataFrame:
+    """The members that pass the screen with another. A semi-join stops at the first, so crowds make no pairs."""
+    fields = {name: members.schema[name].dataType.names for name in ("node", "traits")}
+    flat = members.select("bucket", "rank", "node.*", "traits.*").hint("merge")
+    one, other = ({name: F.col(f"{side}.{name}") for name in flat.columns} for side in ("one", "other"))
+    is_candidate = (
+        (one["bucket"] == other["bucket"])
+        & ~(one["doc_id"].eqNullSafe(other["doc_id"]) & one["line_no"].eqNullSafe(other["line_no"]))
+        & may_link(*[F.struct(*[side[name] for name in fields["traits"]]) for side in (one, other)])
     )
-    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
+    found = flat.alias("one").join(flat.alias("other"), is_candidate, "left_semi")
+    return found.select("bucket", "rank", *[F.struct(*names).alias(name) for name, names in fields.items()])
 
 
-def _spellings(docs: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = members.groupBy("node.doc_id").agg(F.collect_set("node.line_no").alias("line_nos"))
-    texts = identified_texts(docs).join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "left_semi")
-    lines = texts.join(wanted, "doc_id")
-    lines = lines.select("doc_id", "line_nos", evaluated_once(_lines(F.col("text"))).alias("lines"))
-    lines = lines.select("doc_id", "lines", F.explode("line_nos").alias("line_no"))
-    spelt = lines.select(
-        F.struct("doc_id", "line_no").alias("node"), _spelling(F.get("lines", F.col("line_no"))).alias("spelling")
-    )
-    return spelt.groupBy("node").agg(F.max("spelling").alias("spelling"))
+def _hopeful_members(lines: DataFrame, slack: Fraction, may_link: Screen, keep: Keep) -> DataFrame:
+    with scratch(lines.sparkSession) as keep_briefly:
+        members = _bucket_members(keep_briefly(_outlines(lines, _commonness(lines), slack)))
+        parts = [members.where(F.col("bucket") % _N_PARTS == part) for part in range(_N_PARTS)]
+        return reduce(DataFrame.union, [keep(_with_candidate(part, may_link)) for part in parts])
+
+
+def _spellings(lines: DataFrame) -> DataFrame:
+    """A code point per word, so that edit distance between spellings counts words."""
+    code_points = F.transform("codes", lambda code: F.lpad(F.hex(0x10000 + code), 8, "0"))
+    spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
+    return lines.select("node", spelling.alias("spelling")).groupBy("node").agg(F.max("spelling").alias("spelling"))
 
 
-def _similar(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
+def _similar(pairs: DataFrame, spellings: DataFrame, slack: Fraction) -> DataFrame:
     hubs = spellings.toDF("hub", "hub_spelling")
     both = look_up(pairs.join(spellings, "node"), hubs, ["hub"], ["node"])
-    allowed_edits = _allowed_edits(F.greatest(F.length("spelling"), F.length("hub_spelling")), min_similarity)
+    allowed_edits = _share_of(F.greatest(F.length("spelling"), F.length("hub_spelling")), slack)
     distance = F.call_function("levenshtein", F.col("spelling"), F.col("hub_spelling"), allowed_edits)
     return both.where(distance >= 0).select("hub", "node")
 
 
-def _fuzzy_repeats(docs: DataFrame, distinct: DataFrame, radius: int, min_similarity: float, keep: Keep) -> DataFrame:
+def _fuzzy_repeats(distinct: DataFrame, slack: Fraction, keep: Keep) -> DataFrame:
+    """The lines that link, directly or not, with an earlier one; ``slack`` is the share of words that may differ."""
     # A line that could not afford an edit even with one more word links only with its exact copies.
-    lines = keep(_with_neighbour(distinct.where(_allowed_edits(F.col("n_words") + 1, min_similarity) > 0), radius))
-    verify = partial(_similar, spellings=keep(_spellings(docs, lines)), min_similarity=min_similarity)
-    roots = link_buckets(_bucket_members(lines, radius), lambda *pair: _distance(*pair) <= radius, verify, keep)
-    return roots.select("node.*")
+    lines = distinct.where(_share_of(F.col("n_words") + 1, slack) > 0)
+    may_link = partial(_may_link, slack=slack)
+    members = _hopeful_members(lines, slack, may_link, keep)
+    suspects = lines.join(broadcast_if_few(members.select("node").distinct()), "node", "left_semi")
+    verify = partial(_similar, spellings=keep(_spellings(suspects)), slack=slack)
+    return link_buckets(members, may_link, verify, keep).select("node.*")
 
 
-def repeated_lines(docs: DataFrame, radius: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``line_no``, from 0, of every line but the first of each group of linked lines.
 
-    Lines end at LF. Two lines link if their fingerprints differ in at most ``radius`` bits, and one less
-    their edit distance in words over the longer one's words is at least ``min_similarity``. First means
-    the least id, then the least line number. Lines without a letter or digit link with nothing.
-    Verifying a pair takes time in the product of its lengths.
+    Lines end at LF. Two lines link if one less their edit distance in words over the longer one's words
+    is at least ``min_similarity``. First means the least id, then the least line number. Lines without
+    a letter or digit link with nothing. Verifying a pair takes time in the product of its lengths.
     """
-    if not 0 <= radius < 16 or not 0 <= min_similarity <= 1:
-        raise ValueError("radius must be from 0 to 15, and min_similarity from 0 to 1")
+    if not 0 <= min_similarity <= 1:
+        raise ValueError("min_similarity must be from 0 to 1")
+    slack = 1 - Fraction(min_similarity).limit_denominator(10**6)
     with workspace(docs.sparkSession) as keep:
-        node, content = F.struct("doc_id", "line_no"), ["digest", "simhash", "n_words"]
-        lines = salted(keep(line_fingerprints(docs)), ["doc_id", "line_no"])
-        summary = F.min(node).alias("node"), F.count("*").alias("n_copies"), salts_in_use()
-        distinct = keep(lines.groupBy(*content).agg(*summary))
-        copied = join_salted(lines, distinct.where(F.col("n_copies") > 1), content)
-        exact = copied.where(node != F.col("node")).select("doc_id", "line_no")
-        return materialize(exact.union(_fuzzy_repeats(docs, distinct.drop(SALTS), radius, min_similarity, keep)))
+        node, content = F.struct("doc_id", "line_no"), ["digest", "n_words"]
+        with scratch(docs.sparkSession) as keep_briefly:
+            lines = salted(keep_briefly(_coded_lines(docs)), ["doc_id", "line_no"])
+            summary = F.min(node).alias("node"), F.count("*").alias("n_copies"), salts_in_use()
+            distinct = keep(lines.groupBy(*content).agg(*summary, F.first("codes").alias("codes")))
+            copied = join_salted(lines, distinct.where(F.col("n_copies") > 1).drop("codes"), content)
+            exact = keep(copied.where(node != F.col("node")).select("doc_id", "line_no"))
+        return materialize(exact.union(_fuzzy_repeats(distinct.drop(SALTS), slack, keep)))
 
 
-def remove_repeated_lines(docs: DataFrame, radius: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Take the ``repeated_lines`` out of ``text``, and add the input's ``n_lines`` and ``n_lines_removed``.
 
     Other lines stay as written, blank ones too. A text that loses every line is empty; a null text
@@ -178,7 +198,7 @@ def remove_repeated_lines(docs: DataFrame, radius: int = 3, min_similarity: floa
     each other, and lose the same line numbers.
     """
     line_nos = F.sort_array(F.collect_set("line_no"))
-    per_doc = repeated_lines(docs, radius, min_similarity).groupBy("doc_id").agg(line_nos.alias("line_nos"))
+    per_doc = repeated_lines(docs, min_similarity).groupBy("doc_id").agg(line_nos.alias("line_nos"))
 
     def flags_through(line_no: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("line_nos", index - 1), F.lit(-1))

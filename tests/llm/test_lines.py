@@ -2,12 +2,11 @@ import itertools
 import random
 import re
 
-from hypothesis import given
-from hypothesis import strategies as st
+import pytest
 
-from courtside.llm.lines import block_masks, line_fingerprints, remove_repeated_lines
+from courtside.llm.lines import remove_repeated_lines, repeated_lines
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, least_reachable, prose, runs_python
-from tests.rows import table
+from tests.rows import table, values
 
 
 def edit_distance(one, other):
@@ -19,10 +18,34 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@given(st.integers(0, 5), st.integers(0, 10**12), st.data())
-def test_some_mask_hides_any_difference_within_the_radius(radius, n_lines, data):
-    difference = sum(1 << bit for bit in data.draw(st.sets(st.integers(0, 63), max_size=radius)))
-    assert any(mask & difference == 0 for mask in block_masks(radius, n_lines))
+def test_lines_at_the_threshold_go_and_those_just_below_stay(spark):
+    # Made-up lines with evenly spread edits, which spoil the most word pairs.
+    rng, texts, repeats = random.Random(3), [], []
+    for size, kind in itertools.product((5, 10, 15, 20, 95), ("replaced", "dropped", "added", "too far")):
+        words = prose(rng, size).split()
+        replaced = [f"{word}0" if place % 5 == 2 else word for place, word in enumerate(words)]
+        dropped = [word for place, word in enumerate(words) if place % 5 != 2]
+        pairs = {"replaced": (words, replaced), "dropped": (words, dropped), "added": (dropped, words)}
+        texts += map(" ".join, pairs.get(kind, (words, ["0", *replaced[1:]])))
+        repeats += [len(texts) - 1] * (kind in pairs)
+    assert values(repeated_lines(documents(spark, texts)), "doc_id") == repeats
+
+
+@pytest.mark.parametrize(("percent", "n_known_words"), [(40, 150), (50, 60), (80, 4)])
+def test_lines_of_recurring_words_at_any_threshold(spark, percent, n_known_words):
+    rng, lines = random.Random(percent), []
+    known = prose(rng, n_known_words).split()
+    for _ in range(60):
+        words = rng.choices(known, k=rng.randint(2, 20))
+        lines += [words, edited(rng, " ".join(words), len(words) * (100 - percent) // 100).split()]
+    links = [
+        (one, other)
+        for (one, a), (other, b) in itertools.combinations(enumerate(lines), 2)
+        if 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
+    ]
+    expected = [line for line, root in least_reachable(range(len(lines)), links).items() if line != root]
+    found = repeated_lines(documents(spark, map(" ".join, lines)), min_similarity=percent / 100)
+    assert values(found, "doc_id") == expected
 
 
 def test_removal_equals_comparing_all_pairs(spark):
@@ -32,20 +55,18 @@ def test_removal_equals_comparing_all_pairs(spark):
         family = [prose(rng, size)]
         for _ in range(30):
             family.append(edited(rng, rng.choice(family), 1))
-        # The same words in another order have the same fingerprint, but are not the same line.
+        # The same words in another order have the same parity, but are not the same line.
         lines += [*family, " ".join(reversed(family[0].split()))]
     rng.shuffle(lines)
     texts = [lines[start : start + 5] for start in range(0, len(lines), 5)]
     docs = documents(spark, map("\n".join, texts))
-    simhash = {(row.doc_id, row.line_no): row.simhash for row in line_fingerprints(docs).collect()}
+    nodes = [(doc_id, line_no) for doc_id, text in enumerate(texts) for line_no in range(len(text))]
 
     def are_linked(one, other):
-        if ((simhash[one] ^ simhash[other]) % 2**64).bit_count() > 3:
-            return False
         words = [re.findall(r"\w+", texts[doc_id][line_no]) for doc_id, line_no in (one, other)]
         return 5 * edit_distance(*words) <= max(map(len, words))
 
-    roots = least_reachable(simhash, [pair for pair in itertools.combinations(simhash, 2) if are_linked(*pair)])
+    roots = least_reachable(nodes, [pair for pair in itertools.combinations(nodes, 2) if are_linked(*pair)])
     assert len(set(roots.values())) < len(set(lines)) - 20
     found = by_id(remove_repeated_lines(docs))
     for doc_id, text in enumerate(texts):
