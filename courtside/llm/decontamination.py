@@ -1,11 +1,9 @@
-"""Finding benchmark items in documents with SimHash over item-sized windows.
+"""Finding benchmark items in documents by the weighted Jaccard similarity of item-sized windows.
 
-A window of as many words as an item slides over each document. Its SimHash is looked up in a
-multi-index of the items' fingerprints (Norouzi et al., 2012), which returns every item within the
-Hamming radius, and the weighted Jaccard similarity of their shingles then decides.
-
-A window is at most as similar to an item as the share of its weight that occurs in the benchmark at
-all. Windows below the threshold on that count are not fingerprinted, which loses no match.
+A window of as many words as an item slides over each document. It is at most as similar to the item
+as the share of its weight that occurs in the benchmark at all, and again as the share that occurs in
+that item, which an inverted index of shingles tells. Windows that reach the threshold on both counts
+are verified, so no match is lost.
 """
 
 import itertools
@@ -27,10 +25,7 @@ from courtside.storage import materialize
 _MATCH = pa.struct({"item_id": pa.int64(), "start": pa.int32(), "n_words": pa.int32(), "similarity": pa.float64()})
 _MATCHES = "array<struct<item_id: long, start: int, n_words: int, similarity: double>>"
 
-# A fingerprint is indexed by each of its bytes.
-_N_BLOCKS = 8
-
-# Windows are fingerprinted in stretches of this many starts, which bounds the table of votes.
+# Windows are looked up in stretches of this many starts, which bounds the table of hits.
 _STRETCH = 4096
 
 
@@ -54,13 +49,6 @@ class Shingles:
         n_bytes = bounds_of(words.ends - words.starts)
         return cls(words.bounds, gram_hashes(words.hashes(), n), n_bytes[n:] - n_bytes[:-n])
 
-    def running_votes(self, positions: np.ndarray) -> np.ndarray:
-        """For each of 64 bits, the weight for it less the weight against it, summed before each position."""
-        bits = np.unpackbits(self.hashes[positions].view(np.uint8)).reshape(-1, 64).view(np.int8)
-        votes = np.zeros((len(positions) + 1, 64), np.int64)
-        np.cumsum((2 * bits - 1) * self.weights[positions, None], axis=0, out=votes[1:])
-        return votes
-
     def bag(self, start: int, count: int) -> Counter:
         weight_of = Counter()
         for shingle, weight in zip(*(values[start : start + count].tolist() for values in (self.hashes, self.weights))):
@@ -68,84 +56,86 @@ class Shingles:
         return weight_of
 
 
-def _simhashes(votes: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
-    return np.packbits(votes[starts + count] > votes[starts]).view(np.uint64)
-
-
 def _weighted_jaccard(one: Counter, other: Counter) -> float:
     shared = sum(min(one[shingle], other[shingle]) for shingle in one.keys() & other.keys())
     return shared / (one.total() + other.total() - shared)
 
 
-class HammingIndex:
-    """Fingerprints, searchable for all of those within a radius.
-
-    If two differ in at most ``radius`` bits, one of their blocks differs in at most ``radius // 8``.
-    Each block is filed under every value that near to it, so a search needs one probe per block.
-    """
-
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= radius // _N_BLOCKS)
-        keys = (self._keys(fingerprints)[:, None] ^ flips).ravel()
-        self.entries = (np.argsort(keys) // (_N_BLOCKS * len(flips))).astype(np.int32)
-        self.bounds = bounds_of(np.bincount(keys, minlength=256 * _N_BLOCKS))
-
-    @staticmethod
-    def _keys(fingerprints: np.ndarray) -> np.ndarray:
-        return (fingerprints.view(np.uint8).reshape(-1, _N_BLOCKS) + 256 * np.arange(_N_BLOCKS)).ravel()
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of each query and fingerprint that lie within the radius of one another."""
-        keys = self._keys(queries)
-        probe, place = spread(self.bounds[keys + 1] - self.bounds[keys])
-        query, entry = probe // _N_BLOCKS, self.entries[self.bounds[keys[probe]] + place]
-        is_near = np.bitwise_count(queries[query] ^ self.fingerprints[entry]) <= self.radius
-        return np.divmod(np.unique(query[is_near] * len(self.fingerprints) + entry[is_near]), len(self.fingerprints))
-
-
 @dataclass(frozen=True)
 class _Windows:
-    """Windows of ``size`` shingles, those with the greatest share of known weight first."""
+    """Runs of shingles to compare with the items of ``size``, in order of their starts and ends."""
 
     size: int
     texts: np.ndarray
     starts: np.ndarray
-    known_shares: np.ndarray
-    fingerprints: np.ndarray
+    ends: np.ndarray
+    weights: np.ndarray
+
+
+class ShingleIndex:
+    """Entries, each a row of shingle hashes, searchable by any of their shingles."""
+
+    def __init__(self, hashes: np.ndarray):
+        hashes = np.sort(hashes)
+        is_new = np.insert(hashes[:, 1:] != hashes[:, :-1], 0, True, axis=1)
+        order = np.argsort(hashes[is_new])
+        self.hashes, self.entries = hashes[is_new][order], np.nonzero(is_new)[0][order]
+
+    def search(self, docs: Shingles, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each window and entry that share a shingle, and how much of the window's weight occurs in the entry.
+
+        ``starts`` and ``ends`` must both ascend.
+        """
+        run, place = spread(np.minimum(ends, np.append(starts[1:], ends[-1])) - starts)
+        covered = starts[run] + place
+        low, high = (np.searchsorted(self.hashes, docs.hashes[covered], side) for side in ("left", "right"))
+        probe, place = spread(high - low)
+        stride = len(docs.hashes)
+        hits = np.sort(self.entries[low[probe] + place] * stride + covered[probe])
+        entries, positions = np.divmod(hits, stride)
+        # A window is reported by its first hit in an entry, so it starts after the hit before that one.
+        previous = positions - np.diff(hits, prepend=-1)
+        first = np.maximum(np.searchsorted(starts, previous, "right"), np.searchsorted(ends, positions, "right"))
+        hit, place = spread(np.searchsorted(starts, positions, "right") - first)
+        window, entry, weight_before = first[hit] + place, entries[hit], bounds_of(docs.weights[positions])
+        return window, entry, weight_before[np.searchsorted(hits, entry * stride + ends[window])] - weight_before[hit]
 
 
 class _ItemIndex:
-    """Benchmark items, with a Hamming index for each size, counted in shingles."""
+    """Benchmark items, with a shingle index for each size, counted in shingles."""
 
-    def __init__(self, items: pa.Table, shingle_words: int, radius: int, min_similarity: float):
+    def __init__(self, items: pa.Table, shingle_words: int, min_similarity: float):
         self.n, self.min_similarity = shingle_words, min_similarity
         self.item_ids = items["item_id"].to_pylist()
         self.shingles = Shingles.of(items["text"].combine_chunks(), self.n)
+        self.weight_before = bounds_of(self.shingles.weights)
         # With eight or more slots per shingle, a foreign one seldom passes for known.
         self.is_known = np.zeros(8 << len(self.shingles.hashes).bit_length(), bool)
         self.is_known[self._slots(self.shingles.hashes)] = True
         sizes = np.diff(self.shingles.word_bounds) - self.n + 1
         self.items_of_size = {int(size): np.flatnonzero(sizes == size) for size in np.unique(sizes[sizes > 0])}
         self.index_of_size = {
-            size: HammingIndex(np.concatenate([self._simhash(item, size) for item in members]), radius)
+            size: ShingleIndex(self.shingles.hashes[self.shingles.word_bounds[members, None] + np.arange(size)])
             for size, members in self.items_of_size.items()
         }
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & (len(self.is_known) - 1)
 
-    def _simhash(self, item: int, size: int) -> np.ndarray:
-        votes = self.shingles.running_votes(self.shingles.word_bounds[item] + np.arange(size))
-        return _simhashes(votes, np.array([0]), size)
-
     def _windows(self, docs: Shingles) -> Iterator[_Windows]:
         """The windows with enough known weight.
 
-        Sizes within a factor of two share one coarse test of all starts, and one table of votes.
+        Sizes within a factor of two share one coarse test of all starts.
         """
         total = bounds_of(docs.weights)
         known = bounds_of(docs.weights * self.is_known[self._slots(docs.hashes)])
+        text_ends = docs.word_bounds[1:] - self.n + 1
+
+        def well_known(size: int, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[_Windows]:
+            weights = total[ends] - total[starts]
+            if (kept := (known[ends] - known[starts]) / weights >= self.min_similarity).any():
+                yield _Windows(size, texts[kept], starts[kept], ends[kept], weights[kept])
+
         for _, band in itertools.groupby(self.items_of_size, int.bit_length):
             sizes = list(band)
             least_total = total[sizes[0] :] - total[: -sizes[0]]
@@ -154,28 +144,32 @@ class _ItemIndex:
             for offset in range(0, len(hopeful), _STRETCH):
                 starts = hopeful[offset : offset + _STRETCH]
                 texts = np.searchsorted(docs.word_bounds, starts, side="right") - 1
-                run, place = spread(np.minimum(np.diff(starts, append=len(docs.hashes)), sizes[-1]))
-                votes, vote_row = docs.running_votes(starts[run] + place), np.flatnonzero(place == 0)
                 for size in sizes:
-                    fits = np.flatnonzero(starts + size + self.n - 1 <= docs.word_bounds[texts + 1])
-                    first, end = starts[fits], starts[fits] + size
-                    shares = (known[end] - known[first]) / (total[end] - total[first])
-                    order = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares >= self.min_similarity)]
-                    if len(kept := fits[order]):
-                        fingerprints = _simhashes(votes, vote_row[kept], size)
-                        yield _Windows(size, texts[kept], starts[kept], shares[order], fingerprints)
+                    fits = starts + size <= text_ends[texts]
+                    yield from well_known(size, texts[fits], starts[fits], starts[fits] + size)
+
+    def _candidates(self, docs: Shingles, windows: _Windows) -> Iterator[tuple]:
+        """Each window and item that could match, with a bound on their similarity, the highest first."""
+        window, entry, shared = self.index_of_size[windows.size].search(docs, windows.starts, windows.ends)
+        item = self.items_of_size[windows.size][entry]
+        first = self.shingles.word_bounds[item]
+        item_weight = self.weight_before[first + windows.size] - self.weight_before[first]
+        shared = np.minimum(shared, item_weight)
+        at_most = shared / (windows.weights[window] + item_weight - shared)
+        kept = np.flatnonzero(at_most >= self.min_similarity)
+        kept = kept[np.argsort(-at_most[kept], kind="stable")]
+        return zip(window[kept], item[kept], at_most[kept])
 
     def _best_matches(self, texts: pa.Array) -> list[list[tuple]]:
         docs = Shingles.of(texts, self.n)
         best = {}
         for windows in self._windows(docs):
-            size = windows.size
-            for window, entry in zip(*self.index_of_size[size].search(windows.fingerprints)):
-                text, start, item = windows.texts[window], windows.starts[window], self.items_of_size[size][entry]
+            for window, item, at_most in self._candidates(docs, windows):
+                text, start, end = windows.texts[window], windows.starts[window], windows.ends[window]
                 to_beat = best.get((text, item), (self.min_similarity,))
-                if (windows.known_shares[window], -start) > to_beat:
-                    item_bag = self.shingles.bag(self.shingles.word_bounds[item], size)
-                    found = (_weighted_jaccard(docs.bag(start, size), item_bag), -start, size)
+                if (at_most, -start) > to_beat:
+                    item_bag = self.shingles.bag(self.shingles.word_bounds[item], windows.size)
+                    found = (_weighted_jaccard(docs.bag(start, end - start), item_bag), -start, end - start)
                     if found > to_beat:
                         best[text, item] = found
         matches = [[] for _ in range(len(texts))]
@@ -207,14 +201,13 @@ def find_contamination(
     benchmark: DataFrame,
     shingle_words: int = 3,
     min_similarity: float = 0.6,
-    radius: int = 15,
     max_index_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``matches``: for each item of ``benchmark`` (``item_id``, ``text``) found, its best window in ``text``.
 
     A match holds ``item_id``, the window's ``start`` (in words, from 0), ``n_words`` and ``similarity``; of
-    equally good windows the first counts. Case and punctuation are ignored. A verbatim item always
-    matches; an edited one must stay within ``radius`` bits and reach ``min_similarity``.
+    equally good windows the first counts. Case and punctuation are ignored. An item matches, verbatim
+    or edited, whenever a window reaches ``min_similarity``.
 
     A null or short text has no matches. Items without text or with fewer words than a shingle match
     nothing, repeated items count once, and a null ``item_id`` is reported as null. Documents are not
@@ -225,7 +218,7 @@ def find_contamination(
         raise ValueError("shingles need at least one word, and min_similarity must be above 0 and at most 1")
     docs = docs.withColumn("matches", F.array().cast(_MATCHES))
     for shard, items in enumerate(_shards(benchmark, max_index_bytes)):
-        search = F.arrow_udf(_ItemIndex(items, shingle_words, radius, min_similarity).matches, _MATCHES)
+        search = F.arrow_udf(_ItemIndex(items, shingle_words, min_similarity).matches, _MATCHES)
         found = F.sort_array(F.concat("matches", search(F.make_valid_utf8("text"))))
         docs = (materialize(docs) if shard else docs).withColumn("matches", found)
     return docs

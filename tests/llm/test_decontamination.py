@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from courtside.llm.decontamination import HammingIndex, find_contamination
+from courtside.llm.decontamination import ShingleIndex, Shingles, find_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from tests.rows import table
 
@@ -36,14 +36,30 @@ def found_matches(rows):
     }
 
 
-@pytest.mark.parametrize("radius", [0, 7, 8, 15, 20])
-def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
-    rng = np.random.default_rng(radius)
-    stored = rng.integers(2**64, size=150, dtype=np.uint64)
-    noise = np.packbits(rng.random((600, 64)) < rng.random((600, 1)) * 0.4).view(np.uint64)
-    queries = np.tile(stored, 4) ^ noise
-    expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert np.array_equal(HammingIndex(stored, radius).search(queries), expected)
+@pytest.mark.parametrize("size", [1, 2, 7, 20])
+def test_the_index_returns_exactly_the_weight_that_windows_share_with_entries(size):
+    rng = np.random.default_rng(size)
+    stored = rng.integers(60, size=(15, size), dtype=np.uint64)
+    docs = Shingles(np.array([0, 300]), rng.integers(90, size=300, dtype=np.uint64), rng.integers(1, 9, size=300))
+    starts = np.unique(rng.integers(301 - size, size=80))
+    expected = [
+        (window, entry, weight)
+        for window, run in enumerate(starts[:, None] + np.arange(size))
+        for entry, hashes in enumerate(stored)
+        if (weight := docs.weights[run] @ np.isin(docs.hashes[run], hashes))
+    ]
+    assert sorted(zip(*ShingleIndex(stored).search(docs, starts, starts + size))) == expected
+
+
+def test_every_edited_item_near_the_threshold_is_found(spark):
+    # Made-up items, corrupted on purpose to about the threshold.
+    rng = random.Random(3)
+    items = [prose(rng, rng.randint(25, 40)) for _ in range(400)]
+    texts = [f"{prose(rng, 5)} {edited(rng, item, 2)} {prose(rng, 5)}" for item in items]
+    windows = {(n, n): best_window(*pair) for n, pair in enumerate(zip(texts, items))}
+    found = found_matches(find_contamination(documents(spark, texts), benchmark(spark, enumerate(items))))
+    assert found == {pair: window for pair, window in windows.items() if window[1] >= 0.6}
+    assert sum(similarity < 0.7 for _, similarity in found.values()) > 100
 
 
 def test_matches_against_brute_force(spark):
@@ -59,11 +75,8 @@ def test_matches_against_brute_force(spark):
     }
     expected = {pair: window for pair, window in windows.items() if window[1] >= 0.6}
     docs, listed = documents(spark, texts), benchmark(spark, enumerate(items))
-    assert found_matches(find_contamination(docs, listed, radius=64)) == expected
-
     found = found_matches(find_contamination(docs, listed))
-    assert found.keys() <= expected.keys() and len(found) >= 0.9 * len(expected)
-    assert all(found[pair] == window for pair, window in expected.items() if window[1] == 1)
+    assert found == expected
     assert found_matches(find_contamination(docs, listed, max_index_bytes=700)) == found
 
 
