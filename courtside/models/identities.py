@@ -1,7 +1,7 @@
 """One id per person, across teams, seasons and spellings.
 
 A *tenure* is everything that one group of spellings did for one team. Tenures under the same name
-are taken in order of their first game, and each is compared with the few before it: it continues the
+are taken in order of their first game, and each is compared with all those before it: it continues the
 best match as a transfer, unless its playing style is clearly another's. If a name has ever been at two
 teams at once, it has namesakes, and more is asked: the dates must not overlap, the jerseys must not
 differ, either a jersey or enough plays must vouch for it, and each tenure has at most one sequel.
@@ -35,6 +35,9 @@ _MIN_EFFECT = 0.05
 # With fewer plays than this, a style is like any other and says nothing.
 _MIN_TELLING_EVENTS = 30
 
+# The tenures of a common name are compared in blocks of this many, which go to different tasks.
+_BLOCK_TENURES = 256
+
 
 def _appearances(plays: DataFrame, box_rows: DataFrame, games: DataFrame) -> DataFrame:
     """One row per game, team and name that acts in a log or is listed in a box score."""
@@ -79,17 +82,18 @@ def _style_chi_squared(one: Column, other: Column) -> Column:
     )
 
 
-def _with_earlier(tenures: DataFrame, look_back: int) -> DataFrame:
-    """Each ``tenure`` beside each of the last few ``earlier`` ones of its name, and of its name and jersey."""
-    by = ["name", "jersey"]
-    listed = tenures.withColumn("jersey", F.explode(F.array_distinct(F.array_compact(F.array(F.lit(""), "jersey_no")))))
-    ranked = scan(in_parts(listed, by, _BY_FIRST_GAME), by, _BY_FIRST_GAME, rank=running_count())
-    ranked = materialize(ranked.select(*by, "rank", F.struct(*tenures.columns).alias("tenure")))
-    looking = ranked.withColumn("rank", F.explode(F.sequence(F.col("rank") - look_back, F.col("rank") - 1)))
-    return looking.join(ranked.withColumnRenamed("tenure", "earlier"), [*by, "rank"]).select("tenure", "earlier")
+def _with_earlier(tenures: DataFrame) -> DataFrame:
+    """Each ``tenure`` beside every ``earlier`` one of its name."""
+    ranked = scan(in_parts(tenures, ["name"], _BY_FIRST_GAME), ["name"], _BY_FIRST_GAME, rank=running_count())
+    block = F.floor(F.col("rank") / _BLOCK_TENURES).alias("block")
+    ranked = materialize(ranked.select("name", block, "rank", F.struct(*tenures.columns).alias("tenure")))
+    looking = ranked.withColumn("block", F.explode(F.sequence(F.lit(0), "block")))
+    earlier = ranked.toDF("name", "block", "earlier_rank", "earlier").hint("merge")
+    pairs = looking.join(earlier, ["name", "block"])
+    return pairs.where(F.col("earlier_rank") < F.col("rank")).select("tenure", "earlier")
 
 
-def _transfers(tenures: DataFrame, look_back: int) -> DataFrame:
+def _transfers(tenures: DataFrame) -> DataFrame:
     """Links from a ``tenure`` to the ``earlier`` one that it continues, both known by their first game."""
     tenure, earlier = F.col("tenure"), F.col("earlier")
     same_jersey, chi_squared = tenure["jersey_no"] == earlier["jersey_no"], F.col("chi_squared")
@@ -99,7 +103,7 @@ def _transfers(tenures: DataFrame, look_back: int) -> DataFrame:
     idle_days = F.datediff(tenure["first_date"], earlier["last_date"])
     doubt = F.struct(F.floor(F.greatest(idle_days, F.lit(0)) / 365), ~same_jersey.eqNullSafe(True), chi_squared)
     candidates = (
-        _with_earlier(tenures.where(F.col("first_date").isNotNull()), look_back)
+        _with_earlier(tenures.where(F.col("first_date").isNotNull()))
         .withColumn("chi_squared", evaluated_once(_style_chi_squared(tenure, earlier)))
         .where(is_alike & (~tenure["has_namesakes"] | ((idle_days > 0) & is_vouched_for)))
         .select(
@@ -115,11 +119,11 @@ def _transfers(tenures: DataFrame, look_back: int) -> DataFrame:
     return surest(surest(candidates, "tenure"), "earlier", F.when(~F.col("has_namesakes"), tenure))
 
 
-def player_identities(plays: DataFrame, box_rows: DataFrame, games: DataFrame, look_back: int = 16) -> DataFrame:
+def player_identities(plays: DataFrame, box_rows: DataFrame, games: DataFrame) -> DataFrame:
     """The person behind every ``team`` and ``player``, with the dates and jersey of that tenure.
 
     ``link`` is ``first_team`` or ``transfer``. ``person_id`` is a digest of the person's first tenure.
-    Where more than ``look_back`` namesakes come between two tenures, only a jersey can connect them.
+    Any number of namesakes may come between two tenures; a name takes time in the square of its tenures.
     """
     appearances = materialize(_appearances(plays, box_rows, games))
     spellings = group_spellings(appearances).select("player", *_TENURE, folded_name("canonical_name").alias("name"))
@@ -131,7 +135,7 @@ def player_identities(plays: DataFrame, box_rows: DataFrame, games: DataFrame, l
         .join(_names_with_namesakes(named), "name", "left")
         .fillna(False, ["has_namesakes"])
     )
-    origins = connected_components(_transfers(tenures, look_back), [], "tenure", "earlier")
+    origins = connected_components(_transfers(tenures), [], "tenure", "earlier")
     traced = tenures.withColumn("node", F.struct(*_BY_FIRST_GAME)).join(origins, "node", "left")
     origin = F.coalesce("root", "node").dropFields("first_date")
     return spellings.join(traced, _TENURE).select(

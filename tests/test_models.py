@@ -250,6 +250,19 @@ def test_transfers_are_told_from_namesakes(spark):
     assert values(career, "teams", "games", "steals") == [(2, 4, 80)]
 
 
+def test_a_transfer_without_a_jersey_is_found_past_hundreds_of_namesakes(spark):
+    namesakes = [(f"T{number}", "blocks", "2020.11.01") for number in range(300)]
+    spells = [("From", "steals", "2019.11.01"), *namesakes, ("To", "steals", "2021.11.01")]
+    plays, games = [], []
+    for number, (team, what, day) in enumerate(spells):
+        plays += log(f"1Q 05:00 {team} Common {what};" * 30, f"S1N{number}")
+        games.append((f"S1N{number}", team, "Z", day))
+    tables = table(spark, "plays", plays), table(spark, "box_rows", []), table(spark, "games", games)
+    person_of = dict(values(identities.player_identities(*tables), "team", "person_id"))
+    assert person_of["From"] == person_of["To"]
+    assert len(set(person_of.values())) == len(namesakes) + 1
+
+
 def test_people_are_recovered_in_a_league_of_namesakes(spark):
     """Three people share each name and change teams in different years, and half of them have no known jersey."""
     random, actions = Random(9), [flags[0] for flags in styles.STYLE_FLAGS.values()]
