@@ -123,7 +123,7 @@ class _ItemIndex:
         return hashes.view(np.int64) & (len(self.is_known) - 1)
 
     def _windows(self, docs: Shingles) -> Iterator[_Windows]:
-        """The windows with enough known weight.
+        """The windows with enough known weight. A text shorter than an item is one window.
 
         Sizes within a factor of two share one coarse test of all starts.
         """
@@ -136,6 +136,12 @@ class _ItemIndex:
             if (kept := (known[ends] - known[starts]) / weights >= self.min_similarity).any():
                 yield _Windows(size, texts[kept], starts[kept], ends[kept], weights[kept])
 
+        text_sizes = text_ends - docs.word_bounds[:-1]
+        for size in self.items_of_size:
+            short = np.flatnonzero((text_sizes > 0) & (text_sizes < size))
+            for offset in range(0, len(short), _STRETCH):
+                texts = short[offset : offset + _STRETCH]
+                yield from well_known(size, texts, docs.word_bounds[texts], text_ends[texts])
         for _, band in itertools.groupby(self.items_of_size, int.bit_length):
             sizes = list(band)
             least_total = total[sizes[0] :] - total[: -sizes[0]]
@@ -207,12 +213,12 @@ def find_contamination(
 
     A match holds ``item_id``, the window's ``start`` (in words, from 0), ``n_words`` and ``similarity``; of
     equally good windows the first counts. Case and punctuation are ignored. An item matches, verbatim
-    or edited, whenever a window reaches ``min_similarity``.
+    or edited, whenever a window reaches ``min_similarity``. A text shorter than the item is compared whole.
 
-    A null or short text has no matches. Items without text or with fewer words than a shingle match
-    nothing, repeated items count once, and a null ``item_id`` is reported as null. Documents are not
-    shuffled. Tasks get an index of about ``max_index_bytes`` of items at most; a larger benchmark
-    takes one pass over the documents for each such shard, with the same result.
+    Texts and items that are null or have fewer words than a shingle match nothing, repeated items
+    count once, and a null ``item_id`` is reported as null. Documents are not shuffled. Tasks get an
+    index of about ``max_index_bytes`` of items at most; a larger benchmark takes one pass over the
+    documents for each such shard, with the same result.
     """
     if shingle_words < 1 or not 0 < min_similarity <= 1:
         raise ValueError("shingles need at least one word, and min_similarity must be above 0 and at most 1")

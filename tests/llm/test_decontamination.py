@@ -23,8 +23,8 @@ def best_window(text, item):
 
     words, item_words = (re.findall(r"[^\W_]+", value.lower()) for value in (text, item))
     wanted = bag(item_words)
-    bags = [bag(words[start : start + len(item_words)]) for start in range(len(words) - len(item_words) + 1)]
-    scores = [(window & wanted).total() / (window | wanted).total() for window in bags] or [0]
+    bags = [bag(words[start : start + len(item_words)]) for start in range(max(len(words) - len(item_words), 0) + 1)]
+    scores = [(window & wanted).total() / (window | wanted).total() for window in bags]
     return scores.index(max(scores)), max(scores)
 
 
@@ -80,6 +80,15 @@ def test_matches_against_brute_force(spark):
     assert found_matches(find_contamination(docs, listed, max_index_bytes=700)) == found
 
 
+def test_a_text_shorter_than_an_item_is_compared_whole(spark):
+    item = prose(random.Random(4), 38)
+    words = item.split()
+    texts = [" ".join(part) for part in (words[:-1], words[1:], words[4:-4], words[:19], words[19:], words[:2])]
+    result = find_contamination(documents(spark, texts), benchmark(spark, [(7, item)]))
+    assert found_matches(result) == {(doc_id, 7): best_window(texts[doc_id], item) for doc_id in range(3)}
+    assert by_id(result)[0]["matches"][0]["n_words"] == 37
+
+
 def test_odd_texts_and_items(spark):
     rng = random.Random(2)
     item = "Quelle est la capitale de l'Érythrée, et où se trouve-t-elle?"
