@@ -2,20 +2,25 @@
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.text import evaluated_once
 from courtside.llm import mixing
 from courtside.llm.decontamination import find_contamination
 from courtside.llm.embeddings import near_duplicate_vectors
+from courtside.llm.filter_audit import audit_filters, mark_copies
 from courtside.llm.jaccard import jaccard_groups
 from courtside.llm.language import identify_language, train_language_model
 from courtside.llm.lines import remove_repeated_lines
+from courtside.llm.main_text import extract_main_text, labelled_blocks, train_block_tree
+from courtside.llm.page_layouts import labelled_layouts
 from courtside.llm.pseudonyms import pseudonymize
 from courtside.llm.substrings import remove_repeats
 from courtside.llm.tables import read_corpus_table
-from courtside.llm.words import SPACE
-from courtside.storage import materialize
+from courtside.llm.whitening import fit_whitening, identity_error, is_finite, whiten
+from courtside.llm.words import SPACE, WORD
+from courtside.storage import materialize, stored
 
 PSEUDONYM_KEY = "spark.courtside.pseudonyms.secret"
 
@@ -87,3 +92,74 @@ def standard_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes."""
     return mixing.mix_report(*standard_mix(_documents(spark, data_dir)))
+
+
+def _squared_deviation(point: Column, n_points: int, sums: list[int | None]) -> Column:
+    """The exact sum of ``(n_points * entry - sum) ** 2`` over all dimensions; null if it does not fit a long."""
+    scaled = F.transform(point, lambda entry: F.try_multiply(entry, F.lit(n_points)))
+    offsets = F.zip_with(scaled, F.lit(sums).cast("array<long>"), F.try_subtract)
+    return F.aggregate(offsets, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding's first four whitened coordinates, fitted on the distinct points of a grid of 1/256.
+
+    ``deviation`` is the point's squared distance from the mean, times ``n`` squared.
+    """
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    on_grid = F.transform("embedding", lambda entry: F.floor(256 * entry.cast("double")))
+    points = finite.select("vec_id", on_grid.alias("embedding"))
+    with stored(points.select("embedding").distinct()) as distinct:
+        model = fit_whitening(distinct, n_components=4)
+        error = identity_error(whiten(distinct, model))
+        entries = distinct.where(F.size("embedding") == len(model.mean)).select(F.posexplode("embedding"))
+        sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    deviation = evaluated_once(_squared_deviation(F.col("embedding"), model.n_rows, sums))
+    rows = whiten(points, model).withColumn("deviation", deviation)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n_rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, chosen by a tree that has learned from the built-in labelled layouts."""
+    tree = train_block_tree(labelled_blocks(labelled_layouts(spark)))
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), tree)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return pages.select("page_id", "url", "text", n_chars, "n_blocks", "n_blocks_kept")
+
+
+def filter_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove in each of their orders, and how many good and toxic documents go.
+
+    They reject texts that are short (A), repetitive (B), full of capitals (C), hold markup signs (D) or are copies (E).
+    """
+    text, words = F.col("text"), F.col("words")
+    texts = _documents(spark, data_dir).select("doc_id", "source", "text").fillna("")
+    texts = texts.withColumn("words", evaluated_once(F.regexp_extract_all(text, F.lit(WORD), 0)))
+    verdicts = texts.select(
+        "doc_id",
+        "source",
+        (F.size(words) < 200).alias("A"),
+        (2 * F.size(F.array_distinct(words)).cast("long") < F.size(words)).alias("B"),
+        (50 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text)).alias("C"),
+        text.rlike("[#$%&*|]").alias("D"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(*[F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")])
+    judged = mark_copies(materialize(verdicts), "digest").withColumnRenamed("is_copy", "E")
+    audit = audit_filters(
+        judged.join(labels.hint("merge"), "doc_id", "left"),
+        failures={name: F.col(name) for name in "ABCDE"},
+        part=F.col("source"),
+        losses={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )
+    counts = "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    return audit.select("part", F.array_join("filter_order", "").alias("filter_order"), "step", *counts)

@@ -4,5 +4,5 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``benchmark``, ``embeddings`` or ``conversations``, with whatever further columns it has."""
+    """A table such as ``documents``, ``benchmark`` or ``pages``, with whatever further columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline, on the sample corpus with odd rows added."""
 
+import html
 import re
 from concurrent.futures import ThreadPoolExecutor
 from zlib import crc32
@@ -14,14 +15,17 @@ from courtside.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, words_of
 from tests.sql_check import assert_same_table, run_sql
 
-DEFINED = ["repeated_passage_report", "trigram_groups"]
+DEFINED = ["repeated_passage_report", "trigram_groups", "filter_order_report"]
+UNDEFINED = ["document_languages", "pseudonymized_documents", "contamination_report", "page_main_texts"]
 FIRST_ADDED_ID = 10**6
 
 
 @pytest.fixture(scope="module")
 def folder(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    docs, items = (pq.read_table(f"{data_root}/sf0.001/{name}.parquet") for name in ("documents", "benchmark"))
+    for name in ("benchmark", "labels", "pages", "embeddings"):
+        pq.write_table(pq.read_table(f"{data_root}/sf0.001/{name}.parquet"), folder / f"{name}.parquet")
+    docs = pq.read_table(f"{data_root}/sf0.001/documents.parquet")
     # A copy whose lines are broken differently gets past line dedup, and is left to the Jaccard join.
     rewrapped = " ".join(max(docs["text"].to_pylist()[:20], key=lambda text: text.count("\n")).split())
     added = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate([rewrapped, *ODD_TEXTS], FIRST_ADDED_ID)]
@@ -29,7 +33,6 @@ def folder(data_root, tmp_path_factory):
     for clashing in ("row", "score", "matches"):
         docs = docs.append_column(clashing, docs["source"])
     pq.write_table(docs, folder / "documents.parquet")
-    pq.write_table(items, folder / "benchmark.parquet")
     return str(folder)
 
 
@@ -64,15 +67,14 @@ def results(spark, folder):
             return stage_outputs(session, folder, docs.where("doc_id < 0"))
         return getattr(queries, name)(session, folder).toArrow()
 
-    undefined = ["document_languages", "pseudonymized_documents", "contamination_report"]
-    names = ["pipeline", "empty pipeline", *DEFINED, *undefined]
+    names = ["pipeline", "empty pipeline", *DEFINED, *UNDEFINED]
     with ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(results, folder, name):
-    assert_same_table(results[name].result(), run_sql(queries.definition(name), folder, ["documents"]))
+    assert_same_table(results[name].result(), run_sql(queries.definition(name), folder, ["documents", "labels"]))
 
 
 def test_held_out_documents_get_their_language(results, given):
@@ -95,6 +97,14 @@ def test_exactly_the_documents_with_an_item_are_reported(results, given, folder)
     assert found and found == contaminated(given.values(), folder)
 
 
+def test_every_page_gives_its_article(results, folder):
+    found = {row["page_id"]: (row["text"], row["n_chars"]) for row in results["page_main_texts"].result().to_pylist()}
+    for page in pq.read_table(f"{folder}/pages.parquet").to_pylist():
+        markup = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        article = " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+        assert found[page["page_id"]] == (article, len(article))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(results, given, folder):
     *filtered, pieces = results["pipeline"].result()
     assert all(list(docs[0]) == list(given[0]) for docs in filtered)
