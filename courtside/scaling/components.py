@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.scaling.salting import SALTS, join_salted, salted, salts_in_use
-from courtside.scaling.sizes import is_few
 from courtside.storage import materialize
 
+_LINKS_PER_TASK = 1_000_000
 
-def _are_stars(links: DataFrame, scope: list[str]) -> bool:
+
+def _are_stars(links: DataFrame, scope: list[str], n_tasks: int) -> bool:
     """Whether every node has at most one root, and no root has a root of its own."""
     ends = links.select(*scope, F.posexplode(F.array("node", "root")).alias("end", "node"))
     uses = ends.groupBy(*scope, "node").agg(F.count("*").alias("links"), F.min("end").alias("lowest_end"))
-    return uses.where((F.col("lowest_end") == 0) & (F.col("links") > 1)).isEmpty()
+    return uses.where((F.col("lowest_end") == 0) & (F.col("links") > 1)).coalesce(n_tasks).count() == 0
 
 
-def _pull_towards_roots(links: DataFrame, scope: list[str], join_hint: str) -> DataFrame:
+def _pull_towards_roots(links: DataFrame, scope: list[str], n_tasks: int) -> DataFrame:
     """Point each node past its smaller neighbours, then point all of those at the smallest.
 
     One node may be an end of most links, so both joins are salted.
@@ -26,26 +27,26 @@ def _pull_towards_roots(links: DataFrame, scope: list[str], join_hint: str) -> D
     ends = links.select(*scope, F.col("node").alias("root"), F.col("root").alias("least"))
     ends = ends.unionByName(links.drop("node"), allowMissingColumns=True)
     beyond = ends.groupBy(*scope, "root").agg(F.min("least").alias("least"), salts_in_use())
-    shortened = join_salted(links, beyond.dropna(subset=["least", SALTS]), [*scope, "root"], "left", join_hint)
+    beyond = beyond.dropna(subset=["least", SALTS]).coalesce(n_tasks)
+    shortened = join_salted(links, beyond, [*scope, "root"], "left", "merge").coalesce(n_tasks)
     shortened = salted(shortened.select(*scope, "node", F.coalesce("least", "root").alias("root")), ["root"])
-    least = shortened.groupBy(*scope, "node").agg(F.min("root").alias("least"), salts_in_use())
-    gathered = join_salted(shortened, least, [*scope, "node"], hint=join_hint).select(
-        *scope, F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root")
-    )
-    return gathered.where(F.col("node") != F.col("root")).distinct()
+    least = shortened.groupBy(*scope, "node").agg(F.min("root").alias("least"), salts_in_use()).coalesce(n_tasks)
+    gathered = join_salted(shortened, least, [*scope, "node"], hint="merge").coalesce(n_tasks)
+    gathered = gathered.select(*scope, F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
+    return gathered.where(F.col("node") != F.col("root")).distinct().coalesce(n_tasks)
 
 
 def connected_components(links: DataFrame, scope: Sequence[str], one: str, other: str) -> DataFrame:
     """For each linked ``node``, the least node of its component as ``root``. Roots get no row.
 
-    Nodes are told apart within their ``scope`` columns only. A pass has many shuffles, each with a task for
-    every partition however few the rows, so links that are counted as few enough to broadcast go without any.
+    Nodes are told apart within their ``scope`` columns only. Every pass takes the same salted shuffle joins,
+    in a task per million links and at least one per core.
     """
     scope = list(scope)
     downwards = links.select(*scope, F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     stars = materialize(downwards.where(F.col("node") != F.col("root")).distinct())
     while True:
-        current, join_hint = (stars.coalesce(1), "broadcast") if is_few(stars) else (stars, "merge")
-        if _are_stars(current, scope):
+        n_tasks = max(stars.count() // _LINKS_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
+        if _are_stars(stars, scope, n_tasks):
             return stars
-        stars = materialize(_pull_towards_roots(current, scope, join_hint))
+        stars = materialize(_pull_towards_roots(stars, scope, n_tasks))
