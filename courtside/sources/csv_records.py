@@ -1,8 +1,8 @@
 """CSV files as numbered records of any width.
 
 Spark's CSV reader needs one width for all files, gives a file with line breaks in its cells to a single
-task, and alters those breaks. So files are read as lines: a record starts wherever the quotes before
-it are balanced. That is a running sum, for which a large file may stay in its splits.
+task, and alters those breaks. So files are read as lines, and running values carry from line to line
+whether a quoted cell is open. For those, a large file may stay in its splits.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,44 +10,78 @@ from pyspark.sql import functions as F
 
 from courtside.functions.measures import one_if
 from courtside.functions.text import evaluated_once, matches
-from courtside.scaling.running import PART, running_sum, scan
-from courtside.storage import listing_in_bulk, materialize, stored
+from courtside.scaling.running import PART, previous, running_sum, scan
+from courtside.storage import Keep, listing_in_bulk, literal_path, materialize, scratch
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"\n][^,\n]*+|'
+# A quote opens a cell only as its first character. What follows the closing quote is plain text.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+|'
 
 
-def _fields(record: Column) -> Column:
-    """A record's unquoted fields; null if its quotes are out of place."""
+def _ends_open(text: Column) -> Column:
+    """Whether a text that starts with a cell ends inside a quoted one."""
+    return matches(text, rf'(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}')
+
 
+def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inside).otherwise(field)
+        inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), plain).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
-    closed = F.concat(record, F.lit(","))
-    is_sound, fields = matches(closed, f"(?:(?:{_FIELD}),)*+"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(is_sound, F.transform(fields, unquoted))
+
+def _with_continuations(lines: DataFrame, keep: Keep) -> DataFrame:
+    """To the lines that hold a quote, add ``continues``: whether their line break lies inside a quoted cell.
+
+    A line either ends in one state however it began, or keeps the state, or flips it. So the state is that
+    of the last line of the first kind, flipped as often as since. A cell spans lines only if its closing
+    quote ends it; otherwise the opening quote was a slip, and must not swallow the records that follow.
+    """
+    line, in_order = F.col("line"), (["file"], ["position"])
+    lines = lines.withColumns({"if_closed": _ends_open(line), "if_open": _ends_open(F.concat(F.lit('"'), line))})
+    if lines.where("if_closed").isEmpty():
+        return lines.drop("if_closed", "if_open").withColumn("continues", F.lit(False))
+    if_closed, if_open, is_flipped = F.col("if_closed"), F.col("if_open"), F.col("flips") % 2 == 1
+    lines = keep(scan(lines, *in_order, flips=running_sum(one_if(if_closed & ~if_open))))
+    unflipped = F.when(if_closed == if_open, if_closed != is_flipped)
+    lines = keep(scan(lines, *in_order, earlier=previous(unflipped)))
+    ends_open = F.coalesce(unflipped, "earlier", F.lit(False)) != is_flipped
+    closes_well = F.when(line.rlike(rf'\A{_QUOTED_TEXT}"'), line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)'))
+    lines = scan(lines, *in_order, backwards=True, closed_later=previous(closes_well))
+    continues = ends_open & F.col("closed_later").eqNullSafe(True)
+    return keep(lines.select("file", PART, "position", "line", continues.alias("continues")))
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``file``, ``line_no`` from 0 and ``fields`` of every record in a folder of UTF-8 files and its subfolders.
+def read_records(spark: SparkSession, *folders: str) -> DataFrame:
+    """``file``, ``line_no`` from 0 and ``fields`` of every record in folders of UTF-8 files and their subfolders.
 
     Records may end in LF or CR LF, and cells keep either exactly. Blank lines between records are skipped.
+    A quote within a cell, as in ``6ft 7"``, is text. A record with a quoted cell that is never closed ends
+    with its line, and has its text in ``unclosed``, which is otherwise null.
     """
     with listing_in_bulk(spark):
-        files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        files = spark.read.text(list(map(literal_path, folders)), lineSep="\n", recursiveFileLookup=True)
     lines = files.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias(PART),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    is_inside, is_blank = (F.col("quotes") - quotes) % 2 == 1, F.col("line").isin("", "\r")
-    with stored(lines) as lines:
-        lines = scan(lines, ["file"], ["position"], quotes=running_sum(quotes))
-        lines = materialize(lines.where(is_inside | ~is_blank).withColumn("opens", one_if(~is_inside)))
-    numbered = scan(lines, ["file"], ["position"], record_no=running_sum("opens"))
+    has_quote, is_inside = F.col("line").contains('"'), F.col("inside").eqNullSafe(True)
+    with scratch(spark) as keep:
+        lines = keep(lines)
+        marked = _with_continuations(lines.where(has_quote), keep)
+        lines = marked.unionByName(lines.where(~has_quote), allowMissingColumns=True)
+        lines = scan(lines, ["file"], ["position"], inside=previous("continues"))
+        lines = materialize(lines.where(is_inside | ~F.col("line").isin("", "\r")))
+    numbered = scan(lines, ["file"], ["position"], record_no=running_sum(one_if(~is_inside)))
     text = F.array_join(F.sort_array(F.collect_list(F.struct(PART, "position", "line")))["line"], "\n").alias("text")
     records = numbered.groupBy("file", (F.col("record_no") - 1).alias("line_no")).agg(text)
+    record = F.col("record")
     records = records.withColumn("record", evaluated_once(F.regexp_replace("text", r"\r\z", "")))
-    return records.select("file", "line_no", evaluated_once(_fields(F.col("record"))).alias("fields"))
+    records = records.withColumn("unclosed", F.when(record.contains('"') & _ends_open(record), record))
+    closed = F.coalesce(F.concat("unclosed", F.lit('"')), record)
+    return records.select("file", "line_no", evaluated_once(_fields(closed)).alias("fields"), "unclosed")

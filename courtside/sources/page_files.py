@@ -5,7 +5,12 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.storage import listing_in_bulk, literal_path
+from courtside.storage import literal_path
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+# A file stream ignores files a week older than its newest, but an old crawl may be copied in at any time.
+_ANY_AGE = "100000d"
 
 
 def page_file_name(page_id: int, game_key: str, tab: str, period: str | None) -> str:
@@ -14,14 +19,14 @@ def page_file_name(page_id: int, game_key: str, tab: str, period: str | None) ->
     return ",".join(quote(key, safe="") for key in keys) + ".html"
 
 
-def read_page_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """The pages in files, or in folders and their subfolders, in the form of ``game_pages`` with their ``path``.
+def stream_page_files(spark: SparkSession, folder: str, max_batch_files: int = 100_000) -> DataFrame:
+    """The pages in a folder and its subfolders, as a stream in the form of ``game_pages`` that opens each file once.
 
     Files are read as bytes, so line breaks and byte-order marks stay. A file's time is ``fetched_at``.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*[0-9],*,*.html")
-    with listing_in_bulk(spark):
-        files = reader.load(list(map(literal_path, paths)))
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", max_batch_files)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*[0-9],*,*.html", maxFileAge=_ANY_AGE)
+    files = reader.load(literal_path(folder))
     keys = F.split(F.regexp_extract("path", r"([^/]*)\.html\z", 1), ",")
     page_id, game_key, tab, period = (F.url_decode(F.get(keys, position)) for position in range(4))
     return files.select(
@@ -31,5 +36,4 @@ def read_page_files(spark: SparkSession, *paths: str) -> DataFrame:
         period.alias("period"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("html"),
-        "path",
     )

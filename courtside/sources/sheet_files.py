@@ -15,13 +15,14 @@ _COLUMNS = ["game_key", "seq", *LOG_HEADERS]
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of every file. A wrong header fails the read; a record that doesn't fit is in ``MALFORMED``.
 
-    Cells are kept exactly, and an empty one is null.
+    That is one with too few or too many cells, without a ``seq``, or with an unclosed quote. Cells are kept
+    exactly, and an empty one is null.
     """
     records, is_header = materialize(read_records(spark, folder)), F.col("line_no") == 0
     if wrong := records.where(is_header & ~F.transform("fields", F.lower).eqNullSafe(F.lit(_COLUMNS))).first():
         raise ValueError(f"the header does not conform to {_COLUMNS} in {wrong['file']}")
     cells = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(_COLUMNS)}
     cells["seq"] = cells["seq"].try_cast("long")
-    fits = (F.array_size("fields") == len(_COLUMNS)) & cells["seq"].isNotNull()
-    cells[MALFORMED] = F.when(~fits.eqNullSafe(True), F.concat_ws(",", "fields"))
+    fits = (F.array_size("fields") == len(_COLUMNS)) & cells["seq"].isNotNull() & F.col("unclosed").isNull()
+    cells[MALFORMED] = F.when(~fits.eqNullSafe(True), F.coalesce("unclosed", F.concat_ws(",", "fields")))
     return records.where(~is_header).select([cell.alias(name) for name, cell in cells.items()])

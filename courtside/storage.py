@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from courtside.session import default_settings
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 # The characters that Spark escapes in the name of a partition's folder, and its name for null or empty text.
@@ -44,12 +46,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.listStatus(location))
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a glob pattern."""
-    file_system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
-
-
 def literal_path(path: str) -> str:
     """A glob pattern that matches only this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -125,7 +121,7 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Keep]:
     """A ``materialize`` whose tables last until the block ends."""
     with temporary_folder(spark) as folder:
         yield lambda rows: materialize(rows, folder)

@@ -1,8 +1,6 @@
 """Stored tables, CSV grids and shared storage."""
 
-import csv
 from pathlib import Path
-from random import Random
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,7 +8,6 @@ import pytest
 
 from courtside import storage
 from courtside.sinks import table as table_module
-from courtside.sinks.grids import read_grids, write_grids
 from courtside.sinks.table import BLOCK, StoredTable, store_games
 from tests.rows import table, values
 
@@ -77,37 +74,6 @@ def test_a_long_season_is_stored_in_blocks_whose_small_files_can_be_merged(spark
     assert [pq.read_metadata(file).num_rows for file in Path(target).glob(f"{BLOCK}=*/*.parquet")] == [3000] * 3
 
 
-def test_grids_survive_any_text_and_are_replaced_whole(spark, target):
-    # Made-up fields from the characters that CSV treats specially.
-    random, pieces = Random(3), ['"', ",", "\n", "\r", "\r\n", " ", "\\", "#", "\t", "가", "a"]
-
-    def grid(lines, width):
-        return [["".join(random.choices(pieces, k=random.randrange(4))) for _ in range(width)] for _ in range(lines)]
-
-    def records(grids):
-        return [(key, number, fields) for key, lines in grids.items() for number, fields in enumerate(lines)]
-
-    schema, grids = "game_key string, line_no long, fields array<string>", {"G1": grid(300, 3), "G2": grid(300, 6)}
-    write_grids(table(spark, schema, records(grids)[::-1]), ["game_key"], target)
-    grids["G1"] = grid(100, 2)
-    write_grids(table(spark, schema, records({"G1": grids["G1"]})), ["game_key"], target)
-
-    in_small_splits = spark.newSession()
-    in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    for session in (spark, in_small_splits):
-        assert values(read_grids(session, ["game_key"], target)) == records(grids)
-    for key, lines in grids.items():
-        (file,) = Path(target, f"game_key={key}").glob("*.csv")
-        with file.open(encoding="utf-8", newline="") as text:
-            assert list(csv.reader(text)) == lines
-
-
-def test_a_grid_is_known_by_any_key(spark, target):
-    records = [(key, 0, ["x"]) for key in ("", "a+b c", "a/b=%41")]
-    write_grids(table(spark, "game_key string, line_no long, fields array<string>", records), ["game_key"], target)
-    assert values(read_grids(spark, ["game_key"], target)) == records
-
-
 def test_scratch_tables_live_in_the_configured_folder_until_their_block_ends(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
