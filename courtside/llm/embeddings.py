@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import Keep, with_decisions, workspace
+from courtside.llm.frames import with_decisions, workspace
 from courtside.llm.small_world import BATCH, SmallWorld
 from courtside.llm.words import bounds_of, mix
 from courtside.scaling.components import connected_components
 from courtside.scaling.salting import SALTS, join_salted, salted, salts_in_use
-from courtside.storage import materialize
+from courtside.storage import Keep, materialize
 
 # The graphs work in single precision, so a hit may fall this far short before it is verified.
 _SLACK = 1e-4

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.session import default_settings
-from courtside.storage import scratch
-
-Keep = Callable[[DataFrame], DataFrame]
+from courtside.storage import Keep, scratch
 
 # Once a step is stored, nothing reads its shuffle files again, so their disk is freed at once.
 _STEP_SETTINGS = {

@@ -25,12 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import Keep, identified_texts, workspace
+from courtside.llm.frames import identified_texts, workspace
 from courtside.llm.linking import link_buckets, pairs_across_groups
 from courtside.llm.words import Words, bounds_of, gram_hashes, hash_lists, slices
 from courtside.scaling.salting import join_salted, salted, salts_in_use, shared_groups
 from courtside.scaling.sizes import broadcast_if_few
-from courtside.storage import materialize
+from courtside.storage import Keep, materialize
 
 # Overlaps are counted in 2 ** _FRAGMENT_BITS fragments of equal width.
 _FRAGMENT_BITS = 4

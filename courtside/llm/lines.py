@@ -1,196 +1,215 @@
 """Fuzzy line deduplication in DataFrame functions alone.
 
 A line is normalised to its lower-case words, which are runs of letters and digits. Equal lines are
-merged. Two distinct ones link if their edit similarity over words is high enough, and each connected
-group keeps its first occurrence. Two lossless bounds choose the pairs to verify:
+merged. Distinct ones meet on the blocks of their SimHash, link if their edit similarity over words is
+high enough, and each connected group keeps its first occurrence.
 
-1. An edit spoils at most two pairs of neighbouring words. With such pairs in one order, rarest first,
-   linked lines meet on one of their first few (Xiao et al., 2008).
-2. Each word flips one bit of its line's parity, so an edit changes at most two bits.
+Long words weigh most, which needs no counting. That crowds a block's bucket in two cases. A crowd of
+near copies is joined through its leader. Lines that only share a template or passage are
+fingerprinted again, with the words that are rarest among them weighing most, and so part ways.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.text import evaluated_once
-from courtside.llm.frames import Keep, identified_texts, let, with_decisions, workspace
-from courtside.llm.linking import Screen, link_buckets
-from courtside.scaling.salting import SALTS, join_salted, look_up, salted, salts_in_use
-from courtside.scaling.sizes import broadcast_if_few
-from courtside.storage import materialize, scratch
+from courtside.llm.frames import identified_texts, let, with_decisions, workspace
+from courtside.llm.line_fingerprints import in_blocks, plain_simhashes, spare_voters, votes, within_radius
+from courtside.llm.linking import link_buckets, merged, pairs_with_leaders, unsettled_members
+from courtside.scaling.components import connected_components
+from courtside.scaling.salting import join_salted, look_up, salted, salts_in_use, shared_groups
+from courtside.scaling.sizes import broadcast_if_few, is_few
+from courtside.settings import MAX_GROUP_ROWS
+from courtside.storage import Keep, materialize, scratch
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# The ASCII range comes first because it is quicker to test.
+_WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 
-# A word's code is one of a million, as many as there are code points to spell it with.
-_CODE_BITS = 20
-_CODE_MASK = (1 << _CODE_BITS) - 1
+# Words of this many bytes or more weigh alike, so that the voters are a fair sample of a line.
+_LONG_WORD_BYTES = 6
 
-# Words are counted in a table of fixed size. The counts only order the search, and change no result.
-_COUNT_SLOTS = 1 << 18
+# In a bucket of at most this many lines, each is compared with each.
+_FEW_LINES = 8
 
-# All buckets are searched, one part after another, so that only a part's shuffle is on disk at a time.
-_N_PARTS = 3
 
+@dataclass(frozen=True)
+class _Likeness:
+    """When two lines link: ``slack`` is the share of the longer one's words that may be edited."""
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+    slack: Fraction
+    n_spare: int
 
+    def n_edits(self, *n_words: Column) -> Column:
+        longest = F.greatest(*n_words, F.lit(0)).cast("long")
+        return F.call_function("div", longest * self.slack.numerator, F.lit(self.slack.denominator)).cast("int")
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+    def may_link(self, one: Column, other: Column) -> Column:
+        n_edits = self.n_edits(one["n_words"], other["n_words"])
+        is_near = within_radius(one["simhash"], other["simhash"], n_edits)
+        return (F.abs(one["n_words"] - other["n_words"]) <= n_edits) & is_near
+
+    def may_link_here_first(self, one: Column, other: Column) -> Column:
+        return ~F.arrays_overlap(one["skipped"], other["skipped"]) & self.may_link(one, other)
 
+    def links(self, one: Column, other: Column) -> Column:
+        """The exact test on two lines' word codes. Two bounds in linear time settle most pairs."""
+        n_edits = self.n_edits(F.size(one), F.size(other))
+        n_mismatches = F.size(F.array_remove(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), True))
+        n_own_words = F.greatest(F.size(F.array_except(one, other)), F.size(F.array_except(other, one)))
+        distance = F.call_function("levenshtein", _spelling(one, one), _spelling(other, one), n_edits)
+        return F.when(n_mismatches <= n_edits, True).when(n_own_words > n_edits, False).otherwise(distance >= 0)
 
-def _coded_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0, exact ``digest``, ``n_words`` and word ``codes`` of each line that has a word."""
-    lines = identified_texts(docs).select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-    lines = lines.select("doc_id", "line_no", evaluated_once(_words(F.col("line"))).alias("words"))
-    return lines.where(F.size("words") > 0).select(
-        "doc_id",
-        "line_no",
-        F.xxhash64("words").alias("digest"),
-        F.size("words").alias("n_words"),
-        F.transform("words", lambda word: F.hash(word).bitwiseAND(_CODE_MASK)).alias("codes"),
-    )
 
+def _spelling(codes: Column, known: Column) -> Column:
+    """A code point per word, by its first place among the ``known`` ones, so that edit distance counts words."""
+    points = F.transform(codes, lambda code: F.lpad(F.hex(0x10000 + F.array_position(known, code) % 2**20), 8, "0"))
+    return F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
 
-def _share_of(count: Column, share: Fraction) -> Column:
-    """A share of a count, rounded down exactly."""
-    return F.call_function("div", count.cast("long") * share.numerator, F.lit(share.denominator)).cast("int")
 
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
 
-def _padded_codes() -> Column:
-    return F.concat(F.array(F.lit(0)), "codes", F.array(F.lit(0)))
 
+def _coded(lines: DataFrame) -> DataFrame:
+    """Add the 63-bit ``codes`` of each ``line``'s words, the heavier ones being less, and their digest as ``node``."""
 
-def _commonness(lines: DataFrame) -> bytes:
-    """For each slot, twice the binary logarithm of the number of words that fall into it."""
-    codes = lines.select(F.explode(_padded_codes()).alias("code"))
-    counts = codes.groupBy((F.col("code") % _COUNT_SLOTS).alias("slot")).count().toArrow().to_pydict()
-    levels = bytearray(_COUNT_SLOTS)
-    for slot, count in zip(counts["slot"], counts["count"]):
-        levels[slot] = (count * count).bit_length()
-    return bytes(levels)
+    def code(word: Column) -> Column:
+        lightness = F.greatest(_LONG_WORD_BYTES - F.octet_length(word), F.lit(0)).cast("long")
+        return F.shiftleft(lightness, 60).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 4))
 
+    codes = F.transform(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0), code)
+    return lines.withColumn("codes", evaluated_once(codes)).withColumn("node", F.xxhash64("codes"))
 
-def _parity(half: int) -> Column:
-    def flipped(bits: Column, code: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", (code.bitwiseAND(64) == 64 * half).cast("long"), code))
 
-    return F.aggregate("codes", F.lit(0).cast("long"), flipped)
+def _voting_lines(docs: DataFrame, likeness: _Likeness) -> DataFrame:
+    """``doc_id``, ``line_no`` from 0, ``node``, ``n_words`` and ``votes`` of each line that has a word."""
+    lines = _coded(docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line_no", "line")))
+    cast = votes(F.array_distinct(F.sort_array("codes")), likeness.n_spare)
+    lines = lines.select("doc_id", "line_no", "node", F.size("codes").alias("n_words"), cast.alias("votes"))
+    return lines.where(F.col("n_words") > 0)
 
 
-def _outlines(lines: DataFrame, commonness: bytes, slack: Fraction) -> DataFrame:
-    """Each line's ``rarest`` word pairs, one more than it can lose, and the two halves of its parity.
+def _shared_blocks(lines: DataFrame, likeness: _Likeness, keep: Keep) -> DataFrame:
+    """``bucket``, ``node`` and ``is_crowded`` for every block that several lines have.
 
-    A longer partner allows more edits, but spends them on its extra words. If over half the words may
-    change, linked lines need not share a pair, and single words take their place.
+    A sample shows which buckets are too large for one task. Those are crowded, and need no counting.
     """
+    blocks = in_blocks(lines, likeness.n_spare).select("bucket", "node")
+    stride = max(MAX_GROUP_ROWS.of(lines.sparkSession) // (8 * _FEW_LINES), 1)
+    sampled = blocks.where(F.col("node") % stride == 0).groupBy("bucket").count()
+    hot = broadcast_if_few(keep(sampled.where(F.col("count") > _FEW_LINES).drop("count")))
+    counted = blocks.join(hot, "bucket", "left_anti").withColumn("n", F.count("*").over(Window.partitionBy("bucket")))
+    shared = counted.where(F.col("n") > 1).select("bucket", "node", (F.col("n") > _FEW_LINES).alias("is_crowded"))
+    return shared.union(blocks.join(hot, "bucket", "left_semi").withColumn("is_crowded", F.lit(True)))
+
+
+def _codes_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``codes`` of some stored lines, read again from their documents."""
+    wanted = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
+    texts = docs.join(wanted.hint("broadcast" if is_few(lines) else "merge"), "doc_id")
+    picked = let(_lines(F.col("text")), lambda split: F.transform("line_nos", lambda line_no: F.get(split, line_no)))
+    coded = _coded(texts.select(F.explode(picked).alias("line")).dropna())
+    return coded.select("node", "codes").dropDuplicates(["node"])
+
+
+def _first_pairs(members: DataFrame, likeness: _Likeness) -> DataFrame:
+    """The pairs within small buckets, and those with the leaders of crowded ones: a few per line at most."""
+    few = members.where(~F.col("is_crowded")).groupBy("bucket")
+    few = few.agg(F.sort_array(F.collect_list(F.struct("node", "traits"))).alias("lines"))
+    # Near copies fill many buckets alike.
+    pairs = few.select("lines").distinct().select("lines", F.posexplode("lines").alias("place", "one"))
+    pairs = pairs.select("one", F.explode(F.slice("lines", 1, F.col("place"))).alias("other"))
+    pairs = pairs.where(likeness.may_link(F.col("one.traits"), F.col("other.traits"))).select("other.node", "one.node")
+    return pairs_with_leaders(members.where("is_crowded"), likeness.may_link).union(pairs).distinct()
+
+
+def _pairs_with_insiders(unsettled: DataFrame, likeness: _Likeness) -> DataFrame:
+    """Each line outside its bucket's largest group, with a member of that group drawn anew for every bucket.
+
+    This joins a loose crowd, in which a line is like many others but no line is like all.
+    """
+    rank = F.struct("is_hub", F.xxhash64("bucket", "node")).alias("rank")
+    traits = F.col("traits").withField("is_hub", F.col("is_hub")).alias("traits")
+    members = unsettled.select("bucket", "node", rank, traits)
+    return pairs_with_leaders(members, lambda insider, line: line["is_hub"] & likeness.may_link(insider, line))
 
-    def ranked(code: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(commonness), code % _COUNT_SLOTS + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 2 * _CODE_BITS) + code
-
-    def paired(word: Column, following: Column) -> Column:
-        return word + word.bitwiseAND(_CODE_MASK) * _CODE_MASK + following
-
-    n_words, width, grams = F.col("n_words"), 1, F.col("words")
-    if 2 * slack <= 1:
-        width, grams = 2, F.zip_with(F.slice(grams, 1, n_words + 1), F.slice(grams, 2, n_words + 1), paired)
-    rarest = F.slice(F.array_distinct(F.sort_array(grams)), 1, _share_of(n_words, width * slack) + 1)
-    lines = lines.withColumn("words", evaluated_once(F.transform(_padded_codes(), ranked)))
-    outline = {"rarest": rarest, "low": _parity(0), "high": _parity(1)}
-    lines = lines.withColumns({name: evaluated_once(value) for name, value in outline.items()})
-    return lines.select("node", "n_copies", "n_words", *outline)
-
-
-def _bucket_members(outlines: DataFrame) -> DataFrame:
-    """Lines in the buckets of their rarest word pairs, which the most frequent line leads."""
-    members = outlines.select("*", F.posexplode("rarest").alias("place", "bucket"))
-    traits = F.struct("n_words", "place", "low", "high").alias("traits")
-    return members.select("bucket", "node", (-F.col("n_copies")).alias("rank"), traits)
-
-
-def _may_link(one: Column, other: Column, slack: Fraction) -> Column:
-    """Whether two lines could link, if this bucket is the first that they share."""
-    longer = F.greatest(one["n_words"], other["n_words"])
-    edits, gap = _share_of(longer, slack), F.abs(one["n_words"] - other["n_words"])
-    flips = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in ("low", "high"))
-    spoilt = F.greatest(*[line["place"] + longer - line["n_words"] for line in (one, other)])
-    return (gap <= edits) & (flips + gap <= 2 * edits) & (spoilt <= 2 * edits)
-
-
-def _with_candidate(members: DataFrame, may_link: Screen) -> DataFrame:
-    """The members that pass the screen with another. A semi-join stops at the first, so crowds make no pairs."""
-    fields = {name: members.schema[name].dataType.names for name in ("node", "traits")}
-    flat = members.select("bucket", "rank", "node.*", "traits.*").hint("merge")
-    one, other = ({name: F.col(f"{side}.{name}") for name in flat.columns} for side in ("one", "other"))
-    is_candidate = (
-        (one["bucket"] == other["bucket"])
-        & ~(one["doc_id"].eqNullSafe(other["doc_id"]) & one["line_no"].eqNullSafe(other["line_no"]))
-        & may_link(*[F.struct(*[side[name] for name in fields["traits"]]) for side in (one, other)])
-    )
-    found = flat.alias("one").join(flat.alias("other"), is_candidate, "left_semi")
-    return found.select("bucket", "rank", *[F.struct(*names).alias(name) for name, names in fields.items()])
-
-
-def _hopeful_members(lines: DataFrame, slack: Fraction, may_link: Screen, keep: Keep) -> DataFrame:
-    with scratch(lines.sparkSession) as keep_briefly:
-        members = _bucket_members(keep_briefly(_outlines(lines, _commonness(lines), slack)))
-        parts = [members.where(F.col("bucket") % _N_PARTS == part) for part in range(_N_PARTS)]
-        return reduce(DataFrame.union, [keep(_with_candidate(part, may_link)) for part in parts])
-
-
-def _spellings(lines: DataFrame) -> DataFrame:
-    """A code point per word, so that edit distance between spellings counts words."""
-    code_points = F.transform("codes", lambda code: F.lpad(F.hex(0x10000 + code), 8, "0"))
-    spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    return lines.select("node", spelling.alias("spelling")).groupBy("node").agg(F.max("spelling").alias("spelling"))
-
-
-def _similar(pairs: DataFrame, spellings: DataFrame, slack: Fraction) -> DataFrame:
-    hubs = spellings.toDF("hub", "hub_spelling")
-    both = look_up(pairs.join(spellings, "node"), hubs, ["hub"], ["node"])
-    allowed_edits = _share_of(F.greatest(F.length("spelling"), F.length("hub_spelling")), slack)
-    distance = F.call_function("levenshtein", F.col("spelling"), F.col("hub_spelling"), allowed_edits)
-    return both.where(distance >= 0).select("hub", "node")
-
-
-def _fuzzy_repeats(distinct: DataFrame, slack: Fraction, keep: Keep) -> DataFrame:
-    """The lines that link, directly or not, with an earlier one; ``slack`` is the share of words that may differ."""
-    # A line that could not afford an edit even with one more word links only with its exact copies.
-    lines = distinct.where(_share_of(F.col("n_words") + 1, slack) > 0)
-    may_link = partial(_may_link, slack=slack)
-    members = _hopeful_members(lines, slack, may_link, keep)
-    suspects = lines.join(broadcast_if_few(members.select("node").distinct()), "node", "left_semi")
-    verify = partial(_similar, spellings=keep(_spellings(suspects)), slack=slack)
-    return link_buckets(members, may_link, verify, keep).select("node.*")
 
+def _by_rare_words(codes: DataFrame, outlines: DataFrame, likeness: _Likeness) -> DataFrame:
+    """Some lines as members of new buckets, voted on by the words that are rarest among these lines.
 
-def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    A word that only one of them has can match nothing, so it has no vote and uses up one of its line's edits.
+    Counts within a factor of four weigh alike.
+    """
+    words = codes.select("node", F.array_distinct("codes").alias("codes"))
+    words = words.select("node", F.size("codes").alias("n_distinct"), F.explode("codes").alias("code"))
+    ranked = F.sort_array(F.collect_list(F.struct(F.floor(F.log(4.0, "n_rows")), "code")))["code"]
+    n_unique = F.col("n_distinct") - F.count("*")
+    lines = shared_groups(words, ["code"], ["node"]).groupBy("node", "n_distinct")
+    lines = lines.agg(votes(ranked, likeness.n_spare).alias("votes"), n_unique.alias("n_unique")).join(outlines, "node")
+    lines = lines.withColumn("n_edits", likeness.n_edits(F.col("traits.n_words")) - F.col("n_unique"))
+    traits = F.col("traits").withField("skipped", F.col("skipped"))
+    return in_blocks(lines, likeness.n_spare).select("bucket", "node", traits.alias("traits"))
+
+
+def _fuzzy_repeats(distinct: DataFrame, docs: DataFrame, likeness: _Likeness, keep: Keep) -> DataFrame:
+    """The distinct lines that link, directly or not, with an earlier one."""
+    # A line that could not afford an edit even with one more word links only with its exact copies.
+    lines = distinct.where(likeness.n_edits(F.col("n_words") + 1) > 0)
+    shared = keep(_shared_blocks(lines.withColumn("n_edits", likeness.n_edits(F.col("n_words"))), likeness, keep))
+    suspects = lines.select("node", "first.*", "n_copies", "n_words")
+    suspects = keep(suspects.join(shared.select("node").distinct().hint("merge"), "node", "left_semi"))
+    codes = keep(_codes_of(suspects, docs)).hint("merge")
+    outlines = suspects.join(plain_simhashes(codes), "node", "left").withColumn("rank", -F.col("n_copies"))
+    outlines = keep(outlines.select("node", "rank", F.struct("n_words", "simhash").alias("traits"))).hint("merge")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        both = look_up(pairs, codes.toDF("hub", "hub_codes"), ["hub"], ["node"]).join(codes, "node")
+        return both.where(likeness.links(F.col("hub_codes"), F.col("codes"))).select("hub", "node")
+
+    members = keep(shared.join(outlines, "node"))
+    roots = connected_components(verify(keep(_first_pairs(members, likeness))), [], "hub", "node")
+    unsettled = keep(unsettled_members(members.where("is_crowded"), roots))
+    if not unsettled.isEmpty():
+        roots = merged(roots, keep(verify(keep(_pairs_with_insiders(unsettled, likeness)))))
+        regrouped = keep(_by_rare_words(keep(codes.join(unsettled, "node", "left_semi")), outlines, likeness))
+        roots = link_buckets(regrouped, likeness.may_link_here_first, verify, keep, roots)
+
+    place = F.struct("doc_id", "line_no")
+    groups = suspects.join(roots.hint("merge"), "node", "left").groupBy(F.coalesce("root", "node"))
+    firsts = groups.agg(F.min_by("node", F.struct(place, "node")).alias("node"))
+    return suspects.join(firsts.hint("merge"), "node", "left_anti").select("doc_id", "line_no")
+
+
+def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
     """``doc_id`` and ``line_no``, from 0, of every line but the first of each group of linked lines.
 
-    Lines end at LF. Two lines link if one less their edit distance in words over the longer one's words
-    is at least ``min_similarity``. First means the least id, then the least line number. Lines without
-    a letter or digit link with nothing. Verifying a pair takes time in the product of its lengths.
+    Lines end at LF. Two lines link only if one less their edit distance in words over the longer one's
+    words is at least ``min_similarity``. A pair right at that threshold is found with the chance ``recall``
+    if its edits fall on words at random, and a closer pair with a higher one. At the defaults, lines up
+    to three edits apart always share a block, and so do all like lines of under twenty words.
+
+    First means the least id, then the least line number. Lines without a letter or digit link with nothing.
+    Lines of any length are read whole; verifying a pair can take time in the product of its lengths.
     """
-    if not 0 <= min_similarity <= 1:
-        raise ValueError("min_similarity must be from 0 to 1")
-    slack = 1 - Fraction(min_similarity).limit_denominator(10**6)
+    if not (0 < min_similarity <= 1 and 0 < recall < 1):
+        raise ValueError("min_similarity must be above 0 and at most 1, and recall between 0 and 1")
+    likeness = _Likeness(1 - Fraction(min_similarity).limit_denominator(10**6), spare_voters(min_similarity, recall))
+    docs = identified_texts(docs)
     with workspace(docs.sparkSession) as keep:
-        node, content = F.struct("doc_id", "line_no"), ["digest", "n_words"]
+        place, content = F.struct("doc_id", "line_no"), ["node", "n_words"]
         with scratch(docs.sparkSession) as keep_briefly:
-            lines = salted(keep_briefly(_coded_lines(docs)), ["doc_id", "line_no"])
-            summary = F.min(node).alias("node"), F.count("*").alias("n_copies"), salts_in_use()
-            distinct = keep(lines.groupBy(*content).agg(*summary, F.first("codes").alias("codes")))
-            copied = join_salted(lines, distinct.where(F.col("n_copies") > 1).drop("codes"), content)
-            exact = keep(copied.where(node != F.col("node")).select("doc_id", "line_no"))
-        return materialize(exact.union(_fuzzy_repeats(distinct.drop(SALTS), slack, keep)))
+            lines = salted(keep_briefly(_voting_lines(docs, likeness)), ["doc_id", "line_no"])
+            summary = F.min(place).alias("first"), F.count("*").alias("n_copies"), salts_in_use()
+            distinct = keep(lines.groupBy(*content).agg(*summary, F.first("votes").alias("votes")))
+            copied = join_salted(lines, distinct.where(F.col("n_copies") > 1).drop("votes"), content, hint="merge")
+            exact = keep(copied.where(place != F.col("first")).select("doc_id", "line_no"))
+        return materialize(exact.union(_fuzzy_repeats(distinct, docs, likeness, keep)))
 
 
-def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
     """Take the ``repeated_lines`` out of ``text``, and add the input's ``n_lines`` and ``n_lines_removed``.
 
     Other lines stay as written, blank ones too. A text that loses every line is empty; a null text
@@ -198,7 +217,7 @@ def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataF
     each other, and lose the same line numbers.
     """
     line_nos = F.sort_array(F.collect_set("line_no"))
-    per_doc = repeated_lines(docs, min_similarity).groupBy("doc_id").agg(line_nos.alias("line_nos"))
+    per_doc = repeated_lines(docs, min_similarity, recall).groupBy("doc_id").agg(line_nos.alias("line_nos"))
 
     def flags_through(line_no: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("line_nos", index - 1), F.lit(-1))

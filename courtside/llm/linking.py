@@ -1,24 +1,30 @@
 """Connected groups of items that meet in buckets, without trying all pairs of a bucket.
 
 Every member is first compared with its bucket's leader alone, which joins a crowd of near copies
-in linear time. After that only pairs whose ends still lie in different groups can change anything,
-and all of those are compared. The groups are therefore exactly those of comparing every pair.
+in linear time. Further leaders are drawn for as long as that pays, since a bucket may hold several
+crowds. After that only pairs whose ends still lie in different groups can change anything, and all of
+those are compared. The groups are therefore exactly those of comparing every pair.
 """
 
+import itertools
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import Keep
 from courtside.scaling.components import connected_components
 from courtside.scaling.salting import SALTS, join_salted, salted, salts_in_use, shared_groups
+from courtside.storage import Keep
 
 Screen = Callable[[Column, Column], Column]
 
 # A larger bucket is compared in several slices, which go to different tasks.
 _SLICE_MEMBERS = 1024
 
+# Screening this many pairs per member costs about as much as one more round of leaders.
+_PAIRS_PER_ROUND = 256
+
 
 def pairs_across_groups(hubs: DataFrame, members: DataFrame, may_link: Screen) -> DataFrame:
     """The distinct pairs (``hub``, ``node``) that share a bucket, lie in different groups and pass the screen.
@@ -37,13 +43,14 @@ def pairs_across_groups(hubs: DataFrame, members: DataFrame, may_link: Screen) -
     return pairs.select(F.col("hub.node").alias("hub"), F.col("member.node")).distinct()
 
 
-def _pairs_with_leaders(members: DataFrame, may_link: Screen) -> DataFrame:
+def pairs_with_leaders(members: DataFrame, may_link: Screen) -> DataFrame:
+    """The distinct pairs of a bucket's leader, as ``hub``, and a member that passes the screen with it."""
     led = shared_groups(members, ["bucket"], ["node"], leader=F.min(F.struct("rank", "node", "traits")))
     is_wanted = (F.col("node") != F.col("leader.node")) & may_link(F.col("leader.traits"), F.col("traits"))
     return led.where(is_wanted).select(F.col("leader.node").alias("hub"), "node").distinct()
 
 
-def _unsettled_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+def unsettled_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups. Hubs are those outside their bucket's largest group."""
     grouped = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     grouped = salted(grouped.drop("rank", "root"), ["node"])
@@ -62,21 +69,44 @@ def _unsettled_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     return unsettled.withColumn("is_hub", F.col("group") != F.col("largest.group")).drop("largest")
 
 
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``roots`` after adding some stored links (``hub``, ``node``)."""
+    both = links.select("hub", "node").union(roots.select("root", "node"))
+    return roots if links.isEmpty() else connected_components(both, [], "hub", "node")
+
+
 def link_buckets(
-    members: DataFrame, may_link: Screen, verify: Callable[[DataFrame], DataFrame], keep: Keep
+    members: DataFrame,
+    may_link: Screen,
+    verify: Callable[[DataFrame], DataFrame],
+    keep: Keep,
+    roots: DataFrame | None = None,
 ) -> DataFrame:
     """For each linked ``node``, the least node of its group as ``root``. Roots get no row.
 
     ``members`` is a stored table of ``bucket``, ``node``, ``rank`` (the least leads) and ``traits``.
     Two nodes link if they share a bucket in which their traits pass ``may_link``, and ``verify``,
-    a filter on pairs (``hub``, ``node``), keeps them.
+    a filter on pairs (``hub``, ``node``), keeps them. The ``roots`` of groups that are already known
+    take the place of the first round.
     """
-    tried = keep(_pairs_with_leaders(members, may_link))
-    roots = connected_components(verify(tried), [], "hub", "node")
-    unsettled = keep(_unsettled_members(members, roots))
-    remaining = pairs_across_groups(unsettled.where("is_hub"), unsettled, may_link)
-    remaining = keep(remaining.join(tried.union(tried.select("node", "hub")), ["hub", "node"], "left_anti"))
-    if remaining.isEmpty():
-        return roots
-    links = verify(remaining).select("hub", "node").union(roots.select("root", "node"))
-    return connected_components(links, [], "hub", "node")
+    tried = None
+    if roots is None:
+        tried = keep(pairs_with_leaders(members, may_link))
+        roots = connected_components(verify(tried), [], "hub", "node")
+    n_pairs_before = math.inf
+    for round_no in itertools.count():
+        unsettled = keep(unsettled_members(members, roots))
+        hubs, members = unsettled.where("is_hub"), unsettled.select("bucket", "node", "traits")
+        n_pairs = hubs.agg(F.sum(F.col("n_rows").cast("double"))).first()[0]
+        if not n_pairs:
+            return roots
+        if n_pairs <= _PAIRS_PER_ROUND * unsettled.count() or n_pairs > 0.9 * n_pairs_before:
+            break
+        leaders = hubs.groupBy("bucket").agg(F.min_by(F.struct("*"), F.xxhash64("node", F.lit(round_no))).alias("hub"))
+        pairs = pairs_across_groups(leaders.select("hub.*"), unsettled.withColumn("is_hub", F.lit(False)), may_link)
+        roots, n_pairs_before = merged(roots, keep(verify(keep(pairs)))), n_pairs
+    remaining = pairs_across_groups(hubs, unsettled, may_link)
+    if tried is not None:
+        remaining = remaining.join(tried.union(tried.select("node", "hub")), ["hub", "node"], "left_anti")
+    remaining = keep(remaining)
+    return roots if remaining.isEmpty() else merged(roots, keep(verify(remaining)))

@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import Keep, identified_texts, with_decisions, workspace
+from courtside.llm.frames import identified_texts, with_decisions, workspace
 from courtside.llm.words import Words, bounds_of, gram_hashes, slices
 from courtside.scaling.salting import shared_groups
-from courtside.storage import materialize
+from courtside.storage import Keep, materialize
 
 # The seeds of a more frequent anchor are extended in several slices, which go to different tasks.
 _SLICE_SEEDS = 256

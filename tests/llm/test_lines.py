@@ -3,7 +3,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from courtside.llm import linking
+from courtside.llm.line_fingerprints import plain_simhashes
 from courtside.llm.lines import remove_repeated_lines, repeated_lines
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, least_reachable, prose, runs_python
 from tests.rows import table, values
@@ -19,7 +22,7 @@ def edit_distance(one, other):
 
 
 def test_lines_at_the_threshold_go_and_those_just_below_stay(spark):
-    # Made-up lines with evenly spread edits, which spoil the most word pairs.
+    # Made-up lines with evenly spread edits.
     rng, texts, repeats = random.Random(3), [], []
     for size, kind in itertools.product((5, 10, 15, 20, 95), ("replaced", "dropped", "added", "too far")):
         words = prose(rng, size).split()
@@ -55,7 +58,7 @@ def test_removal_equals_comparing_all_pairs(spark):
         family = [prose(rng, size)]
         for _ in range(30):
             family.append(edited(rng, rng.choice(family), 1))
-        # The same words in another order have the same parity, but are not the same line.
+        # The same words in another order have the same SimHash, but are not the same line.
         lines += [*family, " ".join(reversed(family[0].split()))]
     rng.shuffle(lines)
     texts = [lines[start : start + 5] for start in range(0, len(lines), 5)]
@@ -74,6 +77,43 @@ def test_removal_equals_comparing_all_pairs(spark):
         assert (found[doc_id]["text"], found[doc_id]["n_lines_removed"]) == ("\n".join(kept), len(text) - len(kept))
 
 
+def test_simhash_is_the_majority_of_each_bit(spark):
+    lines = table(spark, "node long, codes array<long>", [(size, [*range(size), 0]) for size in (1, 2, 7, 300)])
+    ballots = F.transform(F.array_distinct("codes"), lambda code: F.xxhash64(code, F.lit(1)))
+    for simhash, hashes in lines.join(plain_simhashes(lines), "node").select("simhash.bits_1", ballots).collect():
+        majority = [2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in range(64)]
+        assert [bool(simhash >> bit & 1) for bit in range(64)] == majority
+
+
+def test_recall_against_edit_similarity_alone(spark):
+    rng, texts = random.Random(4), []
+    for pair in range(900):
+        words = prose(rng, 5 * rng.randint(3, 30)).split()
+        n_edits = (3, len(words) // 10, len(words) // 5)[pair % 3]
+        changed = set(rng.sample(range(len(words)), n_edits))
+        texts += [" ".join(words), " ".join(prose(rng, 1) if at in changed else word for at, word in enumerate(words))]
+    found = values(repeated_lines(documents(spark, texts)), "doc_id")
+    three_edits, a_tenth, a_fifth = (sum(doc_id % 6 == kind for doc_id in found) / 300 for kind in (1, 3, 5))
+    assert all(doc_id % 2 for doc_id in found) and three_edits == 1 and a_tenth >= 0.98 and a_fifth >= 0.93
+
+
+def test_crowds_and_templates_cost_no_square(split_spark, monkeypatch):
+    rng, compared, across_groups = random.Random(5), [], linking.pairs_across_groups
+    passage, names = prose(rng, 40), prose(rng, 2000).split()
+    templated = [f"{passage} {' '.join(rng.sample(names, 16))}" for _ in range(400)]
+    crowds = [edited(rng, line, 2) for line in templated[:2] for _ in range(300)]
+    lines = [*templated, *crowds, *(edited(rng, line, 1) for line in templated[2:50])]
+
+    def counted(*arguments):
+        pairs = across_groups(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(linking, "pairs_across_groups", counted)
+    assert values(repeated_lines(documents(split_spark, lines)), "doc_id") == list(range(400, len(lines)))
+    assert sum(compared) < len(lines)
+
+
 def test_normalised_copies_odd_texts_and_a_very_long_line(spark):
     rng = random.Random(2)
     long_line = prose(rng, 9000)
