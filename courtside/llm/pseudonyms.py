@@ -4,10 +4,11 @@ A value that has a known shape and passes its check is read as a row of digits,
 radix. A keyed Feistel network permutes all such rows, and the result is written back in the same
 layout, with a fresh check digit. The pseudonym is thus as valid as the original, equal values get equal
 pseudonyms in every document, different ones never collide, and the key alone restores them.
+
+Every start and every shape is tried, so a look-alike that fails its check hides no value that it overlaps.
 """
 
 import hashlib
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -55,24 +56,45 @@ def _feistel(digits: Column, radices: Column, secret: Column, backwards: bool) -
 Permute = Callable[[Column, Column], Column]
 
 
-def _luhn_digit(body: Column) -> Column:
-    def worth(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+def _decimal(digits: Column, permute: Permute) -> Column:
+    return permute(digits, F.array_repeat(F.lit(10), F.size(digits)))
 
-    return F.pmod(-F.aggregate(F.transform(F.reverse(body), worth), F.lit(0), lambda a, b: a + b), F.lit(10))
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
 
-def _decimal(digits: Column, permute: Permute) -> Column:
-    return permute(digits, F.array_repeat(F.lit(10), F.size(digits)))
+
+# What each digit is worth in the Luhn sum where it is doubled.
+_DOUBLED = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
 
 
 def _card(value: Column, permute: Permute) -> Column:
-    """Passes the Luhn check. The first digit, the network, stays."""
-    digits = _numbers(value)
-    body = F.concat(F.slice(digits, 1, 1), _decimal(F.slice(digits, 2, F.size(digits) - 2), permute))
-    new = let(body, lambda body: F.array_append(body, _luhn_digit(body)))
-    is_valid = _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
-    return F.when(is_valid, _substitute(value, r"\d", new))
+    """Passes the Luhn check. The first two digits, which tell the network, stay.
+
+    So does the Luhn sum of every four digits, or a number beside the card might pass the check with a part of it.
+    """
+    n_digits = F.regexp_count(value, F.lit(r"\d"))
+
+    def every_other(digits: Column, table: list[int]) -> Column:
+        return F.transform(digits, lambda n, place: F.when((n_digits - place) % 2 == 0, F.lit(table)[n]).otherwise(n))
+
+    def rewritten(worths: Column) -> Column:
+        def is_free(place: Column) -> Column:
+            return place.between(2, n_digits - 2) & (place % 4 < 3)
+
+        def balanced(moved: Column) -> Column:
+            def new_worth(worth: Column, place: Column) -> Column:
+                old_sum, new_sum = (_total(F.slice(row, place - place % 4 + 1, 4)) for row in (free, moved))
+                checking = F.pmod(worth + old_sum - new_sum, F.lit(10))
+                return F.when(place < 2, worth).when(is_free(place), moved[place]).otherwise(checking)
+
+            return every_other(F.transform(worths, new_worth), [_DOUBLED.index(worth) for worth in range(10)])
+
+        free = F.transform(worths, lambda worth, place: F.when(is_free(place), worth).otherwise(0))
+        radices = F.transform(worths, lambda _, place: F.when(is_free(place), 10).otherwise(1))
+        return F.when(_total(worths) % 10 == 0, _substitute(value, r"\d", let(permute(free, radices), balanced)))
+
+    return let(every_other(_numbers(value), _DOUBLED), rewritten)
 
 
 def _phone(value: Column, permute: Permute) -> Column:
@@ -103,19 +125,34 @@ def _ip_address(value: Column, permute: Permute) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(new.cast("array<string>"), "."))
 
 
+# The first and last of the digits, the ASCII letters, the Hangul syllables and the common Han characters.
+_RANGES = ["09", "AZ", "az", "가힣", "一龥"]
+_OF_ONE_CATEGORY = "|".join(rf"\p{{{category}}}{{2}}" for category in ("Lu", "Ll", "Lt", "Lm", "Lo", "M"))
+
+
+def _character(code_point: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
+
+
+def _alphabet(point: Column) -> Column:
+    """The code points that may stand for one: its range, or else those of its category within its block of 128."""
+    ends = F.coalesce(*[F.when(point.between(*map(ord, ends)), F.lit([*map(ord, ends)])) for ends in _RANGES])
+    block = F.sequence(point - point % 128, point - point % 128 + 127)
+    alike = F.filter(block, lambda other: F.concat(_character(point), _character(other)).rlike(_OF_ONE_CATEGORY))
+    return F.coalesce(F.sequence(ends[0], ends[1]), alike)
+
+
 def _alphanumeric(value: Column, permute: Permute) -> Column:
-    """Digits become digits and ASCII letters become letters of the same case, which does not affect the choice."""
-    pattern = "[0-9A-Za-z]"
+    """Digits become digits, and letters keep their script and case. The case of A-Z does not affect the choice."""
+    pattern = r"[\d\p{L}\p{M}]"
+    points = F.transform(_all(value, pattern), F.ascii)
 
-    def alphabet(character: Column) -> Column:
-        cased = F.when(character < "a", string.ascii_uppercase).otherwise(string.ascii_lowercase)
-        return F.when(character <= "9", string.digits).otherwise(cased)
+    def written(alphabets: Column) -> Column:
+        digits = F.zip_with(alphabets, points, lambda alphabet, point: F.array_position(alphabet, point) - 1)
+        new = permute(digits.cast("array<int>"), F.transform(alphabets, F.size))
+        return F.zip_with(alphabets, new, lambda alphabet, digit: _character(alphabet[digit]))
 
-    characters = _all(value, pattern)
-    digits = F.transform(characters, lambda character: F.ascii(character) - F.ascii(alphabet(character)))
-    new = permute(digits, F.transform(characters, lambda character: F.length(alphabet(character))))
-    written = F.zip_with(characters, new, lambda old, digit: F.substring(alphabet(old), digit + 1, 1))
-    return _substitute(value, pattern, written)
+    return _substitute(value, pattern, let(F.transform(points, _alphabet), written))
 
 
 def _email(value: Column, permute: Permute) -> Column:
@@ -124,8 +161,31 @@ def _email(value: Column, permute: Permute) -> Column:
     return F.concat(_alphanumeric(mailbox, permute), F.lit("@"), domain)
 
 
+# The countries that use each length of IBAN.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
 def _iban(value: Column, permute: Permute) -> Column:
-    """Passes the check modulo 97. The country stays."""
+    """Passes the check modulo 97, and has its country's length if that is known. The country stays."""
     country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
 
     def remainder_with(remainder: Column, character: Column) -> Column:
@@ -135,59 +195,129 @@ def _iban(value: Column, permute: Permute) -> Column:
         remainder = F.aggregate(_all(F.concat(account, country, F.lit("00")), r"\w"), F.lit(0), remainder_with)
         return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
-    return F.when(written(account) == value, let(_alphanumeric(account, permute), written))
+    lengths = [F.when(country.isin(countries.split()), length) for length, countries in _IBAN_LENGTHS.items()]
+    has_length = F.coalesce(F.coalesce(*lengths) == F.regexp_count(value, F.lit(r"\w")), F.lit(True))
+    return F.when(has_length & (written(account) == value), let(_alphanumeric(account, permute), written))
 
 
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = f"(?:{'|'.join([*_MONTHS, *(month[:3] for month in _MONTHS)])})"
+_DATE_PART = r"\d+|[A-Za-z]+"
+
+# About one permuted day in thirty does not exist, so this many tries all fail less than once in 10**20 dates.
+_MAX_DATE_TRIES = 16
 
-# The shapes of dates, with their formats.
-_DATE_FORMATS = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d{4}\.\d\d\.\d\d": "yyyy.MM.dd",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    rf"{_MONTH} [1-9]\d?, \d{{4}}": "MMMM d, yyyy",
-    rf"[1-9]\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
-}
+
+def _new_day(year: Column, month: Column, day: Column, permute: Permute) -> Column:
+    """Year, month and day in place of a real day from 1900 to 2099, permuted again until they are real too.
+
+    Every layout must read the new day back: month and day keep their number of digits, a day above 12
+    stays so, and May, whose short name is its long one, stays May.
+    """
+    months = F.when(month == 5, F.lit([5])).when(month < 10, F.lit([1, 2, 3, 4, 6, 7, 8, 9]))
+    months = months.otherwise(F.lit([10, 11, 12]))
+    first_day = F.when(day < 10, 1).when(day < 13, 10).otherwise(13)
+    radices = F.array(F.lit(10), F.lit(20), F.when(day < 10, 9).when(day < 13, 3).otherwise(19), F.size(months))
+
+    def exists(year: Column, month: Column, day: Column) -> Column:
+        return day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+
+    def fields(digits: Column) -> list[Column]:
+        return [1900 + digits[0] + 10 * digits[1], months[digits[3]], first_day + digits[2]]
+
+    def walked(digits: Column, n_tries: Column) -> Column:
+        return F.when((n_tries > 0) & exists(*fields(digits)), digits).otherwise(permute(digits, radices))
+
+    digits = F.array(year % 10, F.floor(year / 10) - 190, day - first_day, F.array_position(months, month) - 1)
+    tries = F.lit(list(range(_MAX_DATE_TRIES)))
+    new = F.aggregate(tries, digits.cast("array<int>"), walked, lambda digits: F.array(*fields(digits)))
+    return F.when(year.between(1900, 2099) & month.between(1, 12) & (day > 0), F.when(exists(year, month, day), new))
 
 
 def _date(value: Column, permute: Permute) -> Column:
-    """A real day from 1900 to 2099, of which there are 17 times 4297."""
-    layout = F.coalesce(*[F.when(value.rlike(f"^{shape}$"), layout) for shape, layout in _DATE_FORMATS.items()])
-    first_day = F.lit("1900-01-01").cast("date")
-    day = F.datediff(F.call_function("try_to_date", value, layout), first_day)
-    new = permute(F.array(day % 17, F.floor(day / 17).cast("int")), F.lit([17, 4297]))
-    new_date = F.date_add(first_day, let(new, lambda new: new[0] + 17 * new[1]))
-    return F.when(day.between(0, 17 * 4297 - 1), F.call_function("date_format", new_date, layout))
+    """Unless the year leads, the month does, except in a dotted date or where the first number must be the day."""
+    parts, short_names = _all(value, _DATE_PART), F.lit([month[:3] for month in _MONTHS])
+    starts_with_day = value.rlike(r"^(?:\d+\.|\d+.[A-Z]|1[3-9]|[2-9]\d)")
+    places = F.when(value.rlike(r"^\d{4}"), F.lit([0, 1, 2])).when(starts_with_day, F.lit([2, 1, 0]))
+    places = places.otherwise(F.lit([2, 0, 1]))
 
+    def number(place: Column) -> Column:
+        month = F.array_position(short_names, F.substring(parts[place], 1, 3))
+        return F.coalesce(parts[place].try_cast("int"), month.cast("int"))
 
-# Each kind of personal data, with its shapes and its rewrite, which is null for an invalid value.
+    def written(new: Column) -> Column:
+        def in_place(old: Column, place: Column) -> Column:
+            field = new[F.array_position(places, place).cast("int") - 1]
+            name = F.when(F.length(old) == 3, short_names).otherwise(F.lit(_MONTHS))[field - 1]
+            return F.when(old.rlike(r"\d"), F.lpad(field.cast("string"), F.length(old), "0")).otherwise(name)
+
+        return F.when(new.isNotNull(), _substitute(value, _DATE_PART, F.transform(parts, in_place)))
+
+    return let(let(F.transform(places, number), lambda old: _new_day(old[0], old[1], old[2], permute)), written)
+
+
+_MAILBOX = r"(?:[A-Za-z\d]|(?<![\p{L}\p{M}])\p{L})[\p{L}\p{M}\d._%+-]{0,63}+"
+_IBAN_TAILS = r" [A-Z\d]{1,3}", ""
+_AREA_CODE = r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])"
+_COUNTRY_AND_AREA = r"\+[1-9]\d{0,2}[ -](?:\(\d{1,4}\)|\d{1,4})"
+
+# Digits that run on into a hyphen or slash belong to the next value.
+_STOPS = r"(?![-/]\d)"
+
+# Each kind of personal data, with its shapes in the order in which they are tried, and its rewrite,
+# which is null for an invalid value.
 _KINDS = {
-    "email": ([r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"], _email),
-    "iban": ([r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?"], _iban),
+    "email": ([_MAILBOX + r"@(?:[\p{L}\d-]{1,63}\.){1,8}(?:[A-Za-z]{2,24}|\p{L}{2,24})"], _email),
+    "iban": (
+        [
+            r"[A-Z]{2}\d\d[A-Z\d]{11,30}",
+            *(rf"[A-Z]{{2}}\d\d(?: [A-Z\d]{{4}}){{{n}}}{rest}" for n in range(7, 1, -1) for rest in _IBAN_TAILS),
+        ],
+        _iban,
+    ),
     "ip_address": ([r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})"], _ip_address),
-    "date": (list(_DATE_FORMATS), _date),
+    "date": (
+        [
+            r"\d{4}(?:-\d\d?-\d\d?|/\d\d?/\d\d?|\.\d\d\.\d\d|[년年] ?\d\d?[월月] ?\d\d?(?=[일日]))",
+            rf"\d\d?(?:/\d\d?/|-\d\d?-|\.\d\d?\.| {_MONTH},? |-{_MONTH}-)\d{{4}}",
+            rf"{_MONTH}\.? \d\d?,? \d{{4}}",
+        ],
+        _date,
+    ),
     "ssn": ([r"\d{3}-\d\d-\d{4}"], _ssn),
-    "card": ([r"\d{16}", r"[3-6]\d{12,18}", r"\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"], _card),
+    "card": (
+        [
+            r"\d{16}|[3-6]\d{12,18}",
+            # Of five groups, one that no network begins with, such as a year, is not the first.
+            r"(?!(?:[017-9]\d|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}",
+            r"3\d{3}[ -]\d{6}[ -]\d{4,5}",
+        ],
+        _card,
+    ),
     "phone": (
         [
-            r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}",
+            rf"{_AREA_CODE}\d{{3}}(?:[.-]\d{{4}}| \d{{4}}{_STOPS})",
+            rf"(?:\d{{2,3}}-\d{{4}}|\d\d-\d{{3}})-\d{{4}}{_STOPS}",
             r"\+[1-9]\d{7,14}",
-            r"\+[1-9]\d{0,2}[ -](?:\(\d{1,4}\)|\d{1,4})(?:[ -]\d{2,8}){1,4}",
+            *(rf"{_COUNTRY_AND_AREA}(?:[ -]\d{{2,8}}){{{n}}}{end}" for end in (_STOPS, "") for n in range(4, 0, -1)),
         ],
         _phone,
     ),
 }
 
-# A value is no part of a longer word or of a longer dotted number.
-_CANDIDATE = r"(?<![\p{L}\d])(?<!\d\.)(?:%s)(?![\p{L}\d]|\.\d)" % "|".join(
-    shape for shapes, _ in _KINDS.values() for shape in shapes
-)
+# A value is no part of a longer word or dotted number. Scripts without case may touch it, and a time may follow.
+_START = r"(?<![a-z\p{Lu}\p{Ll}\d])(?<!\d\.)"
+_END = r"(?:(?![\p{Lu}\p{Ll}\d]|\.\d)|(?=T\d\d:))"
+
+(_EMAIL,), *_NUMBERED = (shapes for shapes, _ in _KINDS.values())
+_ANY_SHAPE = rf"{_EMAIL}|(?=[A-Z\d+(])(?:{'|'.join(shape for shapes in _NUMBERED for shape in shapes)})"
+
+# This matches no text, so candidates may overlap. Its group reaches past the longest shape.
+_CANDIDATE = rf"{_START}(?=((?:{_ANY_SHAPE}){_END}(?s:.{{0,48}})))"
 
 
-def _rewritten(value: Column, key: str, backwards: bool) -> Column:
-    """A candidate's ``kind`` and new ``value``, which is null if it fails its check."""
+def _first_valid(stretch: Column, key: str, backwards: bool) -> Column:
+    """``kind``, new ``value`` and old ``length`` of the first valid value that opens a stretch of text, or null."""
 
     def as_kind(kind: str, shapes: list[str], rewrite: Callable[[Column, Permute], Column]) -> Column:
         secret = F.lit(hashlib.sha256(f"{kind}|{key}".encode()).hexdigest())
@@ -195,36 +325,64 @@ def _rewritten(value: Column, key: str, backwards: bool) -> Column:
         def permute(digits: Column, radices: Column) -> Column:
             return let(radices, lambda radices: _feistel(digits, radices, secret, backwards))
 
-        new = F.struct(F.lit(kind).alias("kind"), rewrite(value, permute).alias("value"))
-        return F.when(value.rlike(f"^(?:{'|'.join(shapes)})$"), new)
+        def rewritten(old: Column) -> Column:
+            new = rewrite(old, permute).alias("value")
+            return F.struct(F.lit(kind).alias("kind"), new, F.length(old).alias("length"))
+
+        readings = F.array(*[F.regexp_extract(stretch, rf"\A(?:{shape}){_END}", 0) for shape in shapes])
+        tried = F.transform(F.array_remove(F.array_distinct(readings), ""), rewritten)
+        return F.get(F.filter(tried, lambda new: new["value"].isNotNull()), 0)
 
     return F.coalesce(*[as_kind(kind, *rule) for kind, rule in _KINDS.items()])
 
 
-def _rewrite_texts(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
-    if not key:
-        raise ValueError("the key must not be empty")
-    text = F.col("text")
+def _spliced(text: Column, found: Column) -> Column:
+    """The new ``text`` and its ``replacements``, given what was found at each candidate. Of overlaps the first wins."""
+
+    def from_pieces(pieces: Column) -> Column:
+        def reach(covered: Column, new: Column) -> Column:
+            return F.when(covered > 0, covered).otherwise(F.coalesce(new["length"], F.lit(0)))
+
+        def noted(trail: Column, place: Column) -> Column:
+            left = reach(F.substring_index(trail, " ", -1).cast("int"), found[place]) - F.length(pieces[place + 1])
+            return F.concat_ws(" ", trail, F.greatest(left, F.lit(0)).cast("string"))
+
+        def outcome(covered: Column) -> Column:
+            def new_piece(new: Column, place: Column) -> Column:
+                rest = F.substr(pieces[place + 1], reach(covered[place], new) + 1)
+                return F.concat_ws("", F.when(covered[place] == 0, new["value"]), rest)
 
-    def outcome(candidates: Column) -> Column:
-        def replaced(found: Column) -> Column:
-            values = F.zip_with(found, candidates, lambda new, old: F.coalesce(new["value"], old))
+            chosen = F.filter(found, lambda new, place: new.isNotNull() & (covered[place] == 0))
             return F.struct(
-                F.when(F.size(found) > 0, _substitute(text, _CANDIDATE, values)).otherwise(text).alias("text"),
-                F.filter(found, lambda new: new["value"].isNotNull()).alias("replacements"),
+                F.concat_ws("", F.substr(pieces[0], F.lit(2)), F.transform(found, new_piece)).alias("text"),
+                F.transform(chosen, lambda new: new.dropFields("length")).alias("replacements"),
             )
 
-        return let(F.transform(candidates, lambda value: _rewritten(value, key, backwards)), replaced)
+        # How far an earlier value reaches into each piece. A growing text is far cheaper to copy than an array.
+        trail = F.aggregate(F.transform(found, lambda _, place: place), F.lit("0"), noted)
+        return let(F.split(trail, " ").cast("array<int>"), outcome)
 
-    return with_fields(docs, let(_all(F.coalesce(text, F.lit("")), _CANDIDATE), outcome), ["text", "replacements"])
+    # The leading space makes a piece before the first candidate even if that opens the text.
+    return let(F.split(F.concat(F.lit(" "), text), _CANDIDATE), from_pieces)
+
+
+def _rewrite_texts(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
+    if not key:
+        raise ValueError("the key must not be empty")
+    text = F.col("text")
+    found = F.transform(F.regexp_extract_all(text, F.lit(_CANDIDATE)), lambda at: _first_valid(at, key, backwards))
+    untouched = F.struct(text, F.array().cast("array<struct<kind: string, value: string>>").alias("replacements"))
+    outcome = let(found, lambda found: F.when(F.array_size(found) > 0, _spliced(text, found)).otherwise(untouched))
+    return with_fields(docs, outcome, ["text", "replacements"])
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and add ``replacements``: each ``kind`` and new ``value``, in order.
 
     It covers card numbers, IBANs, phone and US social security numbers, IPv4 addresses, dates and e-mail
-    mailboxes. Look-alikes that fail their check stay as they are. A null text stays null and has no
-    replacements. Each row is handled alone, without a shuffle, so ids and repeated rows do not matter.
+    mailboxes in any script. Look-alikes that fail their check stay as they are, and of two valid values that
+    overlap the first is replaced. A null text stays null and has no replacements. Each row is handled alone
+    and whole, at any length and without a shuffle, so ids and repeated rows do not matter.
 
     A permutation may leave a value in place, with a chance of one in the number of values of its format.
     Secrets derived from the key stand in the query plan, so guard plans and event logs like the key.
@@ -233,5 +391,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymize`` with the same key; ``replacements`` then lists the original values."""
+    """Undo ``pseudonymize`` with the same key; ``replacements`` then lists the original values.
+
+    It can fail only where a value overlaps a look-alike of another kind, which its pseudonym happens to make valid.
+    """
     return _rewrite_texts(docs, key, backwards=True)

@@ -6,6 +6,7 @@ import pytest
 
 from courtside.llm.pseudonyms import pseudonymize, restore
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, runs_python
+from tests.llm.plain_pseudonyms import belgian_iban, pseudonymized
 from tests.rows import table
 
 # The key and all personal data here are made up for the test, or are published test numbers.
@@ -98,6 +99,56 @@ def test_the_key_restores_every_text(spark):
     assert [restored[doc_id]["text"] for doc_id in range(len(texts))] == texts
 
 
+def test_values_are_found_beside_other_numbers_and_in_any_script(spark):
+    cases = [
+        ("in 2024 ", "4111 1111 1111 1111", ""),
+        ("", "+44 20 7946 0958", " 2024"),
+        ("", "BE68 5390 0754 7034", " BANK"),
+        ("", "1984-02-29", "T10:00:00Z"),
+        ("전화는", "010-1234-5678", "입니다"),
+        *(("", mailbox, "@example.com") for mailbox in ("김민수", "иван", "José.Ñu", "王小明", "𐐷𐐸𐐹")),
+        *(("", value, "") for value in ("2/9/1984", "29/2/1984", "Feb 29, 1984", "1984년 2월 9일", "202 555 0143")),
+    ]
+    texts = ["".join(case) for case in cases]
+    new_texts = rewritten(spark, texts)
+    for (before, value, after), new in zip(cases, new_texts):
+        assert value not in new and re.fullmatch(f"{before}.{{{len(value)}}}{after}", new)
+    assert [row["text"] for _, row in sorted(by_id(restore(documents(spark, new_texts), KEY)).items())] == texts
+
+
+def test_texts_equal_those_of_a_plain_scanner_and_are_restored(spark):
+    rng = random.Random(2)
+
+    def filled(layout):
+        return re.sub("#", lambda _: rng.choice("0123456789"), layout)
+
+    def value():
+        card = filled("4### #### #### ###")
+        return rng.choice(
+            [
+                next(card + last for last in "0123456789" if pseudonymized(card + last, KEY) != card + last),
+                belgian_iban(filled(" #### #### ####")),
+                str(datetime.date(1900, 1, 1) + datetime.timedelta(rng.randrange(73_000))),
+                *map(filled, ["+44 20 #### ####", "202-555-####", "1##-1#-1###", "10.#.1#.1##", "Jo.Do##@example.com"]),
+            ]
+        )
+
+    def number():
+        return filled(rng.choice(["#", "##", "19##", "5###", "#####"]))
+
+    texts = [" and ".join(f"{number()} {value()} {number()}" for _ in range(3)) for _ in range(300)]
+    new_texts = rewritten(spark, texts)
+    assert new_texts == [pseudonymized(text, KEY) for text in texts]
+    assert [row["text"] for _, row in sorted(by_id(restore(documents(spark, new_texts), KEY)).items())] == texts
+
+
+def test_every_day_of_a_leap_year_is_restored_from_any_layout(spark):
+    days = [datetime.date(2000, 1, 1) + datetime.timedelta(n) for n in range(366)]
+    text = "; ".join(f"{d.month}/{d.day}/{d.year}; {d:%d/%m/%Y}; {d:%b} {d.day}, {d.year}; {d:%d %B %Y}" for d in days)
+    row = restore(pseudonymize(documents(spark, [text]), KEY), KEY).first()
+    assert (row.text, len(row.replacements)) == (text, 4 * 366)
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, pseudonyms):
     schema = "doc_id long, text string, replacements string, _working string"
     result = pseudonymize(table(spark, schema, [(None, VALUES["ssn"][0], "x", "y")] * 2), KEY)
