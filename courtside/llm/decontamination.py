@@ -1,32 +1,48 @@
-"""Finding benchmark items in documents by the weighted Jaccard similarity of item-sized windows.
+"""Finding benchmark items in documents with SimHash over item-sized windows.
 
-A window of as many words as an item slides over each document. It is at most as similar to the item
-as the share of its weight that occurs in the benchmark at all, and again as the share that occurs in
-that item, which an inverted index of shingles tells. Windows that reach the threshold on both counts
-are verified, so no match is lost.
+A window of as many words as an item slides over a text. Its SimHash is looked up in a multi-index of the
+items' fingerprints, which returns every item within the Hamming radius, and the weighted Jaccard
+similarity of their shingles then decides.
+
+A window is at most as similar to an item as the share of its weight that occurs in the benchmark at all.
+So the one pass over the corpus only cuts out the passages whose windows could reach the threshold, which
+loses no match. Those alone are shuffled, to tasks that each index one shard of the items.
 """
 
-import itertools
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from courtside.llm.words import Words, bounds_of, gram_hashes, slices, spread
-from courtside.scaling.running import in_parts, running_sum, scan
+from courtside.llm.frames import unused_name, workspace
+from courtside.llm.hamming import HammingIndex, radius_for, running_votes, simhashes
+from courtside.llm.words import Words, bounds_of, gram_hashes, slices
+from courtside.scaling.sizes import is_few
 from courtside.storage import materialize
 
-_MATCH = pa.struct({"item_id": pa.int64(), "start": pa.int32(), "n_words": pa.int32(), "similarity": pa.float64()})
 _MATCHES = "array<struct<item_id: long, start: int, n_words: int, similarity: double>>"
 
-# Windows are looked up in stretches of this many starts, which bounds the table of hits.
-_STRETCH = 4096
+# A text is known by its id and a digest, since rows of one id may differ.
+_TEXT_KEY = {"doc_id": pa.int64(), "digest": pa.int64()}
+_PASSAGE = pa.schema({**_TEXT_KEY, "first_word": pa.int32(), "is_whole": pa.bool_(), "text": pa.string()})
+_FINDING = pa.schema(
+    {**_TEXT_KEY, "item_id": pa.int64(), "item_digest": pa.int64()}
+    | {"start": pa.int32(), "n_words": pa.int32(), "similarity": pa.float64()}
+)
+
+# Windows are fingerprinted in stretches of this many starts, which bounds the table of votes.
+_STRETCH = 8192
+
+# A search task gets about this much of the passages.
+_TASK_BYTES = 16 << 20
 
 
 def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
@@ -34,24 +50,40 @@ def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Shingles:
-    """The shingles of some texts, by first word. Each weighs its bytes, since long words are the rare ones."""
+class _Shingles:
+    """The shingles of some texts, by first word. Each weighs its bytes, since long words are the rare ones.
 
-    word_bounds: np.ndarray
+    Text ``t`` has the shingles from ``firsts[t]`` up to ``ends[t]``; those in between span two texts.
+    """
+
+    words: Words
+    firsts: np.ndarray
+    ends: np.ndarray
     hashes: np.ndarray
     weights: np.ndarray
+    weight_before: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, n: int) -> "Shingles":
+    def of(cls, texts: pa.Array, n: int) -> "_Shingles":
         """Words are runs of letters and digits, in lower case."""
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
         words = Words.of(plain, _is_letter_or_digit)
-        n_bytes = bounds_of(words.ends - words.starts)
-        return cls(words.bounds, gram_hashes(words.hashes(), n), n_bytes[n:] - n_bytes[:-n])
+        n_bytes, firsts = bounds_of(words.ends - words.starts), words.bounds[:-1]
+        weights, ends = n_bytes[n:] - n_bytes[:-n], np.maximum(words.bounds[1:] - n + 1, firsts)
+        return cls(words, firsts, ends, gram_hashes(words.hashes(), n), weights, bounds_of(weights))
 
-    def bag(self, start: int, count: int) -> Counter:
+    def text_at(self, starts: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.firsts, starts, side="right") - 1
+
+    def weight(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self.weight_before[ends] - self.weight_before[starts]
+
+    def votes(self, start: int, end: int) -> np.ndarray:
+        return running_votes(self.hashes[start:end], self.weights[start:end])
+
+    def bag(self, start: int, end: int) -> Counter:
         weight_of = Counter()
-        for shingle, weight in zip(*(values[start : start + count].tolist() for values in (self.hashes, self.weights))):
+        for shingle, weight in zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()):
             weight_of[shingle] += weight
         return weight_of
 
@@ -61,170 +93,216 @@ def _weighted_jaccard(one: Counter, other: Counter) -> float:
     return shared / (one.total() + other.total() - shared)
 
 
-@dataclass(frozen=True)
-class _Windows:
-    """Runs of shingles to compare with the items of ``size``, in order of their starts and ends."""
-
-    size: int
-    texts: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    weights: np.ndarray
-
-
-class ShingleIndex:
-    """Entries, each a row of shingle hashes, searchable by any of their shingles."""
-
-    def __init__(self, hashes: np.ndarray):
-        hashes = np.sort(hashes)
-        is_new = np.insert(hashes[:, 1:] != hashes[:, :-1], 0, True, axis=1)
-        order = np.argsort(hashes[is_new])
-        self.hashes, self.entries = hashes[is_new][order], np.nonzero(is_new)[0][order]
+def _places(hashes: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The byte of each shingle in a table of bits, and the mask of its bit."""
+    return hashes.view(np.int64) & (n_bytes - 1), np.uint8(1) << (hashes >> np.uint64(61)).astype(np.uint8)
 
-    def search(self, docs: Shingles, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each window and entry that share a shingle, and how much of the window's weight occurs in the entry.
 
-        ``starts`` and ``ends`` must both ascend.
-        """
-        run, place = spread(np.minimum(ends, np.append(starts[1:], ends[-1])) - starts)
-        covered = starts[run] + place
-        low, high = (np.searchsorted(self.hashes, docs.hashes[covered], side) for side in ("left", "right"))
-        probe, place = spread(high - low)
-        stride = len(docs.hashes)
-        hits = np.sort(self.entries[low[probe] + place] * stride + covered[probe])
-        entries, positions = np.divmod(hits, stride)
-        # A window is reported by its first hit in an entry, so it starts after the hit before that one.
-        previous = positions - np.diff(hits, prepend=-1)
-        first = np.maximum(np.searchsorted(starts, previous, "right"), np.searchsorted(ends, positions, "right"))
-        hit, place = spread(np.searchsorted(starts, positions, "right") - first)
-        window, entry, weight_before = first[hit] + place, entries[hit], bounds_of(docs.weights[positions])
-        return window, entry, weight_before[np.searchsorted(hits, entry * stride + ends[window])] - weight_before[hit]
+@dataclass(frozen=True)
+class _Screen:
+    """A bit for every shingle of some items, and the least and greatest size in each band of their sizes."""
+
+    shingle_words: int
+    min_similarity: float
+    bits: np.ndarray
+    bands: list[tuple[int, int]]
+
+    def known_before(self, texts: _Shingles) -> np.ndarray:
+        """The weight of the shingles that may occur in the items, summed before each shingle."""
+        byte, mask = _places(texts.hashes, len(self.bits))
+        return bounds_of(texts.weights * (self.bits[byte] & mask > 0))
+
+    def _hopeful_runs(self, texts: _Shingles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Runs that cover every window with enough known weight. A band's sizes share one coarse test."""
+        total, known = texts.weight_before, self.known_before(texts)
+        for least, most in self.bands:
+            least_total = total[least:] - total[:-least]
+            most_known = (np.pad(known, (0, most), "edge")[most:] - known)[: len(least_total)]
+            starts = np.flatnonzero(most_known / least_total >= self.min_similarity)
+            ends = np.minimum(starts + most, texts.ends[texts.text_at(starts)])
+            yield starts[ends - starts >= least], ends[ends - starts >= least]
+        sizes = texts.ends - texts.firsts
+        is_short = (sizes > 0) & (sizes < max(most for _, most in self.bands))
+        starts, ends = texts.firsts[is_short], texts.ends[is_short]
+        is_known = (known[ends] - known[starts]) / texts.weight(starts, ends) >= self.min_similarity
+        yield starts[is_known], ends[is_known]
+
+    def passages(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """The hopeful runs of some documents, merged where they overlap, as texts of their own."""
+        texts = _Shingles.of(docs["text"], self.shingle_words)
+        starts, ends = (np.sort(np.concatenate(side)) for side in zip(*self._hopeful_runs(texts)))
+        opens = starts >= np.append(0, ends[:-1])
+        starts, ends, words = starts[opens], ends[np.roll(opens, -1)], texts.words
+        text, spans = texts.text_at(starts), zip(words.starts[starts], words.ends[ends + self.shingle_words - 2])
+        is_whole = (starts == texts.firsts[text]) & (ends == texts.ends[text])
+        cut = [words.data[start:end].tobytes() for start, end in spans]
+        keys = [docs[name].take(text) for name in _TEXT_KEY]
+        return pa.record_batch([*keys, starts - texts.firsts[text], is_whole, cut], schema=_PASSAGE)
 
 
 class _ItemIndex:
-    """Benchmark items, with a shingle index for each size, counted in shingles."""
-
-    def __init__(self, items: pa.Table, shingle_words: int, min_similarity: float):
-        self.n, self.min_similarity = shingle_words, min_similarity
-        self.item_ids = items["item_id"].to_pylist()
-        self.shingles = Shingles.of(items["text"].combine_chunks(), self.n)
-        self.weight_before = bounds_of(self.shingles.weights)
-        # With eight or more slots per shingle, a foreign one seldom passes for known.
-        self.is_known = np.zeros(8 << len(self.shingles.hashes).bit_length(), bool)
-        self.is_known[self._slots(self.shingles.hashes)] = True
-        sizes = np.diff(self.shingles.word_bounds) - self.n + 1
-        self.items_of_size = {int(size): np.flatnonzero(sizes == size) for size in np.unique(sizes[sizes > 0])}
-        self.index_of_size = {
-            size: ShingleIndex(self.shingles.hashes[self.shingles.word_bounds[members, None] + np.arange(size)])
-            for size, members in self.items_of_size.items()
+    """A shard of the items, with a Hamming index for each size, counted in shingles."""
+
+    def __init__(self, shingle_words: int, min_similarity: float, radius: int, items: pa.Array):
+        self.items = _Shingles.of(items, shingle_words)
+        bits = np.zeros(2 << len(self.items.hashes).bit_length(), np.uint8)
+        np.bitwise_or.at(bits, *_places(self.items.hashes, len(bits)))
+        self.screen = _Screen(shingle_words, min_similarity, bits, bands=[])
+        sizes = self.items.ends - self.items.firsts
+        self.of_size = {int(size): np.flatnonzero(sizes == size) for size in np.unique(sizes[sizes > 0])}
+        self.indexes = {
+            size: HammingIndex(np.concatenate(list(map(self._simhash, members))), radius)
+            for size, members in self.of_size.items()
         }
 
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.view(np.int64) & (len(self.is_known) - 1)
-
-    def _windows(self, docs: Shingles) -> Iterator[_Windows]:
-        """The windows with enough known weight. A text shorter than an item is one window.
-
-        Sizes within a factor of two share one coarse test of all starts.
-        """
-        total = bounds_of(docs.weights)
-        known = bounds_of(docs.weights * self.is_known[self._slots(docs.hashes)])
-        text_ends = docs.word_bounds[1:] - self.n + 1
-
-        def well_known(size: int, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[_Windows]:
-            weights = total[ends] - total[starts]
-            if (kept := (known[ends] - known[starts]) / weights >= self.min_similarity).any():
-                yield _Windows(size, texts[kept], starts[kept], ends[kept], weights[kept])
-
-        text_sizes = text_ends - docs.word_bounds[:-1]
-        for size in self.items_of_size:
-            short = np.flatnonzero((text_sizes > 0) & (text_sizes < size))
-            for offset in range(0, len(short), _STRETCH):
-                texts = short[offset : offset + _STRETCH]
-                yield from well_known(size, texts, docs.word_bounds[texts], text_ends[texts])
-        for _, band in itertools.groupby(self.items_of_size, int.bit_length):
-            sizes = list(band)
-            least_total = total[sizes[0] :] - total[: -sizes[0]]
-            most_known = (np.pad(known, (0, sizes[-1]), "edge")[sizes[-1] :] - known)[: len(least_total)]
-            hopeful = np.flatnonzero(most_known / least_total >= self.min_similarity)
-            for offset in range(0, len(hopeful), _STRETCH):
-                starts = hopeful[offset : offset + _STRETCH]
-                texts = np.searchsorted(docs.word_bounds, starts, side="right") - 1
-                for size in sizes:
-                    fits = starts + size <= text_ends[texts]
-                    yield from well_known(size, texts[fits], starts[fits], starts[fits] + size)
-
-    def _candidates(self, docs: Shingles, windows: _Windows) -> Iterator[tuple]:
-        """Each window and item that could match, with a bound on their similarity, the highest first."""
-        window, entry, shared = self.index_of_size[windows.size].search(docs, windows.starts, windows.ends)
-        item = self.items_of_size[windows.size][entry]
-        first = self.shingles.word_bounds[item]
-        item_weight = self.weight_before[first + windows.size] - self.weight_before[first]
-        shared = np.minimum(shared, item_weight)
-        at_most = shared / (windows.weights[window] + item_weight - shared)
-        kept = np.flatnonzero(at_most >= self.min_similarity)
-        kept = kept[np.argsort(-at_most[kept], kind="stable")]
-        return zip(window[kept], item[kept], at_most[kept])
-
-    def _best_matches(self, texts: pa.Array) -> list[list[tuple]]:
-        docs = Shingles.of(texts, self.n)
-        best = {}
-        for windows in self._windows(docs):
-            for window, item, at_most in self._candidates(docs, windows):
-                text, start, end = windows.texts[window], windows.starts[window], windows.ends[window]
-                to_beat = best.get((text, item), (self.min_similarity,))
-                if (at_most, -start) > to_beat:
-                    item_bag = self.shingles.bag(self.shingles.word_bounds[item], windows.size)
-                    found = (_weighted_jaccard(docs.bag(start, end - start), item_bag), -start, end - start)
-                    if found > to_beat:
-                        best[text, item] = found
-        matches = [[] for _ in range(len(texts))]
+    def _simhash(self, item: int) -> np.ndarray:
+        return simhashes(self.items.votes(self.items.firsts[item], self.items.ends[item]), [0], [-1])
+
+    def _candidates(self, texts: _Shingles, is_whole: np.ndarray) -> Iterator[tuple]:
+        """Text, start, end and item of the windows within the radius, with a falling bound on their similarity."""
+        known, threshold = self.screen.known_before(texts), self.screen.min_similarity
+        for first in range(0, len(texts.hashes), _STRETCH):
+            votes = texts.votes(first, first + _STRETCH + max(self.of_size, default=0))
+            all_starts = np.arange(first, min(first + _STRETCH, len(texts.hashes)))
+            text = texts.text_at(all_starts)
+            room, opens_document = texts.ends[text] - all_starts, is_whole[text] & (all_starts == texts.firsts[text])
+            for size, index in self.indexes.items():
+                fits = room >= np.where(opens_document, 1, size)
+                starts, ends = all_starts[fits], all_starts[fits] + np.minimum(room[fits], size)
+                is_known = (known[ends] - known[starts]) / texts.weight(starts, ends) >= threshold
+                starts, ends = starts[is_known], ends[is_known]
+                window, entry = index.search(simhashes(votes, starts - first, ends - first))
+                starts, ends, item = starts[window], ends[window], self.of_size[size][entry]
+                item_weight = self.items.weight(self.items.firsts[item], self.items.ends[item])
+                shared = np.minimum(known[ends] - known[starts], item_weight)
+                at_most = shared / (texts.weight(starts, ends) + item_weight - shared)
+                order, found = np.argsort(-at_most, kind="stable"), (text[starts - first], starts, ends, item, at_most)
+                yield from zip(*(values[order].tolist() for values in found))
+
+    def best_windows(self, passages: pa.Array, is_whole: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+        """Passage, item, start, number of words and similarity of each item's best window in each passage."""
+        texts, best = _Shingles.of(passages, self.screen.shingle_words), {}
+        for text, start, end, item, at_most in self._candidates(texts, is_whole):
+            to_beat = best.get((text, item), (self.screen.min_similarity,))
+            if (at_most, -start) > to_beat:
+                item_bag = self.items.bag(self.items.firsts[item], self.items.ends[item])
+                found = (_weighted_jaccard(texts.bag(start, end), item_bag), -start, end - start)
+                if found > to_beat:
+                    best[text, item] = found
         for (text, item), (similarity, before, size) in best.items():
-            matches[text].append((self.item_ids[item], -before - docs.word_bounds[text], size + self.n - 1, similarity))
-        return matches
+            yield text, item, -before - int(texts.firsts[text]), size + self.screen.shingle_words - 1, similarity
 
-    def matches(self, texts: pa.Array) -> pa.Array:
-        per_text = [found for rows in slices(texts) for found in self._best_matches(texts[rows])]
-        return pa.array(per_text, pa.list_(_MATCH))
 
+def _screen_of(items: DataFrame, shingle_words: int, min_similarity: float, n_bytes: int) -> _Screen:
+    """Tasks shingle the items. The driver gets a table of ``n_bytes``, a power of two, and a row per band."""
 
-def _shards(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in at least one shard; none exceeds ``max_bytes`` by more than one item."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    items = items.where(F.length("text") > 0).distinct()
-    n_shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / max_bytes)
-    if n_shards == 1:
-        yield items.toArrow()
-        return
-    order = ["item_id", "text"]
-    placed = materialize(scan(in_parts(items, [], order), [], order, through=running_sum(F.octet_length("text"))))
-    for shard in range(n_shards):
-        yield placed.where(F.floor((F.col("through") - 1) / max_bytes) == shard).select(*order).toArrow()
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, sizes = np.zeros(n_bytes, np.uint8), set()
+        for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
+            shingles = _Shingles.of(texts, shingle_words)
+            np.bitwise_or.at(bits, *_places(shingles.hashes[shingles.words.runs(shingle_words)[1]], n_bytes))
+            sizes.update((shingles.ends - shingles.firsts).tolist())
+        longs = bits.view(np.int64)
+        for is_size, keys, values in ((False, np.flatnonzero(longs), longs[longs != 0]), (True, [*sizes], [*sizes])):
+            keys, values = pa.array(keys, pa.int32()), pa.array(values, pa.int64())
+            yield pa.record_batch({"is_size": pa.repeat(is_size, len(keys)), "key": keys, "value": values})
 
+    facts = items.select("text").mapInArrow(described, "is_size boolean, key int, value long")
+    facts = facts.groupBy("is_size", "key").agg(F.bit_or("value").alias("value")).toArrow()
+    is_size, keys, values = (column.to_numpy() for column in facts.columns)
+    longs, sizes = np.zeros(n_bytes // 8, np.int64), values[is_size & (values > 0)]
+    longs[keys[~is_size]] = values[~is_size]
+    powers = np.log2(sizes).astype(int)
+    bands = [(int(sizes[powers == power].min()), int(sizes[powers == power].max())) for power in np.unique(powers)]
+    return _Screen(shingle_words, min_similarity, longs.view(np.uint8), bands)
 
-def find_contamination(
+
+def _n_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+
+
+def _findings(
+    passages: DataFrame, items: DataFrame, n_shards: int, indexed: Callable[[pa.Array], _ItemIndex]
+) -> DataFrame:
+    """Search blocks of the passages in shards of the items, each such pair in a task of bounded size."""
+    cores = passages.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(max(_n_bytes(passages) / _TASK_BYTES, 2 * cores / n_shards))
+
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(n_own)).cast("int"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        return rows.repartition(n_blocks * n_shards, "block", "shard").groupBy("block", "shard")
+
+    def searched(block: pa.Table, shard: pa.Table) -> pa.Table:
+        findings, texts, is_whole = [], block["text"].combine_chunks(), block["is_whole"].to_numpy()
+        if len(block) and len(shard):
+            index = indexed(shard["text"].combine_chunks())
+            for rows in slices(texts):
+                windows = index.best_windows(texts[rows], is_whole[rows])
+                findings += [(rows.start + text, *rest) for text, *rest in windows]
+        if not findings:
+            return _FINDING.empty_table()
+        passage, item, start, n_words, similarity = map(pa.array, zip(*findings))
+        block, shard = block.drop_columns("text").take(passage), shard.drop_columns("text").take(item)
+        keys = [*(block[name] for name in _TEXT_KEY), shard["item_id"], shard["item_digest"]]
+        return pa.table([*keys, pc.add(block["first_word"], start), n_words, similarity], schema=_FINDING)
+
+    blocks = dealt(passages, "block", n_blocks, "shard", n_shards)
+    shards = dealt(items, "shard", n_shards, "block", n_blocks)
+    return blocks.cogroup(shards).applyInArrow(searched, from_arrow_schema(_FINDING))
+
+
+def contaminated_texts(
     docs: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 3,
     min_similarity: float = 0.6,
-    max_index_bytes: int = 8 << 20,
+    max_index_bytes: int = 2 << 20,
+    max_screen_bytes: int = 32 << 20,
+    recall: float = 0.9999,
 ) -> DataFrame:
-    """Add ``matches``: for each item of ``benchmark`` (``item_id``, ``text``) found, its best window in ``text``.
+    """A row for each text and each item of ``benchmark`` (``item_id``, ``text``) found in it, with its best window.
 
-    A match holds ``item_id``, the window's ``start`` (in words, from 0), ``n_words`` and ``similarity``; of
-    equally good windows the first counts. Case and punctuation are ignored. An item matches, verbatim
-    or edited, whenever a window reaches ``min_similarity``. A text shorter than the item is compared whole.
+    It has ``doc_id``, the text's ``digest``, ``item_id``, the window's ``start`` (in words, from 0), ``n_words``
+    and ``similarity``; of equally good windows the first counts. Case and punctuation are ignored. A verbatim item
+    is always found. The Hamming radius is set so that a window right at ``min_similarity`` is found with the
+    chance ``recall``. A text shorter than the item is compared whole, and one of any length is read whole.
 
-    Texts and items that are null or have fewer words than a shingle match nothing, repeated items
-    count once, and a null ``item_id`` is reported as null. Documents are not shuffled. Tasks get an
-    index of about ``max_index_bytes`` of items at most; a larger benchmark takes one pass over the
-    documents for each such shard, with the same result.
+    Texts and items that are null or have fewer words than a shingle match nothing, repeated rows and items
+    count once, and a null id is reported as null. The corpus is searched once, however large the benchmark.
+    A task indexes about ``max_index_bytes`` of items, and all get a screen of at most ``max_screen_bytes``;
+    neither limit changes the result.
     """
     if shingle_words < 1 or not 0 < min_similarity <= 1:
         raise ValueError("shingles need at least one word, and min_similarity must be above 0 and at most 1")
-    docs = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for shard, items in enumerate(_shards(benchmark, max_index_bytes)):
-        search = F.arrow_udf(_ItemIndex(items, shingle_words, min_similarity).matches, _MATCHES)
-        found = F.sort_array(F.concat("matches", search(F.make_valid_utf8("text"))))
-        docs = (materialize(docs) if shard else docs).withColumn("matches", found)
-    return docs
+    text, digest = F.make_valid_utf8("text").alias("text"), F.xxhash64("text")
+    items = benchmark.select(F.col("item_id").cast("long"), digest.alias("item_digest"), text)
+    texts = docs.select(F.col("doc_id").cast("long"), digest.alias("digest"), text)
+    with workspace(docs.sparkSession) as keep:
+        items = keep(items.where(F.length("text") > 0).distinct())
+        n_bytes = _n_bytes(items)
+        screen_bytes = 1 << max(min(n_bytes, max_screen_bytes).bit_length() - 1, 3)
+        screen = _screen_of(items, shingle_words, min_similarity, screen_bytes)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (screen.passages(batch[rows]) for batch in batches for rows in slices(batch["text"]))
+
+        passages = keep(texts.where(F.lit(bool(screen.bands))).mapInArrow(cut, from_arrow_schema(_PASSAGE)))
+        indexed = partial(_ItemIndex, shingle_words, min_similarity, radius_for(min_similarity, recall))
+        found = _findings(passages, items, math.ceil(n_bytes / max_index_bytes), indexed)
+        best = F.min(F.struct(-F.col("similarity"), "start", "n_words", "similarity")).alias("best")
+        found = found.groupBy(*_TEXT_KEY, "item_id", "item_digest").agg(best)
+        return materialize(found.select(*_TEXT_KEY, "item_id", "best.start", "best.n_words", "best.similarity"))
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+    """Add ``matches``: ``item_id``, ``start``, ``n_words`` and ``similarity`` of each item found in ``text``.
+
+    See ``contaminated_texts`` for the ``options`` and the odd cases. Each row gets the matches of its own text.
+    """
+    found, name = contaminated_texts(docs, benchmark, **options), unused_name(docs)
+    matches = F.sort_array(F.collect_list(F.struct("item_id", "start", "n_words", "similarity"))).alias("matches")
+    per_text = found.groupBy(*_TEXT_KEY).agg(matches).select(F.struct("*").alias(name))
+    is_own = F.col(name)["doc_id"].eqNullSafe(F.col("doc_id")) & (F.col(name)["digest"] == F.xxhash64("text"))
+    joined = docs.join(per_text.hint("broadcast" if is_few(found) else "merge"), is_own, "left")
+    return joined.withColumn("matches", F.coalesce(F.col(name)["matches"], F.array().cast(_MATCHES))).drop(name)

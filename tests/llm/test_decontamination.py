@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from courtside.llm.decontamination import ShingleIndex, Shingles, find_contamination
+from courtside.llm.decontamination import contaminated_texts, find_contamination
+from courtside.llm.hamming import N_BITS, HammingIndex, radius_for
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from tests.rows import table
 
@@ -36,19 +37,38 @@ def found_matches(rows):
     }
 
 
-@pytest.mark.parametrize("size", [1, 2, 7, 20])
-def test_the_index_returns_exactly_the_weight_that_windows_share_with_entries(size):
-    rng = np.random.default_rng(size)
-    stored = rng.integers(60, size=(15, size), dtype=np.uint64)
-    docs = Shingles(np.array([0, 300]), rng.integers(90, size=300, dtype=np.uint64), rng.integers(1, 9, size=300))
-    starts = np.unique(rng.integers(301 - size, size=80))
-    expected = [
-        (window, entry, weight)
-        for window, run in enumerate(starts[:, None] + np.arange(size))
-        for entry, hashes in enumerate(stored)
-        if (weight := docs.weights[run] @ np.isin(docs.hashes[run], hashes))
-    ]
-    assert sorted(zip(*ShingleIndex(stored).search(docs, starts, starts + size))) == expected
+@pytest.mark.parametrize("radius", [0, 5, 16, 48, N_BITS])
+def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
+    rng = np.random.default_rng(radius)
+    stored = rng.integers(2, size=(40, N_BITS), dtype=np.uint8)
+    # Flips that are spread evenly over the blocks are the hardest to find.
+    evenly = np.arange(N_BITS).reshape(8, -1).T.ravel()
+    places = [evenly, *(rng.permutation(N_BITS) for _ in range(5))]
+    queries = np.concatenate([stored ^ (place < n_flips) for place in places for n_flips in (radius, radius + 1)])
+    index = HammingIndex(np.packbits(stored, axis=1).view(np.uint64), radius)
+    found = index.search(np.packbits(queries, axis=1).view(np.uint64))
+    assert np.array_equal(found, np.nonzero((queries[:, None] != stored).sum(axis=2) <= radius))
+
+
+def test_the_radius_follows_the_threshold():
+    assert radius_for(1, 0.99) == 0 < radius_for(0.8, 0.99) < radius_for(0.6, 0.99) < radius_for(0.6, 0.9999) < 64
+
+
+def test_many_shards_cost_one_pass_over_the_corpus(spark):
+    rng, n_read = random.Random(5), spark.sparkContext.accumulator(0)
+    preamble = prose(rng, 20)
+    items = [f"{preamble} {prose(rng, 12)}" for _ in range(60)]
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [*items, *(f"{preamble} {prose(rng, 30)}" for _ in range(40))])
+    listed = benchmark(spark, enumerate(items))
+    found = contaminated_texts(docs.mapInArrow(counted, docs.schema), listed, max_index_bytes=2000, max_screen_bytes=8)
+    assert {(row.doc_id, row.item_id) for row in found.collect() if row.similarity == 1} == {(n, n) for n in range(60)}
+    assert n_read.value == 100
 
 
 def test_every_edited_item_near_the_threshold_is_found(spark):
