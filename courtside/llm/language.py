@@ -2,11 +2,12 @@
 
 Bytes are embedded, filters of several widths slide over a fixed-length window, each filter keeps its
 strongest response, and a softmax turns those into language probabilities. The network is trained in
-NumPy on a bounded sample; tasks apply it to all windows of every text, a batch at a time.
+NumPy on a bounded sample; tasks apply it to all windows of every text, a batch at a time. A softmax
+is sure of itself in languages that it never saw, so a text's novelty is measured beside it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.frames import with_fields
-from courtside.llm.words import bounds_of, padded_bytes, slices, spread
+from courtside.llm.novelty import KnownRuns
+from courtside.llm.words import padded_bytes, slices, spread
+from courtside.scaling.sizes import broadcast_if_few
+from courtside.storage import scratch
 
 UNDETERMINED = "und"
 
 _WINDOW_BYTES = 64
-_EXCERPT_CHARS = 256
 _BATCH_WINDOWS = 96
-_MAX_LANGUAGES = 2000
+
+# Tables of probabilities hold about this many numbers at most, however many languages there are.
+_MAX_PROBABILITIES = 1 << 22
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -44,6 +49,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     taps: np.ndarray
     weights: dict[str, np.ndarray]
+    known_runs: KnownRuns | None = None
 
     @classmethod
     def untrained(
@@ -98,17 +104,17 @@ class LanguageModel:
 
     def text_probabilities(self, texts: pa.Array) -> np.ndarray:
         """The mean over each text's windows, weighted by their bytes. Windows overlap, so no byte run is missed."""
-        if not len(texts):
-            return np.empty((0, len(self.languages)))
         data, starts, lengths = _folded_bytes(texts)
-        stride = _WINDOW_BYTES - self.widest + 1
-        n_windows = np.maximum(-(-lengths // stride), 1)
-        text, place = spread(n_windows)
-        windows = sliding_window_view(data, _WINDOW_BYTES)[starts[text] + stride * place]
-        batches = np.split(windows, range(_BATCH_WINDOWS, len(windows), _BATCH_WINDOWS))
-        n_bytes = np.clip(lengths[text] - stride * place, 1, stride)
-        weighted = np.concatenate([self.window_probabilities(batch) for batch in batches]) * n_bytes[:, None]
-        totals = np.add.reduceat(weighted, bounds_of(n_windows)[:-1])
+        stride, n_languages = _WINDOW_BYTES - self.widest + 1, len(self.languages)
+        all_texts, places = spread(np.maximum(-(-lengths // stride), 1))
+        totals, step = np.zeros((len(texts), n_languages)), _MAX_PROBABILITIES // n_languages + 1
+        for first in range(0, len(places), step):
+            text, offset = all_texts[first : first + step], stride * places[first : first + step]
+            windows = sliding_window_view(data, _WINDOW_BYTES)[starts[text] + offset]
+            batches = np.split(windows, range(_BATCH_WINDOWS, len(windows), _BATCH_WINDOWS))
+            n_bytes = np.clip(lengths[text] - offset, 1, stride)
+            weighted = np.concatenate([self.window_probabilities(batch) for batch in batches]) * n_bytes[:, None]
+            totals[text[0] : text[-1] + 1] += np.add.reduceat(weighted, np.flatnonzero(np.diff(text, prepend=-1)))
         return totals / totals.sum(axis=1, keepdims=True)
 
 
@@ -116,28 +122,33 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, max_rows: int) -> pa.Table:
-    """An excerpt from each of at most ``max_rows`` texts, chosen by hash and about equally many per language."""
+def _sample(labelled: DataFrame, max_rows: int, n_windows: int) -> pa.Table:
+    """Windows for training, from all over at most ``max_rows`` texts, about equally many per language.
+
+    Texts are chosen by hash. Each is cut into equal parts, and gives a window from a random place in each part.
+    """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & _has_letter())
-    counts = usable.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
-    if len(counts) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
-    rates = [F.lit(value) for lang, count in counts for value in (lang, max_rows / len(counts) / count)]
-    rate = F.try_element_at(F.create_map(*rates).cast("map<string, double>"), F.col("lang"))
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
-    drawn = usable.select(
-        (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53 / rate).alias("draw"),
-        "lang",
-        F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"),
-    )
-    # Twice the rate makes up for copies, which count once.
-    return drawn.where(F.col("draw") < 2).distinct().orderBy(*drawn.columns).limit(max_rows).toArrow()
-
-
-def _descend(model: LanguageModel, sample: pa.Table, steps: int, random: np.random.Generator) -> None:
+    with scratch(labelled.sparkSession) as keep:
+        counts = keep(usable.groupBy("lang").count())
+        rate = max_rows / max(counts.count(), 1) / F.col("count")
+        draw = (F.shiftrightunsigned(F.xxhash64("text", "lang"), 11) / 2**53 / rate).alias("draw")
+        # Twice the rate makes up for copies, which count once.
+        drawn = usable.join(broadcast_if_few(counts), "lang").select(draw, "lang", "text")
+        drawn = keep(drawn.where(F.col("draw") < 2).distinct())
+        n_texts, last = drawn.select("draw").orderBy("draw").limit(max_rows).agg(F.count("*"), F.max("draw")).first()
+        n_parts, n_starts = n_windows // max(n_texts, 1) + 1, F.greatest(F.length("text") - _WINDOW_BYTES, F.lit(0)) + 1
+        parts = drawn.where(F.col("draw") <= last).withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(n_parts))))
+        start = F.ceil((F.col("part").cast("long") * n_starts - F.pmod(F.xxhash64("draw", "part"), n_starts)) / n_parts)
+        window = F.substring(F.make_valid_utf8("text"), start.cast("int"), _WINDOW_BYTES).alias("window")
+        windows = parts.select("draw", "part", "lang", window).toArrow()
+    return windows.sort_by([(name, "ascending") for name in windows.column_names]).combine_chunks()
+
+
+def _descend(
+    model: LanguageModel, texts: pa.Array, labels: np.ndarray, steps: int, random: np.random.Generator
+) -> None:
     """Adam with a falling rate, on random windows. Some are cut short, as the ends of texts are."""
-    data, starts, lengths = _folded_bytes(sample["excerpt"].combine_chunks())
-    labels = pc.index_in(sample["lang"], pa.array(model.languages)).to_numpy()
+    data, starts, lengths = _folded_bytes(texts)
     mean, square = ({name: np.zeros_like(value) for name, value in model.weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         rows = random.integers(len(labels), size=_BATCH_WINDOWS)
@@ -162,30 +173,42 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the network to ``text`` and ``lang`` of a sample of at most ``max_rows`` rows.
 
+    Windows come from the whole of each sampled text, and ``lang`` may have any number of values.
     Rows without a language or a letter teach nothing, and repeated rows count once. With no usable row
     the model knows no language. The defaults suit a handful of languages; many need more filters and steps.
     """
-    sample, random = _sample(labelled, max_rows), np.random.default_rng(seed)
+    sample, random = _sample(labelled, max_rows, steps * _BATCH_WINDOWS), np.random.default_rng(seed)
     model = LanguageModel.untrained(sorted(set(sample["lang"].to_pylist())), widths, n_filters, depth, random)
+    if not model.languages:
+        return model
+    windows, labels = sample["window"].chunk(0), pc.index_in(sample["lang"], pa.array(model.languages)).to_numpy()
     if len(model.languages) > 1:
-        _descend(model, sample, steps, random)
-    return model
+        _descend(model, windows, labels, steps, random)
+    return replace(model, known_runs=KnownRuns.of(windows, sample["draw"].to_numpy(), labels))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of the whole ``text``, and its probability as ``score``.
+    """Add ``lang_pred``, the likeliest language of the whole ``text``, its probability ``score``, and ``novelty``.
 
-    Only ``text`` is read, and nothing is shuffled. A tie goes to the first language in code-point order.
-    The result is ``und`` with score 0 if the text is null or has no letter, or the model knows no language.
+    Novelty is near 0 for a text in learned languages and rises towards 1 for one in others.
+    Only ``text`` is read, at any length, and nothing is shuffled. A tie goes to the first language in code-point
+    order. A text that is null or has no letter is ``und`` with both figures 0, as are all if no language is known.
     """
-    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    fields = ["lang_pred", "score", "novelty"]
+    undetermined = F.struct(*[F.lit(value).alias(name) for name, value in zip(fields, (UNDETERMINED, 0.0, 0.0))])
     if not model.languages:
-        return with_fields(docs, undetermined, ["lang_pred", "score"])
+        return with_fields(docs, undetermined, fields)
+    max_texts = _MAX_PROBABILITIES // len(model.languages) + 1
+
+    def predicted(texts: pa.Array) -> pa.Array:
+        shares = model.text_probabilities(texts)
+        likeliest = shares.argmax(axis=1)
+        figures = shares.max(axis=1), model.known_runs.novelty(texts, likeliest)
+        return pa.StructArray.from_arrays([pa.array(model.languages).take(likeliest), *figures], fields)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, novelty double")
     def predict(texts: pa.Array) -> pa.Array:
-        shares = np.concatenate([model.text_probabilities(texts[rows]) for rows in slices(texts)])
-        likeliest = pa.array(model.languages).take(shares.argmax(axis=1))
-        return pa.StructArray.from_arrays([likeliest, shares.max(axis=1)], ["lang_pred", "score"])
+        batches = (texts[first : first + max_texts] for first in range(0, len(texts) or 1, max_texts))
+        return pa.concat_arrays([predicted(batch[rows]) for batch in batches for rows in slices(batch)])
 
-    return with_fields(docs, F.when(_has_letter(), predict("text")).otherwise(undetermined), ["lang_pred", "score"])
+    return with_fields(docs, F.when(_has_letter(), predict("text")).otherwise(undetermined), fields)

@@ -10,6 +10,14 @@ from tests.rows import table
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "!!! ???", "Ünï çødé 😀 glued", "a\x00b"]
 
+# Korean, Russian, Japanese and Finnish.
+FOREIGN_TEXTS = [
+    "오늘 저녁에는 가족과 함께 농구 경기를 보러 체육관에 갑니다.",
+    "Сегодня вечером мы всей семьёй идём смотреть баскетбольный матч.",
+    "今夜は家族と一緒にバスケットボールの試合を見に行きます。",
+    "Tänä iltana menemme koko perheen kanssa katsomaan koripallo-ottelua kaupungin uuteen urheiluhalliin.",
+]
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

@@ -1,10 +1,12 @@
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from courtside.llm.language import LanguageModel, identify_language, train_language_model
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import FOREIGN_TEXTS, by_id, documents
 from tests.rows import table
 
 # Made-up languages. The first two use the same letters equally often, so only wider filters tell them apart.
@@ -57,6 +59,54 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_probabilities_equal_a_loop_over_windows_and_filters(model):
+    weights, depth = model.weights, model.weights["embedding"].shape[1]
+
+    def of_window(window):
+        pooled = []
+        for kernel, taps, bias in zip(weights["kernel"].T, model.taps.T, weights["kernel_bias"]):
+            width = taps.sum() // depth
+            runs = (list(window[at : at + width]) for at in range(61))
+            pooled.append(max(0, bias + max(weights["embedding"][run].ravel() @ kernel[taps] for run in runs)))
+        odds = np.exp(np.array(pooled, float) @ weights["output"] + weights["output_bias"])
+        return odds / odds.sum()
+
+    def of_text(text):
+        data = text.encode().lower()
+        starts = range(0, len(data), 61)
+        shares = [of_window(data[start : start + 64].ljust(64)) for start in starts]
+        return np.average(shares, axis=0, weights=[len(data[start : start + 61]) for start in starts])
+
+    rng = random.Random(4)
+    texts = ["K", "x" * 61, sentence(rng, "ab", 9).upper() + sentence(rng, "gr", 20)]
+    assert model.text_probabilities(pa.array(texts)) == pytest.approx(np.array([*map(of_text, texts)]), abs=1e-4)
+
+
+def test_training_sees_all_of_a_text(spark):
+    rng = random.Random(5)
+    opening = sentence(rng, "gr", 500)
+    rows = [(f"{opening} {sentence(rng, lang, 100)}", lang) for lang in ("ab", "ba")]
+    model = train_language_model(table(spark, "text string, lang string", rows), steps=120)
+    found = identify_language(labelled(spark, 2, 50), model).where("lang in ('ab', 'ba')").collect()
+    assert all(row.lang_pred == row.lang for row in found)
+
+
+def test_thousands_of_languages_are_learned(spark):
+    rows = table(spark, "text string, lang string", [(f"text {number}", f"l{number}") for number in range(2100)])
+    model = train_language_model(rows, steps=2)
+    assert len(model.languages) == len(identify_language(rows, model).where("score > 0").collect()) == 2100
+
+
+def test_unlearned_languages_are_novel_and_held_out_texts_are_not(spark, model):
+    assert min(row.novelty for row in identify_language(documents(spark, FOREIGN_TEXTS), model).collect()) > 0.5
+    assert identify_language(labelled(spark, 2, 300), model).where("lang IS NOT NULL AND novelty > 0.1").isEmpty()
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights={name: 0 * value for name, value in model.weights.items()})
+    assert identify_language(documents(spark, ["λογος"]), undecided).first().lang_pred == "ab"
+
+
 def test_the_whole_text_counts(spark, model):
     rng = random.Random(3)
     text = f"{sentence(rng, 'ab', 60_000)} {sentence(rng, 'ba', 180_000)}"
