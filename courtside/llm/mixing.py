@@ -141,7 +141,8 @@ def mix_schedule(sizes: DataFrame, targets: DataFrame, block_words: int = 2048,
     The training order is by ``slot``, which has gaps, then ``offset`` within the block. A piece is
     ``n_words`` from ``first_word`` (from 0) of ``doc_id`` in ``source``, read for the ``epoch``-th time.
     Each source gives its target to the nearest word. Empty documents, and sources without a target,
-    give nothing. The order depends only on ids and the seed; ties in the shuffle go to the lesser id.
+    give nothing, and a very long one spans many blocks. The order depends only on ids and the seed;
+    ties in the shuffle go to the lesser id.
     """
     if block_words < 1:
         raise ValueError("block_words must be positive")
@@ -160,9 +161,13 @@ def mix_report(sizes: DataFrame, targets: DataFrame, schedule: DataFrame) -> Dat
 
 
 def scheduled_texts(docs: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The schedule with each piece's ``text``: its words, and the white space that follows each."""
+    """The schedule with each piece's ``text``: its words, and the white space that follows each.
+
+    Of rows that share an id, the one with the most words counts, then the greatest source, then the greatest text.
+    """
     pieces = schedule.groupBy("doc_id").agg(F.collect_list(F.struct(*schedule.columns)).alias("pieces"))
-    texts = docs.groupBy("doc_id").agg(F.max_by("text", F.regexp_count("text", F.lit(WORD))).alias("text"))
+    largest = F.max(F.struct(F.regexp_count("text", F.lit(WORD)), "source", "text"))
+    texts = docs.groupBy("doc_id").agg(largest["text"].alias("text"))
     words = evaluated_once(F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)).alias("words")
     cut = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int"))
     split = texts.join(pieces, "doc_id").select("pieces", words).select("words", F.inline("pieces"))

@@ -2,11 +2,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.llm import mixing
 from courtside.llm.queries import standard_mix
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, runs_python, words_of
-from tests.rows import table
+from tests.rows import table, values
 
 DOCS = "doc_id long, text string, source string"
 
@@ -76,6 +77,28 @@ def test_the_schedule_is_even_whole_and_repeatable(spark):
     assert sorted(map(tuple, again.collect())) == [tuple(piece)[:-1] for piece in pieces]
 
 
+def test_the_schedule_equals_dealing_out_words_one_by_one(spark):
+    rng, quotas = random.Random(3), {"a": 230, "b": 41, "c": 77}
+    sizes = [(doc_id, "abc"[doc_id % 3], rng.randint(0, 30)) for doc_id in range(30)]
+    sized = table(spark, "doc_id long, source string, size long", sizes)
+    draws = [dict(values(sized, "doc_id", F.xxhash64("doc_id", F.lit(epoch), F.lit(0)))) for epoch in (0, 1)]
+    blocks = {}
+    for name, quota in quotas.items():
+        own = [(doc_id, size) for doc_id, source, size in sizes if source == name]
+        words = sorted((epoch, draws[epoch][doc], doc, n) for epoch in (0, 1) for doc, size in own for n in range(size))
+        blocks[name] = [words[:quota][start : start + 8] for start in range(0, quota, 8)]
+    owners, expected = [name for name in blocks for _ in blocks[name]], []
+    for slot in range(64):
+        if (point := int(f"{slot:06b}"[::-1], 2)) < len(owners):
+            block = blocks[owners[point]].pop(0)
+            expected += [(slot, offset, doc_id, epoch, n) for offset, (epoch, _, doc_id, n) in enumerate(block)]
+
+    wanted = table(spark, "source string, target double", list(quotas.items()))
+    pieces = mixing.mix_schedule(sized, mixing.source_sizes(sized).join(wanted, "source"), block_words=8).collect()
+    dealt = [(p.slot, p.offset + n, p.doc_id, p.epoch, p.first_word + n) for p in pieces for n in range(p.n_words)]
+    assert sorted(dealt) == expected
+
+
 def test_sources_without_weight_give_nothing_and_caps_bound_the_budget(spark):
     rows = [("a", 10, None), ("b", 10, -1.0), ("c", 10, 3.0), ("d", 5, 3.0)]
     targets = mixing.source_targets(
