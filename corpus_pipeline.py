@@ -1,9 +1,13 @@
-"""From raw documents to a training mix, in five stages that each work on what the one before kept."""
+"""From raw documents to a training mix, in five stages that each work on what the one before kept.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. The first four
+hand on all columns of their input, whatever their names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.decontamination import find_contamination
+from courtside.llm.decontamination import contaminated_texts, find_contamination
 from courtside.llm.jaccard import jaccard_groups
 from courtside.llm.language import identify_language, train_language_model
 from courtside.llm.lines import remove_repeated_lines
@@ -11,11 +15,15 @@ from courtside.llm.mixing import scheduled_texts
 from courtside.llm.queries import standard_mix
 from courtside.llm.tables import read_corpus_table
 from courtside.llm.words import WORD
-from courtside.storage import materialize, scratch
+from courtside.scaling.sizes import broadcast_if_few
+from courtside.storage import exists, materialize, scratch
 
 # Low enough for a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
 
+# High enough for a text that quotes a little from a language that nobody labelled.
+MAX_NOVELTY = 0.3
+
 # A run of this many words does not recur by chance.
 MIN_TELLING_WORDS = 13
 
@@ -28,15 +36,19 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are in no language that the labelled documents teach.
 
+    Each row is judged alone on its whole text, so repeated rows and rows without an id fare like any other.
     If no document is labelled, there is nothing to judge by, and all stay.
     """
     model = train_language_model(docs)
-    min_score = MIN_LANGUAGE_SCORE if model.languages else 0
-    return identify_language(_wrapped(docs), model).where(F.col("score") >= min_score).select("row.*")
+    is_known = (F.col("score") >= (MIN_LANGUAGE_SCORE if model.languages else 0)) & (F.col("novelty") <= MAX_NOVELTY)
+    return identify_language(_wrapped(docs), model).where(is_known).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of like lines, update ``n_chars``, and drop documents left without a word."""
+    """Keep the first of each group of like lines, update ``n_chars``, and drop documents left without a word.
+
+    Null and empty texts go. Rows of one id lose the same lines, and rows without an id lose none.
+    """
     text_once = _wrapped(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = remove_repeated_lines(text_once).where(F.col("text").rlike(WORD))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
@@ -44,24 +56,48 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked at 0.8 over five-word shingles, keep one row with the least id. Rows without an id go."""
+    """Of each group linked at 0.8 over five-word shingles, keep one row with the least id.
+
+    Null and empty texts link with nothing and stay. Rows without an id go. Of several rows with one id, the
+    greatest stays, by text and then by the other columns.
+    """
     groups = jaccard_groups(docs, shingle_words=5, threshold=0.8)
     firsts = groups.where(F.col("doc_id") == F.col("component_id"))
-    once_each = _wrapped(docs).groupBy("doc_id").agg(F.max_by("row", F.struct("text")).alias("row"))
+    order = F.struct("text", F.to_json(F.col("row").dropFields("text")))
+    once_each = _wrapped(docs).groupBy("doc_id").agg(F.max_by("row", order).alias("row"))
     return once_each.join(firsts, "doc_id", "left_semi").select("row.*")
 
 
+def _with_remnants(docs: DataFrame, originals: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ids of the documents that still hold a line of an item that their original text held."""
+    held = contaminated_texts(originals, items).select("doc_id", "item_id")
+    suspects = docs.join(broadcast_if_few(held.select("doc_id")), "doc_id", "left_semi")
+    return contaminated_texts(suspects, lines).select(held.columns).intersect(held).select("doc_id")
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark, or a long line of one that line dedup tore apart."""
+    """Drop the documents that hold an item of the benchmark, or what is left of one that line dedup tore apart.
+
+    A long line of an item is enough. One of three words or more counts if the text of that id in ``documents``
+    held the item. Null and empty texts stay. Repeated rows fare alike, and a row without an id has no original.
+    """
     items = read_corpus_table(spark, sf_dir, "benchmark").select("item_id", "text")
     lines = items.withColumn("text", F.explode(F.split("text", "\n")))
     long_lines = lines.where(F.regexp_count("text", F.lit(WORD)) >= MIN_TELLING_WORDS)
-    found = find_contamination(_wrapped(docs), items.union(long_lines))
-    return found.where(F.size("matches") == 0).select("row.*")
+    clean = find_contamination(_wrapped(docs), items.union(long_lines)).where(F.size("matches") == 0)
+    if exists(spark, f"{sf_dir}/documents.parquet"):
+        torn = _with_remnants(docs, read_corpus_table(spark, sf_dir, "documents"), items, lines)
+        clean = clean.join(broadcast_if_few(torn), "doc_id", "left_anti")
+    return clean.select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of text that make up the standard mix, to be read by ``slot`` and ``offset``."""
+    """The pieces of text that make up the standard mix, to be read by ``slot`` and ``offset``.
+
+    Of the input's columns only ``doc_id``, ``source`` and ``text`` remain. A long text is cut into many pieces;
+    null and empty texts and rows without an id give none. A null source is a source. Rows of one id count
+    once, by the row with the most words, then the greatest source and text.
+    """
     _, _, schedule = standard_mix(docs)
     return scheduled_texts(docs, schedule)
 

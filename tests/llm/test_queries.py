@@ -16,7 +16,15 @@ from tests.llm.corpus import ODD_TEXTS, words_of
 from tests.sql_check import assert_same_table, run_sql
 
 DEFINED = ["repeated_passage_report", "trigram_groups", "filter_order_report"]
-UNDEFINED = ["document_languages", "pseudonymized_documents", "contamination_report", "page_main_texts"]
+UNDEFINED = [
+    "documents_without_repeated_lines",
+    "document_languages",
+    "pseudonymized_documents",
+    "contamination_report",
+    "embedding_groups",
+    "source_mix_report",
+    "page_main_texts",
+]
 FIRST_ADDED_ID = 10**6
 
 
@@ -97,6 +105,25 @@ def test_exactly_the_documents_with_an_item_are_reported(results, given, folder)
     assert found and found == contaminated(given.values(), folder)
 
 
+def test_no_line_is_left_twice(results, given):
+    found = results["documents_without_repeated_lines"].result().to_pylist()
+    lines = [line for row in found for line in (row["text"] or "").split("\n") if re.search(r"[^\W_]", line)]
+    assert len(found) == len(given) and len(lines) == len(set(lines))
+    assert 0 < sum(row["n_lines_removed"] for row in found) < len(lines) / 2
+
+
+def test_vectors_without_a_near_copy_are_their_own_groups(results, folder):
+    found = results["embedding_groups"].result().to_pylist()
+    assert len(found) == pq.read_table(f"{folder}/embeddings.parquet").num_rows
+    assert all(row["kept"] and row["component_id"] == row["vec_id"] for row in found if not row["n_links"])
+
+
+def test_the_mix_takes_half_as_much_again_as_there_is(results, given):
+    found = results["source_mix_report"].result().to_pylist()
+    assert all(row["taken"] <= 2 * row["size"] == 2 * len(words_of(given[row["doc_id"]]["text"])) for row in found)
+    assert sum(row["taken"] - 1.5 * row["size"] for row in found) == pytest.approx(0, abs=11)
+
+
 def test_every_page_gives_its_article(results, folder):
     found = {row["page_id"]: (row["text"], row["n_chars"]) for row in results["page_main_texts"].result().to_pylist()}
     for page in pq.read_table(f"{folder}/pages.parquet").to_pylist():
