@@ -78,7 +78,8 @@ def plain_simhashes(lines: DataFrame) -> DataFrame:
 def within_radius(one: Column, other: Column, n_edits: Column) -> Column:
     """Whether two plain SimHashes are as near as those of lines ``n_edits`` apart may be; true if one is missing."""
     sizes, n_bits = (one["n_distinct"], other["n_distinct"]), 64 * _N_SIMHASHES
-    cosine = (F.greatest(*sizes) - n_edits) / F.sqrt(sizes[0] * sizes[1])
+    # Where an even number of words vote, the rule for ties acts as one more.
+    cosine = (F.greatest(*sizes) - n_edits) / F.sqrt(sizes[0].bitwiseOR(1) * sizes[1].bitwiseOR(1))
     flip = F.acos(F.least(F.greatest(cosine, F.lit(0)), F.lit(1))) / math.pi
     radius = n_bits * flip + _RADIUS_MARGIN * F.sqrt(n_bits * flip * (1 - flip))
     distance = sum(F.bit_count(one[f"bits_{seed}"].bitwiseXOR(other[f"bits_{seed}"])) for seed in range(_N_SIMHASHES))

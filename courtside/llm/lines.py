@@ -31,6 +31,9 @@ _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 # Words of this many bytes or more weigh alike, so that the voters are a fair sample of a line.
 _LONG_WORD_BYTES = 6
 
+# A word's code is a hash of this many bits, below the number of bytes that it lacks of a long word.
+_HASH_BITS = 60
+
 # In a bucket of at most this many lines, each is compared with each.
 _FEW_LINES = 8
 
@@ -74,21 +77,51 @@ def _lines(text: Column) -> Column:
 
 
 def _coded(lines: DataFrame) -> DataFrame:
-    """Add the 63-bit ``codes`` of each ``line``'s words, the heavier ones being less, and their digest as ``node``."""
+    """Add the ``codes`` of each ``line``'s words, the heavier ones being less, and their digest as ``node``."""
 
     def code(word: Column) -> Column:
         lightness = F.greatest(_LONG_WORD_BYTES - F.octet_length(word), F.lit(0)).cast("long")
-        return F.shiftleft(lightness, 60).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 4))
+        return F.shiftleft(lightness, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
 
     codes = F.transform(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), 0), code)
     return lines.withColumn("codes", evaluated_once(codes)).withColumn("node", F.xxhash64("codes"))
 
 
+def _occurrences(sorted_codes: Column) -> Column:
+    """A code of its own for the first, the second and every further occurrence of each word."""
+
+    def of_runs(ends: Column) -> Column:
+        def of_run(end: Column, run_no: Column) -> Column:
+            numbers = F.sequence(F.lit(1), end - F.coalesce(F.get(ends, run_no - 1), F.lit(-1)))
+            return F.transform(numbers, lambda number: F.xxhash64(sorted_codes[end], number))
+
+        return F.flatten(F.transform(ends, of_run))
+
+    ends = F.transform(sorted_codes, lambda code, at: F.when(~code.eqNullSafe(F.get(sorted_codes, at + 1)), at))
+    return let(F.array_compact(ends), of_runs)
+
+
+def _polls(sorted_codes: Column, likeness: _Likeness) -> Column:
+    """The votes of a line's heaviest words, and for some lines a second set, in which all occurrences weigh alike.
+
+    Those are the lines whose edits could change nearly all of their long words, as in one that repeats itself.
+    """
+    n_edits = likeness.n_edits(F.size(sorted_codes))
+
+    def of_words(heaviest_first: Column) -> Column:
+        has_enough = F.shiftright(F.get(heaviest_first, n_edits + F.shiftright(n_edits, 2)), _HASH_BITS).eqNullSafe(0)
+        by_occurrence = votes(F.sort_array(_occurrences(sorted_codes)), likeness.n_spare)
+        second = F.when((n_edits > likeness.n_spare) & ~has_enough, by_occurrence)
+        return F.array_compact(F.array(votes(heaviest_first, likeness.n_spare), second))
+
+    return let(F.array_distinct(sorted_codes), of_words)
+
+
 def _voting_lines(docs: DataFrame, likeness: _Likeness) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0, ``node``, ``n_words`` and ``votes`` of each line that has a word."""
+    """``doc_id``, ``line_no`` from 0, ``node``, ``n_words`` and ``polls`` of each line that has a word."""
     lines = _coded(docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line_no", "line")))
-    cast = votes(F.array_distinct(F.sort_array("codes")), likeness.n_spare)
-    lines = lines.select("doc_id", "line_no", "node", F.size("codes").alias("n_words"), cast.alias("votes"))
+    polls = let(F.sort_array("codes"), lambda codes: _polls(codes, likeness))
+    lines = lines.select("doc_id", "line_no", "node", F.size("codes").alias("n_words"), polls.alias("polls"))
     return lines.where(F.col("n_words") > 0)
 
 
@@ -97,7 +130,8 @@ def _shared_blocks(lines: DataFrame, likeness: _Likeness, keep: Keep) -> DataFra
 
     A sample shows which buckets are too large for one task. Those are crowded, and need no counting.
     """
-    blocks = in_blocks(lines, likeness.n_spare).select("bucket", "node")
+    polls = lines.select("node", likeness.n_edits(F.col("n_words")).alias("n_edits"), F.explode("polls").alias("votes"))
+    blocks = in_blocks(polls, likeness.n_spare).select("bucket", "node")
     stride = max(MAX_GROUP_ROWS.of(lines.sparkSession) // (8 * _FEW_LINES), 1)
     sampled = blocks.where(F.col("node") % stride == 0).groupBy("bucket").count()
     hot = broadcast_if_few(keep(sampled.where(F.col("count") > _FEW_LINES).drop("count")))
@@ -158,7 +192,7 @@ def _fuzzy_repeats(distinct: DataFrame, docs: DataFrame, likeness: _Likeness, ke
     """The distinct lines that link, directly or not, with an earlier one."""
     # A line that could not afford an edit even with one more word links only with its exact copies.
     lines = distinct.where(likeness.n_edits(F.col("n_words") + 1) > 0)
-    shared = keep(_shared_blocks(lines.withColumn("n_edits", likeness.n_edits(F.col("n_words"))), likeness, keep))
+    shared = keep(_shared_blocks(lines, likeness, keep))
     suspects = lines.select("node", "first.*", "n_copies", "n_words")
     suspects = keep(suspects.join(shared.select("node").distinct().hint("merge"), "node", "left_semi"))
     codes = keep(_codes_of(suspects, docs)).hint("merge")
@@ -203,7 +237,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, recall: float =
         with scratch(docs.sparkSession) as keep_briefly:
             lines = salted(keep_briefly(_voting_lines(docs, likeness)), ["doc_id", "line_no"])
             summary = F.min(place).alias("first"), F.count("*").alias("n_copies"), salts_in_use()
-            distinct = keep(lines.groupBy(*content).agg(*summary, F.first("votes").alias("votes")))
+            distinct = keep(lines.groupBy(*content).agg(*summary, F.first("polls").alias("polls")))
             copied = join_salted(lines, distinct.where(F.col("n_copies") > 1).drop("votes"), content, hint="merge")
             exact = keep(copied.where(place != F.col("first")).select("doc_id", "line_no"))
         return materialize(exact.union(_fuzzy_repeats(distinct, docs, likeness, keep)))

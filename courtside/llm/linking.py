@@ -93,18 +93,18 @@ def link_buckets(
     if roots is None:
         tried = keep(pairs_with_leaders(members, may_link))
         roots = connected_components(verify(tried), [], "hub", "node")
-    n_pairs_before = math.inf
+    n_groups_before = math.inf
     for round_no in itertools.count():
         unsettled = keep(unsettled_members(members, roots))
         hubs, members = unsettled.where("is_hub"), unsettled.select("bucket", "node", "traits")
-        n_pairs = hubs.agg(F.sum(F.col("n_rows").cast("double"))).first()[0]
+        n_pairs, n_groups = hubs.agg(F.sum(F.col("n_rows").cast("double")), F.approx_count_distinct("group")).first()
         if not n_pairs:
             return roots
-        if n_pairs <= _PAIRS_PER_ROUND * unsettled.count() or n_pairs > 0.9 * n_pairs_before:
+        if n_pairs <= _PAIRS_PER_ROUND * unsettled.count() or n_groups > 0.9 * n_groups_before:
             break
         leaders = hubs.groupBy("bucket").agg(F.min_by(F.struct("*"), F.xxhash64("node", F.lit(round_no))).alias("hub"))
         pairs = pairs_across_groups(leaders.select("hub.*"), unsettled.withColumn("is_hub", F.lit(False)), may_link)
-        roots, n_pairs_before = merged(roots, keep(verify(keep(pairs)))), n_pairs
+        roots, n_groups_before = merged(roots, keep(verify(keep(pairs)))), n_groups
     remaining = pairs_across_groups(hubs, unsettled, may_link)
     if tried is not None:
         remaining = remaining.join(tried.union(tried.select("node", "hub")), ["hub", "node"], "left_anti")

@@ -97,6 +97,13 @@ def test_recall_against_edit_similarity_alone(spark):
     assert all(doc_id % 2 for doc_id in found) and three_edits == 1 and a_tenth >= 0.98 and a_fifth >= 0.93
 
 
+def test_lines_that_repeat_themselves_or_differ_in_all_long_words_link(spark):
+    rng = random.Random(6)
+    bodies = ["ha ho " * 150, " ".join(map(str, range(100)))]
+    lines = [f"{body} {prose(rng, 12)}" for body in bodies for _ in range(4)]
+    assert values(repeated_lines(documents(spark, lines)), "doc_id") == [1, 2, 3, 5, 6, 7]
+
+
 def test_crowds_and_templates_cost_no_square(split_spark, monkeypatch):
     rng, compared, across_groups = random.Random(5), [], linking.pairs_across_groups
     passage, names = prose(rng, 40), prose(rng, 2000).split()
@@ -111,7 +118,7 @@ def test_crowds_and_templates_cost_no_square(split_spark, monkeypatch):
 
     monkeypatch.setattr(linking, "pairs_across_groups", counted)
     assert values(repeated_lines(documents(split_spark, lines)), "doc_id") == list(range(400, len(lines)))
-    assert sum(compared) < len(lines)
+    assert sum(compared) < 2 * len(lines)
 
 
 def test_normalised_copies_odd_texts_and_a_very_long_line(spark):
