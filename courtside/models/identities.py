@@ -1,18 +1,21 @@
 """One id per person, across teams, seasons and spellings.
 
 A *tenure* is everything that one group of spellings did for one team. Tenures under the same name
-are taken in order of their first game, and each is compared with all those before it: it continues the
+are taken in order of their first game, and each searches all those before it: it continues the
 best match as a transfer, unless its playing style is clearly another's. If a name has ever been at two
 teams at once, it has namesakes, and more is asked: the dates must not overlap, the jerseys must not
 differ, either a jersey or enough plays must vouch for it, and each tenure has at most one sequel.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.keys import game_date
 from courtside.functions.measures import is_action, is_substitution, sums
-from courtside.functions.text import evaluated_once, trim_white_space
+from courtside.functions.text import trim_white_space
+from courtside.models.predecessors import NO_JERSEY, Tenures, best_doubts
 from courtside.models.styles import STYLE_FLAGS, style_counts
 from courtside.operators.box_scores import box_lines
 from courtside.operators.names import folded_name, group_spellings
@@ -20,23 +23,16 @@ from courtside.operators.seasons import MAJOR_CATEGORIES
 from courtside.operators.summaries import player_games
 from courtside.scaling.components import connected_components
 from courtside.scaling.games import distinct_plays
-from courtside.scaling.running import earlier_max, in_parts, running_count, scan
+from courtside.scaling.running import earlier_max, group_sum, in_parts, running_count, scan
+from courtside.settings import MAX_GROUP_ROWS
 from courtside.storage import materialize
 from courtside.vocabulary import FLAGS, NOT_PLAYERS, PLACEHOLDER
 
 _TENURE = ["team", "canonical_name"]
 _BY_FIRST_GAME = ("first_date", *_TENURE)
 
-# Two styles differ if their counts fail a chi-squared test (7 degrees of freedom, p = 0.001) and
-# the effect is large enough not to be one player's drift over a long career.
-_CHI_SQUARED_LIMIT = 24.3
-_MIN_EFFECT = 0.05
-
-# With fewer plays than this, a style is like any other and says nothing.
-_MIN_TELLING_EVENTS = 30
-
-# The tenures of a common name are compared in blocks of this many, which go to different tasks.
-_BLOCK_TENURES = 256
+# Searching a tenure costs a task about as much as this many rows of a log.
+_ROWS_PER_TENURE = 32
 
 
 def _appearances(plays: DataFrame, box_rows: DataFrame, games: DataFrame) -> DataFrame:
@@ -69,61 +65,58 @@ def _names_with_namesakes(appearances: DataFrame) -> DataFrame:
     return overlapping.select("name", F.lit(True).alias("has_namesakes")).distinct()
 
 
-def _n_events(tenure: Column) -> Column:
-    return sum(tenure["style"][name] for name in STYLE_FLAGS).cast("double")
-
-
-def _style_chi_squared(one: Column, other: Column) -> Column:
-    size, other_size = _n_events(one), _n_events(other)
-    counts = [(one["style"][name], other["style"][name]) for name in STYLE_FLAGS]
-    return sum(
-        F.zeroifnull(F.try_divide((own * other_size - theirs * size) ** 2, (own + theirs) * size * other_size))
-        for own, theirs in counts
+def _matches_between_blocks(rows: pa.Table) -> pa.Table:
+    """The best match in block ``low`` of each tenure in block ``high`` that has one."""
+    rows = rows.sort_by("rank")
+    jerseys = rows["jersey_no"].combine_chunks().dictionary_encode().indices.fill_null(NO_JERSEY)
+    numbers = rows["rank"], rows["first_date"].cast(pa.int32()), rows["last_date"].cast(pa.int32()), jerseys
+    styles = np.column_stack([rows[name].to_numpy() for name in STYLE_FLAGS]).astype(np.float64)
+    tenures = Tenures(*(values.to_numpy() for values in numbers), styles)
+    later, earlier = (np.flatnonzero(rows["block"].to_numpy() == rows[end][0].as_py()) for end in ("high", "low"))
+    best = best_doubts(tenures[later], tenures[earlier], rows["has_namesakes"][0].as_py())
+    later, best = later[np.isfinite(best[:, 0])], best[np.isfinite(best[:, 0])]
+    return (
+        rows.select(["tenure", "has_namesakes"])
+        .take(later)
+        .append_column("earlier", rows["tenure"].take(np.searchsorted(tenures.rank, best[:, -1])))
+        .append_column("doubt", pa.array(best[:, :-1].tolist(), pa.list_(pa.float64())))
     )
 
 
-def _with_earlier(tenures: DataFrame) -> DataFrame:
-    """Each ``tenure`` beside every ``earlier`` one of its name."""
-    ranked = scan(in_parts(tenures, ["name"], _BY_FIRST_GAME), ["name"], _BY_FIRST_GAME, rank=running_count())
-    block = F.floor(F.col("rank") / _BLOCK_TENURES).alias("block")
-    ranked = materialize(ranked.select("name", block, "rank", F.struct(*tenures.columns).alias("tenure")))
-    looking = ranked.withColumn("block", F.explode(F.sequence(F.lit(0), "block")))
-    earlier = ranked.toDF("name", "block", "earlier_rank", "earlier").hint("merge")
-    pairs = looking.join(earlier, ["name", "block"])
-    return pairs.where(F.col("earlier_rank") < F.col("rank")).select("tenure", "earlier")
+def _candidates(tenures: DataFrame) -> DataFrame:
+    """Each ``tenure`` with its best ``earlier`` one and their ``doubt``, once for every block of its name."""
+    places = {"rank": running_count(), "n_tenures": group_sum(F.lit(1))}
+    ranked = scan(in_parts(tenures, ["name"], _BY_FIRST_GAME), ["name"], _BY_FIRST_GAME, **places)
+    block_size = -(-MAX_GROUP_ROWS.of(tenures.sparkSession) // _ROWS_PER_TENURE)
+    block, last_block = (F.floor((F.col(name) - 1) / block_size) for name in places)
+    paired = ranked.where(F.col("n_tenures") > 1).withColumn("other", F.explode(F.sequence(F.lit(0), last_block)))
+    paired = paired.select(
+        *("name", "rank", "first_date", "last_date", "jersey_no", "has_namesakes", "style.*"),
+        F.struct(*_BY_FIRST_GAME).alias("tenure"),
+        block.alias("block"),
+        F.least(block, "other").alias("low"),
+        F.greatest(block, "other").alias("high"),
+    )
+    key = paired.schema["tenure"].dataType.simpleString()
+    schema = f"doubt array<double>, tenure {key}, earlier {key}, has_namesakes boolean"
+    return paired.groupBy("name", "low", "high").applyInArrow(_matches_between_blocks, schema)
 
 
 def _transfers(tenures: DataFrame) -> DataFrame:
     """Links from a ``tenure`` to the ``earlier`` one that it continues, both known by their first game."""
-    tenure, earlier = F.col("tenure"), F.col("earlier")
-    same_jersey, chi_squared = tenure["jersey_no"] == earlier["jersey_no"], F.col("chi_squared")
-    drift = _MIN_EFFECT * (_n_events(tenure) + _n_events(earlier))
-    is_alike = chi_squared <= F.greatest(F.lit(_CHI_SQUARED_LIMIT), drift)
-    is_vouched_for = F.coalesce(same_jersey, F.least(_n_events(tenure), _n_events(earlier)) >= _MIN_TELLING_EVENTS)
-    idle_days = F.datediff(tenure["first_date"], earlier["last_date"])
-    doubt = F.struct(F.floor(F.greatest(idle_days, F.lit(0)) / 365), ~same_jersey.eqNullSafe(True), chi_squared)
-    candidates = (
-        _with_earlier(tenures.where(F.col("first_date").isNotNull()))
-        .withColumn("chi_squared", evaluated_once(_style_chi_squared(tenure, earlier)))
-        .where(is_alike & (~tenure["has_namesakes"] | ((idle_days > 0) & is_vouched_for)))
-        .select(
-            doubt.alias("doubt"),
-            *[F.struct(*[f"{end}.{name}" for name in _BY_FIRST_GAME]).alias(end) for end in ("tenure", "earlier")],
-            "tenure.has_namesakes",
-        )
-    )
+    candidates = _candidates(tenures.where(F.col("first_date").isNotNull()))
 
     def surest(links: DataFrame, *per: Column | str) -> DataFrame:
         return links.groupBy(*per).agg(F.min(F.struct(*candidates.columns)).alias("link")).select("link.*")
 
-    return surest(surest(candidates, "tenure"), "earlier", F.when(~F.col("has_namesakes"), tenure))
+    return surest(surest(candidates, "tenure"), "earlier", F.when(~F.col("has_namesakes"), F.col("tenure")))
 
 
 def player_identities(plays: DataFrame, box_rows: DataFrame, games: DataFrame) -> DataFrame:
     """The person behind every ``team`` and ``player``, with the dates and jersey of that tenure.
 
     ``link`` is ``first_team`` or ``transfer``. ``person_id`` is a digest of the person's first tenure.
-    Any number of namesakes may come between two tenures; a name takes time in the square of its tenures.
+    Any number of namesakes may come between two tenures.
     """
     appearances = materialize(_appearances(plays, box_rows, games))
     spellings = group_spellings(appearances).select("player", *_TENURE, folded_name("canonical_name").alias("name"))
