@@ -1,7 +1,7 @@
 """Spellings that split one player's statistics within a team."""
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.measures import goes_on_court, sums
@@ -12,7 +12,6 @@ from courtside.storage import materialize
 from courtside.vocabulary import WHITE_SPACE
 
 _MIN_TYPO_LENGTH = 3
-_MAX_NAME_LENGTH = 64
 _MAX_SLIP_ROWS = 2
 _BUCKET = ["team", "pattern"]
 
@@ -133,10 +132,11 @@ def game_spellings(plays: DataFrame) -> DataFrame:
 
     def with_a_space(n_replaced: int) -> Column:
         positions = F.sequence(F.lit(1), F.length("folded") + 1 - n_replaced)
-        return F.transform(positions, lambda position: F.overlay("folded", F.lit(" "), position, n_replaced))
+        return F.transform(positions, lambda position: F.md5(F.overlay("folded", F.lit(" "), position, n_replaced)))
 
-    # Anything longer is a notice that was taken for a name.
-    blurred = forms.where(F.length("folded").between(_MIN_TYPO_LENGTH, _MAX_NAME_LENGTH))
+    # Only forms of nearly equal length can be one slip apart. That spares long notices that were taken for names.
+    n_alike = F.count("*").over(Window.partitionBy(*team).orderBy(F.length("folded")).rangeBetween(-1, 1))
+    blurred = forms.where(F.length("folded") >= _MIN_TYPO_LENGTH).withColumn("n_alike", n_alike).where("n_alike > 1")
     blurred = blurred.withColumn("pattern", F.explode(F.concat(with_a_space(0), with_a_space(1))))
     likeliest = blurred.groupBy(*team, "pattern").agg(F.min("form").alias("likeliest"))
     slips = (

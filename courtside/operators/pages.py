@@ -53,9 +53,10 @@ def _page_content(html: str | None, tab: str, paths: dict[str, str]) -> dict | N
     if tab == BOXSCORE_TAB:
         holders = ((side, kind, markup.first_at(container, paths[f"{side}_{kind}"])) for side, kind in BOX_TABLES)
         content["tables"] = [
-            (side, kind, *markup.table_content(table))
+            (side, kind, *grid)
             for side, kind, holder in holders
             if holder is not None and (table := holder.find(".//table")) is not None
+            if (grid := markup.table_content(table))
         ]
     elif (body := markup.first_at(container, paths["commentary"])) is not None:
         content["commentary"] = [list(map(markup.raw_text, cell.iter("li"))) for cell in body.iter("td")]
@@ -66,7 +67,7 @@ def extract_fetches(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> Da
     """One row per fetch, with its HTML replaced by what it says.
 
     Adds ``view_name``, ``loaded``, the header, ``commentary`` (the item texts of each cell) and
-    ``tables``. Whatever a page lacks is null.
+    ``tables``. Whatever a page lacks is null, and a table with a damaged header counts as missing.
     """
     fetches = pages.withColumns({"view_name": view_name(), "loaded": is_loaded()})
     keys = ["page_id", "game_key", "tab", "view_name", "fetched_at", "loaded"]

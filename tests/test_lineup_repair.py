@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from courtside.operators.lineup_repair import repair_lineups
+from courtside.operators.names import game_spellings
 from courtside.operators.scores import contested_games
 from courtside.sources.tables import PLAY_CONTENT, read_tables
 from courtside.vocabulary import ACTION_WORDS, NOT_PLAYERS
@@ -111,6 +112,12 @@ def test_a_misspelt_or_decomposed_name_adds_no_substitution(spark):
     ]
 
 
+def test_a_slip_in_a_long_name_is_respelt(spark):
+    name = "abcdefghij" * 20
+    plays = log(";".join(f"1Q 05:00 A {player} steals" for player in (name, name, name, name[1:], "x" * 100_000)))
+    assert values(game_spellings(table(spark, "plays", plays)), "meant") == [name, name, "x" * 100_000]
+
+
 def _simulated_game(random, game_key):
     """A made-up game without faults, and both true lineups at each of its actions."""
     rosters, items, truth = {"A": "abcdefghij", "B": "qrstuvwxyz"}, [], {}

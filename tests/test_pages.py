@@ -124,6 +124,14 @@ def test_a_span_of_any_width_is_expanded():
     assert (len(headers), headers[-1], rows) == (1201, ("B", "B"), [["a"] * 1200 + ["b"], ["c"] * 1201])
 
 
+def test_a_huge_span_ends_with_its_table_and_an_absurd_header_makes_it_unreadable():
+    def content(html):
+        return markup.table_content(markup.page_tree(f"<table><thead><tr>{html}").find("table"))
+
+    assert content(f"<th>A<th>B<tbody><tr><td rowspan={'9' * 5000}>a<td>b<tr><td>c")[1] == [["a", "b"], ["a", "c"]]
+    assert content("<th colspan=999999999>A<tbody><tr><td>a") is None
+
+
 def test_the_newest_loaded_fetch_is_current(spark):
     whole = commentary_html("a 파울")
     stored = table(
