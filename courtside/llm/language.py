@@ -122,11 +122,25 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, max_rows: int, n_windows: int) -> pa.Table:
-    """Windows for training, from all over at most ``max_rows`` texts, about equally many per language.
+def _windows(texts: DataFrame, n_parts: int) -> DataFrame:
+    """Cut each text into equal parts, and put in its place a ``window`` from a random start in each ``part``."""
+    n_starts = F.greatest(F.length("text") - _WINDOW_BYTES, F.lit(0)) + 1
+    # Finding a character walks the text from its start, while finding a chunk does not.
+    chunks = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(f"(?s).{{1,{_WINDOW_BYTES}}}"), 0)
 
-    Texts are chosen by hash. Each is cut into equal parts, and gives a window from a random place in each part.
-    """
+    def window(part: Column) -> Column:
+        jitter = F.pmod(F.xxhash64("draw", part), F.col("n_starts"))
+        start = F.floor((part.cast("long") * F.col("n_starts") + jitter) / n_parts)
+        around = F.array_join(F.slice("chunks", F.floor(start / _WINDOW_BYTES).cast("int") + 1, 2), "")
+        return F.substring(around, (start % _WINDOW_BYTES).cast("int") + 1, _WINDOW_BYTES)
+
+    cut = texts.select("draw", "lang", F.inline(F.array(F.struct(n_starts.alias("n_starts"), chunks.alias("chunks")))))
+    windows = F.transform(F.sequence(F.lit(0), F.lit(n_parts - 1)), window)
+    return cut.select("draw", "lang", F.posexplode(windows).alias("part", "window"))
+
+
+def _sample(labelled: DataFrame, max_rows: int, n_windows: int) -> pa.Table:
+    """Windows from all over at most ``max_rows`` texts, chosen by hash and about equally many per language."""
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & _has_letter())
     with scratch(labelled.sparkSession) as keep:
         counts = keep(usable.groupBy("lang").count())
@@ -136,11 +150,7 @@ def _sample(labelled: DataFrame, max_rows: int, n_windows: int) -> pa.Table:
         drawn = usable.join(broadcast_if_few(counts), "lang").select(draw, "lang", "text")
         drawn = keep(drawn.where(F.col("draw") < 2).distinct())
         n_texts, last = drawn.select("draw").orderBy("draw").limit(max_rows).agg(F.count("*"), F.max("draw")).first()
-        n_parts, n_starts = n_windows // max(n_texts, 1) + 1, F.greatest(F.length("text") - _WINDOW_BYTES, F.lit(0)) + 1
-        parts = drawn.where(F.col("draw") <= last).withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(n_parts))))
-        start = F.ceil((F.col("part").cast("long") * n_starts - F.pmod(F.xxhash64("draw", "part"), n_starts)) / n_parts)
-        window = F.substring(F.make_valid_utf8("text"), start.cast("int"), _WINDOW_BYTES).alias("window")
-        windows = parts.select("draw", "part", "lang", window).toArrow()
+        windows = _windows(drawn.where(F.col("draw") <= last), n_windows // max(n_texts, 1) + 1).toArrow()
     return windows.sort_by([(name, "ascending") for name in windows.column_names]).combine_chunks()
 
 
