@@ -170,14 +170,15 @@ def _settle_regions(elements: list[_Element], blocks: list[_Block]) -> None:
         start, end, inherited = element.start, element.end, element.parent.region
         is_central = inherited == ARTICLE or 2 * (words[end] - words[start]) > words[-1]
         wraps_story = element.region == FURNITURE and is_central and n_anchors[end] > n_anchors[start]
-        own = UNMARKED if wraps_story or element.tag in ("html", "body") else element.region
+        own = UNMARKED if wraps_story or element.tag in ("html", "body", *_HEADINGS) else element.region
         element.region = FURNITURE if FURNITURE in (own, inherited) else max(own, inherited)
 
 
-def _densest(elements: list[_Element], blocks: list[_Block]) -> _Element:
-    """The element with the most unlinked words, which count half with each level of nesting, or its whole article.
+def _densest(elements: list[_Element], blocks: list[_Block]) -> set[int]:
+    """The blocks of the element with the most unlinked words, which count half with each level of nesting.
 
     Marked regions and a headline at the start raise the count, since reader comments can outweigh a story.
+    The element's whole article goes with it, and so do sizeable siblings that are marked as it is.
     """
     words = dict.fromkeys(elements, 0.0)
     for block in blocks:
@@ -194,7 +195,11 @@ def _densest(elements: list[_Element], blocks: list[_Block]) -> _Element:
     densest = max(reversed(elements), key=score)
     while densest.parent and densest.parent.region == ARTICLE:
         densest = densest.parent
-    return densest
+    parts = [densest]
+    if densest.parent and densest.region > densest.parent.region:
+        alike = (other for other in elements if other.parent is densest.parent and other.region == densest.region)
+        parts += [other for other in alike if 5 * words[other] >= words[densest]]
+    return {place for part in parts for place in range(part.start, part.end)}
 
 
 def text_blocks(html: str | None) -> tuple[list[str], list[tuple[float, ...]]]:
@@ -208,7 +213,7 @@ def text_blocks(html: str | None) -> tuple[list[str], list[tuple[float, ...]]]:
     elements, blocks = page.elements, page.blocks
     _settle_regions(elements, blocks)
     densest = _densest(elements, blocks)
-    is_flat = densest.n_blocks() == len(blocks) and any(block.link_density > 0.5 for block in blocks)
+    is_flat = len(densest) == len(blocks) and any(block.link_density > 0.5 for block in blocks)
     words = [0, *accumulate(block.words for block in blocks)]
     linked = [0, *accumulate(block.words * block.link_density for block in blocks)]
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
@@ -222,7 +227,7 @@ def text_blocks(html: str | None) -> tuple[list[str], list[tuple[float, ...]]]:
             (linked[end] - linked[start]) / (words[end] - words[start]),
             element.tag in _HEADINGS,
             element.region,
-            (densest.start <= place < densest.end) / (1 + is_flat),
+            (place in densest) / (1 + is_flat),
         )
 
     return [block.text for block in blocks], [described(place, block.element) for place, block in enumerate(blocks)]

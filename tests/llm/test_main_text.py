@@ -30,6 +30,9 @@ LAYOUTS = [
     f"<div><h3>2 replies</h3>{f'<div><div>Kim wrote</div><p>{OPINION}</p></div>' * 2}</div></div><div>{SMALL_PRINT}",
     f"<form><table><tr><td>{MENU}<td>{STORY}<td>{MENU}<tr><td>{SMALL_PRINT}</table></form>",
     f"{MENU}{STORY}{MENU}<p>{SMALL_PRINT}",
+    f"{MENU}<div class=story>{STORY}</div><div>{SMALL_PRINT}".replace(
+        "<h2>", f"</div><div>{SMALL_PRINT}</div><div class=story><h2 class=section-header>"
+    ),
     f"<nav>{MENU}<article>{STORY}<form><p>{SMALL_PRINT}</p><button>Send</button></form>",
 ]
 
