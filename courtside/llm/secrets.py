@@ -19,12 +19,13 @@ from courtside.storage import scratch
 
 CONTEXT_CHARS = 48
 
-# Words that announce a credential, and words that announce a harmless random string.
-_CREDENTIAL_WORDS = "passw|passphrase|pwd|secret|token|key|credential|auth|bearer"
+# Words that announce a password or any credential, and words that announce a harmless random string.
+_PASSWORD_WORDS = "passw|passphrase|pwd"
+_CREDENTIAL_WORDS = f"{_PASSWORD_WORDS}|secret|token|key|credential|auth|bearer"
 _HARMLESS_WORDS = "commit|sha|md5|hash|checksum|digest|uuid|etag|integrity|revision|trace|request|build|public"
 
 # Words that mark stand-ins, in a value or near it.
-_PLACEHOLDER_WORDS = "example|sample|dummy|fake|mock|placeholder|changeme|redacted|your|xxxx"
+PLACEHOLDER_WORDS = "example|sample|dummy|fake|mock|placeholder|changeme|redacted|your|xxxx"
 
 # Parts of paths that hold tests, documentation and generated files, and parts of those that hold settings.
 _HARMLESS_PATHS = r"test|spec|fixture|example|sample|docs?\b|readme|vendor|lock|\.md$"
@@ -47,13 +48,17 @@ DICTIONARY = tuple(
     """.split()
 )
 
-# In turn: a private key block, a password in a URL, a value assigned to a credential, and a long token
-# with a digit or a capital after a small letter. None starts inside a word, which one cheap test rules out.
+# The name of a credential and the sign that assigns to it, however they are aligned.
+_ASSIGNMENT = r"""(?i:password|passwd|passphrase|pwd|secret|token|key)["'\]]{0,2}[ \t]{0,32}(?:=>|:=|[=:])[ \t]{0,32}"""
+
+# In turn: a private key block, a password in a URL, a quoted and a bare value assigned to a credential, and a long
+# token with a digit or a capital after a small letter. Cheap tests of the last characters rule out most places.
 _CANDIDATE = (
     r"(?<!\w)(?:"
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
     r"|(?<=:)(?<=://[\w.-]{1,32}:)[^\s@/]{4,}+(?=@)"
-    r"""|(?<=[=:"']|[=:] )(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)[^\s"',;]{6,}+"""
+    rf"""|(?<=["'])(?<={_ASSIGNMENT}["'])[^\r\n"']{{6,}}+(?=["'])"""
+    rf"""|(?<=[=:>"']|[=:> \t][ \t])(?![\s=>])(?<={_ASSIGNMENT}["']?)[^\s"',;]{{6,}}+"""
     r"|(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={0,2})"
 )
 
@@ -63,7 +68,8 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     ``path`` names the column that says where a text came from. ``start`` counts code points from 0.
     The context reaches 48 characters, or to the next candidate. A null text has no candidates; repeated
-    rows are reported once, and a null id or path is reported as null. Only candidates are shuffled.
+    rows are reported once, and a null id or path is reported as null. Texts of any length are read whole,
+    and only candidates are shuffled.
     """
     location = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
     candidates = evaluated_once(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)).alias("candidates")
@@ -112,13 +118,16 @@ def _features() -> dict[str, Column]:
         "repeating_or_counting_transitions": share(F.size(F.filter(steps, lambda step: step.between(0, 1)))),
         "dictionary_coverage": 1 - share(F.length(F.regexp_replace(F.lower(value), longest_first, ""))),
         "has_key_prefix": value.rlike(f"^(?:{_KEY_PREFIXES})"),
-        "is_placeholder": mentions(value, rf"{_PLACEHOLDER_WORDS}|^[$<{{%]"),
+        "is_placeholder": mentions(value, rf"{PLACEHOLDER_WORDS}|^[$<{{%]"),
         "in_harmless_path": mentions(path, _HARMLESS_PATHS),
         "in_settings_path": mentions(path, _SETTINGS_PATHS),
-        "is_assigned": before.rlike(r"""[=:]\s*["']?$"""),
+        "is_assigned": before.rlike(r"""(?:[=:]|=>)\s*["']?$"""),
+        "is_quoted": before.rlike("""["']$"""),
+        "is_expression": value.rlike(r"^[A-Za-z_]+(?:\.[A-Za-z_]+)*[.(\[]"),
+        "follows_password_word": mentions(last_words, _PASSWORD_WORDS),
         "follows_credential_word": mentions(last_words, _CREDENTIAL_WORDS),
         "follows_harmless_word": mentions(last_words, rf"(?<![a-z])(?:{_HARMLESS_WORDS})(?![a-z])"),
-        "near_placeholder_word": mentions(around, rf"\b(?:{_PLACEHOLDER_WORDS})\b(?!\.\w)"),
+        "near_placeholder_word": mentions(around, rf"\b(?:{PLACEHOLDER_WORDS})\b(?!\.\w)"),
         "precedes_host": after.startswith("@"),
     }
     return {name: feature.cast("double") for name, feature in features.items()}
@@ -182,6 +191,8 @@ def train_secret_forest(
         # One partition, in hash order, makes the bootstrap the same on any cluster.
         sample = sample.coalesce(1).withColumn("features", array_to_vector(F.col("values")))
         forest = RandomForestClassifier(labelCol="is_secret", numTrees=n_trees, maxDepth=max_depth, seed=seed)
+        # Offered only a few features, a split often misses the one that decides, and learns a family's looks instead.
+        forest.setFeatureSubsetStrategy("0.5")
         listings = [tree.toDebugString.splitlines()[1:] for tree in forest.fit(sample).trees]
     return [_read_tree(iter(listing), list(features)) for listing in listings]
 

@@ -2,11 +2,14 @@ import random
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from courtside.llm import secrets
 from courtside.llm.secrets import find_candidates, judge_findings, scan_secrets, train_secret_forest
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python
-from tests.rows import table
+from tests.rows import table, values
 
 # Every credential here is made up for the test.
 TOKEN = "q7Hx2LmZ9vRt4KpW8sNc3YbD"
@@ -65,6 +68,24 @@ def test_candidates_are_found_at_their_places(spark):
     assert (found[1].before, found[1].after) == (" and Password: '", "' at db://me:")
 
 
+def test_assignments_are_found_however_they_are_written(spark):
+    assigned = {'password  =  "%s"': "Tr0ub4dor&3", '"password" => "%s"': "Xk9#mQ2$vL", "$c['pwd']\t:= %s;": "s3same"}
+    assigned["passphrase: '%s'"] = "correct horse, battery"
+    docs = documents(spark, [setting % value for setting, value in assigned.items()])
+    assert values(find_candidates(docs), "doc_id", "candidate") == list(enumerate(assigned.values()))
+
+
+def test_the_sql_trees_vote_as_the_fitted_ones_and_a_tie_is_a_secret(spark, monkeypatch):
+    fitted, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *given: fitted.append(fit(*given)) or fitted[0])
+    rng = random.Random(5)
+    noisy = table(spark, FINDINGS, [(*row[:-1], rng.random() < 0.5) for row in findings(5, 80)])
+    judged = values(judge_findings(noisy, train_secret_forest(noisy, n_trees=4)), "doc_id", "score", "is_secret")
+    trees, features = fitted[0].trees, values(noisy, "doc_id", F.array(*secrets._features().values()))
+    scores = [sum(tree.predict(Vectors.dense(row)) for tree in trees) / 4 for _, row in features]
+    assert 0.5 in scores and judged == [(doc_id, score, score >= 0.5) for doc_id, score in enumerate(scores)]
+
+
 def test_the_report_hides_secrets_and_merges_repeated_rows(spark, forest):
     text = f'api_key = "{TOKEN}"'
     rows = [*[(1, text, "src/app.py", "x")] * 2, (2, text, "tests/a.py", "x"), (None, text, None, "x")]
