@@ -194,7 +194,7 @@ class _ItemIndex:
 
 
 def _screen_of(items: DataFrame, shingle_words: int, min_similarity: float, n_bytes: int) -> _Screen:
-    """Tasks shingle the items. The driver gets a table of ``n_bytes``, a power of two, and a row per band."""
+    """Tasks shingle the items. Only a table of ``n_bytes``, a power of two, and the distinct sizes are collected."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, sizes = np.zeros(n_bytes, np.uint8), set()

@@ -197,7 +197,8 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     shorter text is one shingle. Two documents link if their Jaccard similarity is at least
     ``threshold``. ``component_id`` is the least id reachable by links, ``class_id`` the least with an
     equal set. A null or blank text has an empty set and links with nothing. Rows without an id are left
-    out; of different texts under one id, the one whose set has the greatest digest counts.
+    out; of different texts under one id, the one whose set has the greatest digest counts. A very long
+    text is shingled whole, like any other.
     """
     measure = _measure(shingle_words, threshold)
     with workspace(docs.sparkSession) as keep:

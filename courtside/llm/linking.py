@@ -22,8 +22,8 @@ Screen = Callable[[Column, Column], Column]
 # A larger bucket is compared in several slices, which go to different tasks.
 _SLICE_MEMBERS = 1024
 
-# Screening this many pairs per member costs about as much as one more round of leaders.
-_PAIRS_PER_ROUND = 256
+# Screening this many pairs per member costs about as much as one more draw of leaders.
+_PAIRS_PER_DRAW = 256
 
 
 def pairs_across_groups(hubs: DataFrame, members: DataFrame, may_link: Screen) -> DataFrame:
@@ -87,22 +87,22 @@ def link_buckets(
     ``members`` is a stored table of ``bucket``, ``node``, ``rank`` (the least leads) and ``traits``.
     Two nodes link if they share a bucket in which their traits pass ``may_link``, and ``verify``,
     a filter on pairs (``hub``, ``node``), keeps them. The ``roots`` of groups that are already known
-    take the place of the first round.
+    take the place of the first leaders.
     """
     tried = None
     if roots is None:
         tried = keep(pairs_with_leaders(members, may_link))
         roots = connected_components(verify(tried), [], "hub", "node")
     n_groups_before = math.inf
-    for round_no in itertools.count():
+    for draw_no in itertools.count():
         unsettled = keep(unsettled_members(members, roots))
         hubs, members = unsettled.where("is_hub"), unsettled.select("bucket", "node", "traits")
         n_pairs, n_groups = hubs.agg(F.sum(F.col("n_rows").cast("double")), F.approx_count_distinct("group")).first()
         if not n_pairs:
             return roots
-        if n_pairs <= _PAIRS_PER_ROUND * unsettled.count() or n_groups > 0.9 * n_groups_before:
+        if n_pairs <= _PAIRS_PER_DRAW * unsettled.count() or n_groups > 0.9 * n_groups_before:
             break
-        leaders = hubs.groupBy("bucket").agg(F.min_by(F.struct("*"), F.xxhash64("node", F.lit(round_no))).alias("hub"))
+        leaders = hubs.groupBy("bucket").agg(F.min_by(F.struct("*"), F.xxhash64("node", F.lit(draw_no))).alias("hub"))
         pairs = pairs_across_groups(leaders.select("hub.*"), unsettled.withColumn("is_hub", F.lit(False)), may_link)
         roots, n_groups_before = merged(roots, keep(verify(keep(pairs)))), n_groups
     remaining = pairs_across_groups(hubs, unsettled, may_link)

@@ -81,7 +81,7 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
 
 
 def train_block_tree(blocks: DataFrame, max_blocks: int = 50_000, max_depth: int = 10, min_leaf: int = 5) -> BlockTree:
-    """Fit a tree to ``labelled_blocks``, of which at most ``max_blocks``, chosen by hash, reach the driver.
+    """Fit a tree to ``labelled_blocks``, of which at most ``max_blocks``, chosen by hash, are collected.
 
     A block weighs the root of its word count: a wrong paragraph costs more than a wrong heading, but not
     all. Rows without features or a label are left out. With no rows at all, the tree keeps every block.

@@ -257,6 +257,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     A removed word takes the white space after it along; all else stays as written. A null text stays
     null and has no words. Texts shorter than a window, and rows without an id, stay whole. Rows that
     share an id do not repeat each other: the greatest text is judged, and each row is cut at the same words.
+    A very long text is judged whole, like any other.
     """
     repeats = maximal_repeats(docs, min_words, anchor_words)
     per_doc = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("repeats"))

@@ -1,8 +1,8 @@
 """Whitening embeddings: their principal components, each scaled to unit variance.
 
 Each task folds its centred rows, block by block, into one triangular QR factor, and the factors are
-merged in a tree (Demmel et al., 2012). No vector is shuffled, and the driver gets one square matrix
-of the vectors' width, whose singular vectors are the components.
+merged in a tree (Demmel et al., 2012). No vector is shuffled, and all that is collected is one square
+matrix of the vectors' width, whose singular vectors are the components.
 """
 
 from collections.abc import Iterable, Iterator
