@@ -16,6 +16,9 @@ _MULTIPLIER, _SLOT_BITS = np.uint32(2654435761), 22
 # Every text is credited with this many known runs, since one odd word says little.
 _PRIOR_RUNS = 24
 
+# Training windows are counted about this many at a time, which keeps the working arrays small.
+_BATCH_WINDOWS = 1024
+
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The slot of the run at each byte, which is 0 for one without a letter, and where each text's runs start."""
@@ -36,15 +39,23 @@ class KnownRuns:
     def of(cls, windows: pa.Array, sources: np.ndarray, labels: np.ndarray) -> "KnownRuns":
         """A run is known if it occurs in two source texts, so one mislabelled text teaches nothing.
 
-        The usual shares are calibrated by leaving out each window's own text.
+        The usual shares are calibrated by leaving out each window's own text. ``sources`` must be sorted.
         """
-        slots, bounds = _slots(windows)
-        window, _ = spread(np.diff(bounds))
-        source = np.unique(sources, return_inverse=True)[1][window]
-        n_sources = np.bincount(np.unique(source << _SLOT_BITS | slots) % 2**_SLOT_BITS, minlength=2**_SLOT_BITS)
-        label, slots = labels[window[slots > 0]], slots[slots > 0]
-        n_new, n_runs = (np.bincount(label, weights, labels.max() + 1) for weights in (n_sources[slots] < 3, None))
-        return cls(np.append(False, n_sources[1:] < 2), (n_new + 1) / (n_runs + 1))
+        cuts = np.unique([*np.searchsorted(sources, sources[::_BATCH_WINDOWS]), len(sources)])
+        batches, source_nos = list(map(slice, cuts, cuts[1:])), np.unique(sources, return_inverse=True)[1]
+        n_sources = np.zeros(1 << _SLOT_BITS, np.uint8)
+        for rows in batches:
+            slots, bounds = _slots(windows[rows])
+            uses = np.unique(np.repeat(source_nos[rows], np.diff(bounds)) << _SLOT_BITS | slots)
+            used, counts = np.unique(uses % len(n_sources), return_counts=True)
+            n_sources[used] = np.minimum(n_sources[used] + counts, 3)
+        n_new, n_runs = np.ones((2, labels.max() + 1))
+        for rows in batches:
+            slots, bounds = _slots(windows[rows])
+            label, slots = np.repeat(labels[rows], np.diff(bounds))[slots > 0], slots[slots > 0]
+            n_new += np.bincount(label[n_sources[slots] < 3], minlength=len(n_new))
+            n_runs += np.bincount(label, minlength=len(n_runs))
+        return cls(np.append(False, n_sources[1:] < 2), n_new / n_runs)
 
     def novelty(self, texts: pa.Array, languages: np.ndarray) -> np.ndarray:
         """From 0 for a text with no more new runs than is usual in its language, towards 1 for one with only those."""
