@@ -102,7 +102,9 @@ def link_buckets(
             return roots
         if n_pairs <= _PAIRS_PER_DRAW * unsettled.count() or n_groups > 0.9 * n_groups_before:
             break
-        leaders = hubs.groupBy("bucket").agg(F.min_by(F.struct("*"), F.xxhash64("node", F.lit(draw_no))).alias("hub"))
+        # Groups are drawn, not members, so the lot seldom falls on a crowd that is already joined.
+        lot = F.struct(F.xxhash64("group", F.lit(draw_no)), "node")
+        leaders = hubs.groupBy("bucket").agg(F.min_by(F.struct("*"), lot).alias("hub"))
         pairs = pairs_across_groups(leaders.select("hub.*"), unsettled.withColumn("is_hub", F.lit(False)), may_link)
         roots, n_groups_before = merged(roots, keep(verify(keep(pairs)))), n_groups
     remaining = pairs_across_groups(hubs, unsettled, may_link)

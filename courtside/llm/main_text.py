@@ -39,7 +39,9 @@ def is_main(tree: BlockTree, features: tuple[float, ...]) -> bool:
     return tree
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, max_depth: int, min_leaf: int) -> BlockTree:
+def grow_tree(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, max_depth: int, min_leaf: int
+) -> BlockTree:
     """Split by least Gini impurity; of equal splits the first feature's lowest. A tied leaf keeps its blocks."""
     main, other = weights * labels, weights * ~labels
     majority = bool(main.sum() >= other.sum())

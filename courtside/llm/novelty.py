@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from courtside.llm.words import padded_bytes, spread
+from courtside.llm.words import padded_bytes
 
 # A-Z become lower case, and all other ASCII but letters becomes zero, so numbers and markup are never new.
 _FOLDED = bytes(byte if byte > 127 else byte | 32 if chr(byte).isalpha() else 0 for byte in range(256))

@@ -22,7 +22,7 @@ FEATURES = (
 # What the markup says of an element, from worst to best.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
-# HTML elements that do not break a block, that have no content, that show no text, and that are a paragraph or its like.
+# HTML elements that do not break a block, that have no content, that show no text, and that are like paragraphs.
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
