@@ -141,7 +141,7 @@ def test_grids_are_read_at_any_width_and_one_without_a_log_header_is_set_aside(s
 
 def test_reports_are_exported_under_korean_headers(spark, target):
     files.export_reports(table(spark, "plays", log("1Q 10:00 A a,b IN; 1Q 09:00 B - fg3_made")), target)
-    (exported,) = Path(target).glob("report_csv/game_key=S1N1/report=player/*.csv")
+    (exported,) = Path(target).glob("report_csv/game_key=S1N1/player-*.csv")
     nothing = '"a,b",-,0' + ",0.0% (0/0)" * 4 + ",0" * 8
     assert exported.read_text(encoding="utf-8").splitlines() == [
         "쿼터,팀,선수,시간,득점,2점슛성공률,3점슛성공률,필드골성공률,자유투성공률,어시스트,리바운드,덩크,스틸,블록,파울,굿디펜스,턴오버,득점마진",
