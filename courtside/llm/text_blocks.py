@@ -49,6 +49,10 @@ _REGION_WORDS = {FURNITURE: _FURNITURE_WORDS, ARTICLE: {"article", "entry", "pos
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT_END = re.compile(r"--!?>|\Z")
+
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Scripts without spaces count a word for this many characters.
 _CHARS_PER_WORD = 12
@@ -98,14 +102,17 @@ def _marked_region(tag: str, attributes: dict[str, str | None]) -> int:
 class _Flattener(HTMLParser):
     """Collects a page's blocks. Stray end tags are ignored, and an unclosed element ends with its parent."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
+
     def __init__(self, html: str):
         super().__init__()
         self.current = _Element("", None, UNMARKED, False, 0)
         self.elements, self.blocks, self.open_tags = [self.current], [], Counter()
         self.pieces, self.link_chars, self.in_link = [], 0, False
         # Browsers read a marked section as a comment, while the parser fails on those that it does not know.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
+        html = _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! ["))
+        # The line break flushes the last text. close() would also give an unfinished tag as text, in quadratic time.
+        self.feed(html + "\n")
         self._end_block()
         while self.current.parent:
             self._leave()
@@ -124,6 +131,10 @@ class _Flattener(HTMLParser):
         self.open_tags[left.tag] -= 1
         return left.tag
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """Where a browser ends a comment, which for an unclosed one is the end of the page."""
+        return _COMMENT_END.search(self.rawdata, start + len("<!")).end()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
         if tag == "br":
@@ -206,7 +217,8 @@ def text_blocks(html: str | None) -> tuple[list[str], list[tuple[float, ...]]]:
     """The texts of a page's blocks in order, and the ``FEATURES`` of each.
 
     Any tag but an inline one ends a block. Character references are decoded, and white space becomes
-    single spaces. Scripts, styles, comments, form controls and hidden elements hold no text.
+    single spaces. Scripts, styles, comments, form controls and hidden elements hold no text, nor does a tag that
+    is unfinished when the page ends.
     ``in_densest`` is one half where the densest element is the whole page, menus and all.
     """
     page = _Flattener(html or "")

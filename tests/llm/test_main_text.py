@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -56,6 +57,39 @@ def test_blocks_hold_only_what_a_reader_sees():
     assert text_blocks(html)[0] == ["Tom & Jerry! 1 < 2", "ab", "end"]
 
 
+@pytest.mark.parametrize(
+    "html, texts",
+    [
+        ("<p>story</p><div class='si", ["story"]),
+        ("<p>story</p><!-- no <b>no</b>", ["story"]),
+        ("<p>a<!-->b<!--->c<!-- no --!>d<!-- no -- > no -->e", ["abcde"]),
+        ("<div><textarea></div>no</textarea>yes</div>", ["yes"]),
+        ("<p>fish &amp", ["fish &"]),
+        ("<p>1 <", ["1 <"]),
+    ],
+)
+def test_unfinished_markup_is_read_as_a_browser_reads_it(html, texts):
+    assert text_blocks(html)[0] == texts
+
+
+def test_a_page_cut_off_anywhere_leaks_no_markup():
+    page = "<nav><a href='/a>b'>Home</a></nav><!-- <p>x</p> --><article id=x><p>Won</p><script>x<1</script></article>"
+    for end in range(len(page)):
+        assert "HomeWon".startswith("".join(text_blocks(page[:end].rstrip("<"))[0]))
+
+
+def test_references_of_any_length_are_decoded():
+    nines, zeros = "9" * 5000, "0" * 5000
+    assert text_blocks(f"<p title='&#{nines}'>&#{nines};&#{zeros}65;&#{zeros};")[0] == ["\ufffdA\ufffd"]
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<a b='>' ", "</", "<!--", "<!", "<?"])
+def test_a_flood_of_unfinished_tags_is_read_quickly(opening):
+    started = time.process_time()
+    assert text_blocks("<p>story</p>" + opening * 50_000)[0] == ["story"]
+    assert time.process_time() - started < 5
+
+
 def test_a_block_knows_its_neighbours():
     _, features = text_blocks("<p><a href=/>aa</a><p>bb <a href=/>cc</a><p>dd ee ff")
     assert [block[:6] for block in features] == [(1, 1, 0, 0, 2, 0.5), (2, 0.5, 1, 1, 3, 0), (3, 0, 2, 0.5, 0, 0)]
