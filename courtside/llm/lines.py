@@ -238,7 +238,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, recall: float =
             lines = salted(keep_briefly(_voting_lines(docs, likeness)), ["doc_id", "line_no"])
             summary = F.min(place).alias("first"), F.count("*").alias("n_copies"), salts_in_use()
             distinct = keep(lines.groupBy(*content).agg(*summary, F.first("polls").alias("polls")))
-            copied = join_salted(lines, distinct.where(F.col("n_copies") > 1).drop("votes"), content, hint="merge")
+            copied = join_salted(lines, distinct.where(F.col("n_copies") > 1), content, hint="merge")
             exact = keep(copied.where(place != F.col("first")).select("doc_id", "line_no"))
         return materialize(exact.union(_fuzzy_repeats(distinct, docs, likeness, keep)))
 
