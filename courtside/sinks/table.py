@@ -14,7 +14,7 @@ from courtside.session import default_settings
 BLOCK = "game_block"
 
 _MAX_NAMED_FOLDERS = 5000
-_STAGING, _READY, _APPLIED = "_staging", "_READY", "_APPLIED"
+_STAGING, _READY, _APPLIED, _EMPTIED = "_staging", "_READY", "_APPLIED", "_emptied"
 
 # Creating a file costs more than filling it, so even a few rows are shared among all cores.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
@@ -121,11 +121,22 @@ class StoredTable:
     def _apply(self, stage: str) -> None:
         rows, places = self._staged(stage)
         self._write(rows, "overwrite")
-        nothing = storage.no_rows(self.spark, rows.drop(*self.partition_by).schema)
-        for emptied in places.subtract(rows.select(*self.partition_by).distinct()).toLocalIterator():
-            nothing.write.mode("overwrite").parquet(self._folder(emptied))
+        self._empty(places.subtract(rows.select(*self.partition_by).distinct()))
         storage.rename(self.spark, f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
 
+    def _empty(self, places: DataFrame) -> None:
+        """Leave some partitions without rows, in two writes however many they are.
+
+        Spark replaces only a partition that gets a file, so each gets one whose name makes readers skip it.
+        One also gets a Parquet file without rows, which tells readers the columns if no other file is left.
+        """
+        if (one := places.first()) is None:
+            return
+        markers = places.withColumn("_note", F.lit("")).write.partitionBy(*self.partition_by).mode("overwrite")
+        markers.options(**{"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": _EMPTIED}).text(self.path)
+        nothing = storage.no_rows(self.spark, self._stored_schema()).drop(*self.partition_by)
+        nothing.write.mode("append").parquet(self._folder(one))
+
     def _stopped_updates(self) -> list[str]:
         stages = storage.children(self.spark, f"{self.path}/{_STAGING}")
         return [stage for stage in stages if storage.exists(self.spark, f"{stage}/{_READY}")]
