@@ -54,13 +54,15 @@ def team_tallies(plays: DataFrame) -> DataFrame:
     return blocks.agg(*map(tally, MEASURES), F.max("seq").alias("last_seq"))
 
 
+def _team_report(totals: DataFrame) -> DataFrame:
+    return period_subtotals(totals, ["team"]).select(*TEAM_SCOPE, _row_no("scope", "team"), *report_columns())
+
+
 def team_summary(log: DataFrame) -> DataFrame:
     """Each team's box score per period and in total, numbered in report order."""
     if has_measures(log):
-        totals = _measure_totals(log, "period", "team")
-    else:
-        totals = team_tallies(log).repartition("game_key")
-    return period_subtotals(totals, ["team"]).select(*TEAM_SCOPE, _row_no("scope", "team"), *report_columns())
+        return _team_report(_measure_totals(log, "period", "team"))
+    return _team_report(team_tallies(log).repartition("game_key"))
 
 
 def _of_players(log: DataFrame) -> DataFrame:
@@ -72,14 +74,14 @@ def player_games(log: DataFrame) -> DataFrame:
     return _measure_totals(_of_players(log), "team", "player").withColumn("season_key", season_key())
 
 
-def player_totals(log: DataFrame, periods: bool = True) -> DataFrame:
+def player_totals(log: DataFrame, periods: bool = True, games_fit: bool = False) -> DataFrame:
     """The 17 measures, ``seconds_played`` and ``plus_minus`` per player and scope, or for ``TOTAL`` alone."""
-    return _of_players(court_totals(countable(log), periods, tuple(MEASURES))).drop("open_stints")
+    return _of_players(court_totals(countable(log), periods, tuple(MEASURES), games_fit=games_fit)).drop("open_stints")
 
 
-def player_summary(log: DataFrame) -> DataFrame:
+def player_summary(log: DataFrame, games_fit: bool = False) -> DataFrame:
     """Each player's box score per period and in total; within a team, the best scorer comes first."""
-    return player_totals(log).select(
+    return player_totals(log, games_fit=games_fit).select(
         *PLAYER_SCOPE,
         _row_no("scope", "team", F.desc("points"), F.desc("plus_minus"), "player"),
         "seconds_played",
@@ -94,6 +96,12 @@ def summarize(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return team_summary(log), player_summary(log)
 
 
+def summarize_distinct(log: DataFrame, games_fit: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``summarize`` for a log that holds each play once, so that team totals are summed before any shuffle."""
+    totals = countable(log).groupBy("game_key", "period", "team").agg(*measure_sums(log))
+    return _team_report(totals.repartition("game_key")), player_summary(log, games_fit)
+
+
 def in_report_order(report: DataFrame) -> DataFrame:
     """Sort a report for reading: by game, then by ``row_no`` if it has one, else by scope, team and player."""
     keys = ["game_key", "row_no"] if "row_no" in report.columns else PLAYER_SCOPE

@@ -22,6 +22,11 @@ def split_games(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return split_by_group_size(rows, ["game_key"])
 
 
+def all_games_fit(rows: DataFrame) -> bool:
+    """Whether every game is ordinary. The answer also holds for any table with at most a row for each of these."""
+    return split_games(rows)[1] is None
+
+
 def apply_per_game(
     rows: DataFrame, operator: Callable[[DataFrame], DataFrame], part_of: Callable[[int], Column]
 ) -> DataFrame:
@@ -37,10 +42,15 @@ def apply_per_game(
 
 
 def per_game(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """``apply_per_game`` as a decorator, for operators whose first argument is a log ordered by ``seq``."""
+    """``apply_per_game`` as a decorator, for operators whose first argument is a log ordered by ``seq``.
+
+    A job with several such steps can ask ``all_games_fit`` once, and pass the answer to each as ``games_fit``.
+    """
 
     @functools.wraps(operator)
-    def run(log: DataFrame, *args, **kwargs) -> DataFrame:
+    def run(log: DataFrame, *args, games_fit: bool = False, **kwargs) -> DataFrame:
+        if games_fit:
+            return operator(log, *args, **kwargs)
         return apply_per_game(
             log, lambda games: operator(games, *args, **kwargs), lambda size: F.floor(F.col("seq") / size)
         )

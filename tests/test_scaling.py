@@ -17,6 +17,7 @@ from courtside.scaling import games, running
 from courtside.scaling.components import connected_components
 from courtside.scaling.games import split_games
 from courtside.scaling.sizes import broadcast_if_few
+from courtside.sinks.table import StoredTable
 from courtside.sources.tables import read_tables, stream_table
 from courtside.streaming.live import live_plus_minus
 from tests.rows import WORKED_GAME, arrow_table, commentary_html, fetch, log, table, values
@@ -160,3 +161,29 @@ def test_updating_one_game_costs_the_same_in_a_table_ten_times_as_large(spark, t
         deliver(spark, tmp_path / str(n_seasons), ["S0N1"])
         costs.append(_bytes_read_and_written(spark) - before)
     assert 0 < costs[1] <= 1.1 * costs[0]
+
+
+def test_sheet_reports_count_the_sizes_of_games_once(spark, data_root):
+    with mock.patch.object(games, "split_by_group_size", wraps=games.split_by_group_size) as counted:
+        QUERIES["game_reports_from_sheets"](spark, f"{data_root}/sf0.001")
+    assert counted.call_count == 1
+
+
+def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_two(spark, tmp_path):
+    def n_jobs(n_parts):
+        rows = spark.range(n_parts).selectExpr("id AS value", "nullif(string(id), '0') AS part", "'2022' AS year")
+        stored = StoredTable.like(rows, str(tmp_path / str(n_parts)), ["year", "part"], ["value"])
+        stored.append(rows)
+        spark.sparkContext.setJobGroup(stored.path, "emptying")
+        try:
+            stored.replace(rows.limit(0), rows.select("year"))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert stored.read().isEmpty() and pq.read_table(stored.path, partitioning=None).num_rows == 0
+        assert set(spark.read.parquet(stored.path).columns) == set(rows.columns)
+        stored.append(rows)
+        assert stored.read().count() == n_parts
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(stored.path))
+
+    # Adaptive execution may cancel or add a job or two.
+    assert n_jobs(30) <= n_jobs(2) + 3
