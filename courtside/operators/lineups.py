@@ -16,10 +16,10 @@ _PERIOD = ["game_key", "period"]
 _TOTALS = ("seconds", "points_for", "points_against")
 
 
-def _stretches(plays: DataFrame, games: DataFrame) -> DataFrame:
+def _stretches(plays: DataFrame, contested: DataFrame) -> DataFrame:
     """Each substitution, with the seconds and points from it to the next one or the period's end."""
     rows = once_each(scores_and_substitutions(plays).where(F.col("player").isNotNull()))
-    rows = of_both_teams(rows, contested_games(plays, games))
+    rows = of_both_teams(rows, contested)
     to_come = {f"{side}_to_come": running_sum(F.col("scored") * one_if(is_side(side))) for side in SIDES}
     substitutions = scan(rows, _PERIOD, backwards=True, **to_come).where(is_substitution())
     substitutions = substitutions.withColumn("time_left", clock_seconds())
@@ -36,15 +36,19 @@ def _stretches(plays: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-@per_game
 def segments(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The stretches with unchanged lineups in which time ran or points fell, with both sides' ``players``.
 
     Segments are numbered from the period's end. An IN covers the numbers down to its player's next
     substitution, so the work is proportional to the output, not to the square of the substitutions.
     """
+    return _segments(plays, contested_games(plays, games).hint("merge"))
+
+
+@per_game
+def _segments(plays: DataFrame, contested: DataFrame) -> DataFrame:
     is_segment = F.col("seconds") + F.col("home_points") + F.col("away_points") > 0
-    rows = scan(_stretches(plays, games), _PERIOD, backwards=True, segments_left=running_sum(one_if(is_segment)))
+    rows = scan(_stretches(plays, contested), _PERIOD, backwards=True, segments_left=running_sum(one_if(is_segment)))
     rows = scan(rows, [*_PERIOD, "team", "player"], backwards=True, left_at_next_move=previous("segments_left"))
 
     comes_on, first = F.col("sub") == SUB_IN, F.col("segments_left")

@@ -82,17 +82,21 @@ def _scoreboard(scores: DataFrame, games: DataFrame) -> DataFrame:
     return board.withColumn("home_lead", F.col("home_points") - F.col("away_points"))
 
 
-@per_game
 def running_score(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The score after every scoring play of every contested game."""
+    return _running_score(plays, contested_games(plays, games))
+
+
+@per_game
+def _running_score(plays: DataFrame, contested: DataFrame) -> DataFrame:
     scores = once_each(plays.withColumn("points", points()).where(F.col("points") > 0))
-    return _scoreboard(scores, contested_games(plays, games)).select(
+    return _scoreboard(scores, contested).select(
         "game_key", "seq", "period", "clock", "team", "points", "home_points", "away_points", "home_lead"
     )
 
 
 def _scores_and_presence(plays: DataFrame) -> DataFrame:
-    """Each scoring play once. A team's other plays merge before the shuffle into a row without a ``seq``."""
+    """Each scoring play once. A team's other plays merge into a row without a ``seq``."""
     seq = F.when(F.col("points") > 0, F.col("seq")).alias("seq")
     part = [PART] if PART in plays.columns else []
     return plays.withColumn("points", points()).select("game_key", *part, "team", seq, "points").distinct()
