@@ -44,6 +44,7 @@ def adjusted_plus_minus(plays: DataFrame, games: DataFrame, prior_minutes: float
         segments(plays, games)
         .where(is_full & (F.col("seconds") > 0))
         .select(
+            season_key(),
             F.concat(*map(lineup, SIDES)).alias("members"),
             "seconds",
             (F.col("seconds") / 60).alias("weight"),
@@ -51,4 +52,5 @@ def adjusted_plus_minus(plays: DataFrame, games: DataFrame, prior_minutes: float
         )
     )
     times = observations.select("seconds", F.inline("members")).groupBy("member").agg(*sums("seconds"))
-    return times.join(fit_ridge(observations, prior_minutes), "member").select("member.*", "seconds", "rating")
+    ratings = fit_ridge(observations, prior_minutes, apart_by=["season_key"])
+    return times.join(ratings.hint("merge"), "member").select("member.*", "seconds", "rating")

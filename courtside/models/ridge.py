@@ -6,15 +6,24 @@ An observation has a ``weight``, a ``target`` and ``members``, each with its ``s
 
 Observations are summed once into a table with a row per pair of members that meet. Each step is then one
 job that joins this table with the vector; the vectors stay in tables, and only three sums come back.
+Groups that share no member are separate problems, and a small one takes all its steps in one task.
 """
 
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from courtside.scaling.sizes import in_bounded_tasks, split_by_group_size
+from courtside.settings import MAX_GROUP_ROWS
 from courtside.storage import materialize, no_rows, scratch
 
 # No rating is further than this from the exact one, since the error is at most |residual| / penalty.
 _TOLERANCE = 1e-4
+_TASK_TOLERANCE = 1e-10
 _MAX_STEPS = 10_000
 
 
@@ -29,9 +38,58 @@ def _normal_equations(observations: DataFrame, penalty: float) -> DataFrame:
     return sums.withColumns({"entry": entry, "pull": F.when(on_diagonal, F.col("pull"))})
 
 
-def fit_ridge(observations: DataFrame, penalty: float) -> DataFrame:
+def _numbered(members: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct members, and each entry's place among them."""
+    places = np.zeros(len(members), np.int64)
+    for field in members.flatten() if pa.types.is_struct(members.type) else [members]:
+        coded = field.dictionary_encode(null_encoding="encode")
+        codes = places * len(coded.dictionary) + coded.indices.to_numpy()
+        _, first, places = np.unique(codes, return_index=True, return_inverse=True)
+    return members.take(first), places
+
+
+def _fit_in_task(observations: pa.Table, penalty: float) -> pa.Table:
+    """The ratings of one small group. Memory follows its observations, since the matrix is never formed."""
+    lists = observations["members"].combine_chunks()
+    members, place = _numbered(lists.flatten().field("member"))
+    row, sign = lists.value_parent_indices().to_numpy(), lists.flatten().field("sign").to_numpy()
+    signed_weight = sign * observations["weight"].to_numpy()[row]
+    diagonal = np.bincount(place, signed_weight * sign) + penalty
+    residual = np.bincount(place, signed_weight * observations["target"].to_numpy()[row])
+    rating, direction, energy = np.zeros(len(members)), 0.0, 1.0
+    for _ in range(_MAX_STEPS):
+        if np.sum(residual * residual) <= (_TASK_TOLERANCE * penalty) ** 2:
+            return pa.table({"member": members, "rating": rating})
+        new_energy = np.sum(residual * residual / diagonal)
+        direction, energy = residual / diagonal + new_energy / energy * direction, new_energy
+        fitted = np.bincount(row, sign * direction[place])
+        response = np.bincount(place, signed_weight * fitted[row]) + penalty * direction
+        step = energy / np.sum(direction * response)
+        rating, residual = rating + step * direction, residual - step * response
+    raise ArithmeticError("ratings did not converge")
+
+
+def fit_ridge(observations: DataFrame, penalty: float, apart_by: Sequence[str] = ()) -> DataFrame:
     """The ``rating`` of every ``member``. Members that never meet, such as those of two seasons, are fitted apart.
 
+    ``apart_by`` names columns whose groups share no member; the observations should then be a stored table.
+    Those groups are shuffled once and fitted side by side, and only one too large for a task is fitted by joins.
+    """
+    if not apart_by:
+        return _fit_by_joins(observations, penalty)
+    n_members = F.array_size("members.sign")
+    n_entries, widest = observations.agg(F.sum(n_members), F.max(n_members)).first()
+    max_rows = math.ceil(MAX_GROUP_ROWS.of(observations.sparkSession) / (widest or 1))
+    small, large = split_by_group_size(observations, apart_by, max_rows)
+    schema = observations.select(F.inline("members")).select("member").schema.add("rating", "double")
+    groups = in_bounded_tasks(small, apart_by, n_entries or 0).groupBy(*apart_by)
+    ratings = groups.applyInArrow(lambda group: _fit_in_task(group, penalty), schema)
+    return ratings if large is None else ratings.unionByName(_fit_by_joins(large, penalty))
+
+
+def _fit_by_joins(observations: DataFrame, penalty: float) -> DataFrame:
+    """The ratings of any number of members.
+
     The steps follow Chronopoulos and Gear (1989), whose form needs one round of sums per step, with the
     diagonal as preconditioner.
     """
