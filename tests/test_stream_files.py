@@ -9,6 +9,7 @@ from tests.rows import WORKED_GAME, arrow_table, log
 
 STREAMS = [
     live.live_feed_activity,
+    live.live_team_summary,
 ]
 
 
