@@ -15,6 +15,7 @@ from courtside.operators.names import game_spellings
 from courtside.operators.scores import SIDES, contested_games, is_side
 from courtside.scaling.games import once_each, per_game
 from courtside.scaling.running import PART, group_sum, previous, running_count, running_sum, scan
+from courtside.scaling.sizes import broadcast_if_few, in_bounded_tasks
 from courtside.sources.tables import PLAY_CONTENT
 from courtside.storage import materialize
 from courtside.vocabulary import FLAGS, LINEUP_SIZE, NOT_PLAYERS, OVERTIME, SUB_IN, SUB_OUT, SUBSTITUTION
@@ -26,12 +27,13 @@ _PLAYER = [*_TEAM, "player"]
 # Support for a player at a moment: their own play, else one point for each neighbouring row that agrees.
 _OWN_PLAY = 3
 
+# Every moment of a faulty period is claimed for both lineups at least.
+_CLAIMS_PER_PLAY = 2 * LINEUP_SIZE
 
-def _annotate(plays: DataFrame, games: DataFrame) -> DataFrame:
+
+def _annotate(plays: DataFrame, contested: DataFrame) -> DataFrame:
     """The plays with their moments, and the number of ``faults`` of their period as it is logged."""
-    misspelt = materialize(game_spellings(plays).where(F.col("meant") != F.col("player")))
-    rows = once_each(plays.join(misspelt, ["game_key", "team", "player"], "left"))
-    rows = rows.join(contested_games(plays, games), "game_key", "left")
+    rows = once_each(plays).join(contested, "game_key", "left")
     takes_part = (is_side("home") | is_side("away")).eqNullSafe(True)
     is_moment = takes_part & is_action(*FLAGS).eqNullSafe(True)
     is_person = ~F.coalesce(F.col("player").isin("", *NOT_PLAYERS), F.lit(True))
@@ -100,8 +102,9 @@ def _stand_ins(rows: DataFrame, faulty: DataFrame) -> DataFrame:
         .withColumn("distance", F.row_number().over(busiest_first))
         .where(F.col("distance") <= LINEUP_SIZE)
     )
-    moments = faulty.where("is_moment").select(*_PERIOD, "moment")
-    return moments.join(regulars, "game_key").select(*_PLAYER, "moment", F.lit(0).alias("support"), "distance")
+    moments = faulty.where("is_moment").select(*_PERIOD, "moment").distinct()
+    claims = moments.join(regulars.hint("merge"), "game_key")
+    return claims.select(*_PLAYER, "moment", F.lit(0).alias("support"), "distance")
 
 
 def _lineups(claims: DataFrame) -> DataFrame:
@@ -152,7 +155,6 @@ def _merge(faulty: DataFrame, proposals: DataFrame) -> DataFrame:
     return rows.where((F.col("slot") == 0) | ~F.col("is_void"))
 
 
-@per_game
 def repair_lineups(plays: DataFrame, games: DataFrame) -> DataFrame:
     """A play log in which five a side are on court at every action, the acting player among them.
 
@@ -167,8 +169,18 @@ def repair_lineups(plays: DataFrame, games: DataFrame) -> DataFrame:
     A side stays short if the whole game names fewer than five of its players. Games without a
     header that matches their plays get no substitutions.
     """
-    rows = materialize(_annotate(plays, games)).withColumn("slot", F.lit(0))
+    misspelt = materialize(game_spellings(plays).where(F.col("meant") != F.col("player")))
+    spelt = plays.join(broadcast_if_few(misspelt), ["game_key", "team", "player"], "left")
+    return _repair(spelt, contested_games(plays, games).hint("merge"))
+
+
+@per_game
+def _repair(plays: DataFrame, contested: DataFrame) -> DataFrame:
+    rows = materialize(_annotate(plays, contested)).withColumn("slot", F.lit(0))
     sound, faulty = rows.where(F.col("faults") == 0), rows.where(F.col("faults") > 0)
+    if PART not in rows.columns:
+        # Claims are then made and settled in their game's task, and only the plays are shuffled.
+        faulty = in_bounded_tasks(faulty, ["game_key"], faulty.count() * _CLAIMS_PER_PLAY)
     lineups = _lineups(_claims(faulty).unionByName(_stand_ins(rows, faulty)))
     merged = sound.unionByName(_merge(faulty, _proposals(faulty, lineups)), allowMissingColumns=True)
 
@@ -180,15 +192,9 @@ def repair_lineups(plays: DataFrame, games: DataFrame) -> DataFrame:
         .when(F.col("player") != trim_white_space("logged_player"), "respelt_name")
         .when(F.col("player") != F.col("logged_player"), "trimmed_name")
     )
+    judged = merged.withColumns({"sub": F.when(~is_void, F.col("sub")), "repair": repair})
     return (
-        scan(merged, ["game_key"], ("seq", "period", "slot", "team", "player"), new_seq=running_count())
-        .withColumns(
-            {
-                "seq": F.col("new_seq"),
-                "logged_seq": F.when(~is_added, F.col("seq")),
-                "sub": F.when(~is_void, F.col("sub")),
-                "repair": repair,
-            }
-        )
+        scan(judged, ["game_key"], ("seq", "period", "slot", "team", "player"), new_seq=running_count())
+        .withColumns({"seq": F.col("new_seq"), "logged_seq": F.when(~is_added, F.col("seq"))})
         .select("game_key", "seq", *PLAY_CONTENT, "logged_seq", "repair")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.measures import goes_on_court, sums
+from courtside.functions.tallies import seq_block, tally_if
 from courtside.functions.text import ColumnOrName, trim_white_space
 from courtside.scaling.components import connected_components
 from courtside.scaling.games import distinct_plays
@@ -121,8 +122,10 @@ def game_spellings(plays: DataFrame) -> DataFrame:
     """
     team = ["game_key", "team"]
     moves = F.max(goes_on_court()).alias("on"), F.max(~goes_on_court()).alias("off")
-    usage = F.count_distinct("seq").alias("n_rows"), *moves
-    names = plays.where(F.col("player").isNotNull()).groupBy(*team, "player").agg(*usage)
+    blocks = plays.where(F.col("player").isNotNull()).groupBy(*team, "player", seq_block())
+    blocks = blocks.agg(tally_if(F.col("seq").isNotNull()).alias("n_rows"), *moves)
+    usage = F.sum("n_rows").alias("n_rows"), F.max("on").alias("on"), F.max("off").alias("off")
+    names = blocks.groupBy(*team, "player").agg(*usage)
     names = materialize(names.withColumn("folded", folded_name("player")))
     spelling = F.min(F.struct(-F.col("n_rows"), trim_white_space("player").alias("name")))["name"]
     forms = names.groupBy(*team, "folded").agg(
