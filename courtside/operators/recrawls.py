@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from courtside.functions.measures import points
 from courtside.scaling.games import distinct_plays
+from courtside.scaling.sizes import broadcast_if_few
 from courtside.sources.tables import PLAY_CONTENT
+from courtside.storage import materialize
 
 ARCHIVE_COLUMNS = ["game_key", "seq", *PLAY_CONTENT, "crawl_id", "crawled_at"]
 
@@ -37,7 +39,7 @@ def apply_crawls(plays: DataFrame, crawls: DataFrame) -> DataFrame:
 
 def recrawl_changes(plays: DataFrame, crawls: DataFrame) -> DataFrame:
     """The plays that each game's newest crawl has more or fewer of than the archive. Order is not compared."""
-    old = distinct_plays(plays.join(newest_crawl_ids(crawls), "game_key"))
+    old = distinct_plays(plays.join(broadcast_if_few(materialize(newest_crawl_ids(crawls))), "game_key"))
     key = ["game_key", *PLAY_CONTENT, "crawl_id"]
     both = old.select(*key, F.lit(False).alias("is_new")).union(newest_logs(crawls).select(*key, F.lit(True)))
     return (
