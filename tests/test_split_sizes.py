@@ -17,6 +17,7 @@ SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 PER_GAME = [
     "plus_minus",
     "on_court_attribution",
+    "player_summary",
 ]
 
 
