@@ -1,11 +1,14 @@
 """A batch of a stateful stream writes one file per folder, however many tasks hold its state."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 
+from courtside.sinks.table import StoredTable
 from courtside.sources.tables import stream_table
 from courtside.streaming import live
-from tests.rows import WORKED_GAME, arrow_table, log
+from tests.rows import WORKED_GAME, arrow_table, log, values
 
 STREAMS = [
     live.live_feed_activity,
@@ -19,3 +22,10 @@ def test_a_batch_writes_one_file_per_block(spark, tmp_path, stream):
     pq.write_table(arrow_table("plays", plays), tmp_path / "plays.parquet")
     stream(stream_table(spark, str(tmp_path), "plays"), f"{tmp_path}/target").wait()
     assert {len(list(block.glob("*.parquet"))) for block in tmp_path.glob("target/*/game_block=*")} == {1}
+
+
+def test_a_first_batch_of_team_summaries_reads_no_block_back(spark, tmp_path):
+    pq.write_table(arrow_table("plays", log("1Q 09:00 A a fg3_made")), tmp_path / "plays.parquet")
+    with mock.patch.object(StoredTable, "_scan_folders_of", side_effect=AssertionError):
+        summary = live.live_team_summary(stream_table(spark, str(tmp_path), "plays"), f"{tmp_path}/target").wait()
+    assert values(summary, "scope", "points") == [("1Q", 3), ("TOTAL", 3)]
