@@ -20,6 +20,7 @@ PER_GAME = [
     "player_summary",
     "game_reports_from_sheets",
     "stream_plus_minus",
+    "possessions",
 ]
 
 
