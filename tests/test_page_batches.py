@@ -3,9 +3,10 @@
 from unittest import mock
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from courtside.operators.pages import extract_fetches
-from tests.rows import commentary_html, fetch, table
+from tests.rows import at, commentary_html, fetch, table, values
 
 
 def test_a_large_batch_of_pages_is_parsed_in_slices(spark):
@@ -17,3 +18,15 @@ def test_a_large_batch_of_pages_is_parsed_in_slices(spark):
     assert max(map(len, slices)) <= 64
     found = [(row["page_id"], row["content"]["commentary"]) for row in pa.Table.from_batches(slices).to_pylist()]
     assert found == [(n, [[f"p{n}", "05:00", ""]]) for n in range(300)]
+
+
+def test_long_pages_reach_python_in_short_batches(spark):
+    html = F.concat(F.repeat(F.lit(" "), (F.col("id") + 2**20).cast("int")), F.lit(commentary_html("p")))
+    cells = {"game_key": F.lit("G1"), "tab": F.lit("commentary"), "period": F.lit("1Q"), "fetched_at": F.lit(at(0))}
+    stored = spark.newSession().range(40, numPartitions=1).withColumns({"page_id": F.col("id"), "html": html, **cells})
+    with mock.patch.object(type(stored), "mapInArrow", autospec=True, side_effect=type(stored).mapInArrow) as mapped:
+        extract_fetches(stored)
+    lengths = mapped.call_args.args[0].mapInArrow(
+        lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long"
+    )
+    assert values(lengths, "n") == [8] * 5
