@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.clock import clock_seconds, format_duration, is_valid_clock
 from courtside.functions.measures import is_substitution, measure, measure_sums, one_if
+from courtside.functions.tallies import seq_block
 from courtside.scaling.games import once_each, per_game
 from courtside.scaling.running import previous, running_sum, scan
 from courtside.vocabulary import SUB_IN, SUB_OUT, TOTAL
@@ -164,20 +165,26 @@ def on_court_stints(log: DataFrame) -> DataFrame:
 def on_court_attribution(log: DataFrame) -> DataFrame:
     """Every score credited to every player then on court: plus for its team, minus for the other.
 
-    Scores are numbered from the scope's end. An IN covers the numbers down to its player's next
-    substitution and meets each score under its number, so the work is proportional to the output.
+    Scores with no substitution between them form a run, and runs are numbered from the scope's end. An IN
+    covers the numbers down to its player's next substitution. Scores are paired with their run's players
+    only after the last sort, so the result, which is many times the log, is never held or spilled.
     """
-    is_score, first = F.col("scored") > 0, F.col("scores_left")
+    is_score, first = F.col("scored") > 0, F.col("runs_left")
+    # A run also ends with its block of plays, so that a feed without substitutions is not one group.
+    kind = F.struct(is_score.alias("is_score"), seq_block())
     rows = select_scopes(once_each(scores_and_substitutions(log)))
-    rows = scan(rows, SCOPE, backwards=True, scores_left=running_sum(one_if(is_score)))
+    rows = scan(rows, SCOPE, backwards=True, next_kind=previous(kind))
+    ends_run = is_score & ~kind.eqNullSafe(F.col("next_kind"))
+    rows = scan(rows, SCOPE, backwards=True, runs_left=running_sum(one_if(ends_run)))
     rows = scan(rows, PLAYER_SCOPE, backwards=True, left_at_next_move=previous(F.when(~is_score, first)))
     last = F.when(is_score, first).when(F.col("sub") == SUB_IN, F.coalesce("left_at_next_move", F.lit(0)) + 1)
-    score = F.first(F.when(is_score, F.struct("seq", "team", "scored")), ignorenulls=True)
-    sign = F.when(F.col("team") == F.col("score.team"), 1).otherwise(-1)
+    players = F.collect_list(F.when(~is_score, F.struct("team", "player")))
+    sign = F.when(F.col("team") == F.col("scoring_team"), 1).otherwise(-1)
     return (
         rows.where(first >= last)
-        .withColumn("score_no", F.explode(F.sequence(last, first)))
-        .withColumn("score", score.over(Window.partitionBy(*SCOPE, "score_no")))
-        .where(~is_score)
-        .select(*SCOPE, "score.seq", "team", "player", (sign * F.col("score.scored")).alias("signed_points"))
+        .withColumn("run_no", F.explode(F.sequence(last, first)))
+        .withColumn("players", players.over(Window.partitionBy(*SCOPE, "run_no")))
+        .where(is_score)
+        .select(*SCOPE, "seq", "scored", F.col("team").alias("scoring_team"), F.inline("players"))
+        .select(*SCOPE, "seq", "team", "player", (sign * F.col("scored")).alias("signed_points"))
     )
