@@ -36,25 +36,36 @@ def spare_voters(min_similarity: float, recall: float) -> int:
     return next(spare for spare in itertools.count() if enough_survive(_BLOCK_VOTERS + spare) ** 2 >= recall)
 
 
+def n_voters(n_spare: int) -> int:
+    """How many of a line's words vote."""
+    return _BLOCK_VOTERS + n_spare
+
+
 def votes(heaviest_first: Column, n_spare: int) -> Column:
     """The votes of the first of some distinct word codes. Two blanks follow the last word, so that one suffices."""
-    padded = F.concat(heaviest_first, F.lit([-1, -2]).cast("array<long>"))
-    return F.transform(F.slice(padded, 1, _BLOCK_VOTERS + n_spare), lambda code: F.xxhash64(code))
+    n_codes = F.array_size(heaviest_first)
+    padded = (F.coalesce(F.get(heaviest_first, place), n_codes - place - 1) for place in range(n_voters(n_spare)))
+    return F.slice(F.array(*map(F.xxhash64, padded)), 1, n_codes + 2)
 
 
-def in_blocks(lines: DataFrame, n_spare: int) -> DataFrame:
-    """A row per block of each line that has ``votes`` and can afford ``n_edits``: its value as ``bucket``.
+def _block_votes() -> list[Column]:
+    return [F.get("votes", F.col("voters")[place]) for place in range(_BLOCK_VOTERS)]
+
 
-    ``skipped`` holds the votes passed over for it. Two lines have none in common only in the first block they share.
-    """
-    vote = [F.get("votes", F.col("voters")[place]) for place in range(_BLOCK_VOTERS)]
-    choices = itertools.combinations(range(_BLOCK_VOTERS + n_spare), _BLOCK_VOTERS)
+def in_blocks(lines: DataFrame, n_spare: int) -> DataFrame:
+    """A row per block of each line that has ``votes`` and can afford ``n_edits``: its value as ``bucket``."""
+    vote = _block_votes()
+    choices = itertools.combinations(range(n_voters(n_spare)), _BLOCK_VOTERS)
     blocks = lines.withColumn("voters", F.explode(F.lit(list(map(list, choices)))))
     last = F.col("voters")[_BLOCK_VOTERS - 1]
     blocks = blocks.where(last < F.least(F.size("votes"), F.col("n_edits") + _BLOCK_VOTERS))
     majority = vote[0].bitwiseAND(vote[1]).bitwiseOR(vote[2].bitwiseAND(vote[0].bitwiseOR(vote[1])))
-    skipped = F.array_except(F.slice("votes", 1, last), F.array(*vote))
-    return blocks.withColumns({"bucket": majority, "skipped": skipped})
+    return blocks.withColumn("bucket", majority)
+
+
+def skipped_votes() -> Column:
+    """The votes passed over for a row of ``in_blocks``. Two lines share none only in the first block they share."""
+    return F.array_except(F.slice("votes", 1, F.col("voters")[_BLOCK_VOTERS - 1]), F.array(*_block_votes()))
 
 
 def plain_simhashes(lines: DataFrame) -> DataFrame:

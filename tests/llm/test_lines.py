@@ -1,13 +1,15 @@
 import itertools
 import random
 import re
+import time
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm import linking
 from courtside.llm.line_fingerprints import plain_simhashes
-from courtside.llm.lines import remove_repeated_lines, repeated_lines
+from courtside.llm.lines import _Likeness, remove_repeated_lines, repeated_lines
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, least_reachable, prose, runs_python
 from tests.rows import table, values
 
@@ -121,6 +123,55 @@ def test_crowds_and_templates_cost_no_square(split_spark, monkeypatch):
     assert sum(compared) < 2 * len(lines)
 
 
+def test_lines_of_unlike_length_are_not_read_again(spark, monkeypatch):
+    # Made-up lines that share all their long words, and so their blocks.
+    n_read, start = [], "basketball tournament semifinal overtime scoreboard substitution"
+    lines = [f"{start} {'a b ' * size}" for size in (0, 2, 6)] + [f"{start} a b a c"]
+
+    def counted(coded):
+        n_read.append(coded.count())
+        return plain_simhashes(coded)
+
+    monkeypatch.setattr("courtside.llm.lines.plain_simhashes", counted)
+    assert values(repeated_lines(documents(spark, lines)), "doc_id") == [3]
+    assert n_read == [2]
+
+
+def linked_pairs(spark, pairs):
+    rows = table(spark, "pair int, one array<long>, other array<long>", [(at, *pair) for at, pair in enumerate(pairs)])
+    return values(rows.where(_Likeness(Fraction(1, 5), 3).links(F.col("one"), F.col("other"))), "pair")
+
+
+def test_a_word_added_to_a_very_long_line_costs_no_square(spark):
+    codes = [word << 40 for word in range(80_000)]
+    start = time.monotonic()
+    assert linked_pairs(spark, [(codes, [*codes[:100], 1, *codes[100:]])]) == [0]
+    assert time.monotonic() - start < 30
+
+
+@pytest.mark.parametrize("n_spare_points", [1 << 18, 1])
+def test_words_whose_codes_start_alike_are_told_apart(spark, monkeypatch, n_spare_points):
+    monkeypatch.setattr("courtside.llm.lines._N_SPARE_POINTS", n_spare_points)
+    rng, pairs = random.Random(7), []
+    known = [high << 43 | low for high in (0, 1, (6 << 17) - 1) for low in range(4)]
+    for _ in range(400):
+        one = rng.choices(known, k=rng.randint(5, 40))
+        other = list(one)
+        for _ in range(rng.randint(1, len(one) // 2)):
+            place = rng.randrange(len(other) + 1)
+            other[place : place + rng.randint(0, 1)] = rng.choices(known, k=rng.randint(0, 1))
+        pairs.append((one, other))
+    expected = [at for at, pair in enumerate(pairs) if 5 * edit_distance(*pair) <= max(map(len, pair))]
+    assert 50 < len(expected) < 350 and linked_pairs(spark, pairs) == expected
+
+
+def test_words_end_at_anything_but_a_letter_mark_or_digit(spark):
+    # Made-up lines with odd spaces and signs.
+    same = ["öl 𠀀x e\u0301 42", "  ÖL , 𠀀X\t-e\u0301\u00a042 ! ", "öl😀𠀀x_e\u0301   42"]
+    other = ["öl𠀀x e\u0301 42", "öl x e\u0301 42", "öl 𠀀x e 42"]
+    assert values(repeated_lines(documents(spark, [*same, *other])), "doc_id") == [1, 2]
+
+
 def test_normalised_copies_odd_texts_and_a_very_long_line(spark):
     rng = random.Random(2)
     long_line = prose(rng, 9000)
