Shuffle an archived play once, not four times

Symptom: event_log_replace shuffled 13 times its input, because stored plays were moved to drop copies, to be written, to be matched with crawls and to be written again.
Evidence: On 0.07 GB it wrote and read 895 MB of shuffle, of which those four steps took 205, 226, 188 and 189 MB, at 1660 CPU seconds a GB and a 92 MB task peak.
Fix: Plays keep the place that one range shuffle gives them. A merge picks winners from ids and times, and copies a block's other games file by file, shuffling them only when they are scattered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1549 -> 1456 s, shuffle 7.04 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.77 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 470 -> 151 MB; at 6 GB of input CPU 10651 -> 7213 s, shuffle 56.56 -> 13.70 GB, spill 0.00 -> 0.00 GB, read 16.64 -> 12.50 GB, longest task 68 -> 7 s, peak JVM execution memory of a task 537 -> 151 MB; with hot keys, at 1 GB of input CPU 1901 -> 1559 s, shuffle 7.36 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.84 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -12,7 +12,7 @@ from courtside.scaling.games import distinct_plays, split_games
 from courtside.scaling.sizes import broadcast_if_few
 from courtside.sinks.table import StoredTable
 from courtside.sources.tables import SCHEMAS
-from courtside.storage import materialize, no_rows
+from courtside.storage import materialize, no_rows, scratch
 
 TOTALS = ["games", "points", "rebounds", "assists", "turnovers"]
 
@@ -51,10 +51,19 @@ def log_archive(spark: SparkSession, target: str) -> StoredTable:
 
 
 def merge_crawls(crawls: DataFrame, target: str) -> StoredTable:
-    """Give each crawled game its newest log, whole. The stored log competes too, so order doesn't matter."""
-    archive, games = log_archive(crawls.sparkSession, target), crawls.select("game_key")
-    candidates = archive.read_for_update(games).unionByName(crawls.select(*recrawls.ARCHIVE_COLUMNS))
-    archive.replace(recrawls.newest_logs(candidates), games)
+    """Give each crawled game its newest log, whole. The stored log competes too, so order doesn't matter.
+
+    Winners are picked from ids and times alone, so the plays of a stored log are fetched only if it wins.
+    """
+    archive = log_archive(crawls.sparkSession, target)
+    with scratch(crawls.sparkSession) as keep:
+        arrived = keep(recrawls.crawl_stamps(crawls))
+        games = arrived.select("game_key")
+        held = keep(recrawls.crawl_stamps(archive.read_for_update(games)))
+        newest = keep(recrawls.newest_crawl_ids(held.unionByName(arrived)))
+        unbeaten = newest.intersect(held.select(*newest.columns)).select("game_key")
+        candidates = archive.read_for_update(unbeaten).unionByName(crawls.select(*recrawls.ARCHIVE_COLUMNS))
+        archive.replace(recrawls.newest_logs(candidates, newest, in_blocks=True), games, shuffle=False)
     return archive
 
 
@@ -63,7 +72,7 @@ def start_archive(plays: DataFrame, target: str) -> StoredTable:
     archive = log_archive(plays.sparkSession, target)
     held = archive.read_for_update(plays.select("game_key")).select("game_key").distinct()
     new_plays = plays.join(held, "game_key", "left_anti")
-    archive.upsert(distinct_plays(recrawls.as_first_crawl(new_plays)), ["game_key"])
+    archive.upsert(distinct_plays(recrawls.as_first_crawl(new_plays), in_blocks=True), ["game_key"], shuffle=False)
     return archive
 
 

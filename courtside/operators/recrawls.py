@@ -18,17 +18,22 @@ def as_first_crawl(plays: DataFrame) -> DataFrame:
     return plays.withColumns(unstamped).select(*ARCHIVE_COLUMNS)
 
 
+def crawl_stamps(crawls: DataFrame) -> DataFrame:
+    """Each game's crawls, with the time of their latest row."""
+    return crawls.groupBy("game_key", "crawl_id").agg(F.max("crawled_at").alias("crawled_at"))
+
+
 def newest_crawl_ids(crawls: DataFrame) -> DataFrame:
     """Each game's newest ``crawl_id``: that of its latest row, ties going to the greater id."""
-    stamps = crawls.groupBy("game_key", "crawl_id").agg(F.max("crawled_at").alias("crawled_at"))
+    stamps = crawl_stamps(crawls)
     return stamps.groupBy("game_key").agg(F.max(F.struct("crawled_at", "crawl_id"))["crawl_id"].alias("crawl_id"))
 
 
-def newest_logs(crawls: DataFrame) -> DataFrame:
-    """The rows of each game's newest crawl, once each."""
-    newest = newest_crawl_ids(crawls).toDF("newest_game", "newest_id")
+def newest_logs(crawls: DataFrame, newest_ids: DataFrame | None = None, in_blocks: bool = False) -> DataFrame:
+    """The rows of each game's newest crawl, once each. A caller that has the ``newest_crawl_ids`` can pass them."""
+    newest = (newest_crawl_ids(crawls) if newest_ids is None else newest_ids).toDF("newest_game", "newest_id")
     is_newest = (F.col("game_key") == F.col("newest_game")) & F.col("crawl_id").eqNullSafe(F.col("newest_id"))
-    return distinct_plays(crawls.select(*ARCHIVE_COLUMNS).join(newest, is_newest, "left_semi"))
+    return distinct_plays(crawls.select(*ARCHIVE_COLUMNS).join(newest, is_newest, "left_semi"), in_blocks=in_blocks)
 
 
 def apply_crawls(plays: DataFrame, crawls: DataFrame) -> DataFrame:

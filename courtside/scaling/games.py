@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.keys import BLOCK, game_block
 from courtside.scaling.running import PART
 from courtside.scaling.sizes import in_bounded_tasks, split_by_group_size
 from courtside.settings import MAX_GROUP_ROWS
@@ -28,14 +29,17 @@ def all_games_fit(rows: DataFrame) -> bool:
 
 
 def apply_per_game(
-    rows: DataFrame, operator: Callable[[DataFrame], DataFrame], part_of: Callable[[int], Column]
+    rows: DataFrame,
+    operator: Callable[[DataFrame], DataFrame],
+    part_of: Callable[[int], Column],
+    ranges_of: str | None = None,
 ) -> DataFrame:
     """Run an operator that treats games independently; oversized games go through it in parts.
 
     Ordinary games reach it partitioned by game, ``in_bounded_tasks``. ``part_of`` gives a row's part, in row
     order, for a number of distinct rows per part.
     """
-    ordinary, oversized = split_by_group_size(rows, ["game_key"], partitioned=True)
+    ordinary, oversized = split_by_group_size(rows, ["game_key"], partitioned=True, ranges_of=ranges_of)
     if oversized is None:
         return operator(ordinary)
     parts = oversized.withColumn(PART, part_of(math.ceil(MAX_GROUP_ROWS.of(rows.sparkSession) / _PARTS_PER_LIMIT)))
@@ -46,15 +50,19 @@ def per_game(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """``apply_per_game`` as a decorator, for operators whose first argument is a log ordered by ``seq``.
 
     A job with several such steps can ask ``all_games_fit`` once, and pass the answer to each as ``games_fit``.
+    An operator that compares only the copies of a play can run ``in_blocks``: each task gets consecutive plays
+    with their ``BLOCK``, so that the result can be stored by game without another shuffle.
     """
 
     @functools.wraps(operator)
-    def run(log: DataFrame, *args, games_fit: bool = False, **kwargs) -> DataFrame:
+    def run(log: DataFrame, *args, games_fit: bool = False, in_blocks: bool = False, **kwargs) -> DataFrame:
+        def apply(games: DataFrame) -> DataFrame:
+            return operator(games.withColumn(BLOCK, game_block()) if in_blocks else games, *args, **kwargs)
+
+        ranges_of = "seq" if in_blocks else None
         if games_fit:
-            return operator(in_bounded_tasks(log, ["game_key"], log.count()), *args, **kwargs)
-        return apply_per_game(
-            log, lambda games: operator(games, *args, **kwargs), lambda size: F.floor(F.col("seq") / size)
-        )
+            return apply(in_bounded_tasks(log, ["game_key"], log.count(), ranges_of))
+        return apply_per_game(log, apply, lambda size: F.floor(F.col("seq") / size), ranges_of)
 
     return run
 
@@ -68,7 +76,9 @@ def once_each(log: DataFrame, *position: str) -> DataFrame:
     position = position or ("seq",)
     if PART in log.columns:
         return materialize(log.dropDuplicates(["game_key", *position])).repartition("game_key", PART)
-    in_order = Window.partitionBy("game_key").orderBy(*position)
+    # Rows that carry their block are sorted as they will be stored, which spares the write its own sort.
+    together = [BLOCK, "game_key", *position] if BLOCK in log.columns else ["game_key"]
+    in_order = Window.partitionBy(*together).orderBy(*position)
     is_copy = functools.reduce(and_, [F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in position])
     return log.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
 

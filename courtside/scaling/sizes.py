@@ -21,19 +21,24 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if is_few(keys) else keys.hint("merge")
 
 
-def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int, ranges_of: str | None = None) -> DataFrame:
     """Partition by ``keys`` for work on ``n_rows`` rows, so that more rows give more tasks, not larger ones.
 
     Adaptive execution sizes tasks by compressed bytes. Logs compress so well that such a task would hold
-    millions of rows in each of its sorts.
+    millions of rows in each of its sorts. With ``ranges_of``, a task gets neighbouring keys, and a group
+    may be cut between two values of that column.
     """
     spark = rows.sparkSession
     n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK.of(spark)), spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, *keys)
+    return rows.repartitionByRange(n_tasks, *keys, ranges_of) if ranges_of else rows.repartition(n_tasks, *keys)
 
 
 def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, partitioned: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    max_rows: int | None = None,
+    partitioned: bool = False,
+    ranges_of: str | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups of up to ``max_rows`` from the larger ones, which are None if there are none.
 
@@ -47,4 +52,6 @@ def split_by_group_size(
     if n_large:
         large_keys = broadcast_if_few(materialize(sizes.where(is_large).drop("count")))
         small, large = (rows.join(large_keys, list(keys), how) for how in ("left_anti", "left_semi"))
-    return in_bounded_tasks(small, keys, n_small_rows or 0) if partitioned else small, large
+    # Spark forgets the order of ranges that are united with the large groups, so their tasks sort each row twice.
+    n_sorted = (n_small_rows or 0) * (2 if ranges_of and n_large else 1)
+    return in_bounded_tasks(small, keys, n_sorted, ranges_of) if partitioned else small, large

@@ -1,17 +1,17 @@
 """A partitioned Parquet table whose rows can be replaced by key."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtside import storage
-from courtside.functions.keys import game_block
+from courtside.functions.keys import BLOCK, game_block
 from courtside.session import default_settings
-
-BLOCK = "game_block"
+from courtside.settings import ROWS_PER_TASK
 
 _MAX_NAMED_FOLDERS = 5000
 _STAGING, _READY, _APPLIED, _EMPTIED = "_staging", "_READY", "_APPLIED", "_emptied"
@@ -19,6 +19,12 @@ _STAGING, _READY, _APPLIED, _EMPTIED = "_staging", "_READY", "_APPLIED", "_empti
 # Creating a file costs more than filling it, so even a few rows are shared among all cores.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+# Spark packs files into tasks by their bytes, which say little about the rows that a task would have to sort.
+_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1g"}
+
+# Beyond this many times the files that rows need, a write shuffles them together again.
+_MAX_SCATTER = 3
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -26,6 +32,8 @@ class StoredTable:
 
     An update lists, reads and rewrites only the folders that its keys fall in, so keys must fix the
     first partition column. ``BLOCK`` is derived from ``game_key``, and is not part of ``schema``.
+    Rows that are already clustered can be given with ``shuffle=False``; the stored rows beside them then
+    also stay as they lie, until that would leave too many files.
     """
 
     spark: SparkSession
@@ -82,26 +90,27 @@ class StoredTable:
         self._finish_stopped_updates()
         self._write(rows, "overwrite", shuffle)
 
-    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame, shuffle: bool = True) -> None:
         """Remove the stored rows that match ``keys`` on its columns, and add ``rows``."""
-        self._update(rows, lambda _: keys)
+        self._update(rows, lambda _: keys, shuffle)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], shuffle: bool = True) -> None:
         """Add ``rows`` in place of the stored ones with the same key."""
-        self._update(rows, lambda staged: staged.select(*key))
+        self._update(rows, lambda staged: staged.select(*key), shuffle)
 
-    def _update(self, rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame]) -> None:
+    def _update(self, rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame], shuffle: bool = True) -> None:
         """Rewrite the partitions that change, computing ``rows`` once.
 
         Their new content is staged first, so an update that is stopped part way loses nothing and
         is finished by the next one.
         """
         if not self.exists():
-            self._write(rows, "overwrite")
+            self._write(rows, "overwrite", shuffle)
             return
         self._finish_stopped_updates()
+        files = {} if shuffle else {"maxRecordsPerFile": self._rows_per_copy()}
         with storage.temporary_folder(self.spark, f"{self.path}/{_STAGING}") as stage:
-            self._placed(rows).to(self._stored_schema()).write.parquet(f"{stage}/rows")
+            self._placed(rows).to(self._stored_schema()).write.options(**files).parquet(f"{stage}/rows")
             added = self.spark.read.schema(self._stored_schema()).parquet(f"{stage}/rows")
             keys = storage.materialize(self._placed(keys_of(added).distinct()), stage)
             stored = self._scan_folders_of(added.unionByName(keys, allowMissingColumns=True)).select("*", self._place())
@@ -109,18 +118,19 @@ class StoredTable:
             places = matched.select("_place").union(added.select(self._place())).distinct()
             places.select("_place.*").write.parquet(f"{stage}/places")
             touched = stored.join(self._staged(stage)[1].select(self._place()), "_place", "left_semi")
-            touched.join(keys, keys.columns, "left_anti").to(added.schema).write.mode("append").parquet(f"{stage}/rows")
+            kept = touched.join(keys, keys.columns, "left_anti").to(added.schema)
+            kept.write.options(**files).mode("append").parquet(f"{stage}/rows")
             storage.touch(self.spark, f"{stage}/{_READY}")
-            self._apply(stage)
+            self._apply(stage, shuffle)
 
     def _staged(self, stage: str) -> tuple[DataFrame, DataFrame]:
         """The new content of the partitions that an update replaces, and the list of those partitions."""
         reader = self.spark.read.schema(self._stored_schema())
         return reader.parquet(f"{stage}/rows"), reader.parquet(f"{stage}/places").select(*self.partition_by)
 
-    def _apply(self, stage: str) -> None:
+    def _apply(self, stage: str, shuffle: bool = True) -> None:
         rows, places = self._staged(stage)
-        self._write(rows, "overwrite")
+        self._copy(rows, "overwrite", shuffle)
         self._empty(places.subtract(rows.select(*self.partition_by).distinct()))
         storage.rename(self.spark, f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
 
@@ -145,6 +155,28 @@ class StoredTable:
         for stage in self._stopped_updates():
             self._apply(stage)
 
+    def _copy(self, rows: DataFrame, mode: str, shuffle: bool) -> None:
+        """Write rows that are read from files. Without ``shuffle``, a task copies each file, if they allow it."""
+        if not shuffle:
+            with default_settings(rows.sparkSession, _FILE_PER_TASK):
+                if self._is_clustered(rows):
+                    self._write(rows, mode, shuffle=False)
+                    return
+        self._write(rows, mode)
+
+    def _rows_per_copy(self) -> int:
+        """A task that copies a file holds a reader and a writer beside its sort, so it gets half the usual rows."""
+        return math.ceil(ROWS_PER_TASK.of(self.spark) / 2)
+
+    def _is_clustered(self, rows: DataFrame) -> bool:
+        """Whether the tasks that read ``rows`` each have few enough to sort, and together would write few files."""
+        files = self._placed(rows).groupBy(F.spark_partition_id().alias("_task"), self._place()).count()
+        sized = files.withColumn("_in_task", F.sum("count").over(Window.partitionBy("_task")))
+        totals = F.count("*"), F.count_distinct("_place"), F.sum("count"), F.max("_in_task")
+        n_files, n_places, n_rows, most_rows = sized.agg(*totals).first()
+        limit = self._rows_per_copy()
+        return n_files > 0 and most_rows <= limit and n_files <= _MAX_SCATTER * (n_places + n_rows / limit)
+
     def _write(self, rows: DataFrame, mode: str, shuffle: bool = True) -> None:
         rows = self._placed(rows).to(self._stored_schema())
         if shuffle:
@@ -167,8 +199,8 @@ class StoredTable:
         return schema.add(BLOCK, "string") if BLOCK in self.partition_by else schema
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        is_in_blocks = BLOCK in self.partition_by and "game_key" in rows.columns
-        return rows.withColumn(BLOCK, game_block()) if is_in_blocks else rows
+        needs_block = BLOCK in self.partition_by and "game_key" in rows.columns and BLOCK not in rows.columns
+        return rows.withColumn(BLOCK, game_block()) if needs_block else rows
 
     def _place(self) -> Column:
         """A row's partition as one value, under which nulls match."""

@@ -1,6 +1,6 @@
 """What the steps of a plan counted while it ran."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,19 @@ def fixed_plan_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and give the bytes that its tasks wrote for shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 def steps(rows: DataFrame) -> Iterator[tuple[str, dict[str, int]]]:
     """Run a plan of a ``fixed_plan_session``, and give each step's name and metrics, from the last to the first."""
     rows.collect()

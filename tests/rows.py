@@ -1,8 +1,11 @@
 """Builders of small inputs. All teams, players and pages here are made up for the tests."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,6 +65,16 @@ def log(text: str, game_key: str = "S1N1", **extra) -> list[dict]:
     return plays
 
 
+def random_plays(spark: SparkSession, path: Path, n_games: int, n_plays: int = 500, schema: str = "plays") -> DataFrame:
+    """Games in seasons of ten, stored in a file, whose random names a shuffle cannot compress."""
+    rng, plays = Random(1), []
+    for number in range(n_games):
+        text = ";".join(f"1Q 05:00 A {rng.randbytes(32).hex()} fouls" for _ in range(n_plays))
+        plays += log(text, f"S{number // 10 + 1}N{number % 10}", crawl_id=number, crawled_at=START)
+    pq.write_table(arrow_table(schema, plays), path)
+    return spark.read.parquet(str(path))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, or as single values if one column is named."""
     found = [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
