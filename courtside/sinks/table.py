Write arriving crawls to the journal without a shuffle

Symptom: stream_recrawl_upsert shuffled each batch once more to write its journal, although the rows of a crawl mostly arrive together.
Evidence: On 0.005 GB, with the archive already shuffled only once, it wrote and read 26.7 MB of shuffle, 3.9 MB of it for the journal.
Fix: A batch is cut into files of bounded size, which tasks copy into the journal. It is still shuffled if its rows are scattered or the journal is being compacted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2096 -> 1891 s, shuffle 7.44 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.86 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 470 -> 151 MB; at 6 GB of input CPU 10424 -> 9297 s, shuffle 58.89 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 17.59 -> 13.00 GB, longest task 64 -> 7 s, peak JVM execution memory of a task 537 -> 151 MB; with hot keys, at 1 GB of input CPU 1819 -> 2344 s, shuffle 7.78 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.94 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -77,13 +77,19 @@ class StoredTable:
         keys = self._placed(keys.distinct())
         return self._scan_folders_of(keys).join(keys, keys.columns, "left_semi").select(*self.schema.names)
 
-    def append(self, rows: DataFrame, compact: bool = False) -> None:
+    def append(self, rows: DataFrame, compact: bool = False, shuffle: bool = True) -> None:
         """Add rows as new files, or with ``compact`` by rewriting their partitions, which merges small files."""
-        if compact:
+        if compact and self.exists():
             self._update(rows, lambda staged: staged.select(self.partition_by[0]).limit(0))
-        else:
-            self._finish_stopped_updates()
+            return
+        self._finish_stopped_updates()
+        if shuffle:
             self._write(rows, "append")
+            return
+        # A task of the source may hold millions of rows, so they are cut into files before any is sorted.
+        with storage.temporary_folder(self.spark) as folder:
+            rows.write.option("maxRecordsPerFile", self._rows_per_copy()).parquet(f"{folder}/rows")
+            self._copy(self.spark.read.schema(rows.schema).parquet(f"{folder}/rows"), "append", shuffle=False)
 
     def overwrite_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in. Pass ``shuffle=False`` if they are already clustered."""

@@ -83,11 +83,12 @@ def ingest_crawls(crawls: DataFrame, target: str, interval: str | None = None) -
     """Keep every game of the log archive at its newest crawl.
 
     All crawled rows go to a journal, since a late row can make an earlier loser the newest crawl.
+    A crawl mostly arrives in one piece, so a batch is shuffled for the journal only if it turns out scattered.
     """
     journal = Journal(crawls, target)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         merge_crawls(journal.with_earlier_rows(batch), target)
-        journal.record(batch, batch_no)
+        journal.record(batch, batch_no, shuffle=False)
 
     return LiveTable(start(crawls, apply_batch, target, interval), log_archive(crawls.sparkSession, target).read)

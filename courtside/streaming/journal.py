@@ -17,5 +17,6 @@ class Journal:
         """A batch together with everything recorded for its games."""
         return batch.unionByName(self._table.read_for_update(batch.select("game_key")))
 
-    def record(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.append(batch, compact=batch_no % _BATCHES_PER_COMPACTION == 0)
+    def record(self, batch: DataFrame, batch_no: int, shuffle: bool = True) -> None:
+        """Add a batch. Pass ``shuffle=False`` if the rows of a game tend to arrive together."""
+        self._table.append(batch, compact=batch_no % _BATCHES_PER_COMPACTION == 0, shuffle=shuffle)

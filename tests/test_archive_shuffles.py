@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from courtside.jobs import archive
 from courtside.settings import ROWS_PER_TASK
+from courtside.sources.tables import stream_table
+from courtside.streaming.ingest import ingest_crawls
+from courtside.streaming.journal import Journal
 from tests.plan_metrics import bytes_shuffled
 from tests.rows import at, log, random_plays, table, values
 
@@ -67,3 +70,23 @@ def test_nulls_copies_late_rows_and_empty_input(spark, target, max_broadcast):
         ("G2", 2, "more", None),
         ("G3", 1, "old", None),
     ]
+
+
+def test_a_stream_shuffles_crawls_for_the_archive_but_not_for_its_journal(spark, tmp_path, target):
+    crawls = random_plays(spark, tmp_path / "recrawled_plays.parquet", n_games=30, schema="recrawled_plays")
+    once = bytes_shuffled(spark, lambda: crawls.repartition("game_key").write.format("noop").mode("append").save())
+    stream = stream_table(spark, str(tmp_path), "recrawled_plays")
+
+    assert bytes_shuffled(spark, lambda: ingest_crawls(stream, target).wait()) < 1.2 * once
+    assert values(spark.read.parquet(f"{target}/journal"), *crawls.columns) == values(crawls)
+
+
+def test_the_journal_keeps_nulls_and_copies_in_files_of_bounded_size(spark, target):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK.key, 8)
+    rows = _crawl("G1", 1, 0, *"abcdef") * 2 + _crawl(None, None, None, "-") + _crawl("", 2, 0, "g")
+    batch = table(session, "recrawled_plays", rows).coalesce(1)
+    for batch_no, arrived in enumerate([batch.limit(0), batch]):
+        Journal(batch, target).record(arrived, batch_no, shuffle=False)
+    assert values(session.read.parquet(f"{target}/journal"), *batch.columns) == values(batch)
+    assert max(pq.read_metadata(path).num_rows for path in Path(target, "journal").glob("*/*.parquet")) <= 4
